@@ -62,10 +62,14 @@ class Runs(NamedTuple):
         for start in range(0, len(self.row), size):
             yield Runs(self.row[start : start + size], self.position[start : start + size])
 
+    def starts(self, lists: pa.ListArray) -> np.ndarray:
+        """Where the runs begin among the values of all rows."""
+        return lists.offsets.to_numpy()[self.row] + self.position
+
     def values(self, lists: pa.ListArray, length: int) -> np.ndarray:
         """The runs' values as rows of a real matrix."""
-        starts = lists.offsets.to_numpy()[self.row] + self.position
-        return sliding_window_view(lists.values.to_numpy(), length)[starts].astype(np.float64)
+        runs = sliding_window_view(lists.values.to_numpy(), length)
+        return runs[self.starts(lists)].astype(np.float64)
 
 
 def list_column(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.cluster import shuffle_width
 from demandcast.functions.metrics import mae
 from demandcast.models.base import Forecaster
-from demandcast.models.scoring import flatten_forecasts, point_only, score_windows
+from demandcast.models.scoring import flatten_forecasts, point_only, score_windows, usable_quantiles
 from demandcast.operators.calendar import Span
 from demandcast.operators.sales import usable_sales
 from demandcast.operators.series import DailySeries
@@ -75,22 +77,34 @@ def restated_forecasts(sales: DataFrame, series: DailySeries, model: Forecaster)
         .groupBy("menu", F.expr("day + age AS origin"))
         .agg(F.expr("sum(count) AS late_units"), F.expr(f"array({by_lag}) AS missing"))
     )
-    versions = (
+    windows = (
         incomplete.join(series.frame, "menu")
         .where(f"origin BETWEEN first_idx + {history - 1} AND {span.last_idx}")
         .selectExpr(
             "menu",
+            "origin",
             "late_units",
             "missing",
-            f"origin - {history - 1} AS first_idx",
             f"slice(counts, origin - first_idx - {history - 2}, {history}) AS history",
         )
-        .selectExpr("*", "explode(array(true, false)) AS as_known")
-        .withColumn("counts", F.expr("IF(as_known, zip_with(history, missing, (a, b) -> a - b), history)"))
-    )
-    scored = score_windows(versions, model, point_only(model.spec), ["menu", "late_units", "as_known"])
-    total = "aggregate(forecast, 0D, (total, value) -> total + value)"
-    return scored.groupBy("menu", span.date_of("origin_idx").alias("origin_date"), "late_units").agg(
-        F.expr(f"max(IF(as_known, {total}, NULL)) AS known_total"),
-        F.expr(f"max(IF(as_known, NULL, {total})) AS restated_total"),
     )
+
+    def total(histories: np.ndarray, origin_idx: np.ndarray) -> np.ndarray:
+        return usable_quantiles(model, histories, origin_idx)[model.spec.median_position].sum(axis=1)
+
+    def score_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origin_idx = batch["origin"].to_numpy()
+            full, missing = (
+                batch[name].flatten().to_numpy().reshape(-1, history).astype(np.float64)
+                for name in ("history", "missing")
+            )
+            yield (
+                batch.select(["menu", "origin", "late_units"])
+                .append_column("known_total", total(full - missing, origin_idx))
+                .append_column("restated_total", total(full, origin_idx))
+            )
+
+    schema = "menu string, origin int, late_units bigint, known_total double, restated_total double"
+    scored = windows.mapInArrow(score_both, schema).withColumn("origin", span.date_of("origin"))
+    return scored.withColumnRenamed("origin", "origin_date")

@@ -51,10 +51,9 @@ def usable_quantiles(model: Forecaster, history: np.ndarray, origin_idx: np.ndar
 
 
 def _following(lists: pa.ListArray, runs: Runs, spec: SeriesSpec) -> pa.ListArray:
-    offsets = lists.offsets.to_numpy()
-    at = (offsets[runs.row] + runs.position + spec.history)[:, None] + np.arange(spec.horizon)
-    values = lists.values.to_numpy().take(at, mode="clip")
-    return list_column(values, missing=at >= offsets[runs.row + 1, None])
+    at = runs.starts(lists)[:, None] + np.arange(spec.history, spec.window_days)
+    ends = lists.offsets.to_numpy()[runs.row + 1, None]
+    return list_column(lists.values.to_numpy().take(at, mode="clip"), missing=at >= ends)
 
 
 def score_windows(

@@ -6,20 +6,25 @@ whole numbers, and fitting is exact: count them, then read the quantiles off the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from demandcast.errors import NoTrainingWindowsError
+from demandcast.models.base import Runs
 from demandcast.operators.quantiles import quantiles_of_counts, rank_sql
 from demandcast.operators.series import DailySeries
-from demandcast.operators.sketches import sketched_quantiles
 from demandcast.operators.windows import sliding_windows
 from demandcast.settings import SeriesSpec
 
+# Up to this many steps, making a row of every residual is cheaper than a trip through Python.
+_SHORT_HORIZON = 14
+
 
 @dataclass(frozen=True, eq=False)
 class TrailingMeanModel:
@@ -75,19 +80,58 @@ def residuals(series: DailySeries, spec: SeriesSpec, latest: int | None = None)
     )
 
 
+def residual_counts(series: DailySeries, spec: SeriesSpec, rank_error: float = 0.0) -> DataFrame:
+    """(step, residual, count) over all windows, counted on arrays inside each task.
+
+    With a ``rank_error``, each batch of series reports only about 1 / ``rank_error`` values per
+    step and adds the count of those in between to the next one up. No rank in the merged counts
+    is then off by more than that share of the windows.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = batch["totals"].values.to_numpy()
+            starts = Runs.of(batch["totals"], spec.window_days + 1).starts(batch["totals"])
+            history_sums = totals[starts + spec.history] - totals[starts]
+            scaled_targets = spec.history * np.diff(totals[spec.history :])
+            stride = max(int(len(starts) * rank_error), 1)
+            for step in range(spec.horizon):
+                found = scaled_targets[starts + step] - history_sums
+                values, counts = np.unique(found, return_counts=True)
+                reached = np.cumsum(counts)
+                kept = (np.diff(reached // stride, prepend=0) > 0) | (reached == len(starts))
+                steps = np.full(kept.sum(), step + 1, np.int32)
+                columns = [steps, values[kept], np.diff(reached[kept], prepend=0)]
+                yield pa.record_batch(columns, names=["step", "residual", "count"])
+
+    rows = series.frame.where(f"days >= {spec.window_days}").select("totals")
+    partial = rows.mapInArrow(count, "step int, residual bigint, count bigint")
+    return partial.groupBy("step", "residual").agg(F.expr("sum(count) AS count"))
+
+
 def fit_empirical_quantiles(series: DailySeries, spec: SeriesSpec) -> TrailingMeanModel:
     """Fit on all windows. Only residual counts are shuffled, and one row per step is collected."""
     window_count = require_windows(series, spec)
-    histogram = residuals(series, spec).groupBy("step", "residual").count()
+    if spec.horizon <= _SHORT_HORIZON:
+        histogram = residuals(series, spec).groupBy("step", "residual").count()
+    else:
+        histogram = residual_counts(series, spec)
     fitted = quantiles_of_counts(histogram, ["step"], "residual", spec.levels).collect()
     offsets = np.array([row.quantiles for row in sorted(fitted)], np.int64)
     return TrailingMeanModel(spec, offsets, window_count)
 
 
-def sketched_offsets(series: DailySeries, spec: SeriesSpec) -> DataFrame:
-    """The model's table estimated with a sketch, whose size no range of residuals can inflate."""
-    estimates = sketched_quantiles(residuals(series, spec), "step", "residual", spec.levels)
-    return estimates.toDF("step", "quantile_level", "window_count", "residual_offset")
+def approximate_offsets(series: DailySeries, spec: SeriesSpec, rank_error: float = 0.002) -> DataFrame:
+    """The model's table from thinned counts, whose size no range of residuals can inflate."""
+    histogram = residual_counts(series, spec, rank_error)
+    levels = f"array({', '.join(f'{level}D' for level in spec.levels)})"
+    return (
+        quantiles_of_counts(histogram, ["step"], "residual", spec.levels)
+        .selectExpr("step", "size", "posexplode_outer(quantiles)")
+        .selectExpr(
+            "step", f"{levels}[pos] AS quantile_level", "size AS window_count", "col AS residual_offset"
+        )
+    )
 
 
 def _latest_sums(series: DailySeries, spec: SeriesSpec) -> DataFrame:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.cluster import materialize, shuffle_width
 
-# ``monotonically_increasing_id`` keeps a row's position in its partition in the low 33 bits.
-_POSITION_MASK = 2**33 - 1
+# A row's position in its partition, from 0: the low 33 bits of Spark's generated id.
+POSITION_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
 
 
 def in_slices(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,9 +28,8 @@ def in_sorted_slices(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The result is materialised: every use must see the same cuts, also after an executor is lost.
     """
-    position = F.expr(f"monotonically_increasing_id() & {_POSITION_MASK}")
     ordered = in_slices(df, keys).sortWithinPartitions(*keys)
-    return materialize(ordered.withColumn("slice_pos", position))
+    return materialize(ordered.withColumn("slice_pos", F.expr(POSITION_IN_PARTITION)))
 
 
 def rows_before(size: str, by: Sequence[str], order: Sequence[str]) -> str:
@@ -39,26 +38,28 @@ def rows_before(size: str, by: Sequence[str], order: Sequence[str]) -> str:
     return f"(sum({size}) OVER ({window}) - {size})"
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
-    """Number all rows from ``start`` in the given order. Only the slices' sizes are collected."""
-    sliced = in_sorted_slices(df, order)
-    sizes = dict(sliced.groupBy("slice_no").count().collect())
-    starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=start)
-    number = f"array({', '.join(f'{first}L' for first in starts)})[slice_no] + slice_pos"
-    return sliced.withColumn(name, F.expr(number)).drop("slice_no", "slice_pos")
-
-
-def number_within(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1, like ``row_number`` but for groups of any size."""
-    sliced = in_sorted_slices(df, [*by, *order])
-    pieces = sliced.groupBy(*by, "slice_no").agg(
-        F.expr("count(*) AS size"), F.expr("min(slice_pos) AS first_pos")
-    )
-    shifts = pieces.selectExpr(
-        *by, "slice_no", f"{rows_before('size', by, ['slice_no'])} - first_pos + 1 AS slice_shift"
-    )
-    numbered = sliced.join(shifts, [*by, "slice_no"])
-    return numbered.select(*df.columns, F.expr("slice_pos + slice_shift").alias(name))
+def number_rows(
+    df: DataFrame, order: Sequence[str], name: str, start: int = 0, within: str | None = None
+) -> DataFrame:
+    """Number rows from ``start`` in the given order, like ``row_number`` but at any size.
+
+    ``within`` names a column with a handful of values, such as a report's name, for each of which
+    the numbers start again. Only one count per slice and such value is collected.
+    """
+    sliced = in_sorted_slices(df, [within, *order] if within else order)
+    group = F.col(within) if within else F.lit("all")
+    sizes = sorted(sliced.groupBy("slice_no", group).count().collect())
+    if not sizes:
+        return df.withColumn(name, F.expr("0L")).limit(0)
+    slice_starts, group_starts, rows = {}, {}, 0
+    for slice_no, value, size in sizes:
+        slice_starts.setdefault(slice_no, rows)
+        group_starts.setdefault(value, rows - start)
+        rows += size
+    listed = ", ".join(f"{slice_starts.get(no, 0)}L" for no in range(max(slice_starts) + 1))
+    group_start = F.create_map(*map(F.lit, chain(*group_starts.items())))[group]
+    number = F.expr(f"array({listed})[slice_no] + slice_pos") - group_start
+    return sliced.withColumn(name, number).drop("slice_no", "slice_pos")
 
 
 def sort_by_date(df: DataFrame, date_col: str, *ties: str) -> DataFrame:

@@ -17,7 +17,7 @@ from demandcast.operators.forecasts import (
     future_forecasts,
     usable_forecasts,
 )
-from demandcast.operators.ordering import number_rows, number_within, preview
+from demandcast.operators.ordering import number_rows, preview
 from demandcast.operators.sales import sales_span
 from demandcast.operators.series import DailySeries
 from demandcast.settings import REPORT_DAYS
@@ -72,7 +72,8 @@ def date_menu_cells(forecasts: DataFrame, version: Sequence[str] = VERSION) -> D
 
 def report_columns(cells: DataFrame) -> DataFrame:
     """(report, menu, column_no): each report's menus from 1 in code-point order."""
-    return number_within(cells.select("report", "menu").distinct(), ["report"], ["menu"], "column_no")
+    menus = cells.select("report", "menu").distinct()
+    return number_rows(menus, ["menu"], "column_no", start=1, within="report")
 
 
 def demand_totals(future: DataFrame) -> DataFrame:

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from demandcast.cluster import materialize, shuffle_width
 from demandcast.operators.calendar import Span
-from demandcast.operators.ordering import number_rows
-from demandcast.operators.sales import daily_counts
+from demandcast.operators.ordering import number_rows, rows_before
+from demandcast.operators.sales import usable_sales
 from demandcast.settings import SeriesSpec
 
 GAP_POLICIES = ("zero", "ffill")
 
+# Days that are counted into one row before the shuffle.
+_BLOCK_DAYS = 16
+
 
 @dataclass(frozen=True)
 class DailySeries:
@@ -45,11 +48,11 @@ class DailySeries:
     @classmethod
     def of(cls, sales: DataFrame) -> DailySeries:
         """Build the series with one scan of ``sales``; ``time_idx`` counts from the first sale."""
-        stored = materialize(_running_totals(daily_counts(sales)))
+        stored = materialize(_running_totals(usable_sales(sales), quantity="1L"))
         # One row per day on which a menu started.
         starts = stored.groupBy("first_date").agg(
             F.expr("count(*) AS menus"),
-            F.expr("max(date_add(first_date, size(running) - 1)) AS last_date"),
+            F.expr("max(last_date) AS last_date"),
             F.expr("sum(element_at(running, -1)) AS units"),
         )
         cohorts = starts.collect()
@@ -133,21 +136,44 @@ class DailySeries:
 
 def series_rows(daily: DataFrame, span: Span) -> DataFrame:
     """The frame of a ``DailySeries`` for daily counts whose span is known; nothing runs yet."""
-    return _through(_running_totals(daily), span)
+    return _through(_running_totals(daily, quantity="sold_quantity"), span)
+
 
+def _running_totals(dated: DataFrame, quantity: str) -> DataFrame:
+    """(menu, first_date, last_date, running): units so far on each day between the two dates.
 
-def _running_totals(daily: DataFrame) -> DataFrame:
-    """(menu, first_date, running): units so far on each day up to the menu's own last sale."""
-    in_order = "OVER (PARTITION BY menu ORDER BY sale_date"
-    total = f"sum(sold_quantity) {in_order} ROWS UNBOUNDED PRECEDING)"
-    days_to_next = f"coalesce(datediff(lead(sale_date) {in_order}), sale_date), 1)"
-    runs = daily.repartition(shuffle_width(daily.sparkSession), "menu").selectExpr(
-        "menu", "sale_date", f"array_repeat({total}, {days_to_next}) AS run"
+    Tasks first reduce their rows to one per menu and block of days, so both shuffles move far
+    fewer rows than there are daily counts.
+    """
+    so_far = (f"sum(IF(offset <= {day}, {quantity}, 0L))" for day in range(_BLOCK_DAYS))
+    blocks = (
+        dated.withColumn("offset", F.expr(f"pmod(unix_date(sale_date), {_BLOCK_DAYS})"))
+        .groupBy("menu", F.expr("unix_date(sale_date) - offset AS start"))
+        .agg(
+            F.expr("min(sale_date) AS first_date"),
+            F.expr("max(sale_date) AS last_date"),
+            F.expr(f"array({', '.join(so_far)}) AS so_far"),
+        )
+        .repartition(shuffle_width(dated.sparkSession), "menu")
+    )
+    units = "element_at(so_far, -1)"
+    next_start = "lead(start) OVER (PARTITION BY menu ORDER BY start)"
+    placed = blocks.selectExpr(
+        "*",
+        f"{rows_before(units, ['menu'], ['start'])} AS before",
+        f"coalesce({next_start} - start - {_BLOCK_DAYS}, 0) AS idle_days",
     )
-    # A group has at most one row per day. Running totals never fall, so sorting restores day order.
-    return runs.groupBy("menu").agg(
-        F.expr("min(sale_date) AS first_date"),
-        F.expr("sort_array(flatten(collect_list(run))) AS running"),
+    run = f"transform(so_far, n -> before + n) || array_repeat(before + {units}, idle_days)"
+    # The calendar bounds a menu's blocks. Running totals never fall, so sorting them restores the
+    # order of days.
+    running = f"""slice(
+        sort_array(flatten(collect_list({run}))),
+        pmod(unix_date(min(first_date)), {_BLOCK_DAYS}) + 1,
+        datediff(max(last_date), min(first_date)) + 1)"""
+    return placed.groupBy("menu").agg(
+        F.expr("min(first_date) AS first_date"),
+        F.expr("max(last_date) AS last_date"),
+        F.expr(f"{running} AS running"),
     )
 
 

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from demandcast.cluster import materialize, shuffle_width
 from demandcast.operators.calendar import time_bounds
-from demandcast.operators.ordering import rows_before
+from demandcast.operators.ordering import POSITION_IN_PARTITION, rows_before
 from demandcast.operators.sales import usable_sales
 from demandcast.operators.series import DailySeries
 from demandcast.settings import SeriesSpec, TrainingSettings
 
-# Caps the table of block offsets that is broadcast at about a million rows per epoch.
-_MAX_BLOCK_BITS = 20
-
 
 def sliding_windows(series: DailySeries, spec: SeriesSpec, latest: int | None = None) -> DataFrame:
     """Every run of ``history`` days with the ``horizon`` days after it, one day apart.
@@ -55,27 +52,25 @@ def window_origins(sales: DataFrame, spec: SeriesSpec) -> DataFrame:
 def assign_batches(origins: DataFrame, settings: TrainingSettings) -> DataFrame:
     """Deal (menu, origin_date) into full batches anew for each epoch, repeatably.
 
-    Windows are ranked by a seeded hash. Its leading bits cut that order into even blocks, so each
-    block is ranked on its own and shifted by the size of the blocks before it.
+    Windows are ranked by a seeded hash. Hashes are uniform, so equal ranges of them make even
+    slices without sampling: each slice is sorted on its own and shifted by the size of the slices
+    before it. The number of slices has no bearing on the result.
     """
-    bits = min(shuffle_width(origins.sparkSession).bit_length() + 3, _MAX_BLOCK_BITS)
+    slices = shuffle_width(origins.sparkSession)
     drawn = (
         origins.selectExpr("*", f"explode(sequence(0, {settings.epochs - 1})) AS epoch")
-        .selectExpr("*", f"xxhash64({settings.seed}L, epoch, menu, origin_date) AS draw")
-        .selectExpr("*", f"shiftright(draw, {64 - bits}) AS block")
-    )
-    sizes = drawn.groupBy("epoch", "block").count()
-    starts = sizes.selectExpr(
-        "epoch", "block", f"{rows_before('count', ['epoch'], ['block'])} AS start"
+        .selectExpr("*", f"xxhash64({settings.seed}L, epoch, menu, origin_date) >>> 1 AS draw")
+        .selectExpr("*", f"epoch * {slices} + int(((draw >> 32) * {slices}) >> 31) AS slice_no")
     )
-    place = "row_number() OVER (PARTITION BY block, epoch ORDER BY draw, menu, origin_date)"
+    sizes = drawn.groupBy("epoch", "slice_no").count()
+    starts = sizes.selectExpr("slice_no", f"{rows_before('count', ['epoch'], ['slice_no'])} AS start")
+    # One row per slice is broadcast.
     return (
-        drawn.withColumn("place", F.expr(place))
-        .join(F.broadcast(starts), ["epoch", "block"])
+        drawn.repartitionById(settings.epochs * slices, "slice_no")
+        .sortWithinPartitions("draw", "menu", "origin_date")
+        .withColumn("position", F.expr(POSITION_IN_PARTITION))
+        .join(F.broadcast(starts), "slice_no")
         .selectExpr(
-            "epoch",
-            "menu",
-            "origin_date",
-            f"(start + place - 1) DIV {settings.batch_size} AS batch_no",
+            "epoch", "menu", "origin_date", f"(start + position) DIV {settings.batch_size} AS batch_no"
         )
     )

@@ -97,7 +97,7 @@ class CurrentForecastLedger:
         run_together(
             rows.sparkSession,
             lambda: self.current.upsert(batch_id, self._newest(usable_rows(rows)), self._newest),
-            lambda: self.quarantine.append(batch_id, unusable_rows(rows)),
+            lambda: self.quarantine.append(batch_id, unusable_rows(rows).hint("rebalance")),
         )
 
     def _newest(self, forecasts: DataFrame) -> DataFrame:

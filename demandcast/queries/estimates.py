@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.models.trailing_mean import sketched_offsets
+from demandcast.models.trailing_mean import approximate_offsets
 from demandcast.operators.accuracy import with_actuals
 from demandcast.operators.forecasts import usable_forecasts, with_lead
 from demandcast.operators.sketches import active_menus, best_sellers, sketched_quantiles
@@ -11,8 +11,8 @@ from demandcast.settings import MONTH
 
 
 def approx_residual_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 30-day trailing-mean model from a quantile sketch, each rank within 0.1%."""
-    return sketched_offsets(menu_series(spark, tables_dir), MONTH)
+    """The 30-day trailing-mean model fitted approximately, with each rank within 0.2%."""
+    return approximate_offsets(menu_series(spark, tables_dir), MONTH)
 
 
 def approx_active_menus(spark: SparkSession, tables_dir: str) -> DataFrame:

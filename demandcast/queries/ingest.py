@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandcast.cluster import scratch_folder
 from demandcast.operators.uploads import audit_workbooks
 from demandcast.plans import ingest
+from demandcast.queries.common import archived_forecast_files
 from demandcast.sources.tables import read_table
 from demandcast.sources.workbooks import decode_workbooks, unpack_uploads, uploads_as_files
 
@@ -50,12 +51,6 @@ SELECT sheet_id, row_no,
 FROM typed"""
 
 
-def archived_forecast_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive table of forecast CSVs in the shape of a folder's files."""
-    archive = read_table(spark, tables_dir, "forecast_files")
-    return archive.selectExpr("file_id", "file_name", "binary(file_text) AS content")
-
-
 def read_forecast_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast CSV files as one typed table, with malformed records set aside."""
     files = archived_forecast_files(spark, tables_dir)

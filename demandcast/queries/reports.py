@@ -8,8 +8,7 @@ from demandcast.operators.quality import forecast_faults
 from demandcast.operators.reports import demand_totals, first_forecasts, top_menus, weekday_patterns
 from demandcast.operators.sales import sales_span
 from demandcast.plans import report
-from demandcast.queries.common import forecast_rows, menu_series, units_sold
-from demandcast.queries.ingest import archived_forecast_files
+from demandcast.queries.common import archived_forecast_files, forecast_rows, menu_series, units_sold
 from demandcast.queries.shared_sql import FORECASTS, LAST_DAY, REPORTED
 from demandcast.sources.files import unpack_files
 from demandcast.sources.tables import read_table

@@ -17,11 +17,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.cluster import spread
+from demandcast.cluster import shuffle_width, spread
 from demandcast.sources.storage import Folder
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _OWN_ID = r"\Aid(-?\d+)_"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
@@ -80,7 +81,13 @@ def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
 
 
 def watch_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """``read_files`` as a stream that picks up each new file once."""
+    """``read_files`` as a stream that picks up each new file once.
+
+    By default Spark starts a task per file just to list a batch, which takes longer than reading
+    it. Unless the session has its own limit on listing tasks, this gives it one.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, shuffle_width(spark))
     return _load(spark.readStream, folder, suffix)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.cluster import shuffle_width
@@ -79,12 +79,23 @@ def _field_pattern(kind: str) -> str:
     return f'(?:"(?:{_READABLE[kind]})?"|(?:{_READABLE[kind]})?)'
 
 
-def _field_text(position: int, kind: str) -> Column:
-    field = f"get(fields, {position})"
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    text = f"""IF(startswith({field}, '"'), {unquoted}, {field})"""
-    nulls = """'', '""', 'nan', '"nan"'""" if kind == "double" else """'', '""'"""
-    return F.expr(f"IF(lower({field}) IN ({nulls}), NULL, {text})")
+def _field_texts(record: str) -> dict[str, str]:
+    """SQL for each field of a well-formed record. Only its menu can hold a comma."""
+    names = list(FORECAST_CSV)
+    leading = names.index("menu")
+    head = f"substring_index({record}, ',', {leading})"
+    tail = f"substring_index({record}, ',', -1)"
+    fields = [f"split_part({head}, ',', {position + 1})" for position in range(leading)]
+    fields.append(f"substr({record}, len({head}) + 2, len({record}) - len({head} || {tail}) - 2)")
+    return dict(zip(names, [*fields, tail], strict=True))
+
+
+def _typed(name: str, kind: str) -> str:
+    if kind == "string":
+        unquoted = f"""replace(substr({name}, 2, len({name}) - 2), '""', '"')"""
+        return f"""nullif(IF(startswith({name}, '"'), {unquoted}, {name}), '')"""
+    value = f"""try_cast(btrim({name}, '"') AS {kind})"""
+    return f"nanvl({value}, NULL)" if kind == "double" else value
 
 
 def parse_forecast_files(files: DataFrame) -> DataFrame:
@@ -104,29 +115,23 @@ def parse_forecast_files(files: DataFrame) -> DataFrame:
     ).repartition(shuffle_width(files.sparkSession), "file_id", F.expr("position DIV 1024"))
 
     layout = ",".join(map(_field_pattern, FORECAST_CSV.values()))
-    fields = F.regexp_extract_all(F.expr("record_text || ','"), F.lit(f"({_FIELD}),"))
-    fields = F.when(F.col("record_text").rlike(rf"\A{layout}\z"), fields)
-    # The generator keeps later filters from each evaluating the patterns again.
-    texts = records.withColumn("fields", F.explode(F.array(fields))).withColumns(
-        {name: _field_text(at, kind) for at, (name, kind) in enumerate(FORECAST_CSV.items())}
-    )
-    out_of_range = " OR ".join(
-        f"({name} IS NOT NULL AND try_cast({name} AS {kind}) IS NULL)"
+    texts = records.withColumn("well_formed", F.col("record_text").rlike(rf"\A{layout}\z"))
+    texts = texts.withColumns({name: F.expr(sql) for name, sql in _field_texts("record_text").items()})
+    # The pattern lets through numbers that overflow and dates that do not exist.
+    impossible = " OR ".join(
+        f"""({name} NOT IN ('', '""') AND {_typed(name, kind)} IS NULL)"""
         for name, kind in FORECAST_CSV.items()
         if kind in ("bigint", "int", "date")
     )
     return (
-        texts.withColumn("is_bad", F.expr(f"fields IS NULL OR {out_of_range}"))
+        texts.withColumn("is_bad", F.expr(f"NOT well_formed OR {impossible}"))
         .selectExpr(
             "file_id",
             "file_name",
             "position + 1 AS record_no",
             "record_text",
             "is_bad",
-            *(
-                f"IF(is_bad, NULL, try_cast({name} AS {kind})) AS {name}"
-                for name, kind in FORECAST_CSV.items()
-            ),
+            *(f"IF(is_bad, NULL, {_typed(*field)}) AS {field[0]}" for field in FORECAST_CSV.items()),
         )
         .withColumnRenamed("date", "forecast_date")
     )

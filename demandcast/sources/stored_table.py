@@ -76,7 +76,7 @@ class StoredTable:
         if self.has_applied(batch_id):
             return
         name = self._log.next_folder()
-        placed = rows.select(*self._schema, self._partition).hint("rebalance", "part")
+        placed = rows.select(*self._schema, self._partition)
         placed.write.parquet(f"{self._folder.path}/{name}", partitionBy="part")
         live = {
             part: folders

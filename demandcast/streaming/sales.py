@@ -36,7 +36,7 @@ class LiveCounts:
         run_together(
             rows.sparkSession,
             lambda: self.counts.upsert(batch_id, changes, self._merge),
-            lambda: self.quarantine.append(batch_id, dropped_sales(rows)),
+            lambda: self.quarantine.append(batch_id, dropped_sales(rows).hint("rebalance")),
         )
 
     @staticmethod
@@ -88,7 +88,7 @@ class WorkbookCounts:
             run_together(
                 spark,
                 lambda: self.counts.append(batch_id, workbook_counts(decoded)),
-                lambda: self.quarantine.append(batch_id, skipped_workbooks(decoded)),
+                lambda: self.quarantine.append(batch_id, skipped_workbooks(decoded).hint("rebalance")),
             )
 
     def read(self) -> DataFrame:

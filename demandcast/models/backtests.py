@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +32,7 @@ def rolling_origin(
     listed = ", ".join(map(str, cutoffs))
     earliest = " ".join(f"WHEN origin_idx <= {at - spec.horizon} THEN {at}" for at in cutoffs)
     histogram = (
-        residuals(series, spec)
+        residuals(series.frame, spec.history, spec.horizon)
         .where(f"origin_idx <= {cutoffs[-1] - spec.horizon}")
         .groupBy(F.expr(f"CASE {earliest} END AS earliest"), "step", "residual")
         .count()
@@ -46,7 +44,7 @@ def rolling_origin(
     low, median, high = (
         f"(greatest(history_sum + quantiles[{at}], 0) / {spec.history})" for at in range(3)
     )
-    tests = residuals(series, spec, latest=max(days_back) - spec.horizon + 1)
+    tests = residuals(series.frame, spec.history, spec.horizon, max(days_back) - spec.horizon + 1)
     # One row per cutoff and step is broadcast.
     return (
         tests.join(F.broadcast(offsets), fold)
@@ -72,21 +70,18 @@ def history_length_scores(
     """
     if holdout_days < spec.horizon:
         raise ValueError(f"at least {spec.horizon} days must be held out")
-    cutoff = series.span.last_idx - holdout_days
-
-    def for_each_length(latest: int | None = None) -> DataFrame:
-        parts = (
-            residuals(series, replace(spec, history=days), latest).withColumn(
-                "history_days", F.lit(days)
-            )
-            for days in lengths
-        )
-        return reduce(DataFrame.unionByName, parts)
-
+    last_training_origin = series.span.last_idx - holdout_days - spec.horizon
+    variants = series.frame.withColumn("history_days", F.explode(F.lit(list(lengths))))
     keys = ["history_days", "step"]
-    training = for_each_length().where(f"origin_idx <= {cutoff - spec.horizon}")
-    offsets = quantiles_of_counts(training.groupBy(*keys, "residual").count(), keys, "residual", [0.5])
-    tests = for_each_length(holdout_days - spec.horizon + 1).where(f"days_seen >= {max(lengths)}")
+    histogram = (
+        residuals(variants, "history_days", spec.horizon)
+        .where(f"origin_idx <= {last_training_origin}")
+        .groupBy(*keys, "residual")
+        .count()
+    )
+    offsets = quantiles_of_counts(histogram, keys, "residual", [0.5])
+    held_out = residuals(variants, "history_days", spec.horizon, holdout_days - spec.horizon + 1)
+    tests = held_out.where(f"days_seen >= {max(lengths)}")
     # Errors are summed as whole numbers, so that equal ones tie exactly.
     error = "abs(greatest(history_sum + quantiles[0], 0) - history_days * actual)"
     # One row per length and step is broadcast.

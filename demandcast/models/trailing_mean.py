@@ -68,15 +68,17 @@ def require_windows(series: DailySeries, spec: SeriesSpec) -> int:
     return count
 
 
-def residuals(series: DailySeries, spec: SeriesSpec, latest: int | None = None) -> DataFrame:
+def residuals(
+    series: DataFrame, history: int | str, horizon: int, latest: int | None = None
+) -> DataFrame:
     """``sliding_windows`` with one row per ``step``, holding its ``actual`` and ``residual``."""
-    steps = sliding_windows(series, spec, latest).selectExpr(
+    steps = sliding_windows(series, history, horizon, latest).selectExpr(
         "* EXCEPT (history, targets)", "posexplode_outer(targets) AS (position, actual)"
     )
     return steps.selectExpr(
         "* EXCEPT (position)",
         "position + 1 AS step",
-        f"{spec.history} * actual - history_sum AS residual",
+        f"{history} * actual - history_sum AS residual",
     )
 
 
@@ -113,7 +115,8 @@ def fit_empirical_quantiles(series: DailySeries, spec: SeriesSpec) -> TrailingMe
     """Fit on all windows. Only residual counts are shuffled, and one row per step is collected."""
     window_count = require_windows(series, spec)
     if spec.horizon <= _SHORT_HORIZON:
-        histogram = residuals(series, spec).groupBy("step", "residual").count()
+        rows = residuals(series.frame, spec.history, spec.horizon)
+        histogram = rows.groupBy("step", "residual").count()
     else:
         histogram = residual_counts(series, spec)
     fitted = quantiles_of_counts(histogram, ["step"], "residual", spec.levels).collect()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.numbers import finite_or_null, finite_sql
 from demandcast.operators.calendar import Span
 from demandcast.operators.ordering import in_slices, in_sorted_slices, rows_before
+from demandcast.operators.sales import sales_span
 
 VERSION = ("origin_date", "forecast_id")
 
@@ -52,6 +53,11 @@ def future_forecasts(forecasts: DataFrame, sold: Span) -> DataFrame:
     return forecasts.where(sold.ends_before("forecast_date"))
 
 
+def coming_forecasts(forecast_rows: DataFrame, sales: DataFrame) -> DataFrame:
+    """The ``usable_forecasts`` for days after the last of ``sales``."""
+    return future_forecasts(usable_forecasts(forecast_rows), sales_span(sales))
+
+
 def current_forecasts(forecasts: DataFrame, *values: str) -> DataFrame:
     """The current version of each menu and date, with its ``values``. Copies do no harm."""
     newest = F.expr(f"max(struct({', '.join([*VERSION, *values])})) AS newest")

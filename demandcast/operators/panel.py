@@ -9,7 +9,7 @@ from demandcast.operators.calendar import Span, future_dates, with_time_index
 from demandcast.operators.menus import distinct_menus, encode_menus
 from demandcast.operators.quality import require_filled
 from demandcast.operators.sales import DailyCounts
-from demandcast.settings import require_positive
+from demandcast.settings import SeriesSpec, require_positive
 
 
 def future_grid(menus: DataFrame, span: Span, days: int) -> DataFrame:
@@ -52,6 +52,32 @@ def forecast_panel(daily: DailyCounts, dictionary: DataFrame, future_days: int)
     )
 
 
+def panel_overview(panel: DataFrame, spec: SeriesSpec, batch_size: int) -> DataFrame:
+    """One row that says what a scoring run is about to read; none for an empty panel."""
+    menus = panel.groupBy("menu").agg(
+        F.expr("min(panel_date) AS first_date"),
+        F.expr("max(IF(is_future, NULL, panel_date)) AS last_date"),
+        F.expr("max(time_idx) AS max_time_idx"),
+        F.expr("count_if(NOT is_future) AS history_rows"),
+        F.expr("count_if(is_future) AS future_rows"),
+        F.expr("sum(sold_quantity) AS units"),
+        F.expr("max(time_idx) - min(time_idx) + 1 - count_if(is_future) AS series_days"),
+    )
+    windows = f"sum(greatest(series_days - {spec.history - 1}, 0))"
+    return menus.selectExpr(
+        "min(first_date) AS first_date",
+        "max(last_date) AS last_date",
+        "max(max_time_idx) AS max_time_idx",
+        "count(*) AS menus",
+        f"count_if(series_days < {spec.history}) AS menus_too_new",
+        "sum(units) AS units",
+        "sum(history_rows) AS history_rows",
+        "sum(future_rows) AS future_rows",
+        f"{windows} AS windows",
+        f"({windows} + {batch_size - 1}) DIV {batch_size} AS batches",
+    ).where("menus > 0")
+
+
 def fill_gaps(daily: DailyCounts) -> DataFrame:
     """One row per day from a menu's first sale through the span's end, filled in both ways.
 

@@ -11,14 +11,8 @@ from pyspark.sql import functions as F
 from demandcast.cluster import materialize
 from demandcast.functions.dates import WEEKDAYS, weekday_name
 from demandcast.operators.calendar import Span, time_bounds
-from demandcast.operators.forecasts import (
-    VERSION,
-    current_forecasts,
-    future_forecasts,
-    usable_forecasts,
-)
+from demandcast.operators.forecasts import VERSION, current_forecasts, future_forecasts
 from demandcast.operators.ordering import number_rows, preview
-from demandcast.operators.sales import sales_span
 from demandcast.operators.series import DailySeries
 from demandcast.settings import REPORT_DAYS
 
@@ -40,11 +34,6 @@ class Outlook:
         frame = materialize(future)
         return cls(frame, time_bounds(frame, "forecast_date"))
 
-    @classmethod
-    def after_sales(cls, forecast_rows: DataFrame, sales: DataFrame) -> Outlook:
-        """The usable published forecasts for days after the last sale."""
-        return cls.of(future_forecasts(usable_forecasts(forecast_rows), sales_span(sales)))
-
     def horizon_slice(self, days: int) -> DataFrame:
         """The forecasts for the first ``days`` days."""
         return self.frame.where(f"forecast_date < date_add({self.span.first_sql}, {days})")

@@ -57,6 +57,17 @@ def daily_counts(sales: DataFrame, *extra: Column) -> DataFrame:
     return grouped.agg(F.expr("count(*) AS sold_quantity"), *extra)
 
 
+def single_counts(sales: DataFrame, *extra: str) -> DataFrame:
+    """Each usable sale as a daily count of 1, so that one aggregate adds it to stored counts."""
+    return usable_sales(sales).selectExpr("menu", "sale_date", "1L AS sold_quantity", *extra)
+
+
+def add_counts(counts: DataFrame, *extra: str) -> DataFrame:
+    """Add up daily counts that share a menu and day, with ``extra`` aggregates in SQL."""
+    totals = map(F.expr, ["sum(sold_quantity) AS sold_quantity", *extra])
+    return counts.groupBy("menu", "sale_date").agg(*totals)
+
+
 @dataclass(frozen=True)
 class DailyCounts:
     """Daily counts with their span, kept so that any number of uses costs one scan of the sales."""

@@ -9,30 +9,31 @@ from demandcast.cluster import materialize, shuffle_width
 from demandcast.operators.calendar import time_bounds
 from demandcast.operators.ordering import POSITION_IN_PARTITION, rows_before
 from demandcast.operators.sales import usable_sales
-from demandcast.operators.series import DailySeries
 from demandcast.settings import SeriesSpec, TrainingSettings
 
 
-def sliding_windows(series: DailySeries, spec: SeriesSpec, latest: int | None = None) -> DataFrame:
+def sliding_windows(
+    series: DataFrame, history: int | str, horizon: int, latest: int | None = None
+) -> DataFrame:
     """Every run of ``history`` days with the ``horizon`` days after it, one day apart.
 
-    Adds ``origin_idx`` (the last history day), ``days_seen`` (the series' length by then),
-    ``history``, ``history_sum`` and ``targets`` to the menu's own columns; Spark computes only
-    those that are used. ``latest`` keeps just the windows at that many of the most recent origins.
+    ``series`` is the frame of a ``DailySeries``; ``history`` may name one of its columns. The
+    result has ``origin_idx`` (the last history day), ``days_seen`` (the series' length by then),
+    ``history``, ``history_sum`` and ``targets``, of which Spark computes only those that are used.
+    ``latest`` keeps just the windows at that many of the most recent origins.
     """
-    first_end, last_end = str(spec.history), f"days - {spec.horizon}"
+    first_end, last_end = history, f"days - {horizon}"
     if latest is not None:
         first_end = f"greatest({first_end}, {last_end} - {latest - 1})"
-    ends = series.frame.where(f"days >= {spec.window_days}").withColumn(
-        "seen", F.expr(f"explode(sequence({first_end}, {last_end}))")
+    ends = series.where(f"{history} <= {last_end}").selectExpr(
+        "*", f"explode(sequence({first_end}, {last_end})) AS days_seen"
     )
     return ends.selectExpr(
-        "* EXCEPT (first_idx, days, totals, counts, seen)",
-        "seen AS days_seen",
-        "first_idx + seen - 1 AS origin_idx",
-        f"slice(counts, seen - {spec.history - 1}, {spec.history}) AS history",
-        f"totals[seen] - totals[seen - {spec.history}] AS history_sum",
-        f"slice(counts, seen + 1, {spec.horizon}) AS targets",
+        "* EXCEPT (first_idx, days, totals, counts)",
+        "first_idx + days_seen - 1 AS origin_idx",
+        f"slice(counts, days_seen - {history} + 1, {history}) AS history",
+        f"totals[days_seen] - totals[days_seen - {history}] AS history_sum",
+        f"slice(counts, days_seen + 1, {horizon}) AS targets",
     )
 
 

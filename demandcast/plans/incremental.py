@@ -13,10 +13,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.cluster import run_together
+from demandcast.cluster import cached, run_together
 from demandcast.functions.dates import event_date, month_number
 from demandcast.operators.forecasts import current_forecasts, unusable_rows, usable_rows
-from demandcast.operators.sales import daily_counts, drop_incomplete
+from demandcast.operators.sales import add_counts, drop_incomplete, single_counts
 from demandcast.operators.uploads import latest_uploads
 from demandcast.settings import require_positive
 from demandcast.sources.stored_table import BatchId, StoredTable
@@ -62,19 +62,15 @@ class DailyCountLedger:
         self.counts = StoredTable(spark, f"{path}/counts", schema, month_number("sale_date"))
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
-        changes = daily_counts(
-            rows,
-            F.expr("min(received_at) AS first_received_at"),
-            F.expr("max(received_at) AS last_received_at"),
-        )
-        self.counts.upsert(batch_id, changes, self._merge)
+        arrivals = ("received_at AS first_received_at", "received_at AS last_received_at")
+        self.counts.upsert(batch_id, single_counts(rows, *arrivals), self._merge)
 
     @staticmethod
     def _merge(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("menu", "sale_date").agg(
-            F.expr("sum(sold_quantity) AS sold_quantity"),
-            F.expr("min(first_received_at) AS first_received_at"),
-            F.expr("max(last_received_at) AS last_received_at"),
+        return add_counts(
+            counts,
+            "min(first_received_at) AS first_received_at",
+            "max(last_received_at) AS last_received_at",
         )
 
     def read(self) -> DataFrame:
@@ -94,9 +90,10 @@ class CurrentForecastLedger:
         self.quarantine = StoredTable(spark, f"{path}/quarantine", {**source, "reason": "string"})
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
+        usable = usable_rows(rows).select(*self._KEY_AND_VERSION, *self._VALUES)
         run_together(
             rows.sparkSession,
-            lambda: self.current.upsert(batch_id, self._newest(usable_rows(rows)), self._newest),
+            lambda: self.current.upsert(batch_id, usable, self._newest),
             lambda: self.quarantine.append(batch_id, unusable_rows(rows).hint("rebalance")),
         )
 
@@ -111,27 +108,29 @@ class WorkbookLedger:
     """Daily counts per ``file_path``, always from that path's last readable upload.
 
     The stored table also keeps a row without a menu for each standing upload. An upload with no
-    sales thus still holds its place against an older one that is applied later.
+    sales thus still holds its place against an older one that is applied later. A batch rewrites
+    the months in which its own uploads, and those they compete with, were made.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
+    _MARKER = "menu IS NULL AND sale_date IS NULL"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
         upload = {"file_path": "string", "uploaded_at": "timestamp_ntz", "workbook_id": "bigint"}
-        bucket = F.expr(f"int(pmod(xxhash64(file_path), {buckets}))")
-        self.counts = StoredTable(spark, f"{path}/counts", {**upload, **DAILY_COUNTS}, bucket)
+        schema = {**upload, **DAILY_COUNTS}
+        self.counts = StoredTable(spark, f"{path}/counts", schema, month_number("uploaded_at"))
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
-        changes = (
-            decode_workbooks(uploads_as_files(rows))
-            .where("status = 'ok'")
-            .groupBy("workbook_id", "menu", event_date("sold_at").alias("sale_date"))
-            .agg(F.expr("count(*) AS sold_quantity"))
-            .join(rows.select("workbook_id", "file_path", "uploaded_at"), "workbook_id")
-        )
-        self.counts.upsert(batch_id, changes, self._standing)
-
-    @staticmethod
-    def _standing(counts: DataFrame) -> DataFrame:
-        return counts.join(latest_uploads(counts), "workbook_id", "left_semi")
+        register = rows.select("workbook_id", "file_path", "uploaded_at")
+        paths = register.select("file_path").distinct()
+        rivals = self.counts.read().where(self._MARKER).join(paths, "file_path", "left_semi")
+        months = self.counts.partitions_of(register.union(rivals.select(*register.columns)))
+        with cached(decode_workbooks(uploads_as_files(rows)).where("status = 'ok'")) as decoded:
+            days = decoded.groupBy("workbook_id", "menu", event_date("sold_at").alias("sale_date"))
+            changes = days.agg(F.expr("count(*) AS sold_quantity")).join(register, "workbook_id")
+            self.counts.upsert(batch_id, changes, self._standing, months)
+
+    def _standing(self, counts: DataFrame) -> DataFrame:
+        return counts.join(latest_uploads(counts.where(self._MARKER)), "workbook_id", "left_semi")
 
     def read(self) -> DataFrame:
         counts = drop_incomplete(self.counts.read(), "menu", "sale_date")

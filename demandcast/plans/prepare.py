@@ -70,7 +70,9 @@ def build_forecast_panel(sales: DataFrame, output: str, future_days: int = WEEK.
 def build_training_windows(sales: DataFrame, output: str, spec: SeriesSpec = MONTH) -> DataFrame:
     """Publish every history with the days that follow it as the table ``windows``."""
     series = DailySeries.of(conform(sales, SALES, "sales")).with_menu_ids()
-    windows = sliding_windows(series, spec).select("menu", "origin_idx", "menu_id", "history", "targets")
+    windows = sliding_windows(series.frame, spec.history, spec.horizon).select(
+        "menu", "origin_idx", "menu_id", "history", "targets"
+    )
     with publish(sales.sparkSession, output) as folder:
         return write_table(windows, f"{folder}/windows")
 

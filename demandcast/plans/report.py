@@ -12,7 +12,7 @@ from demandcast.cluster import materialize, run_together, spread
 from demandcast.errors import DataQualityError
 from demandcast.functions.dates import weekday_name
 from demandcast.operators.calendar import distinct_calendar, time_bounds
-from demandcast.operators.forecasts import VERSION, band_series, usable_forecasts
+from demandcast.operators.forecasts import VERSION, band_series, coming_forecasts, usable_forecasts
 from demandcast.operators.ordering import sort_by_date
 from demandcast.operators.predictions import decode_predictions, skipped_windows, sound_windows
 from demandcast.operators.quality import reconcile
@@ -123,7 +123,7 @@ def export_forecasts(forecast_rows: DataFrame, output: str) -> DataFrame:
 def publish_horizon_reports(forecast_rows: DataFrame, sales: DataFrame, output: str) -> DataFrame:
     """Publish next week's, month's and year's detail files; return their rows by ``report``."""
     spark = forecast_rows.sparkSession
-    outlook = Outlook.after_sales(forecast_rows, sales)
+    outlook = Outlook.of(coming_forecasts(forecast_rows, sales))
     with publish(spark, output) as folder:
         writes = (
             partial(write_detail, outlook.horizon_slice(days), folder, report, VERSION)
@@ -135,8 +135,7 @@ def publish_horizon_reports(forecast_rows: DataFrame, sales: DataFrame, output:
 
 def publish_date_summaries(forecast_rows: DataFrame, sales: DataFrame, output: str) -> DataFrame:
     """Publish each report's date-by-menu files of sums and of current values; return the cells."""
-    future = Outlook.after_sales(forecast_rows, sales)
-    cells = future.by_report(date_menu_cells(future.frame))
+    cells = Outlook.of(date_menu_cells(coming_forecasts(forecast_rows, sales))).by_report()
     with publish(forecast_rows.sparkSession, output) as folder:
         return write_date_summaries(cells, folder)
 

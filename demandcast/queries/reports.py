@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.cluster import scratch_folder
-from demandcast.operators.forecasts import future_forecasts, revisions, usable_forecasts, usable_rows
+from demandcast.operators.forecasts import (
+    coming_forecasts,
+    future_forecasts,
+    revisions,
+    usable_forecasts,
+    usable_rows,
+)
 from demandcast.operators.quality import forecast_faults
 from demandcast.operators.reports import demand_totals, first_forecasts, top_menus, weekday_patterns
 from demandcast.operators.sales import sales_span
@@ -94,8 +100,8 @@ FROM forecast_rows GROUP BY menu"""
 
 def forecast_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A run's closing check: the first five future forecasts, with the size and range of all."""
-    sold = sales_span(units_sold(spark, tables_dir))
-    return first_forecasts(future_forecasts(usable_forecasts(forecast_rows(spark, tables_dir)), sold))
+    forecasts, sales = forecast_rows(spark, tables_dir), units_sold(spark, tables_dir)
+    return first_forecasts(coming_forecasts(forecasts, sales))
 
 
 FORECAST_PREVIEW_SQL = f"""WITH {REPORTED}

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.cluster import scratch_folder
-from demandcast.operators.panel import fill_gaps
+from demandcast.operators.menus import menu_dictionary
+from demandcast.operators.panel import fill_gaps, forecast_panel, panel_overview
 from demandcast.operators.quality import null_profile
 from demandcast.operators.sales import sales_by_day
 from demandcast.operators.series import level_drift
@@ -76,6 +77,22 @@ SELECT menu, panel_date, menu_id, CAST(panel_date - {FIRST_DAY} AS INT) AS time_
 FROM panel JOIN menu_ids USING (menu)"""
 
 
+def scoring_input_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The check before a scoring run: the panel's dates, rows, windows and batches in one row."""
+    daily = menu_counts(spark, tables_dir)
+    panel = forecast_panel(daily, menu_dictionary(daily.frame), WEEK.horizon)
+    return panel_overview(panel, WEEK, TrainingSettings().batch_size)
+
+
+SCORING_INPUT_OVERVIEW_SQL = f"""WITH {SERIES}
+SELECT min(sale_date) AS first_date, max(sale_date) AS last_date, max(time_idx) + 7 AS max_time_idx,
+    count(DISTINCT menu) AS menus, count(*) FILTER (days_left = 0 AND day_no < 30) AS menus_too_new,
+    CAST(sum(n) AS BIGINT) AS units, count(*) FILTER (n > 0) AS history_rows,
+    7 * menus AS future_rows, count(*) FILTER (day_no >= 30) AS windows,
+    CAST(ceil(windows / 64) AS BIGINT) AS batches
+FROM series HAVING count(*) > 0"""
+
+
 def prepare_training_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training input: every 30-day history of a menu with the 30 days that follow it."""
     sales = units_sold(spark, tables_dir)

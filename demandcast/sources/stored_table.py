@@ -7,12 +7,12 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.cluster import cached
 from demandcast.sources.publishing import CommitLog
 from demandcast.sources.storage import Folder
 from demandcast.sources.tables import Schema, ddl, empty_table
 
 BatchId = int | str
+Partitions = Collection[int]
 
 
 class StoredTable:
@@ -32,23 +32,28 @@ class StoredTable:
         self._schema = schema
         self._partition = (F.lit(0) if partition is None else partition).alias("part")
         self._log = CommitLog(spark, path)
-        self._head = self._log.latest() or {"batches": [], "partitions": {}}
+        self._head = self._log.latest() or {"batches_below": 0, "batches": [], "partitions": {}}
 
     def has_applied(self, batch_id: BatchId) -> bool:
-        return str(batch_id) in self._head["batches"]
+        in_sequence = isinstance(batch_id, int) and 0 <= batch_id < self._head["batches_below"]
+        return in_sequence or batch_id in self._head["batches"]
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` fall into."""
         return [row.part for row in rows.select(self._partition).distinct().collect()]
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table as this object last saw it, or only some of its partitions."""
-        paths = [
+    def live_paths(self, partitions: Partitions | None = None) -> list[str]:
+        """The folders that hold the table's rows; the other data folders are superseded."""
+        return [
             f"{self._folder.path}/{folder}/part={part}"
             for part, folders in self._head["partitions"].items()
             if partitions is None or int(part) in partitions
             for folder in folders
         ]
+
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The table as this object last saw it, or only some of its partitions."""
+        paths = self.live_paths(partitions)
         if not paths:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(ddl(self._schema)).parquet(*paths)
@@ -58,19 +63,25 @@ class StoredTable:
         self.replace(batch_id, rows, partitions=())
 
     def upsert(
-        self, batch_id: BatchId, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> list[int]:
+        self,
+        batch_id: BatchId,
+        rows: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        partitions: Partitions | None = None,
+    ) -> None:
         """Rewrite the partitions that ``rows`` touch as ``merge`` of their old and new rows.
 
-        Returns those partitions, also for a batch that was applied before.
+        Finding those partitions takes a pass over ``rows``. A caller that knows them, or wants
+        the merge to see more, names them all in ``partitions``.
         """
-        with cached(rows):
-            touched = self.partitions_of(rows)
-            self.replace(batch_id, merge(self.read(touched).unionByName(rows)), touched)
-        return touched
+        if self.has_applied(batch_id):
+            return
+        if partitions is None:
+            partitions = self.partitions_of(rows) if self.live_paths() else ()
+        self.replace(batch_id, merge(rows.unionByName(self.read(partitions))), partitions)
 
     def replace(
-        self, batch_id: BatchId, rows: DataFrame, partitions: Collection[int] | None = None
+        self, batch_id: BatchId, rows: DataFrame, partitions: Partitions | None = None
     ) -> None:
         """Store ``rows`` in place of some partitions, or of the whole table."""
         if self.has_applied(batch_id):
@@ -86,6 +97,14 @@ class StoredTable:
         for written in self._folder.find(f"{name}/part=*"):
             part = written.rpartition("=")[2]
             live[part] = [*live.get(part, ()), name]
-        head = {"batches": [*self._head["batches"], str(batch_id)], "partitions": live}
+        self._commit(batch_id, live)
+
+    def _commit(self, batch_id: BatchId, live: dict[str, list[str]]) -> None:
+        # A stream numbers its batches 0, 1, 2 and so on; such a run is recorded as one number.
+        below, batches = self._head["batches_below"], [*self._head["batches"], batch_id]
+        while below in batches:
+            batches.remove(below)
+            below += 1
+        head = {"batches_below": below, "batches": batches, "partitions": live}
         self._log.append(head)
         self._head = head

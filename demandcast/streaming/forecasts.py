@@ -11,7 +11,7 @@ from demandcast.models.scoring import flatten_forecasts, point_and_band, score_w
 from demandcast.models.store import SavedModel
 from demandcast.operators.calendar import Span, time_bounds
 from demandcast.operators.forecasts import VERSION, current_forecasts, usable_rows
-from demandcast.operators.sales import daily_counts, usable_sales
+from demandcast.operators.sales import add_counts, daily_counts, single_counts, usable_sales
 from demandcast.operators.series import series_rows
 from demandcast.plans.incremental import DAILY_COUNTS
 from demandcast.sources.stored_table import BatchId, StoredTable
@@ -40,17 +40,13 @@ class LiveForecast:
         ends = F.expr("min(first_date) AS first_date"), F.expr("max(last_date) AS last_date")
         run_together(
             rows.sparkSession,
-            lambda: self.counts.upsert(batch_id, daily_counts(rows), self._add_counts),
+            lambda: self.counts.upsert(batch_id, single_counts(rows), add_counts),
             lambda: self.menus.replace(batch_id, menus.agg(*ends)),
         )
         first, last = self.menus.read().agg(*ends).collect()[0]
         if last:
             self.forecasts.replace(batch_id, self._score(Span(self._saved.first_date or first, last)))
 
-    @staticmethod
-    def _add_counts(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("menu", "sale_date").agg(F.expr("sum(sold_quantity) AS sold_quantity"))
-
     def _score(self, span: Span) -> DataFrame:
         model = self._saved.model
         before = span.extended(1 - model.spec.history)
@@ -83,17 +79,19 @@ class BandBreaches:
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
         def merge(watched: DataFrame) -> DataFrame:
-            days = watched.groupBy("menu", "sale_date").agg(
-                F.expr("sum(sold_quantity) AS sold_quantity"),
-                F.expr("max(forecast_id) AS forecast_id"),
-                F.expr("max_by(p90, forecast_id) AS p90"),
-                F.expr("max(alert_batch) AS alert_batch"),
+            days = add_counts(
+                watched,
+                "max(forecast_id) AS forecast_id",
+                "max_by(p90, forecast_id) AS p90",
+                "max(alert_batch) AS alert_batch",
             )
             raised = F.coalesce("alert_batch", F.lit(str(batch_id)))
             return days.withColumn("alert_batch", F.when(F.expr("sold_quantity > p90"), raised))
 
-        changes = daily_counts(rows).join(self._bands, ["menu", "sale_date"])
-        self.watched.upsert(batch_id, changes.selectExpr("*", "string(NULL) AS alert_batch"), merge)
+        banded = daily_counts(rows).join(self._bands, ["menu", "sale_date"])
+        changes = banded.selectExpr("*", "string(NULL) AS alert_batch")
+        months = self.watched.partitions_of(usable_sales(rows))
+        self.watched.upsert(batch_id, changes, merge, months)
 
     def read(self) -> DataFrame:
         return self.watched.read().where("alert_batch IS NOT NULL")
@@ -131,7 +129,8 @@ class ForecastErrors:
         return issued.unionByName(sold, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
-        months = self.pairs.upsert(batch_id, self._merge(rows), self._merge)
+        months = self.pairs.partitions_of(rows)
+        self.pairs.upsert(batch_id, rows, self._merge, months)
         revised = self.pairs.read(months).groupBy("forecast_date")
         days = revised.agg(
             F.expr("count(forecast) AS menus"),

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandcast.cluster import cached, run_together
 from demandcast.functions.dates import month_number
-from demandcast.operators.sales import daily_counts, dropped_sales, usable_sales
+from demandcast.operators.sales import add_counts, dropped_sales, single_counts, usable_sales
 from demandcast.operators.uploads import skipped_workbooks, workbook_counts
 from demandcast.plans.incremental import DAILY_COUNTS
 from demandcast.sources.files import empty_files
@@ -32,7 +32,7 @@ class LiveCounts:
         self.quarantine = StoredTable(spark, f"{path}/quarantine", dropped)
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
-        changes = daily_counts(rows, F.expr("max(sold_at) AS last_sold_at"))
+        changes = single_counts(rows, "sold_at AS last_sold_at")
         run_together(
             rows.sparkSession,
             lambda: self.counts.upsert(batch_id, changes, self._merge),
@@ -41,10 +41,7 @@ class LiveCounts:
 
     @staticmethod
     def _merge(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("menu", "sale_date").agg(
-            F.expr("sum(sold_quantity) AS sold_quantity"),
-            F.expr("max(last_sold_at) AS last_sold_at"),
-        )
+        return add_counts(counts, "max(last_sold_at) AS last_sold_at")
 
     def read(self) -> DataFrame:
         return self.counts.read()

@@ -48,7 +48,7 @@ def example_models():
         TrailingMeanModel(SMALL, random.integers(-9, 9, (3, 3)), 12),
         LinearModel(SMALL, random.normal(size=(3, 7, 3))),
         LinearModel(SMALL, random.normal(size=(3, 8, 3))),
-        AttentionNetwork.untrained(SMALL, Scale(40, 20), Scale(3, 2), seed=1, hidden=4),
+        AttentionNetwork.untrained(SMALL, Scale(40, 20), Scale(3, 2), seed=1, hidden=4, patch_days=2),
     ]
 
 
@@ -72,7 +72,7 @@ def test_trailing_mean_matches_a_hand_calculation(spark):
 def test_residuals_are_counted_alike_in_sql_and_on_arrays(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     series = DailySeries.of(table(spark, "units_sold", restaurant.UNITS_SOLD))
-    in_sql = residuals(series, WEEK).groupBy("step", "residual").count()
+    in_sql = residuals(series.frame, 30, 7).groupBy("step", "residual").count()
     assert rows(residual_counts(series, WEEK)) == rows(in_sql)
 
 

@@ -85,8 +85,8 @@ def test_windows_slide_by_one_day(series):
         ("녹차", 1, [1, 1], 2, [0, 0]),
         ("녹차", 2, [1, 0], 1, [0, 2]),
     ]
-    assert rows(sliding_windows(series, SHORT), *columns) == expected
-    assert rows(sliding_windows(series, SHORT, latest=1), *columns) == expected[1::2]
+    assert rows(sliding_windows(series.frame, 2, 2), *columns) == expected
+    assert rows(sliding_windows(series.frame, 2, 2, latest=1), *columns) == expected[1::2]
 
 
 def test_panel_has_placeholders_for_discontinued_menus_too(daily):

@@ -43,13 +43,13 @@ def add(spark, path, batch_id, *changes):
     def merge(both):
         return both.groupBy("key").agg(F.sum("total").alias("total"))
 
-    return totals(spark, path).upsert(batch_id, spark.createDataFrame(changes, ["key", "total"]), merge)
+    totals(spark, path).upsert(batch_id, spark.createDataFrame(changes, ["key", "total"]), merge)
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output):
     add(spark, output, 0, (1, 1), (2, 1), (25, 1))
     untouched = totals(spark, output).read([2]).inputFiles()
-    assert sorted(add(spark, output, 1, (1, 5), (-15, 2))) == [-1, 0]
+    add(spark, output, 1, (1, 5), (-15, 2))
     assert rows(totals(spark, output).read()) == [(-15, 2), (1, 6), (2, 1), (25, 1)]
     assert totals(spark, output).read([2]).inputFiles() == untouched
 
@@ -64,10 +64,17 @@ def test_a_batch_counts_once_whether_repeated_or_stopped_before_its_commit(spark
         add(spark, output, "b", (1, 10))
     assert rows(totals(spark, output).read()) == [(1, 1)]
     for batch_id, change in [("b", (1, 10)), ("b", (1, 10)), ("a", (1, 1))]:
-        assert add(spark, output, batch_id, change) == [0]
+        add(spark, output, batch_id, change)
     assert rows(totals(spark, output).read()) == [(1, 11)]
 
 
+def test_numbered_batches_may_come_in_any_order(spark, output):
+    for batch_id in (2, 0, 2, 1, 0, 4):
+        add(spark, output, batch_id, (1, 10**batch_id))
+    assert rows(totals(spark, output).read()) == [(1, 10111)]
+    assert [number for number in range(6) if not totals(spark, output).has_applied(number)] == [3, 5]
+
+
 @pytest.mark.parametrize("scheme", ["", "file:", "file://"])
 def test_unpacked_files_keep_their_ids_names_and_bytes(spark, tmp_path, scheme):
     files = [(-1, "_a b/녹%20+[1].csv", b"\0"), (2**62, ".csv", b"two")]

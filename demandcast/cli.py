@@ -10,7 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from demandcast.cluster import build_session
-from demandcast.errors import DataQualityError, ModelMismatchError, NoTrainingWindowsError, SchemaError
+from demandcast.errors import (
+    DataQualityError,
+    ModelMismatchError,
+    NoTrainingWindowsError,
+    SchemaError,
+)
 from demandcast.plans import forecast, ingest, report, train
 from demandcast.settings import MONTH, SeriesSpec, TrainingSettings
 from demandcast.sources.publishing import published
@@ -40,7 +45,7 @@ def _forecast_workbooks(spark: SparkSession, args: Namespace) -> None:
 
 def _chart(spark: SparkSession, args: Namespace) -> None:
     """Turn week, month and year forecast CSVs into trend lines."""
-    report.chart_trends(spark, args.reports, args.output)
+    report.chart_trends(spark, args.reports, args.output, names=report.DETAIL_NAMES)
 
 
 _INPUTS = {

@@ -38,6 +38,11 @@ def month_number(day: str) -> Column:
     return F.expr(f"year({day}) * 100 + month({day})")
 
 
+def month_of(day: date) -> int:
+    """What ``month_number`` gives for one known date."""
+    return day.year * 100 + day.month
+
+
 def weekday_name(weekday_no: str) -> Column:
     """Full English name of a weekday number, 0 being Monday."""
     return F.expr(f"elt({weekday_no} + 1, {', '.join(map(repr, WEEKDAYS))})")

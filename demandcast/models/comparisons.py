@@ -90,7 +90,8 @@ def restated_forecasts(sales: DataFrame, series: DailySeries, model: Forecaster)
     )
 
     def total(histories: np.ndarray, origin_idx: np.ndarray) -> np.ndarray:
-        return usable_quantiles(model, histories, origin_idx)[model.spec.median_position].sum(axis=1)
+        cube = usable_quantiles(model, histories, origin_idx)
+        return cube[model.spec.median_position].sum(axis=1)
 
     def score_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

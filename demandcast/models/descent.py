@@ -24,7 +24,9 @@ class Descent:
     rate: float
     random: np.random.Generator
 
-    def run(self, weights: np.ndarray, size: int, gradient: Callable[[np.ndarray], np.ndarray]) -> None:
+    def run(
+        self, weights: np.ndarray, size: int, gradient: Callable[[np.ndarray], np.ndarray]
+    ) -> None:
         """Update ``weights`` in place; ``gradient`` takes a batch of row numbers below ``size``.
 
         The rate falls to 0 over the pass, so that it ends near the shard's optimum and not on

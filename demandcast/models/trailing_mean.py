@@ -124,7 +124,9 @@ def fit_empirical_quantiles(series: DailySeries, spec: SeriesSpec) -> TrailingMe
     return TrailingMeanModel(spec, offsets, window_count)
 
 
-def approximate_offsets(series: DailySeries, spec: SeriesSpec, rank_error: float = 0.002) -> DataFrame:
+def approximate_offsets(
+    series: DailySeries, spec: SeriesSpec, rank_error: float = 0.002
+) -> DataFrame:
     """The model's table from thinned counts, whose size no range of residuals can inflate."""
     histogram = residual_counts(series, spec, rank_error)
     levels = f"array({', '.join(f'{level}D' for level in spec.levels)})"
@@ -132,7 +134,10 @@ def approximate_offsets(series: DailySeries, spec: SeriesSpec, rank_error: float
         quantiles_of_counts(histogram, ["step"], "residual", spec.levels)
         .selectExpr("step", "size", "posexplode_outer(quantiles)")
         .selectExpr(
-            "step", f"{levels}[pos] AS quantile_level", "size AS window_count", "col AS residual_offset"
+            "step",
+            f"{levels}[pos] AS quantile_level",
+            "size AS window_count",
+            "col AS residual_offset",
         )
     )
 

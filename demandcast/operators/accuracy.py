@@ -28,7 +28,9 @@ def _look_up(forecasts: DataFrame, counts: DataFrame, *names: str) -> DataFrame:
 
 def with_actuals(forecasts: DataFrame, daily: DailyCounts) -> DataFrame:
     """The forecasts for days inside the span of sales, with the ``actual`` units sold."""
-    actuals = daily.frame.selectExpr("menu", "sale_date AS forecast_date", "sold_quantity AS actual")
+    actuals = daily.frame.selectExpr(
+        "menu", "sale_date AS forecast_date", "sold_quantity AS actual"
+    )
     return _look_up(forecasts.where(daily.span.holds("forecast_date")), actuals, "actual")
 
 
@@ -89,7 +91,9 @@ def seasonal_naive_skill(forecasts: DataFrame, daily: DailyCounts, season: int =
     return errors.selectExpr("*", "try_divide(model_mae, naive_mae) AS mae_ratio")
 
 
-def recalibrated_bands(forecasts: DataFrame, daily: DailyCounts, coverage: float = 0.8) -> DataFrame:
+def recalibrated_bands(
+    forecasts: DataFrame, daily: DailyCounts, coverage: float = 0.8
+) -> DataFrame:
     """Move coming bands by the margin that would have covered ``coverage`` of past sales.
 
     This is conformalised quantile regression (Romano, Patterson and Candès, 2019), with one

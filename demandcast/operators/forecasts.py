@@ -85,7 +85,7 @@ def revisions(forecasts: DataFrame) -> DataFrame:
         F.expr("count(*) AS versions"),
         F.expr("max(IF(previous IS NULL, value, NULL)) AS first_value"),
         F.expr("max(IF(next IS NULL, value, NULL)) AS last_value"),
-        F.expr("coalesce(sum(abs(value - previous)), 0D) AS total_change"),
+        F.expr("coalesce(sum(abs(value - previous)), 0D) AS moved"),
         F.expr("max(abs(value - previous)) AS largest_change"),
     )
     previous = "lag(last_value) OVER (PARTITION BY menu, forecast_date ORDER BY slice_no)"
@@ -96,7 +96,7 @@ def revisions(forecasts: DataFrame) -> DataFrame:
             F.expr("sum(versions) AS versions"),
             F.expr("min_by(first_value, slice_no) AS first_quantity"),
             F.expr("max_by(last_value, slice_no) AS last_quantity"),
-            F.expr("try_divide(sum(total_change + nvl(edge, 0D)), sum(versions) - 1) AS mean_change"),
+            F.expr("try_divide(sum(moved + nvl(edge, 0D)), sum(versions) - 1) AS mean_change"),
             F.expr("max(greatest(largest_change, edge)) AS largest_change"),
         )
     )

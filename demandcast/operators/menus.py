@@ -6,6 +6,8 @@ broadcast; Spark broadcasts one only after measuring it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,18 +63,13 @@ def extend_dictionary(dictionary: DataFrame, sold: DataFrame) -> DataFrame:
 
 def row_frequencies(**tables: DataFrame) -> DataFrame:
     """Rows per menu, null included, in one column for each table, named by its keyword."""
-    first, *others = (
-        table.selectExpr("menu", f"{position} AS source")
-        for position, table in enumerate(tables.values())
-    )
-    for other in others:
-        first = first.unionByName(other)
+    tagged = (rows.selectExpr("menu", f"{at} AS source") for at, rows in enumerate(tables.values()))
     counts = (F.expr(f"count_if(source = {at}) AS {name}") for at, name in enumerate(tables))
-    return first.groupBy("menu").agg(*counts)
+    return reduce(DataFrame.unionByName, tagged).groupBy("menu").agg(*counts)
 
 
 def name_collisions(sales: DataFrame) -> DataFrame:
-    """Menus whose names differ only in case, edge spaces or Unicode form, with the main spelling."""
+    """Names that differ only in case, edge spaces or Unicode form, with their main spelling."""
     folded = materialize(menu_units(sales).withColumn("folded_name", folded_name("menu")))
     shared = folded.groupBy("folded_name").agg(
         F.expr("int(count(*)) AS spellings"),
@@ -85,11 +82,8 @@ def name_collisions(sales: DataFrame) -> DataFrame:
 
 def forecast_readiness(sales: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Length, density and longest gap of each menu's series, and what it suffices for."""
-    gaps = daily_counts(sales).selectExpr(
-        "menu",
-        "sale_date",
-        "datediff(sale_date, lag(sale_date) OVER (PARTITION BY menu ORDER BY sale_date)) - 1 AS gap",
-    )
+    previous = "lag(sale_date) OVER (PARTITION BY menu ORDER BY sale_date)"
+    gaps = daily_counts(sales).withColumn("gap", F.expr(f"datediff(sale_date, {previous}) - 1"))
     menus = materialize(
         gaps.groupBy("menu").agg(
             F.expr("min(sale_date) AS first_date"),

@@ -30,7 +30,8 @@ def mark_placeholders(grid: DataFrame) -> DataFrame:
 
 def extend_panel(daily: DataFrame, placeholders: DataFrame) -> DataFrame:
     """Daily counts followed by placeholder rows."""
-    history = daily.withColumnRenamed("sale_date", "panel_date").withColumn("is_future", F.lit(False))
+    dated = daily.withColumnRenamed("sale_date", "panel_date")
+    history = dated.withColumn("is_future", F.lit(False))
     return history.unionByName(placeholders, allowMissingColumns=True)
 
 

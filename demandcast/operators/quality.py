@@ -29,14 +29,14 @@ def require_filled(df: DataFrame, columns: Sequence[str], among: str = "true") -
     The check is a filter, so it needs no pass of its own and cannot be pruned away.
     """
     checks = (
-        f"assert_true({name} IS NOT NULL OR NOT ({among}), 'required column {name} is null') IS NULL"
+        f"assert_true({name} IS NOT NULL OR NOT ({among}), 'a required {name} is null') IS NULL"
         for name in columns
     )
     return df.where(" AND ".join(checks))
 
 
 def null_profile(sales: DataFrame) -> DataFrame:
-    """Missing times and menus per day of arrival. Fails on a null ``sale_id`` or ``received_at``."""
+    """Missing times and menus per day of arrival. Fails on a null sale_id or received_at."""
     usable_time = "IF(menu IS NULL, NULL, sold_at)"
     return (
         require_filled(sales, ["sale_id", "received_at"])
@@ -53,7 +53,7 @@ def null_profile(sales: DataFrame) -> DataFrame:
 
 
 def forecast_faults(forecast_rows: DataFrame, menu_codes: DataFrame) -> DataFrame:
-    """Repeats, unknown ids and impossible values per ``origin_date``. Fails on a null ``menu_id``."""
+    """Repeats, unknown ids and impossible values per ``origin_date``. Fails on a null menu_id."""
     forecasts = (
         require_filled(forecast_rows, ["menu_id"])
         .withColumn("null_menu", F.expr("menu IS NULL"))

@@ -22,7 +22,7 @@ def as_sales(events: DataFrame, time_col: str, item_col: str) -> DataFrame:
     item_type = dict(events.dtypes).get(item_col, "missing")
     if item_type not in _ITEM_TYPES:
         raise SchemaError(f"item column: {item_col} is {item_type}, expected text or whole numbers")
-    return timed.select(timed[time_col].alias("sold_at"), timed[item_col].cast("string").alias("menu"))
+    return timed.select(time_col, timed[item_col].cast("string")).toDF("sold_at", "menu")
 
 
 def drop_incomplete(df: DataFrame, *required: str) -> DataFrame:
@@ -48,7 +48,7 @@ def sales_span(sales: DataFrame) -> Span:
 
 
 def daily_counts(sales: DataFrame, *extra: Column) -> DataFrame:
-    """(menu, sale_date, sold_quantity) for every menu and day with a sale, and ``extra`` aggregates.
+    """(menu, sale_date, sold_quantity) for every menu and day with a sale, and any ``extra``.
 
     Each task counts its own rows before the shuffle. From here on even the best-selling menu has
     no more rows than the calendar has days, which is what keeps later steps free of skew.

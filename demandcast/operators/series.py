@@ -130,7 +130,10 @@ class DailySeries:
         """(menu, time_idx, is_future, sold_quantity) for each day and ``future_days`` more of 0."""
         values = f"posexplode_outer(concat(counts, array_repeat(0L, {future_days})))"
         return self.frame.selectExpr("menu", "first_idx", "days", values).selectExpr(
-            "menu", "first_idx + pos AS time_idx", "pos >= days AS is_future", "col AS sold_quantity"
+            "menu",
+            "first_idx + pos AS time_idx",
+            "pos >= days AS is_future",
+            "col AS sold_quantity",
         )
 
 

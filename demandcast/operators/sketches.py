@@ -37,7 +37,9 @@ def active_menus(sales: DataFrame, days: int) -> DataFrame:
     """
     # Names are hashed first because the sketch ignores empty text, which is a name too.
     sketch = F.expr(f"hll_sketch_agg(xxhash64(menu), {_HLL_BITS}) AS sketch")
-    by_day = materialize(usable_sales(sales).groupBy("sale_date").agg(F.expr("count(*) AS sold"), sketch))
+    by_day = materialize(
+        usable_sales(sales).groupBy("sale_date").agg(F.expr("count(*) AS sold"), sketch)
+    )
     reached = f"explode(sequence(0, {days - 1})) AS age"
     spans = (
         by_day.selectExpr("*", reached)

@@ -64,14 +64,15 @@ def assign_batches(origins: DataFrame, settings: TrainingSettings) -> DataFrame:
         .selectExpr("*", f"epoch * {slices} + int(((draw >> 32) * {slices}) >> 31) AS slice_no")
     )
     sizes = drawn.groupBy("epoch", "slice_no").count()
-    starts = sizes.selectExpr("slice_no", f"{rows_before('count', ['epoch'], ['slice_no'])} AS start")
+    starts = sizes.selectExpr(
+        "slice_no", f"{rows_before('count', ['epoch'], ['slice_no'])} AS start"
+    )
     # One row per slice is broadcast.
     return (
         drawn.repartitionById(settings.epochs * slices, "slice_no")
         .sortWithinPartitions("draw", "menu", "origin_date")
         .withColumn("position", F.expr(POSITION_IN_PARTITION))
         .join(F.broadcast(starts), "slice_no")
-        .selectExpr(
-            "epoch", "menu", "origin_date", f"(start + position) DIV {settings.batch_size} AS batch_no"
-        )
+        .withColumn("batch_no", F.expr(f"(start + position) DIV {settings.batch_size}"))
+        .select("epoch", "menu", "origin_date", "batch_no")
     )

@@ -39,7 +39,9 @@ def arrival_batches(rows: DataFrame, arrival_col: str, batches: int = 3) -> list
     ends = f"CAST(percentile_approx({arrival_col}, array({shares}), 100) AS ARRAY<STRING>)"
     found = rows.selectExpr(ends).collect()[0][0] or []
     arrived = [f"{arrival_col} <= TIMESTAMP_NTZ'{end}'" for end in found[:-1]]
-    between = [f"NOT ({earlier}) AND {later}" for earlier, later in pairwise(["false", *arrived, "true"])]
+    between = [
+        f"NOT ({earlier}) AND {later}" for earlier, later in pairwise(["false", *arrived, "true"])
+    ]
     return [f"{arrival_col} IS NULL OR {between[0]}", *between[1:]]
 
 

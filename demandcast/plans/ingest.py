@@ -19,7 +19,7 @@ from demandcast.operators.uploads import (
 from demandcast.sources.forecast_csv import parse_forecast_files
 from demandcast.sources.layouts import write_by_date
 from demandcast.sources.publishing import publish
-from demandcast.sources.tables import TABLES, conform, write_table
+from demandcast.sources.tables import SALES, TABLES, conform, write_table
 from demandcast.sources.workbooks import decode_workbooks, read_sales_workbooks, uploads_as_files
 
 
@@ -58,11 +58,11 @@ def ingest_forecast_files(files: DataFrame, output: str) -> DataFrame:
 
     ``files`` holds (file_id, file_name, content), as ``read_files`` gives for a folder.
     """
-    records = materialize(
-        parse_forecast_files(files).withColumn("record_text", F.expr("IF(is_bad, record_text, NULL)"))
-    )
+    text_if_bad = F.expr("IF(is_bad, record_text, NULL)")
+    records = materialize(parse_forecast_files(files).withColumn("record_text", text_if_bad))
+    good = records.where("NOT is_bad").drop("is_bad", "record_text")
     bad = records.where("is_bad").select("file_id", "file_name", "record_no", "record_text")
-    _publish_split(records.where("NOT is_bad").drop("is_bad", "record_text"), "forecasts", bad, output)
+    _publish_split(good, "forecasts", bad, output)
     return records.drop("file_name", "record_text")
 
 
@@ -88,9 +88,9 @@ def combine_sources(
     replaced = readable_workbooks(decoded).join(standing, "workbook_id", "left_anti")
 
     sources = {"till": units_sold, "workbook": books, "sheet": sheets}
-    sales = _stack(*(rows.selectExpr(f"'{name}' AS source", "sold_at", "menu") for name, rows in sources.items()))
+    tagged = (rows.selectExpr(f"'{name}' AS source", *SALES) for name, rows in sources.items())
     parts = (F.expr(f"count_if(source = '{name}') AS {name}_units") for name in sources)
-    counts = daily_counts(sales, *parts)
+    counts = daily_counts(_stack(*tagged), *parts)
 
     workbook = ("'workbook' AS source", "workbook_id AS record_id")
     time_as_text = "string(sold_at) AS detail"

@@ -52,7 +52,9 @@ def read_daily_counts(spark: SparkSession, output: str, first: date, last: date)
     return read_dates(spark, f"{published(spark, output)}/counts", "sale_date", first, last)
 
 
-def build_forecast_panel(sales: DataFrame, output: str, future_days: int = WEEK.horizon) -> DataFrame:
+def build_forecast_panel(
+    sales: DataFrame, output: str, future_days: int = WEEK.horizon
+) -> DataFrame:
     """Publish the scoring ``panel``, ordered by menu id and date, and its ``menus`` dictionary."""
     spark = sales.sparkSession
     daily = DailyCounts.of(conform(sales, SALES, "sales"))

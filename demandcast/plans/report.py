@@ -40,10 +40,8 @@ from demandcast.sources.wide_csv import write_wide_csv
 # The kinds of date-by-menu file, each with the cell value that it shows.
 SUMMARY_VALUES = {"summary": "summed_quantity", "current": "current_quantity"}
 
-
-def detail_name(report: str) -> str:
-    """Name of a report's detail file."""
-    return f"next_{report}_only.csv"
+# Matches the names of detail files, and captures their report.
+DETAIL_NAMES = rf"\Anext_({'|'.join(REPORT_DAYS)})_only\.csv\z"
 
 
 def with_file_band(forecasts: DataFrame) -> DataFrame:
@@ -51,9 +49,11 @@ def with_file_band(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumnsRenamed({"band_low": "p10", "band_high": "p90"})
 
 
-def write_detail(forecasts: DataFrame, folder: str, report: str, version: Sequence[str] = ()) -> str:
+def write_detail(
+    forecasts: DataFrame, folder: str, report: str, version: Sequence[str] = ()
+) -> str:
     """Write a report's rows in date order, as CSV parts numbered in that order; return the path."""
-    path = f"{folder}/{detail_name(report)}"
+    path = f"{folder}/next_{report}_only.csv"
     write_forecast_csv(sort_by_date(forecasts, "forecast_date", "menu", *version), path)
     return path
 
@@ -154,7 +154,11 @@ def publish_band_series(forecast_rows: DataFrame, output: str) -> DataFrame:
 
 
 def publish_decoded_predictions(
-    raw: DataFrame, menu_codes: DataFrame, sales: DataFrame, output: str, future_days: int = WEEK.horizon
+    raw: DataFrame,
+    menu_codes: DataFrame,
+    sales: DataFrame,
+    output: str,
+    future_days: int = WEEK.horizon,
 ) -> DataFrame:
     """Publish raw model output as ``forecasts.csv``, and counts of what was ``left_out``."""
     spark = raw.sparkSession
@@ -174,21 +178,22 @@ def publish_decoded_predictions(
     return forecasts
 
 
-def chart_trends(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
+def chart_trends(spark: SparkSession, input_folder: str, output: str, names: str = "") -> DataFrame:
     """The whole chart job: each file's trend line per menu, from the CSVs below ``input_folder``.
 
-    Publishes ``trends/report=<week|month|year>`` and, per file, the records ``left_out`` because
-    they are bad or lack a menu, a date or a forecast. Only detail files are read.
+    Publishes ``trends/report=<week|month|year|other>`` and, per file, the records ``left_out``
+    because they are bad or lack a menu, a date or a forecast. The pattern ``names`` picks files,
+    for instance ``DETAIL_NAMES`` in a folder that also holds summaries.
     """
-    names = {detail_name(report): report for report in REPORT_DAYS}
-    files = read_files(spark, input_folder, ".csv").where(F.col("file_name").isin(*names))
+    files = read_files(spark, input_folder).where(F.col("file_name").rlike(names))
     reason = """CASE WHEN is_bad THEN 'bad_record'
         WHEN menu IS NULL OR forecast_date IS NULL OR predicted_quantity IS NULL THEN 'incomplete'
         END AS reason"""
     keys = ("file_id", "menu", "forecast_date", "file_name")
     groups = materialize(trend_series(parse_forecast_files(files), *keys, F.expr(reason)))
     trends = groups.where("reason IS NULL").drop("reason")
-    charts = trends.withColumn("report", F.col("file_name")).replace(names, subset="report")
+    report = F.regexp_extract("file_name", DETAIL_NAMES, 1)
+    charts = trends.withColumn("report", F.when(report != "", report).otherwise("other"))
     left_out = (
         groups.where("reason IS NOT NULL")
         .groupBy("file_id", "file_name", "reason")

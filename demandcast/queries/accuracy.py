@@ -22,7 +22,8 @@ def forecast_error_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FORECAST_ERROR_METRICS_SQL = f"""WITH {sql.JUDGED}
 SELECT menu, count(*) AS points, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse,
-    avg(CASE WHEN miss = 0 THEN 0 ELSE 2 * abs(miss) / (actual + abs(predicted_quantity)) END) AS smape,
+    avg(CASE WHEN miss = 0 THEN 0
+        ELSE 2 * abs(miss) / (actual + abs(predicted_quantity)) END) AS smape,
     avg(abs(miss) / nullif(actual, 0)) AS mape, count(*) FILTER (actual = 0) AS zero_actuals
 FROM judged GROUP BY ROLLUP (menu) HAVING points > 0"""
 
@@ -35,7 +36,8 @@ def band_coverage_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 BAND_COVERAGE_BY_LEAD_SQL = f"""WITH {sql.JUDGED}
 SELECT lead_days, count(*) AS points, count(*) FILTER (actual < p10) AS below_band,
-    count(*) FILTER (actual > p90) AS above_band, 1 - (below_band + above_band) / points AS coverage,
+    count(*) FILTER (actual > p90) AS above_band,
+    1 - (below_band + above_band) / points AS coverage,
     avg(p90 - p10) AS mean_width, avg(abs(miss)) AS mae
 FROM judged WHERE p10 <= p90 GROUP BY lead_days"""
 
@@ -79,7 +81,8 @@ def quantile_loss_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 QUANTILE_LOSS_BY_LEVEL_SQL = f"""WITH {sql.SERIES}, {sql.RAW_STEPS},
 dated AS (
-    SELECT *, {sql.FIRST_DAY} + time_idx AS sale_date FROM raw_steps JOIN menu_codes USING (menu_id)),
+    SELECT *, {sql.FIRST_DAY} + time_idx AS sale_date
+    FROM raw_steps JOIN menu_codes USING (menu_id)),
 misses AS (
     SELECT step, unnest([2, 10, 25, 50, 75, 90, 98]) / 100 AS q, coalesce(n, 0) - unnest(v) AS miss
     FROM dated LEFT JOIN daily USING (menu, sale_date)
@@ -97,7 +100,8 @@ def compare_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         weights = read_table(spark, tables_dir, "model_weights")
         return {days: model_from_weights(weights, WEEK, days) for days in REPORT_DAYS.values()}
 
-    return best_model_per_menu(*run_together(spark, lambda: menu_series(spark, tables_dir), load_models))
+    series, models = run_together(spark, lambda: menu_series(spark, tables_dir), load_models)
+    return best_model_per_menu(series, models)
 
 
 COMPARE_SAVED_MODELS_SQL = f"""WITH {sql.HISTORIES},

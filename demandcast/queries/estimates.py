@@ -21,7 +21,7 @@ def approx_active_menus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each month's menus with 1% of its units or more, which outweigh the rest in a pooled model."""
+    """Each month's menus with 1% of its units or more, which dominate a pooled model."""
     return best_sellers(units_sold(spark, tables_dir))
 
 
@@ -29,5 +29,7 @@ def approx_error_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical and worst-case absolute error of published forecasts at each lead time."""
     forecasts = with_lead(usable_forecasts(forecast_rows(spark, tables_dir)))
     judged = with_actuals(forecasts, menu_counts(spark, tables_dir))
-    errors = sketched_quantiles(judged, "lead_days", "abs(actual - predicted_quantity)", (0.5, 0.9, 0.98))
+    errors = sketched_quantiles(
+        judged, "lead_days", "abs(actual - predicted_quantity)", (0.5, 0.9, 0.98)
+    )
     return errors.toDF("lead_days", "quantile_level", "points", "abs_error")

@@ -47,7 +47,8 @@ SELECT sheet_id, row_no,
     END AS sold_at,
     menu,
     CASE WHEN coalesce(trim(timestamp_text, ' '), '') = '' THEN 'no_time'
-        WHEN sold_at IS NULL THEN 'bad_time' WHEN menu IS NULL THEN 'no_menu' ELSE 'ok' END AS status
+        WHEN sold_at IS NULL THEN 'bad_time'
+        WHEN menu IS NULL THEN 'no_menu' ELSE 'ok' END AS status
 FROM typed"""
 
 

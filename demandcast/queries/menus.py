@@ -48,7 +48,8 @@ def menu_forecast_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 MENU_FORECAST_READINESS_SQL = f"""WITH {SERIES},
 aged AS (
-    SELECT *, time_idx - max(time_idx) FILTER (n > 0) OVER (PARTITION BY menu ORDER BY time_idx) AS gap
+    SELECT *,
+        time_idx - max(time_idx) FILTER (n > 0) OVER (PARTITION BY menu ORDER BY time_idx) AS gap
     FROM series)
 SELECT menu, min(sale_date) AS first_date, max(sale_date) FILTER (n > 0) AS last_date,
     CAST(count(*) AS INT) AS series_days, CAST(count(*) FILTER (n > 0) AS INT) AS selling_days,

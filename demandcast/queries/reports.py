@@ -14,7 +14,12 @@ from demandcast.operators.quality import forecast_faults
 from demandcast.operators.reports import demand_totals, first_forecasts, top_menus, weekday_patterns
 from demandcast.operators.sales import sales_span
 from demandcast.plans import report
-from demandcast.queries.common import archived_forecast_files, forecast_rows, menu_series, units_sold
+from demandcast.queries.common import (
+    archived_forecast_files,
+    forecast_rows,
+    menu_series,
+    units_sold,
+)
 from demandcast.queries.shared_sql import FORECASTS, LAST_DAY, REPORTED
 from demandcast.sources.files import unpack_files
 from demandcast.sources.tables import read_table
@@ -25,7 +30,9 @@ def write_horizon_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     forecasts, sales = forecast_rows(spark, tables_dir), units_sold(spark, tables_dir)
     rows = report.publish_horizon_reports(forecasts, sales, scratch_folder(spark, "details"))
     values = ("predicted_quantity", "p10", "p90")
-    return rows.select("report", "forecast_id", "menu_id", "time_idx", *values, "menu", "forecast_date")
+    return rows.select(
+        "report", "forecast_id", "menu_id", "time_idx", *values, "menu", "forecast_date"
+    )
 
 
 WRITE_HORIZON_REPORTS_SQL = f"""WITH {REPORTED}
@@ -59,7 +66,8 @@ WEEKDAY_MENU_SUMMARY_SQL = f"""WITH {FORECASTS},
 cells AS (
     SELECT g.menu, weekday_no, coalesce(sum(predicted_quantity), 0) AS summed_quantity
     FROM (SELECT DISTINCT menu, CAST(unnest(range(7)) AS INT) AS weekday_no FROM forecasts) g
-    LEFT JOIN forecasts f ON f.menu = g.menu AND isodow(forecast_date) - 1 = weekday_no GROUP BY ALL)
+    LEFT JOIN forecasts f ON f.menu = g.menu AND isodow(forecast_date) - 1 = weekday_no
+    GROUP BY ALL)
 SELECT dayname(DATE '2024-01-01' + weekday_no) AS weekday_name, *,
     sum(summed_quantity) OVER (PARTITION BY weekday_no) AS weekday_total
 FROM cells"""
@@ -67,12 +75,15 @@ FROM cells"""
 
 def menu_band_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The data behind each menu's chart: its forecasts and bands in date order."""
-    return report.publish_band_series(forecast_rows(spark, tables_dir), scratch_folder(spark, "bands"))
+    return report.publish_band_series(
+        forecast_rows(spark, tables_dir), scratch_folder(spark, "bands")
+    )
 
 
 MENU_BAND_SERIES_SQL = f"""WITH {FORECASTS}
 SELECT menu,
-    row_number() OVER (PARTITION BY menu ORDER BY forecast_date, origin_date, forecast_id) AS point_no,
+    row_number() OVER (
+        PARTITION BY menu ORDER BY forecast_date, origin_date, forecast_id) AS point_no,
     forecast_date, origin_date, predicted_quantity, p10, p90,
     forecast_id IN (SELECT forecast_id FROM current) AS is_current
 FROM forecasts"""
@@ -87,7 +98,9 @@ def chart_forecast_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def verify_forecast_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole forecast table exported as CSV and read back, with both sides' figures per menu."""
-    return report.export_forecasts(forecast_rows(spark, tables_dir), scratch_folder(spark, "export"))
+    return report.export_forecasts(
+        forecast_rows(spark, tables_dir), scratch_folder(spark, "export")
+    )
 
 
 VERIFY_FORECAST_EXPORT_SQL = """
@@ -163,8 +176,8 @@ def weekday_forecast_vs_history(spark: SparkSession, tables_dir: str) -> DataFra
 WEEKDAY_FORECAST_VS_HISTORY_SQL = f"""WITH {REPORTED},
 days AS (
     SELECT menu, sale_date AS day, n, NULL AS forecast FROM series UNION ALL
-    SELECT menu, forecast_date, NULL, predicted_quantity FROM current SEMI JOIN menu_ids USING (menu)
-    WHERE forecast_date > {LAST_DAY} UNION ALL
+    SELECT menu, forecast_date, NULL, predicted_quantity
+    FROM current SEMI JOIN menu_ids USING (menu) WHERE forecast_date > {LAST_DAY} UNION ALL
     SELECT menu, first_sale + CAST(unnest(range(7)) AS INT), NULL, NULL FROM menu_ids)
 SELECT menu, dayname(day) AS weekday_name, CAST(count(n) AS INT) AS history_days,
     avg(n) AS history_mean, CAST(count(forecast) AS INT) AS forecast_days,

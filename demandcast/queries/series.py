@@ -17,7 +17,9 @@ from demandcast.settings import MONTH, WEEK, TrainingSettings
 
 def daily_sales_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold per menu and day: the table that all forecasting starts from."""
-    return prepare.build_daily_counts(units_sold(spark, tables_dir), scratch_folder(spark, "counts"))
+    return prepare.build_daily_counts(
+        units_sold(spark, tables_dir), scratch_folder(spark, "counts")
+    )
 
 
 DAILY_SALES_COUNTS_SQL = f"""WITH {SERIES}
@@ -115,7 +117,8 @@ def scale_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 SCALE_MODEL_INPUTS_SQL = f"""WITH {SERIES},
 panel AS (
     SELECT menu, time_idx, false AS is_future, n FROM series UNION ALL
-    SELECT menu, time_idx + CAST(unnest(range(1, 8)) AS INT), true, 0 FROM series WHERE days_left = 0)
+    SELECT menu, time_idx + CAST(unnest(range(1, 8)) AS INT), true, 0
+    FROM series WHERE days_left = 0)
 SELECT menu, time_idx, is_future, n AS sold_quantity,
     (time_idx - (SELECT avg(time_idx) FROM series))
         / (SELECT coalesce(nullif(stddev_pop(time_idx), 0), 1) FROM series) AS scaled_time,

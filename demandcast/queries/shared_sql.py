@@ -1,4 +1,4 @@
-"""Common table expressions from which the queries' reference SQL is put together."""
+"""Common table expressions from which the queries' SQL definitions are put together."""
 
 LEVEL_NAMES = ("q02", "q10", "q25", "q50", "q75", "q90", "q98")
 

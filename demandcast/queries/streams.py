@@ -22,7 +22,9 @@ from demandcast.streaming.sales import (
 
 
 def _sales_replay(spark: SparkSession, tables_dir: str) -> Replay:
-    return Replay.of_rows(units_sold(spark, tables_dir), "received_at", scratch_folder(spark, "sales"))
+    return Replay.of_rows(
+        units_sold(spark, tables_dir), "received_at", scratch_folder(spark, "sales")
+    )
 
 
 def _after_all_sales(spark: SparkSession, tables_dir: str, ledger: Ledger, path: str) -> DataFrame:

@@ -98,40 +98,41 @@ def _typed(name: str, kind: str) -> str:
     return f"nanvl({value}, NULL)" if kind == "double" else value
 
 
+def _split_records(files: DataFrame) -> DataFrame:
+    """The records after each file's header, spread so that one huge file holds up no task."""
+    body = F.regexp_replace(F.col("content").cast("string"), r"\A[^\n]*+\n?", "")
+    listed = F.posexplode(F.regexp_extract_all(body, F.lit(_RECORD)))
+    return (
+        files.select("file_id", "file_name", listed)
+        .repartition(shuffle_width(files.sparkSession), "file_id", F.expr("pos DIV 1024"))
+        .selectExpr("file_id", "file_name", "pos + 1 AS record_no", "col AS record_text")
+    )
+
+
 def parse_forecast_files(files: DataFrame) -> DataFrame:
     """Split (file_id, file_name, content) into records typed by ``FORECAST_CSV``.
 
     Returns file_id, file_name, record_no, record_text, is_bad and the seven fields, ``date`` as
     ``forecast_date``. A record with another field count or an unreadable field is bad, and its
     fields are null. Spark's own reader cannot number records and guesses at malformed values,
-    so the text is taken apart with expressions. Records are spread over the cluster before they
-    are parsed, which keeps one huge file from holding up the job.
+    so the text is taken apart with expressions.
     """
-    body = F.regexp_replace(F.col("content").cast("string"), r"\A[^\n]*+\n?", "")
-    records = files.select(
-        "file_id",
-        "file_name",
-        F.posexplode(F.regexp_extract_all(body, F.lit(_RECORD))).alias("position", "record_text"),
-    ).repartition(shuffle_width(files.sparkSession), "file_id", F.expr("position DIV 1024"))
-
+    records = _split_records(files)
+    texts = (f"{sql} AS {name}" for name, sql in _field_texts("record_text").items())
     layout = ",".join(map(_field_pattern, FORECAST_CSV.values()))
-    texts = records.withColumn("well_formed", F.col("record_text").rlike(rf"\A{layout}\z"))
-    texts = texts.withColumns({name: F.expr(sql) for name, sql in _field_texts("record_text").items()})
+    malformed = ~F.col("record_text").rlike(rf"\A{layout}\z")
     # The pattern lets through numbers that overflow and dates that do not exist.
     impossible = " OR ".join(
         f"""({name} NOT IN ('', '""') AND {_typed(name, kind)} IS NULL)"""
         for name, kind in FORECAST_CSV.items()
         if kind in ("bigint", "int", "date")
     )
+    values = (
+        f"IF(is_bad, NULL, {_typed(name, kind)}) AS {name}" for name, kind in FORECAST_CSV.items()
+    )
     return (
-        texts.withColumn("is_bad", F.expr(f"NOT well_formed OR {impossible}"))
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "position + 1 AS record_no",
-            "record_text",
-            "is_bad",
-            *(f"IF(is_bad, NULL, {_typed(*field)}) AS {field[0]}" for field in FORECAST_CSV.items()),
-        )
+        records.selectExpr("*", *texts)
+        .withColumn("is_bad", malformed | F.expr(impossible))
+        .selectExpr(*records.columns, "is_bad", *values)
         .withColumnRenamed("date", "forecast_date")
     )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.dates import date_sql, month_number
+from demandcast.functions.dates import month_number, month_of
 from demandcast.sources.tables import write_table
 
 _MENU_BUCKETS = 16
@@ -26,8 +26,9 @@ def write_by_date(df: DataFrame, path: str, date_col: str) -> DataFrame:
 
 def read_dates(spark: SparkSession, path: str, date_col: str, first: date, last: date) -> DataFrame:
     """Read ``first`` through ``last`` from ``write_by_date``, opening only their months."""
-    months = F.col("month").between(month_number(date_sql(first)), month_number(date_sql(last)))
-    return spark.read.parquet(path).where(months & F.col(date_col).between(first, last)).drop("month")
+    months = F.col("month").between(month_of(first), month_of(last))
+    dates = F.col(date_col).between(first, last)
+    return spark.read.parquet(path).where(months & dates).drop("month")
 
 
 def _menu_bucket(menu: Column) -> Column:

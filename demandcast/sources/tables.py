@@ -13,7 +13,12 @@ Schema = Mapping[str, str]
 SALES: Schema = {"sold_at": "timestamp_ntz", "menu": "string"}
 
 TABLES: Mapping[str, Schema] = {
-    "units_sold": {"sale_id": "bigint", **SALES, "received_at": "timestamp_ntz", "remark": "string"},
+    "units_sold": {
+        "sale_id": "bigint",
+        **SALES,
+        "received_at": "timestamp_ntz",
+        "remark": "string",
+    },
     "sales_workbooks": {
         "workbook_id": "bigint",
         "file_path": "string",

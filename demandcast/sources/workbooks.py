@@ -70,7 +70,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode (file_id, file_path, content) to (workbook_id, status, problem, row_no, sold_at, menu).
+    """(workbook_id, status, problem, row_no, sold_at, menu) from (file_id, file_path, content).
 
     Every file gives one row with a null ``row_no``, so that broken and empty workbooks stay
     visible, and then its data rows. ``status`` is ``ok``, ``no_header`` or ``unreadable``.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.cluster import materialize, run_together
-from demandcast.functions.dates import month_number
+from demandcast.functions.dates import date_sql, month_number, month_of
 from demandcast.models.scoring import flatten_forecasts, point_and_band, score_windows
 from demandcast.models.store import SavedModel
 from demandcast.operators.calendar import Span, time_bounds
@@ -35,7 +37,9 @@ class LiveForecast:
         self.forecasts = StoredTable(spark, f"{path}/forecasts", forecasts)
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
-        days = usable_sales(rows).selectExpr("menu", "sale_date AS first_date", "sale_date AS last_date")
+        days = usable_sales(rows).selectExpr(
+            "menu", "sale_date AS first_date", "sale_date AS last_date"
+        )
         menus = days.unionByName(self.menus.read()).groupBy("menu")
         ends = F.expr("min(first_date) AS first_date"), F.expr("max(last_date) AS last_date")
         run_together(
@@ -45,16 +49,17 @@ class LiveForecast:
         )
         first, last = self.menus.read().agg(*ends).collect()[0]
         if last:
-            self.forecasts.replace(batch_id, self._score(Span(self._saved.first_date or first, last)))
+            span = Span(self._saved.first_date or first, last)
+            self.forecasts.replace(batch_id, self._score(span))
 
     def _score(self, span: Span) -> DataFrame:
         model = self._saved.model
-        before = span.extended(1 - model.spec.history)
-        months = range(before.last.year * 100 + before.last.month, (span.last.year + 1) * 100)
-        recent = self.counts.read(months).where(f"sale_date >= {before.last_sql}")
+        days = [span.last - timedelta(back) for back in range(model.spec.history)]
+        start = date_sql(days[-1])
+        recent = self.counts.read({month_of(day) for day in days}).where(f"sale_date >= {start}")
         # A count of 0 on the history's first day makes the series of every older menu start there.
-        older = self.menus.read().where(f"first_date < {before.last_sql}")
-        openers = older.selectExpr("menu", f"{before.last_sql} AS sale_date", "0L AS sold_quantity")
+        older = self.menus.read().where(f"first_date < {start}")
+        openers = older.selectExpr("menu", f"{start} AS sale_date", "0L AS sold_quantity")
         histories = series_rows(recent.unionByName(openers), span)
         return flatten_forecasts(score_windows(histories, model, self._ranks), span)
 
@@ -107,7 +112,12 @@ class ForecastErrors:
     _FORECAST = "struct<origin_date: date, forecast_id: bigint, predicted_quantity: double>"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        pairs = {"menu": "string", "forecast_date": "date", "actual": "bigint", "forecast": self._FORECAST}
+        pairs = {
+            "menu": "string",
+            "forecast_date": "date",
+            "actual": "bigint",
+            "forecast": self._FORECAST,
+        }
         days = {
             "forecast_date": "date",
             "menus": "bigint",
@@ -125,7 +135,9 @@ class ForecastErrors:
         """Usable sales and forecasts in one shape, keyed by menu and day."""
         sold = usable_sales(sales).selectExpr("menu", "sale_date AS forecast_date", "1L AS actual")
         forecast = f"struct({', '.join(VERSION)}, predicted_quantity) AS forecast"
-        issued = usable_rows(forecast_rows).selectExpr("menu", "forecast_date", "0L AS actual", forecast)
+        issued = usable_rows(forecast_rows).selectExpr(
+            "menu", "forecast_date", "0L AS actual", forecast
+        )
         return issued.unionByName(sold, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:

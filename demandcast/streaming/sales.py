@@ -72,7 +72,9 @@ class WorkbookCounts:
 
     def __init__(self, spark: SparkSession, path: str, inbox: str) -> None:
         skipped = {"workbook_id": "bigint", "reason": "string", "problem": "string"}
-        self.counts = StoredTable(spark, f"{path}/counts", {"workbook_id": "bigint", **DAILY_COUNTS})
+        self.counts = StoredTable(
+            spark, f"{path}/counts", {"workbook_id": "bigint", **DAILY_COUNTS}
+        )
         self.quarantine = StoredTable(spark, f"{path}/quarantine", skipped)
         self._inbox = inbox
 
@@ -82,10 +84,11 @@ class WorkbookCounts:
         reported = self.quarantine.read().selectExpr("workbook_id AS file_id")
         empty = empty_files(spark, self._inbox, SUFFIX).join(reported, "file_id", "left_anti")
         with cached(decode_workbooks(rows.unionByName(empty))) as decoded:
+            skipped = skipped_workbooks(decoded).hint("rebalance")
             run_together(
                 spark,
                 lambda: self.counts.append(batch_id, workbook_counts(decoded)),
-                lambda: self.quarantine.append(batch_id, skipped_workbooks(decoded).hint("rebalance")),
+                lambda: self.quarantine.append(batch_id, skipped),
             )
 
     def read(self) -> DataFrame:
@@ -99,10 +102,8 @@ def split_late_sales(sales: DataFrame, path: str, drain: bool = False) -> list[S
     """
     delay = F.expr("datediff(CAST(received_at AS DATE), sale_date)")
     delayed = usable_sales(sales).withColumn("delay", delay)
-    return [
-        resumable(delayed.where(condition), f"{path}/{name}", drain).start(f"{path}/{name}", "parquet")
-        for name, condition in _ARRIVALS.items()
-    ]
+    tables = {f"{path}/{name}": delayed.where(condition) for name, condition in _ARRIVALS.items()}
+    return [resumable(rows, table, drain).start(table, "parquet") for table, rows in tables.items()]
 
 
 def lateness_by_day(spark: SparkSession, path: str) -> DataFrame:

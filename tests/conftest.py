@@ -18,6 +18,8 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,6 +29,11 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Tiny jobs spend their time compiling; these keep that cheap.
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             # Far from UTC and with daylight saving, so that any use of the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

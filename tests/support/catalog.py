@@ -1,4 +1,4 @@
-"""Finds the library's ready-made queries and the reference SQL beside them."""
+"""Finds the library's ready-made queries and the SQL definitions beside them."""
 
 import importlib
 import inspect
@@ -19,7 +19,7 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-REFERENCE_SQL = {
+SQL_DEFINITIONS = {
     name: sql
     for name, function in QUERIES.items()
     if (sql := getattr(inspect.getmodule(function), f"{name.upper()}_SQL", None))

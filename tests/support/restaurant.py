@@ -82,8 +82,12 @@ def _forecast_rows():
     runs = [(origin, 7) for origin in (-3, 2, 9, *range(LAST - 12, LAST + 1), LAST - 2, LAST - 4)]
     runs += [(LAST - 20, 30), (LAST - 1, 371)]
     records = []
-    for (menu_id, menu), (issue, (origin, steps)) in product({**LISTED, 99: None}.items(), enumerate(runs)):
-        for number in range(origin + 1, origin + 1 + (steps if menu_id % 4 == 0 else min(steps, 9))):
+    for (menu_id, menu), (issue, (origin, steps)) in product(
+        {**LISTED, 99: None}.items(), enumerate(runs)
+    ):
+        for number in range(
+            origin + 1, origin + 1 + (steps if menu_id % 4 == 0 else min(steps, 9))
+        ):
             value = _random.randint(0, 12) / 2
             records.append(
                 {
@@ -141,7 +145,9 @@ def _sheet_rows():
     texts = [*WRITTEN_TIMES, *UNREADABLE_TIMES, None, "", "  "]
     return [
         {"sheet_id": sheet_id, "row_no": row_no, "timestamp_text": text, "menu": menu}
-        for (sheet_id, menu), (row_no, text) in product(enumerate(["tea", "", None]), enumerate(texts))
+        for (sheet_id, menu), (row_no, text) in product(
+            enumerate(["tea", "", None]), enumerate(texts)
+        )
     ]
 
 
@@ -160,7 +166,11 @@ def _sheet(first_day, size):
     cells, sales = [], []
     for row_no in range(2, size + 2):
         sold_at = noon(first_day + row_no % 45) + timedelta(seconds=_random.randint(-43200, 43199))
-        times = [(sold_at, sold_at)] * 6 + [(str(sold_at), sold_at), ("########", None), (None, None)]
+        times = [(sold_at, sold_at)] * 6 + [
+            (str(sold_at), sold_at),
+            ("########", None),
+            (None, None),
+        ]
         menus = [(name, name) for name in list(MENUS)[:9]] + [(1004, "1004"), (None, None)]
         (time_cell, sold_at), (menu_cell, menu) = _random.choice(times), _random.choice(menus)
         cells.append((time_cell, menu_cell))
@@ -198,11 +208,14 @@ def _forecast_files():
         writer = csv.writer(text, lineterminator=ending)
         writer.writerow("﻿menu_id,time_idx,predicted_quantity,p10,p90,menu,date".split(","))
         for _ in range(80):
-            value = _random.choice([_random.randint(0, 99) / 8] * 9 + ["", "NaN", "#VALUE!", "1e-2"])
+            value = _random.choice(
+                [_random.randint(0, 99) / 8] * 9 + ["", "NaN", "#VALUE!", "1e-2"]
+            )
             when = _random.choice([day(1), day(2)] * 5 + ["", "2025-02-30"])
             writer.writerow([1, 2, value, -0.5, "nan", _random.choice(list(MENUS)), when])
         files.append((file_id, f"next_{report}_only.csv", text.getvalue() + f"{ending}3,4,0.5"))
     files += [(20, "next_week_only.csv", ""), (21, "next_year_only.csv", "menu_id,time_idx")]
+    files.append((22, "_renamed: 다음 주", files[0][2]))
     return [
         {"file_id": file_id, "folder": f"run {file_id % 2}", "file_name": name, "file_text": text}
         for file_id, name, text in files
@@ -224,5 +237,7 @@ TABLES = {
         {"l_partkey": _random.choice([1, 2, 3, 4, 5, None]), "l_shipdate": sale["sold_at"]}
         for sale in UNITS_SOLD[::5]
     ],
-    "part": [{"p_partkey": key, "p_brand": brand} for key, brand in enumerate(["a", "A", "A", "", None])],
+    "part": [
+        {"p_partkey": key, "p_brand": brand} for key, brand in enumerate(["a", "A", "A", "", None])
+    ],
 }

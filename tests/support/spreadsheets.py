@@ -18,9 +18,14 @@ def _links(*targets):
     return f'<Relationships xmlns="{namespace}">{links}</Relationships>'
 
 
+def _worksheet(rows):
+    return f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>"
+
+
 def package(sheet_data, shared=(), from_1904=False):
     """A workbook whose first listed sheet holds this XML; a draft is stored as ``sheet1.xml``."""
     draft = '<row r="1"><c r="A1" t="inlineStr"><is><t>draft</t></is></c></row>'
+    items = "".join(f"<si>{item}</si>" for item in shared)
     parts = {
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_KINDS}">'
@@ -32,9 +37,9 @@ def package(sheet_data, shared=(), from_1904=False):
             ("worksheet", "/xl/worksheets/sheet2.xml"),
             ("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData>{draft}</sheetData></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{sheet_data}</sheetData></worksheet>",
-        "xl/sharedStrings.xml": f"<sst {_MAIN}>{''.join(f'<si>{item}</si>' for item in shared)}</sst>",
+        "xl/worksheets/sheet1.xml": _worksheet(draft),
+        "xl/worksheets/sheet2.xml": _worksheet(sheet_data),
+        "xl/sharedStrings.xml": f"<sst {_MAIN}>{items}</sst>",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from demandcast.errors import DataQualityError
 from demandcast.plans.ingest import ingest_forecast_files
-from demandcast.plans.report import chart_trends, export_forecasts, verify_export
+from demandcast.plans.report import DETAIL_NAMES, chart_trends, export_forecasts, verify_export
 from demandcast.sources.forecast_csv import FORECAST_CSV, parse_forecast_files, write_forecast_csv
 from demandcast.sources.publishing import published
 from demandcast.sources.wide_csv import write_wide_csv
@@ -37,7 +37,9 @@ def files(spark, *texts):
 def parse(spark, *texts):
     """For each text, its records' fields in order, None standing for a bad record."""
     found = [[] for _ in texts]
-    for file_id, _, record_no, _, is_bad, *fields in rows(parse_forecast_files(files(spark, *texts))):
+    for file_id, _, record_no, _, is_bad, *fields in rows(
+        parse_forecast_files(files(spark, *texts))
+    ):
         assert record_no == len(found[file_id]) + 1
         assert not is_bad or fields == [None] * 7
         found[file_id].append(None if is_bad else tuple(fields))
@@ -62,7 +64,13 @@ def test_records_are_split_at_line_ends_outside_quotes(spark):
 def test_fields_are_read_strictly(spark):
     readable = [
         *[(0, "+7", 7), (0, '"7"', 7), (0, "", None), (1, "-2147483648", -(2**31))],
-        *[(2, "-1.5E-3", -0.0015), (2, ".5", 0.5), (2, "5.", 5.0), (3, "NaN", None), (4, '""', None)],
+        *[
+            (2, "-1.5E-3", -0.0015),
+            (2, ".5", 0.5),
+            (2, "5.", 5.0),
+            (3, "NaN", None),
+            (4, '""', None),
+        ],
         *[(5, "nan", "nan"), (5, " a\\ ", " a\\ "), (5, '5" pie', '5" pie'), (5, '""""', '"')],
         *[(5, '""', None), (6, "", None), (6, '"2024-02-29"', date(2024, 2, 29))],
     ]
@@ -107,14 +115,20 @@ def test_archived_files_match_a_plain_reader(spark, odd_tables):
 def test_bad_records_are_quarantined_with_their_text(spark, output):
     ingest_forecast_files(files(spark, f"{HEADER}{GOOD}\r\n1,2,x\r\n"), output)
     folder = published(spark, output)
-    assert rows(spark.read.parquet(f"{folder}/forecasts")) == [(0, "next_week_only.csv", 1, *GOOD_FIELDS)]
-    assert rows(spark.read.parquet(f"{folder}/quarantine")) == [(0, "next_week_only.csv", 2, "1,2,x")]
+    assert rows(spark.read.parquet(f"{folder}/forecasts")) == [
+        (0, "next_week_only.csv", 1, *GOOD_FIELDS)
+    ]
+    assert rows(spark.read.parquet(f"{folder}/quarantine")) == [
+        (0, "next_week_only.csv", 2, "1,2,x")
+    ]
 
 
 def test_trend_lines_match_a_plain_calculation(spark, odd_tables):
     groups = defaultdict(list)
     for file in restaurant.TABLES["forecast_files"]:
-        for _, _, value, _, _, menu, when in filter(None, brute_force.forecast_records(file["file_text"])):
+        for _, _, value, _, _, menu, when in filter(
+            None, brute_force.forecast_records(file["file_text"])
+        ):
             if None not in (value, menu, when):
                 groups[file["file_id"], menu, when, file["file_name"]].append(value)
     found = {row[:4]: row[4:] for row in rows(QUERIES["chart_forecast_trends"](spark, odd_tables))}
@@ -122,7 +136,10 @@ def test_trend_lines_match_a_plain_calculation(spark, odd_tables):
     for key, values in groups.items():
         interval = [None, None]
         if len(values) > 1:
-            interval = [mean(values) + side * stdev(values) / math.sqrt(len(values)) for side in (-1.96, 1.96)]
+            interval = [
+                mean(values) + side * stdev(values) / math.sqrt(len(values))
+                for side in (-1.96, 1.96)
+            ]
         assert found[key] == pytest.approx((len(values), mean(values), *interval))
 
 
@@ -131,7 +148,7 @@ def test_chart_job_writes_a_table_per_report_and_counts_what_it_leaves_out(spark
     reports.mkdir()
     for name in ("week_only", "month_only", "year_only", "week_summary"):
         (reports / f"next_{name}.csv").write_text(f"{HEADER}{GOOD}\n1,2\n1,2,,,,tea,\n1,2,3,,,,\n")
-    chart_trends(spark, str(reports), output)
+    chart_trends(spark, str(reports), output, DETAIL_NAMES)
     folder = published(spark, output)
     for report in ("week", "month", "year"):
         trends = spark.read.parquet(f"{folder}/trends/report={report}")
@@ -169,13 +186,21 @@ def test_verification_fails_without_files(spark, output):
 
 def test_wide_tables_keep_names_order_and_holes_across_sheets(spark, output):
     labels = ["date", "", *restaurant.MENUS]
-    values = {(row, column): row + column / 4 for row in range(12) for column in range(15) if (row + column) % 4}
+    values = {
+        (row, column): row + column / 4
+        for row in range(12)
+        for column in range(15)
+        if (row + column) % 4
+    }
     columns = spark.createDataFrame(
         [("sums", column + 1, label) for column, label in enumerate(labels)],
         "table string, column_no long, label string",
     )
     cells = spark.createDataFrame(
-        [("sums", row, f"day {row}", column + 1, value) for (row, column), value in reversed(values.items())],
+        [
+            ("sums", row, f"day {row}", column + 1, value)
+            for (row, column), value in reversed(values.items())
+        ],
         "table string, row_order int, row_label string, column_no long, value double",
     )
     write_wide_csv(columns, cells, output, ["sums", "blank"], "date", sheet_columns=7)
@@ -184,6 +209,9 @@ def test_wide_tables_keep_names_order_and_holes_across_sheets(spark, output):
     assert {path.name for path in Path(output).glob("*.csv")} == {"blank.csv", *sheets}
     assert csv_lines(f"{output}/blank.csv") == [["date"]]
     for name, shown in sheets.items():
-        lines = [[f"day {row}", *(str(values.get((row, column), "")) for column in shown)] for row in range(12)]
+        lines = [
+            [f"day {row}", *(str(values.get((row, column), "")) for column in shown)]
+            for row in range(12)
+        ]
         header = ["date", *(labels[column] for column in shown)]
         assert csv_lines(f"{output}/{name}") == [header, *(line for line in lines if any(line[1:]))]

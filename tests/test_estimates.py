@@ -44,7 +44,9 @@ def test_error_percentiles(spark, odd_tables):
     counts, errors = brute_force.daily_counts(restaurant.UNITS_SOLD), defaultdict(list)
     for row in {row["forecast_id"]: row for row in restaurant.TABLES["forecast_rows"]}.values():
         menu, when, value = row["menu"], row["forecast_date"], row["predicted_quantity"]
-        if None not in (menu, when, value) and np.isfinite(value) and day(0) <= when <= day(restaurant.LAST):
+        if None not in (menu, when, value) and np.isfinite(value) and day(0) <= when <= day(
+            restaurant.LAST
+        ):
             errors[(when - row["origin_date"]).days].append(abs(value - counts[menu, when]))
     found = rows(QUERIES["approx_error_percentiles"](spark, odd_tables))
     assert [row[:3] for row in found] == [
@@ -69,8 +71,14 @@ def test_best_sellers_among_more_menus_than_the_sketch_holds(spark):
     counts = Counter({f"menu {number}": 1 for number in range(28_884)})
     counts.update({"": 10_000, "at one percent": 400, "in between": 397, "too few": 319})
     assert counts.total() == 40_000
-    found = rows(best_sellers(sales(spark, {menu: [units] for menu, units in counts.items()}).repartition(3)))
-    assert {"", "at one percent"} <= {row[1] for row in found} <= {"", "at one percent", "in between"}
+    found = rows(
+        best_sellers(sales(spark, {menu: [units] for menu, units in counts.items()}).repartition(3))
+    )
+    assert {"", "at one percent"} <= {row[1] for row in found} <= {
+        "",
+        "at one percent",
+        "in between",
+    }
     for month, menu, month_units, estimate in found:
         assert (month, month_units) == (day(0).replace(day=1), 40_000)
         assert abs(estimate - counts[menu]) <= 0.002 * 40_000

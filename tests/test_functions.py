@@ -105,7 +105,13 @@ def test_horizon_mean_refuses_a_cube_that_is_not_square(steps):
 
 @pytest.mark.parametrize(
     "wrong",
-    [{"history": 0}, {"horizon": -1}, {"horizon": 7.0}, {"levels": (0.9, 0.1)}, {"levels": (0.5, 1)}],
+    [
+        {"history": 0},
+        {"horizon": -1},
+        {"horizon": 7.0},
+        {"levels": (0.9, 0.1)},
+        {"levels": (0.5, 1)},
+    ],
 )
 def test_window_settings_are_checked(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
@@ -119,4 +125,9 @@ def test_training_settings_are_checked(wrong):
 
 
 def test_levels_have_short_column_names():
-    assert [level_name(level) for level in (0.02, 0.07, 0.5, 0.975)] == ["q02", "q07", "q50", "q97_5"]
+    assert [level_name(level) for level in (0.02, 0.07, 0.5, 0.975)] == [
+        "q02",
+        "q07",
+        "q50",
+        "q97_5",
+    ]

@@ -27,7 +27,9 @@ def test_numbers_start_again_within_each_group(spark):
     records = [(group, -value) for group, size in sizes.items() for value in range(size)]
     frame = spark.createDataFrame(records, "report string, value int")
     numbered = number_rows(frame, ["value"], "number", start=1, within="report")
-    assert rows(numbered) == sorted((group, value, sizes[group] + value) for group, value in records)
+    assert rows(numbered) == sorted(
+        (group, value, sizes[group] + value) for group, value in records
+    )
 
 
 def test_preview_numbers_the_first_rows(spark):
@@ -78,7 +80,9 @@ def test_chart_points_are_numbered_across_slices(much_rerun):
 
 
 def test_quantile_ranks_are_exact_at_every_group_size(spark):
-    values = spark.sql("SELECT id AS n, explode(sequence(1, id)) AS value, 1 AS count FROM range(1, 151)")
+    values = spark.sql(
+        "SELECT id AS n, explode(sequence(1, id)) AS value, 1 AS count FROM range(1, 151)"
+    )
     expected = [
         (size, size, [brute_force.quantile(range(1, size + 1), level) for level in LEVELS])
         for size in range(1, 151)
@@ -92,5 +96,9 @@ _REALS = st.floats(allow_nan=False, allow_infinity=False) | st.floats(1, 1.0001)
 @given(st.lists(st.lists(_REALS, min_size=1, max_size=40), min_size=3), st.sampled_from([0.1, 0.8]))
 def test_exact_quantile_of_real_values(spark, groups, level):
     records = [(key, value) for key, values in enumerate(groups) for value in values]
-    found = exact_quantile(spark.createDataFrame(records, "key int, score double"), ["key"], "score", level)
-    assert rows(found) == [(key, brute_force.quantile(values, level)) for key, values in enumerate(groups)]
+    found = exact_quantile(
+        spark.createDataFrame(records, "key int, score double"), ["key"], "score", level
+    )
+    assert rows(found) == [
+        (key, brute_force.quantile(values, level)) for key, values in enumerate(groups)
+    ]

@@ -1,4 +1,4 @@
-"""Every ready-made query against its reference SQL, and on tables without rows."""
+"""Every ready-made query against its SQL definition, and on tables without rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,7 +9,7 @@ import pytest
 
 from demandcast.sources.tables import TABLES, table_path
 from tests.support import restaurant
-from tests.support.catalog import QUERIES, REFERENCE_SQL
+from tests.support.catalog import QUERIES, SQL_DEFINITIONS
 from tests.support.tables import write_tables
 
 
@@ -22,7 +22,7 @@ def folders(odd_tables, sample_tables, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """Results by query and folder. Small jobs mostly wait, so the selected ones run side by side."""
+    """Results by query and folder. Small jobs mostly wait, so they run side by side."""
     wanted = {}
     for item in request.session.items:
         if item.module is request.module:
@@ -53,12 +53,12 @@ def in_order(result):
 
 
 @pytest.mark.parametrize("data", ["odd", "sample"])
-@pytest.mark.parametrize("name", REFERENCE_SQL)
-def test_query_matches_its_reference_sql(results, folders, name, data):
+@pytest.mark.parametrize("name", SQL_DEFINITIONS)
+def test_query_matches_its_sql_definition(results, folders, name, data):
     with duckdb.connect() as database:
         for table in TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM '{table_path(folders[data], table)}'")
-        expected = database.sql(REFERENCE_SQL[name]).to_arrow_table()
+        expected = database.sql(SQL_DEFINITIONS[name]).to_arrow_table()
     result = results[name, data].result()
     assert expected.num_rows or data == "sample"
     assert columns(result) == columns(expected)

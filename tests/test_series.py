@@ -64,7 +64,11 @@ def test_series_can_be_cut_at_either_end(series):
     earlier = series.without_last(2)
     assert rows(earlier.frame, "menu", "counts") == [("tea", [2, 0, 3]), ("녹차", [1, 1, 0])]
     assert (earlier.span.last, earlier.lengths) == (day(2), {3: 2})
-    assert rows(series.last_days(3), "first_idx", "counts") == [(2, [0, 0, 2]), (2, [3, 1, 0]), (3, [4, 0])]
+    assert rows(series.last_days(3), "first_idx", "counts") == [
+        (2, [0, 0, 2]),
+        (2, [3, 1, 0]),
+        (3, [4, 0]),
+    ]
 
 
 def test_day_numbers_can_count_from_another_date(series):
@@ -73,8 +77,13 @@ def test_day_numbers_can_count_from_another_date(series):
 
 
 def test_gap_policies_change_the_history_but_not_the_actuals(series):
-    found = rows(series.with_gap_policies().where("menu = 'tea'"), "gap_policy", "counts", "actuals")
-    assert found == [("ffill", [2, 2, 3, 1, 1], COUNTS["tea"]), ("zero", COUNTS["tea"], COUNTS["tea"])]
+    found = rows(
+        series.with_gap_policies().where("menu = 'tea'"), "gap_policy", "counts", "actuals"
+    )
+    assert found == [
+        ("ffill", [2, 2, 3, 1, 1], COUNTS["tea"]),
+        ("zero", COUNTS["tea"], COUNTS["tea"]),
+    ]
 
 
 def test_windows_slide_by_one_day(series):

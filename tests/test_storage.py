@@ -54,7 +54,9 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output):
     assert totals(spark, output).read([2]).inputFiles() == untouched
 
 
-def test_a_batch_counts_once_whether_repeated_or_stopped_before_its_commit(spark, output, monkeypatch):
+def test_a_batch_counts_once_whether_repeated_or_stopped_before_its_commit(
+    spark, output, monkeypatch
+):
     def stop(*_):
         raise InterruptedError
 
@@ -72,14 +74,18 @@ def test_numbered_batches_may_come_in_any_order(spark, output):
     for batch_id in (2, 0, 2, 1, 0, 4):
         add(spark, output, batch_id, (1, 10**batch_id))
     assert rows(totals(spark, output).read()) == [(1, 10111)]
-    assert [number for number in range(6) if not totals(spark, output).has_applied(number)] == [3, 5]
+    assert [
+        number for number in range(6) if not totals(spark, output).has_applied(number)
+    ] == [3, 5]
 
 
 @pytest.mark.parametrize("scheme", ["", "file:", "file://"])
 def test_unpacked_files_keep_their_ids_names_and_bytes(spark, tmp_path, scheme):
     files = [(-1, "_a b/녹%20+[1].csv", b"\0"), (2**62, ".csv", b"two")]
     folder = f"{scheme}{tmp_path}/some files"
-    unpack_files(spark.createDataFrame(files, "file_id long, file_name string, content binary"), folder)
+    unpack_files(
+        spark.createDataFrame(files, "file_id long, file_name string, content binary"), folder
+    )
     assert rows(read_files(spark, folder, ".csv"), "file_id", "file_name", "content") == files
 
 

@@ -11,6 +11,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from demandcast.settings import SeriesSpec
 
+# Added to a history's standard deviation, in units, so that a constant history has a spread too.
+LEAST_SPREAD = 0.1
+
 
 class Forecaster(Protocol):
     spec: SeriesSpec

@@ -11,14 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from demandcast.errors import ModelMismatchError
-from demandcast.models.base import Windows, list_column
+from demandcast.models.base import LEAST_SPREAD, Windows, list_column
 from demandcast.models.descent import Descent
 from demandcast.models.trailing_mean import TrailingMeanModel
 from demandcast.settings import SeriesSpec
 
-# Stands in for the spread of a history without any variation, in units.
-_LEAST_SPREAD = 0.1
-
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
@@ -62,7 +59,7 @@ class LinearModel:
         Neighbouring lags are almost collinear, so the descent runs on whitened features.
         """
         features = self._features(windows.history, windows.origin_idx)
-        spread = windows.history.std(axis=1) + _LEAST_SPREAD
+        spread = windows.history.std(axis=1) + LEAST_SPREAD
         curvature = (features.T / spread) @ features
         basis = _whitening(curvature / spread.sum())
         white = (features @ basis).astype(np.float32)

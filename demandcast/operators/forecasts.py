@@ -6,12 +6,13 @@ ordered by ``origin_date``, then ``forecast_id``, and the last one is the curren
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.cluster import materialize, shuffle_width
 from demandcast.functions.numbers import finite_or_null, finite_sql
 from demandcast.operators.calendar import Span
-from demandcast.operators.ordering import in_slices, in_sorted_slices, rows_before
+from demandcast.operators.ordering import in_slices, rows_before
 from demandcast.operators.sales import sales_span
 
 VERSION = ("origin_date", "forecast_id")
@@ -102,31 +103,39 @@ def revisions(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def band_series(forecasts: DataFrame) -> DataFrame:
+def band_series(forecasts: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Each menu's forecasts as numbered chart points, in order of date and version.
 
-    Points are numbered through one summary row per menu, date and slice, so no task has to see
-    all the points of a menu.
+    Points are numbered inside slices of bounded size. A menu that runs over a cut is told how
+    many points came before and on which date it goes on, so no task sees all of a large menu.
+    The result is sorted by ``cluster_by``, columns that depend on the menu alone, and then by menu.
     """
-    values = ("predicted_quantity", "p10", "p90")
-    order = ["menu", "forecast_date", *VERSION]
-    points = in_sorted_slices(forecasts.select(*order, *values), order)
-    piece = ["menu", "forecast_date", "slice_no"]
-    next_date = "lead(forecast_date) OVER (PARTITION BY menu ORDER BY forecast_date, slice_no)"
-    pieces = (
-        points.groupBy(*piece)
-        .agg(F.expr("count(*) AS size"), F.expr("min(slice_pos) AS first_pos"))
+    menu, values = [*cluster_by, "menu"], ("predicted_quantity", "p10", "p90")
+    order = [*menu, "forecast_date", *VERSION]
+    points = materialize(in_slices(forecasts.select(*order, *values), order))
+    seams = (
+        points.groupBy("menu", "slice_no")
+        .agg(F.expr("count(*) AS size"), F.expr("min(forecast_date) AS first_date"))
         .selectExpr(
-            *piece,
-            f"{rows_before('size', piece[:1], piece[1:])} - first_pos + 1 AS shift",
-            f"IF({next_date} = forecast_date, -1, first_pos + size - 1) AS current_pos",
+            "menu",
+            "slice_no",
+            f"{rows_before('size', ['menu'], ['slice_no'])} AS before",
+            "lead(first_date) OVER (PARTITION BY menu ORDER BY slice_no) AS goes_on",
         )
+        .where("before > 0 OR goes_on IS NOT NULL")
     )
-    return points.join(pieces, piece).selectExpr(
-        "menu",
-        "slice_pos + shift AS point_no",
-        "forecast_date",
-        "origin_date",
-        *values,
-        "slice_pos = current_pos AS is_current",
+    in_slice = Window.partitionBy(*menu, "slice_no").orderBy("forecast_date", *VERSION)
+    next_date = F.coalesce(F.lead("forecast_date").over(in_slice), "goes_on")
+    # At most two seams per slice are broadcast.
+    return (
+        points.repartitionById(shuffle_width(forecasts.sparkSession), "slice_no")
+        .join(F.broadcast(seams), ["menu", "slice_no"], "left")
+        .select(
+            *menu,
+            (F.expr("coalesce(before, 0)") + F.row_number().over(in_slice)).alias("point_no"),
+            "forecast_date",
+            "origin_date",
+            *values,
+            (~next_date.eqNullSafe(F.col("forecast_date"))).alias("is_current"),
+        )
     )

@@ -23,15 +23,6 @@ def in_slices(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sliced.withColumn("slice_no", F.spark_partition_id())
 
 
-def in_sorted_slices(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``in_slices`` with each row's position in its slice, from 0, in ``slice_pos``.
-
-    The result is materialised: every use must see the same cuts, also after an executor is lost.
-    """
-    ordered = in_slices(df, keys).sortWithinPartitions(*keys)
-    return materialize(ordered.withColumn("slice_pos", F.expr(POSITION_IN_PARTITION)))
-
-
 def rows_before(size: str, by: Sequence[str], order: Sequence[str]) -> str:
     """SQL for the summed ``size`` of a group's earlier rows, 0 for its first."""
     window = f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
@@ -46,7 +37,10 @@ def number_rows(
     ``within`` names a column with a handful of values, such as a report's name, for each of which
     the numbers start again. Only one count per slice and such value is collected.
     """
-    sliced = in_sorted_slices(df, [within, *order] if within else order)
+    keys = [within, *order] if within else order
+    ordered = in_slices(df, keys).sortWithinPartitions(*keys)
+    # Counts and numbers must see the same cuts, also after an executor is lost.
+    sliced = materialize(ordered.withColumn("slice_pos", F.expr(POSITION_IN_PARTITION)))
     group = F.col(within) if within else F.lit("all")
     sizes = sorted(sliced.groupBy("slice_no", group).count().collect())
     if not sizes:

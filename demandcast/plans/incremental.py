@@ -126,13 +126,18 @@ class WorkbookLedger:
         paths = register.select("file_path").distinct()
         rivals = self.counts.read().where(self._MARKER).join(paths, "file_path", "left_semi")
         months = self.counts.partitions_of(register.union(rivals.select(*register.columns)))
-        with cached(decode_workbooks(uploads_as_files(rows)).where("status = 'ok'")) as decoded:
-            days = decoded.groupBy("workbook_id", "menu", event_date("sold_at").alias("sale_date"))
-            changes = days.agg(F.expr("count(*) AS sold_quantity")).join(register, "workbook_id")
+        counts = (
+            decode_workbooks(uploads_as_files(rows))
+            .where("status = 'ok'")
+            .groupBy("workbook_id", "menu", event_date("sold_at").alias("sale_date"))
+            .agg(F.expr("count(*) AS sold_quantity"))
+        )
+        with cached(counts.join(register, "workbook_id")) as changes:
             self.counts.upsert(batch_id, changes, self._standing, months)
 
     def _standing(self, counts: DataFrame) -> DataFrame:
-        return counts.join(latest_uploads(counts.where(self._MARKER)), "workbook_id", "left_semi")
+        latest = latest_uploads(counts.where(self._MARKER))
+        return counts.join(latest, "workbook_id", "left_semi").hint("rebalance", "workbook_id")
 
     def read(self) -> DataFrame:
         counts = drop_incomplete(self.counts.read(), "menu", "sale_date")

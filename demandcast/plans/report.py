@@ -32,9 +32,10 @@ from demandcast.sources.forecast_csv import (
     read_forecast_csv,
     write_forecast_csv,
 )
-from demandcast.sources.layouts import write_by_menu
+from demandcast.sources.layouts import MENU_BUCKET, with_menu_bucket
 from demandcast.sources.publishing import publish
 from demandcast.sources.storage import Folder
+from demandcast.sources.tables import write_table
 from demandcast.sources.wide_csv import write_wide_csv
 
 # The kinds of date-by-menu file, each with the cell value that it shows.
@@ -148,9 +149,9 @@ def publish_weekday_summary(forecast_rows: DataFrame, output: str) -> DataFrame:
 
 def publish_band_series(forecast_rows: DataFrame, output: str) -> DataFrame:
     """Publish each menu's chart ``points``; ``read_menu`` reads one menu's alone."""
-    points = band_series(usable_forecasts(forecast_rows))
+    points = band_series(with_menu_bucket(usable_forecasts(forecast_rows)), [MENU_BUCKET])
     with publish(forecast_rows.sparkSession, output) as folder:
-        return write_by_menu(points, f"{folder}/points", "point_no")
+        return write_table(points, f"{folder}/points", MENU_BUCKET).drop(MENU_BUCKET)
 
 
 def publish_decoded_predictions(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.dates import month_number, month_of
 from demandcast.sources.tables import write_table
 
+MENU_BUCKET = "menu_bucket"
 _MENU_BUCKETS = 16
 
 
@@ -35,17 +36,21 @@ def _menu_bucket(menu: Column) -> Column:
     return F.pmod(F.xxhash64(menu), F.lit(_MENU_BUCKETS)).cast("int")
 
 
-def write_by_menu(df: DataFrame, path: str, *order: str) -> DataFrame:
-    """Write a table so that one menu can be read alone, and return it as read back.
+def with_menu_bucket(df: DataFrame) -> DataFrame:
+    """Add the ``MENU_BUCKET`` by which a table is partitioned so that one menu can be read alone.
 
     Folders are named by a hash, since a name may hold any character and be too long for a path.
-    Inside them rows are sorted by menu, so Parquet's statistics skip the other menus.
+    With the rows inside them sorted by menu, Parquet's statistics skip the other menus.
     """
-    bucketed = df.withColumn("menu_bucket", _menu_bucket(F.col("menu")))
-    return _write_sorted(bucketed, path, "menu_bucket", "menu", *order)
+    return df.withColumn(MENU_BUCKET, _menu_bucket(F.col("menu")))
+
+
+def write_by_menu(df: DataFrame, path: str, *order: str) -> DataFrame:
+    """Write rows in any order in the layout of ``with_menu_bucket``; return them as read back."""
+    return _write_sorted(with_menu_bucket(df), path, MENU_BUCKET, "menu", *order)
 
 
 def read_menu(spark: SparkSession, path: str, menu: str) -> DataFrame:
-    """Read one menu's rows from ``write_by_menu``."""
-    wanted = (F.col("menu_bucket") == _menu_bucket(F.lit(menu))) & (F.col("menu") == menu)
-    return spark.read.parquet(path).where(wanted).drop("menu_bucket")
+    """Read one menu's rows from a table that is partitioned by ``MENU_BUCKET``."""
+    wanted = (F.col(MENU_BUCKET) == _menu_bucket(F.lit(menu))) & (F.col("menu") == menu)
+    return spark.read.parquet(path).where(wanted).drop(MENU_BUCKET)

@@ -1,7 +1,7 @@
 """CSV tables with one column per menu, written from their cells.
 
-A pivot would collect every menu name in one place and put it into a schema, where names that differ
-only in case collide. Here names stay data: the header is assembled like any other line.
+A pivot would collect every menu name into one schema, where names that differ only in case
+collide. Here names stay data: the header is assembled like any other line.
 """
 
 from __future__ import annotations

@@ -164,7 +164,7 @@ def forecasts(spark, names, value=1.0):
 
 @given(st.sets(AWKWARD_NAMES, min_size=20, max_size=60), st.floats())
 def test_any_name_and_number_survives_an_export(spark, tmp_path_factory, names, value):
-    names, output = names | {""}, str(tmp_path_factory.mktemp("export"))
+    names, output = names | {"", '"\0'}, str(tmp_path_factory.mktemp("export"))
     compared = export_forecasts(forecasts(spark, [None, *names], value), output)
     assert rows(compared, "menu", "rows_read") == [(name, 1) for name in [None, *sorted(names)]]
     header, *lines = csv_lines(f"{published(spark, output)}/forecasts.csv")

@@ -10,12 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from demandcast.cluster import build_session
-from demandcast.errors import (
-    DataQualityError,
-    ModelMismatchError,
-    NoTrainingWindowsError,
-    SchemaError,
-)
+from demandcast.errors import JobError
 from demandcast.plans import forecast, ingest, report, train
 from demandcast.settings import MONTH, SeriesSpec, TrainingSettings
 from demandcast.sources.publishing import published
@@ -90,6 +85,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         args.run(spark, args)
-    except (SchemaError, ModelMismatchError, NoTrainingWindowsError, DataQualityError) as error:
+    except JobError as error:
         raise SystemExit(f"demandcast: {error}") from error
     print(published(spark, args.output))

@@ -1,17 +1,21 @@
 """Failures that a job reports in its own words."""
 
 
-class SchemaError(ValueError):
+class JobError(Exception):
+    """A job cannot go on, for a reason that its message explains in full."""
+
+
+class SchemaError(JobError):
     """An input lacks a column or holds it with an unusable type."""
 
 
-class ModelMismatchError(ValueError):
+class ModelMismatchError(JobError):
     """A saved model does not fit the windows or the report it was asked for."""
 
 
-class NoTrainingWindowsError(ValueError):
+class NoTrainingWindowsError(JobError):
     """No series is long enough to give one training window."""
 
 
-class DataQualityError(RuntimeError):
+class DataQualityError(JobError):
     """A job's own output failed the check that guards it."""

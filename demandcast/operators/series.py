@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from demandcast.cluster import materialize, shuffle_width
 from demandcast.operators.calendar import Span
 from demandcast.operators.ordering import number_rows, rows_before
-from demandcast.operators.sales import usable_sales
+from demandcast.operators.sales import single_counts
 from demandcast.settings import SeriesSpec
 
 GAP_POLICIES = ("zero", "ffill")
@@ -48,7 +48,15 @@ class DailySeries:
     @classmethod
     def of(cls, sales: DataFrame) -> DailySeries:
         """Build the series with one scan of ``sales``; ``time_idx`` counts from the first sale."""
-        stored = materialize(_running_totals(usable_sales(sales), quantity="1L"))
+        return cls.of_counts(single_counts(sales))
+
+    @classmethod
+    def of_counts(cls, daily: DataFrame, quantity: str = "sold_quantity") -> DailySeries:
+        """Build the series from counts by menu and sale_date, none of them negative.
+
+        These may be stored counts, or the ``forward_filled`` column of ``fill_gaps``.
+        """
+        stored = materialize(_running_totals(daily, quantity))
         # One row per day on which a menu started.
         starts = stored.groupBy("first_date").agg(
             F.expr("count(*) AS menus"),
@@ -139,7 +147,7 @@ class DailySeries:
 
 def series_rows(daily: DataFrame, span: Span) -> DataFrame:
     """The frame of a ``DailySeries`` for daily counts whose span is known; nothing runs yet."""
-    return _through(_running_totals(daily, quantity="sold_quantity"), span)
+    return _through(_running_totals(daily, "sold_quantity"), span)
 
 
 def _running_totals(dated: DataFrame, quantity: str) -> DataFrame:

@@ -19,6 +19,7 @@ from demandcast.operators.forecasts import current_forecasts, unusable_rows, usa
 from demandcast.operators.sales import add_counts, drop_incomplete, single_counts
 from demandcast.operators.uploads import latest_uploads
 from demandcast.settings import require_positive
+from demandcast.sources.publishing import CommitLog
 from demandcast.sources.stored_table import BatchId, StoredTable
 from demandcast.sources.tables import TABLES, Schema
 from demandcast.sources.workbooks import decode_workbooks, uploads_as_files
@@ -45,9 +46,18 @@ def arrival_batches(rows: DataFrame, arrival_col: str, batches: int = 3) -> list
     return [f"{arrival_col} IS NULL OR {between[0]}", *between[1:]]
 
 
-def backfill(ledger: Ledger, rows: DataFrame, arrival_col: str, batches: int = 3) -> DataFrame:
-    """Fill a new ledger from stored rows in the order they arrived, and return its content."""
-    for number, condition in enumerate(arrival_batches(rows, arrival_col, batches)):
+def backfill(
+    ledger: Ledger, path: str, rows: DataFrame, arrival_col: str, batches: int = 3
+) -> DataFrame:
+    """Fill the ledger in ``path`` from stored rows in the order they arrived; return its content.
+
+    The cuts are estimates that a second run need not repeat. They are therefore recorded first,
+    and a run that resumes after a stop uses the same ones.
+    """
+    plan = CommitLog(rows.sparkSession, f"{path}/_backfill")
+    if plan.latest() is None:
+        plan.append({"batches": arrival_batches(rows, arrival_col, batches)})
+    for number, condition in enumerate(plan.latest()["batches"]):
         ledger.apply(rows.where(condition), f"backfill-{number}")
     return ledger.read()
 
@@ -137,7 +147,8 @@ class WorkbookLedger:
 
     def _standing(self, counts: DataFrame) -> DataFrame:
         latest = latest_uploads(counts.where(self._MARKER))
-        return counts.join(latest, "workbook_id", "left_semi").hint("rebalance", "workbook_id")
+        # An upload that comes again in a later batch brings the very rows that are stored.
+        return counts.join(latest, "workbook_id", "left_semi").distinct()
 
     def read(self) -> DataFrame:
         counts = drop_incomplete(self.counts.read(), "menu", "sale_date")

@@ -16,8 +16,9 @@ from demandcast.sources.tables import read_table
 
 def merge_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored daily counts kept up to date from arriving sales, without recounting history."""
-    ledger = DailyCountLedger(spark, scratch_folder(spark, "daily-counts"))
-    return backfill(ledger, units_sold(spark, tables_dir), "received_at")
+    rows = units_sold(spark, tables_dir)
+    path = scratch_folder(spark, "daily-counts")
+    return backfill(DailyCountLedger(spark, path), path, rows, "received_at")
 
 
 MERGE_DAILY_COUNTS_SQL = f"""WITH {SERIES}
@@ -28,8 +29,9 @@ FROM sales GROUP BY ALL"""
 
 def upsert_current_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A serving table with the newest forecast per menu and day, kept as runs are published."""
-    ledger = CurrentForecastLedger(spark, scratch_folder(spark, "current-forecasts"))
-    return backfill(ledger, forecast_rows(spark, tables_dir), "issued_at")
+    rows = forecast_rows(spark, tables_dir)
+    path = scratch_folder(spark, "current-forecasts")
+    return backfill(CurrentForecastLedger(spark, path), path, rows, "issued_at")
 
 
 UPSERT_CURRENT_FORECASTS_SQL = f"""WITH {FORECASTS}
@@ -39,5 +41,6 @@ FROM current"""
 
 def replace_resent_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored daily counts that follow each corrected spreadsheet uploaded under the same path."""
-    ledger = WorkbookLedger(spark, scratch_folder(spark, "workbook-counts"))
-    return backfill(ledger, read_table(spark, tables_dir, "sales_workbooks"), "uploaded_at")
+    rows = read_table(spark, tables_dir, "sales_workbooks")
+    path = scratch_folder(spark, "workbook-counts")
+    return backfill(WorkbookLedger(spark, path), path, rows, "uploaded_at")

@@ -6,7 +6,6 @@ Any other file is identified by a hash of its path.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -25,11 +24,11 @@ _OWN_ID = r"\Aid(-?\d+)_"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's view of a Hadoop path; unlike Hadoop's own, it also works inside Python tasks."""
-    if folder.startswith("file:") or ":/" not in folder:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub(r"\Afile:(//)?", "", folder))
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder))
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's view of a ``Folder.uri``; unlike Hadoop's own, it also works inside Python tasks."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
@@ -38,10 +37,12 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     An optional ``subfolder`` column places files below ``folder``. A file appears under its name
     only once it is complete, so a retried task leaves nothing half written.
     """
-    Folder(files.sparkSession, folder).make("")
+    target = Folder(files.sparkSession, folder)
+    target.make("")
+    uri = target.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(folder)
+        system, root = _file_system(uri)
         for batch in batches:
             for file in batch.to_pylist():
                 parent = f"{root}/{file['subfolder']}" if "subfolder" in file else root
@@ -96,12 +97,13 @@ def empty_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame
 
     This lists names and sizes only, as Spark itself does before any read.
     """
-    system, root = _file_system(folder)
+    uri = Folder(spark, folder).uri
+    system, root = _file_system(uri)
     names = [
         entry.path.removeprefix(root)
         for entry in system.get_file_info(fs.FileSelector(root, recursive=True))
         if entry.is_file and entry.size == 0 and entry.path.endswith(suffix)
     ]
-    paths = pa.array([folder + name for name in names if not re.search("/[._]", name)], pa.string())
+    paths = pa.array([uri + name for name in names if not re.search("/[._]", name)], pa.string())
     found = spark.createDataFrame(pa.table({"path": paths}))
     return _identify(found.selectExpr("path", "X'' AS content"))

@@ -16,6 +16,11 @@ class Folder:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_type(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which for a bare path is that of the default file system."""
+        return self._files.makeQualified(self._path_type(self.path)).toString()
+
     def _at(self, name: str):
         return self._path_type(f"{self.path}/{name}")
 

@@ -94,7 +94,7 @@ def _cells(row: Element, shared: list[str]) -> Iterator[tuple[int, Cell]]:
     """The cells of a row that hold a value, with their column numbers from 1."""
     column = 0
     for cell in row:
-        column = _column_number(cell.get("r", "")) or column + 1
+        column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
         kind = cell.get("t", "n")
         for value in cell:
             if value.tag.endswith("}is"):
@@ -104,8 +104,8 @@ def _cells(row: Element, shared: list[str]) -> Iterator[tuple[int, Cell]]:
                 yield column, Cell(text, kind == "n")
 
 
-def _column_number(place: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in place.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number

@@ -9,7 +9,7 @@ from demandcast.errors import SchemaError
 from demandcast.operators.calendar import Span, with_time_index
 from demandcast.operators.menus import decode_menus, encode_menus, menu_dictionary
 from demandcast.operators.panel import fill_gaps, forecast_panel, future_rows
-from demandcast.operators.quality import null_profile
+from demandcast.operators.quality import forecast_faults, null_profile
 from demandcast.operators.sales import DailyCounts, as_sales
 from demandcast.operators.series import DailySeries, level_drift
 from demandcast.operators.windows import assign_batches, sliding_windows, window_origins
@@ -86,6 +86,11 @@ def test_gap_policies_change_the_history_but_not_the_actuals(series):
     ]
 
 
+def test_series_can_be_built_from_carried_counts(daily):
+    carried = DailySeries.of_counts(fill_gaps(daily), "forward_filled")
+    assert rows(carried.frame, "counts") == [([1, 1, 1, 1, 2],), ([2, 2, 3, 1, 1],), ([4, 4],)]
+
+
 def test_windows_slide_by_one_day(series):
     columns = ("menu", "origin_idx", "history", "history_sum", "targets")
     expected = [
@@ -139,6 +144,13 @@ def test_null_profile_fails_on_a_null_in_a_required_column(spark, required):
         null_profile(broken).count()
 
 
+def test_quality_gate_fails_on_a_forecast_without_a_menu_id(spark):
+    forecasts = table(spark, "forecast_rows", [{"forecast_id": 1, "origin_date": day(0)}])
+    codes = table(spark, "menu_codes", [{"menu_id": 1, "menu": "tea"}])
+    with pytest.raises(SparkRuntimeException, match="menu_id is null"):
+        forecast_faults(forecasts, codes).count()
+
+
 def test_batches_are_full_mixed_and_repeatable(spark, configure):
     def dealt(records):
         origins = window_origins(table(spark, "units_sold", records), MONTH)

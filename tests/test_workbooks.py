@@ -121,8 +121,8 @@ def test_only_the_last_readable_upload_of_a_path_stands(spark, odd_tables):
 
 def test_uploads_may_be_applied_newest_first_and_twice(spark, output):
     newest_first = sorted(UPLOADS, key=lambda upload: upload.uploaded_at, reverse=True)
-    for batch_id in (0, 1, 0, 2, 2):
-        batch = (upload._asdict() for upload in newest_first[5 * batch_id :][:5])
+    for batch_id, start in [(0, 0), (1, 5), (0, 0), (2, 10), (2, 10), (3, 2)]:
+        batch = (upload._asdict() for upload in newest_first[start : start + 5])
         WorkbookLedger(spark, output).apply(table(spark, "sales_workbooks", batch), batch_id)
     assert rows(WorkbookLedger(spark, output).read()) == STANDING_COUNTS
 

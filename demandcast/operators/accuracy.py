@@ -7,31 +7,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.cluster import materialize
+from demandcast.cluster import materialize, run_together
 from demandcast.functions.metrics import mae, point_errors, quantile_loss
+from demandcast.operators.calendar import Span, time_bounds
 from demandcast.operators.forecasts import future_forecasts, with_lead
 from demandcast.operators.predictions import by_step
 from demandcast.operators.quantiles import exact_quantile
-from demandcast.operators.sales import DailyCounts
+from demandcast.operators.sales import sales_span, single_counts
 from demandcast.settings import LEVELS
 
 
-def _look_up(forecasts: DataFrame, counts: DataFrame, *names: str) -> DataFrame:
-    """Add counts by menu and forecast date, 0 where there is none.
+def _bounds(forecasts: DataFrame, sales: DataFrame) -> tuple[Span, str]:
+    """The span of the sales, and SQL for the earliest forecast date."""
+    span, forecast = run_together(
+        sales.sparkSession,
+        lambda: sales_span(sales),
+        lambda: time_bounds(forecasts, "forecast_date"),
+    )
+    return span, forecast.first_sql
+
+
+def _look_up(
+    forecasts: DataFrame, sales: DataFrame, span: Span, first: str, **lags: int
+) -> DataFrame:
+    """Keep the forecasts inside the span of sales, and add what sold ``lags`` days before each.
 
-    Both sides reach the join through a shuffle of their own. That is the shape in which adaptive
-    execution splits a hot key over several tasks, or broadcasts a side it has measured as small.
+    ``first`` is SQL for the earliest forecast date; sales too old to matter are not counted.
+    The counts are grouped by day number but joined by date, so both sides reach the join through
+    a shuffle of their own. That is the shape in which adaptive execution splits a hot key over
+    several tasks, or broadcasts a side it has measured as small.
     """
-    joined = forecasts.join(counts, ["menu", "forecast_date"], "left")
-    return joined.withColumns({name: F.expr(f"coalesce({name}, 0L)") for name in names})
+    days_back = ", ".join(map(str, set(lags.values())))
+    sums = (f"sum(IF(lag = {lag}, sold_quantity, 0)) AS {name}" for name, lag in lags.items())
+    counts = (
+        single_counts(sales)
+        .where(f"sale_date >= date_sub({first}, {max(lags.values())})")
+        .selectExpr("*", f"explode(array({days_back})) AS lag")
+        .groupBy("menu", F.expr("unix_date(sale_date) + lag AS day"))
+        .agg(*map(F.expr, sums))
+        .selectExpr("menu", "date_from_unix_date(day) AS forecast_date", *lags)
+    )
+    judged = forecasts.where(span.holds("forecast_date"))
+    return judged.join(counts, ["menu", "forecast_date"], "left").fillna(0, list(lags))
 
 
-def with_actuals(forecasts: DataFrame, daily: DailyCounts) -> DataFrame:
+def with_actuals(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     """The forecasts for days inside the span of sales, with the ``actual`` units sold."""
-    actuals = daily.frame.selectExpr(
-        "menu", "sale_date AS forecast_date", "sold_quantity AS actual"
-    )
-    return _look_up(forecasts.where(daily.span.holds("forecast_date")), actuals, "actual")
+    return _look_up(forecasts, sales, *_bounds(forecasts, sales), actual=0)
 
 
 def error_metrics(judged: DataFrame) -> DataFrame:
@@ -59,28 +81,16 @@ def band_coverage(judged: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_naive_skill(forecasts: DataFrame, daily: DailyCounts, season: int = 7) -> DataFrame:
+def seasonal_naive_skill(forecasts: DataFrame, sales: DataFrame, season: int = 7) -> DataFrame:
     """Per menu, the model's error against that of repeating the day one season earlier.
 
     Only leads up to one season count: beyond that the earlier day was not yet known.
     """
-    span = daily.span
-    comparable = with_lead(forecasts).where(
-        f"lead_days BETWEEN 1 AND {season}"
-        f" AND forecast_date BETWEEN date_add({span.first_sql}, {season}) AND {span.last_sql}"
-    )
-    # Both lookups go through one table, so the forecasts are shuffled for a single join.
-    counts = (
-        daily.frame.selectExpr("*", f"explode(array(0, {season})) AS shift")
-        .groupBy("menu", F.expr("unix_date(sale_date) + shift AS day"))
-        .agg(
-            F.expr("sum(IF(shift = 0, sold_quantity, 0)) AS actual"),
-            F.expr("sum(IF(shift = 0, 0, sold_quantity)) AS naive"),
-        )
-        .selectExpr("menu", "date_from_unix_date(day) AS forecast_date", "actual", "naive")
-    )
+    near = with_lead(forecasts).where(f"lead_days BETWEEN 1 AND {season}")
+    span, first = _bounds(near, sales)
+    comparable = near.where(f"forecast_date >= date_add({span.first_sql}, {season})")
     errors = (
-        _look_up(comparable, counts, "actual", "naive")
+        _look_up(comparable, sales, span, first, actual=0, naive=season)
         .groupBy("menu")
         .agg(
             F.expr("count(*) AS points"),
@@ -92,7 +102,7 @@ def seasonal_naive_skill(forecasts: DataFrame, daily: DailyCounts, season: int =
 
 
 def recalibrated_bands(
-    forecasts: DataFrame, daily: DailyCounts, coverage: float = 0.8
+    forecasts: DataFrame, sales: DataFrame, coverage: float = 0.8
 ) -> DataFrame:
     """Move coming bands by the margin that would have covered ``coverage`` of past sales.
 
@@ -100,13 +110,14 @@ def recalibrated_bands(
     margin for each lead time.
     """
     leads = with_lead(forecasts)
-    scores = with_actuals(leads, daily).selectExpr(
+    span, first = _bounds(forecasts, sales)
+    scores = _look_up(leads, sales, span, first, actual=0).selectExpr(
         "lead_days", "greatest(p10 - actual, actual - p90) AS score"
     )
     # One row per lead time, which the calendar bounds.
     margins = exact_quantile(materialize(scores), ["lead_days"], "score", coverage)
     return (
-        future_forecasts(leads, daily.span)
+        future_forecasts(leads, span)
         .join(F.broadcast(margins), "lead_days", "left")
         .withColumn("margin", F.expr("coalesce(quantile, 0D)"))
         .selectExpr(
@@ -122,18 +133,20 @@ def recalibrated_bands(
 
 
 def quantile_calibration(
-    windows: DataFrame, dictionary: DataFrame, daily: DailyCounts, levels: Sequence[float] = LEVELS
+    windows: DataFrame, dictionary: DataFrame, sales: DataFrame, levels: Sequence[float] = LEVELS
 ) -> DataFrame:
     """Pinball loss and the share of sales covered, per step and level of raw model output."""
+    earliest = windows.selectExpr("coalesce(min(array_min(decoder_time_idx)), 0)")
+    span, (first_idx,) = run_together(sales.sparkSession, lambda: sales_span(sales), earliest.first)
     steps = by_step(windows.join(dictionary, "menu_id")).select(
         "menu",
         "step",
-        daily.span.date_of("time_idx").alias("forecast_date"),
+        span.date_of("time_idx").alias("forecast_date"),
         F.expr("prediction[step - 1] AS forecasts"),
     )
     pairs = ", ".join(f"struct({q}D, double(forecasts[{at}]))" for at, q in enumerate(levels))
     return (
-        with_actuals(steps, daily)
+        _look_up(steps, sales, span, f"date_add({span.first_sql}, {first_idx})", actual=0)
         .selectExpr("step", "actual", f"inline(array({pairs})) AS (quantile_level, forecast)")
         .groupBy("step", "quantile_level")
         .agg(

@@ -20,7 +20,7 @@ _SOUND = f"coalesce(forall({_VALUES}, value -> {finite_sql('value')}), false)"
 
 def sound_windows(raw: DataFrame) -> DataFrame:
     """Each ``window_id`` once, unless its cube is missing or holds anything but finite numbers."""
-    return raw.where(_SOUND).dropDuplicates(["window_id"])
+    return raw.where(_SOUND).dropDuplicates(["window_id", "decoder_time_idx"])
 
 
 def skipped_windows(raw: DataFrame) -> DataFrame:

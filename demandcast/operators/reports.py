@@ -13,7 +13,7 @@ from demandcast.functions.dates import WEEKDAYS, weekday_name
 from demandcast.operators.calendar import Span, time_bounds
 from demandcast.operators.forecasts import VERSION, current_forecasts, future_forecasts
 from demandcast.operators.ordering import number_rows, preview
-from demandcast.operators.series import DailySeries
+from demandcast.operators.sales import sales_span, usable_sales
 from demandcast.settings import REPORT_DAYS
 
 _WEEKDAY_NUMBERS = range(len(WEEKDAYS))
@@ -160,21 +160,26 @@ class WeekdaySummary:
         return self.menus.unionByName(total)
 
 
-def weekday_patterns(series: DailySeries, forecasts: DataFrame) -> DataFrame:
-    """For each menu with sales and each weekday, its mean sales beside its mean coming forecast."""
-    first_weekday = f"weekday(date_add({series.span.first_sql}, first_idx))"
-    weekdays = series.frame.selectExpr(
-        "menu", "days", "counts", f"{first_weekday} AS start", "explode(sequence(0, 6)) AS offset"
-    ).selectExpr("*", "int((days - offset + 6) DIV 7) AS history_days")
-    units = "aggregate(sequence(offset, days - 1, 7), 0L, (total, day) -> total + counts[day])"
-    history = weekdays.selectExpr(
-        "menu",
-        "(start + offset) % 7 AS weekday_no",
-        "history_days",
-        f"IF(history_days > 0, {units} / history_days, NULL) AS history_mean",
+def weekday_patterns(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """For each menu with sales and each weekday, its mean sales beside its mean coming forecast.
+
+    Days without a sale count as 0. Their number follows from the dates, so no series is built.
+    """
+    span = sales_span(sales)
+    sold = ", ".join(f"count_if(weekday(sale_date) = {day})" for day in _WEEKDAY_NUMBERS)
+    days_to_first = "pmod(weekday_no - weekday(first_date), 7)"
+    history = (
+        usable_sales(sales)
+        .groupBy("menu")
+        .agg(F.expr("min(sale_date) AS first_date"), F.expr(f"array({sold}) AS sold"))
+        .selectExpr("menu", "first_date", "posexplode_outer(sold) AS (weekday_no, units)")
+        .withColumn(
+            "history_days",
+            F.expr(f"int((datediff({span.last_sql}, first_date) - {days_to_first} + 7) DIV 7)"),
+        )
     )
     coming = (
-        current_forecasts(future_forecasts(forecasts, series.span), "predicted_quantity")
+        current_forecasts(future_forecasts(forecasts, span), "predicted_quantity")
         .groupBy("menu", F.weekday("forecast_date").alias("weekday_no"))
         .agg(F.expr("count(*) AS forecasts"), F.expr("avg(predicted_quantity) AS forecast_mean"))
     )
@@ -182,7 +187,7 @@ def weekday_patterns(series: DailySeries, forecasts: DataFrame) -> DataFrame:
         "menu",
         weekday_name("weekday_no").alias("weekday_name"),
         "history_days",
-        "history_mean",
+        F.expr("try_divide(units, history_days) AS history_mean"),
         F.expr("int(coalesce(forecasts, 0)) AS forecast_days"),
         "forecast_mean",
     )

@@ -70,13 +70,19 @@ def add_counts(counts: DataFrame, *extra: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class DailyCounts:
-    """Daily counts with their span, kept so that any number of uses costs one scan of the sales."""
+    """Daily counts with the span of all the sales they come from."""
 
     frame: DataFrame
     span: Span
 
     @classmethod
     def of(cls, sales: DataFrame) -> DailyCounts:
+        """For one use: finding the span in a scan of its own is cheaper than storing the counts."""
+        return cls(daily_counts(sales), sales_span(sales))
+
+    @classmethod
+    def materialized(cls, sales: DataFrame) -> DailyCounts:
+        """For several uses, which then share one scan of the sales."""
         frame = materialize(daily_counts(sales))
         return cls(frame, time_bounds(frame))
 

@@ -57,7 +57,7 @@ def build_forecast_panel(
 ) -> DataFrame:
     """Publish the scoring ``panel``, ordered by menu id and date, and its ``menus`` dictionary."""
     spark = sales.sparkSession
-    daily = DailyCounts.of(conform(sales, SALES, "sales"))
+    daily = DailyCounts.materialized(conform(sales, SALES, "sales"))
     dictionary = menu_dictionary(daily.frame)
     panel = sort_by_series(forecast_panel(daily, dictionary, future_days), "panel_date")
     with publish(spark, output) as folder:

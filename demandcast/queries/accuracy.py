@@ -9,7 +9,7 @@ from demandcast.operators import accuracy
 from demandcast.operators.forecasts import usable_forecasts, with_sound_band
 from demandcast.operators.predictions import sound_windows
 from demandcast.queries import shared_sql as sql
-from demandcast.queries.common import forecast_rows, menu_counts, menu_series, series_and_week_model
+from demandcast.queries.common import forecast_rows, menu_series, series_and_week_model, units_sold
 from demandcast.settings import REPORT_DAYS, WEEK
 from demandcast.sources.tables import read_table
 
@@ -17,7 +17,7 @@ from demandcast.sources.tables import read_table
 def forecast_error_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAE, RMSE, SMAPE and MAPE of published forecasts, per menu and overall."""
     forecasts = usable_forecasts(forecast_rows(spark, tables_dir))
-    return accuracy.error_metrics(accuracy.with_actuals(forecasts, menu_counts(spark, tables_dir)))
+    return accuracy.error_metrics(accuracy.with_actuals(forecasts, units_sold(spark, tables_dir)))
 
 
 FORECAST_ERROR_METRICS_SQL = f"""WITH {sql.JUDGED}
@@ -31,7 +31,7 @@ FROM judged GROUP BY ROLLUP (menu) HAVING points > 0"""
 def band_coverage_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often sales fall inside the published band, and how error grows with lead time."""
     forecasts = usable_forecasts(with_sound_band(forecast_rows(spark, tables_dir)))
-    return accuracy.band_coverage(accuracy.with_actuals(forecasts, menu_counts(spark, tables_dir)))
+    return accuracy.band_coverage(accuracy.with_actuals(forecasts, units_sold(spark, tables_dir)))
 
 
 BAND_COVERAGE_BY_LEAD_SQL = f"""WITH {sql.JUDGED}
@@ -45,7 +45,7 @@ FROM judged WHERE p10 <= p90 GROUP BY lead_days"""
 def skill_vs_seasonal_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For which menus the model beats repeating the same weekday of the week before."""
     forecasts = usable_forecasts(forecast_rows(spark, tables_dir))
-    return accuracy.seasonal_naive_skill(forecasts, menu_counts(spark, tables_dir))
+    return accuracy.seasonal_naive_skill(forecasts, units_sold(spark, tables_dir))
 
 
 SKILL_VS_SEASONAL_NAIVE_SQL = f"""WITH {sql.JUDGED}
@@ -58,7 +58,7 @@ WHERE lead_days BETWEEN 1 AND 7 AND forecast_date >= {sql.FIRST_DAY} + 7 GROUP B
 def recalibrate_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coming bands widened or narrowed by the margin that would have covered 80% of past sales."""
     forecasts = usable_forecasts(with_sound_band(forecast_rows(spark, tables_dir)))
-    return accuracy.recalibrated_bands(forecasts, menu_counts(spark, tables_dir))
+    return accuracy.recalibrated_bands(forecasts, units_sold(spark, tables_dir))
 
 
 RECALIBRATE_BANDS_SQL = f"""WITH {sql.JUDGED},
@@ -76,7 +76,7 @@ def quantile_loss_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pinball loss and calibration of raw quantile output, per step and level."""
     windows = sound_windows(read_table(spark, tables_dir, "raw_predictions"))
     codes = read_table(spark, tables_dir, "menu_codes")
-    return accuracy.quantile_calibration(windows, codes, menu_counts(spark, tables_dir))
+    return accuracy.quantile_calibration(windows, codes, units_sold(spark, tables_dir))
 
 
 QUANTILE_LOSS_BY_LEVEL_SQL = f"""WITH {sql.SERIES}, {sql.RAW_STEPS},

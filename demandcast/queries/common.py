@@ -12,7 +12,6 @@ from demandcast.cluster import run_together
 from demandcast.errors import NoTrainingWindowsError
 from demandcast.models.linear import LinearModel
 from demandcast.models.store import model_from_weights
-from demandcast.operators.sales import DailyCounts
 from demandcast.operators.series import DailySeries
 from demandcast.settings import WEEK
 from demandcast.sources.tables import read_table
@@ -36,10 +35,6 @@ def archived_forecast_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.selectExpr("file_id", "file_name", "binary(file_text) AS content")
 
 
-def menu_counts(spark: SparkSession, tables_dir: str) -> DailyCounts:
-    return DailyCounts.of(units_sold(spark, tables_dir))
-
-
 def menu_series(spark: SparkSession, tables_dir: str) -> DailySeries:
     return DailySeries.of(units_sold(spark, tables_dir))
 

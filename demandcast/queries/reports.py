@@ -14,12 +14,7 @@ from demandcast.operators.quality import forecast_faults
 from demandcast.operators.reports import demand_totals, first_forecasts, top_menus, weekday_patterns
 from demandcast.operators.sales import sales_span
 from demandcast.plans import report
-from demandcast.queries.common import (
-    archived_forecast_files,
-    forecast_rows,
-    menu_series,
-    units_sold,
-)
+from demandcast.queries.common import archived_forecast_files, forecast_rows, units_sold
 from demandcast.queries.shared_sql import FORECASTS, LAST_DAY, REPORTED
 from demandcast.sources.files import unpack_files
 from demandcast.sources.tables import read_table
@@ -170,7 +165,7 @@ FROM (SELECT *, [abs(v[i + 1] - v[i]) FOR i IN range(1, len(v))] AS changes FROM
 def weekday_forecast_vs_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each menu's forecast weekday pattern beside the pattern it really sold in."""
     forecasts = usable_rows(forecast_rows(spark, tables_dir))
-    return weekday_patterns(menu_series(spark, tables_dir), forecasts)
+    return weekday_patterns(units_sold(spark, tables_dir), forecasts)
 
 
 WEEKDAY_FORECAST_VS_HISTORY_SQL = f"""WITH {REPORTED},

@@ -6,11 +6,11 @@ from demandcast.cluster import scratch_folder
 from demandcast.operators.menus import menu_dictionary
 from demandcast.operators.panel import fill_gaps, forecast_panel, panel_overview
 from demandcast.operators.quality import null_profile
-from demandcast.operators.sales import sales_by_day
+from demandcast.operators.sales import DailyCounts, sales_by_day
 from demandcast.operators.series import level_drift
 from demandcast.operators.windows import assign_batches, window_origins
 from demandcast.plans import prepare
-from demandcast.queries.common import menu_counts, menu_series, units_sold
+from demandcast.queries.common import menu_series, units_sold
 from demandcast.queries.shared_sql import FIRST_DAY, LAST_DAY, SERIES
 from demandcast.settings import MONTH, WEEK, TrainingSettings
 
@@ -55,7 +55,7 @@ FROM units_sold GROUP BY ALL"""
 
 def fill_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each menu's series made dense, both with zeros and by carrying the last count forward."""
-    return fill_gaps(menu_counts(spark, tables_dir))
+    return fill_gaps(DailyCounts.of(units_sold(spark, tables_dir)))
 
 
 FILL_SERIES_GAPS_SQL = f"""WITH {SERIES}
@@ -81,7 +81,7 @@ FROM panel JOIN menu_ids USING (menu)"""
 
 def scoring_input_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The check before a scoring run: the panel's dates, rows, windows and batches in one row."""
-    daily = menu_counts(spark, tables_dir)
+    daily = DailyCounts.materialized(units_sold(spark, tables_dir))
     panel = forecast_panel(daily, menu_dictionary(daily.frame), WEEK.horizon)
     return panel_overview(panel, WEEK, TrainingSettings().batch_size)
 

@@ -7,11 +7,12 @@ import numpy as np
 
 from demandcast.models.trailing_mean import approximate_offsets, residual_counts
 from demandcast.operators.series import DailySeries
-from demandcast.operators.sketches import active_menus, best_sellers
 from demandcast.settings import LEVELS, WEEK
 from tests.support import brute_force, restaurant
 from tests.support.catalog import QUERIES
-from tests.support.tables import day, noon, rows, sales, table
+from tests.support.tables import day, noon, rows, sale_records, table, write_tables
+
+INCOMPLETE = [{"menu": "no time"}, {"sold_at": noon(-1)}]
 
 
 def assert_rank_within(values, estimate, level, error):
@@ -56,10 +57,11 @@ def test_error_percentiles(spark, odd_tables):
         assert_rank_within(np.array(errors[lead]), estimate, level, 0.001)
 
 
-def test_active_menus_with_many_menus_a_long_pause_and_an_empty_name(spark):
+def test_active_menus_with_many_menus_a_long_pause_and_an_empty_name(spark, tmp_path):
     sold = [(f"menu {number % 9000}", number % 40) for number in range(0, 90_000, 7)] + [("", 80)]
     records = ({"menu": menu, "sold_at": noon(number)} for menu, number in sold)
-    found = rows(active_menus(table(spark, "units_sold", records), 30))
+    tables = write_tables(tmp_path, units_sold=[*records, *INCOMPLETE])
+    found = rows(QUERIES["approx_active_menus"](spark, tables))
     assert [row[0] for row in found] == [day(number) for number in range(81)]
     for when, units, estimate in found:
         menus = [menu for menu, number in sold if when - timedelta(30) < day(number) <= when]
@@ -67,13 +69,14 @@ def test_active_menus_with_many_menus_a_long_pause_and_an_empty_name(spark):
         assert abs(estimate - len(set(menus))) <= 0.05 * len(set(menus))
 
 
-def test_best_sellers_among_more_menus_than_the_sketch_holds(spark):
+def test_best_sellers_among_more_menus_than_the_sketch_holds(spark, tmp_path):
     counts = Counter({f"menu {number}": 1 for number in range(28_884)})
     counts.update({"": 10_000, "at one percent": 400, "in between": 397, "too few": 319})
     assert counts.total() == 40_000
-    found = rows(
-        best_sellers(sales(spark, {menu: [units] for menu, units in counts.items()}).repartition(3))
-    )
+    records = sale_records({menu: [units] for menu, units in counts.items()})
+    in_three_files = table(spark, "units_sold", records + INCOMPLETE).repartition(3)
+    in_three_files.write.parquet(str(tmp_path / "units_sold.parquet"))
+    found = rows(QUERIES["approx_best_sellers"](spark, str(tmp_path)))
     assert {"", "at one percent"} <= {row[1] for row in found} <= {
         "",
         "at one percent",

@@ -12,10 +12,11 @@ from demandcast.operators.panel import fill_gaps, forecast_panel, future_rows
 from demandcast.operators.quality import forecast_faults, null_profile
 from demandcast.operators.sales import DailyCounts, as_sales
 from demandcast.operators.series import DailySeries, level_drift
-from demandcast.operators.windows import assign_batches, sliding_windows, window_origins
-from demandcast.settings import MONTH, SeriesSpec, TrainingSettings
+from demandcast.operators.windows import sliding_windows
+from demandcast.settings import SeriesSpec
 from tests.support import brute_force, restaurant
-from tests.support.tables import day, noon, rows, sales, table
+from tests.support.catalog import QUERIES
+from tests.support.tables import day, noon, rows, sales, table, write_tables
 
 COUNTS = {"tea": [2, 0, 3, 1, 0], "녹차": [1, 1, 0, 0, 2], "new": [0, 0, 0, 4, 0]}
 SHORT = SeriesSpec(history=2, horizon=2)
@@ -151,10 +152,10 @@ def test_quality_gate_fails_on_a_forecast_without_a_menu_id(spark):
         forecast_faults(forecasts, codes).count()
 
 
-def test_batches_are_full_mixed_and_repeatable(spark, configure):
+def test_batches_are_full_mixed_and_repeatable(spark, tmp_path_factory, configure):
     def dealt(records):
-        origins = window_origins(table(spark, "units_sold", records), MONTH)
-        return rows(assign_batches(origins, TrainingSettings()))
+        tables = write_tables(tmp_path_factory.mktemp("tables"), units_sold=records)
+        return rows(QUERIES["assign_training_batches"](spark, tables))
 
     found = dealt(restaurant.UNITS_SOLD)
     menus, origins, *_ = brute_force.windows(restaurant.UNITS_SOLD, 30, 30)

@@ -205,6 +205,7 @@ def test_three_sources_add_up_and_share_one_quarantine(spark, odd_tables, output
             parts, Counter()
         ).items()
     )
+    assert rows(QUERIES["combine_sales_sources"](spark, odd_tables)) == rows(combined)
 
     quarantine = Counter(
         rows(spark.read.parquet(f"{published(spark, output)}/quarantine"), "source", "reason")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,50 +11,68 @@ from pyspark.sql import functions as F
 from demandcast.cluster import materialize, run_together
 from demandcast.functions.metrics import mae, point_errors, quantile_loss
 from demandcast.operators.calendar import Span, time_bounds
-from demandcast.operators.forecasts import future_forecasts, with_lead
+from demandcast.operators.forecasts import (
+    future_forecasts,
+    usable_forecasts,
+    with_lead,
+    with_sound_band,
+)
 from demandcast.operators.predictions import by_step
 from demandcast.operators.quantiles import exact_quantile
 from demandcast.operators.sales import sales_span, single_counts
+from demandcast.operators.skew import hot_keys, salted_lookup
 from demandcast.settings import LEVELS
 
-
-def _bounds(forecasts: DataFrame, sales: DataFrame) -> tuple[Span, str]:
-    """The span of the sales, and SQL for the earliest forecast date."""
-    span, forecast = run_together(
-        sales.sparkSession,
-        lambda: sales_span(sales),
-        lambda: time_bounds(forecasts, "forecast_date"),
-    )
-    return span, forecast.first_sql
+_MENU_DAY = ("menu", "forecast_date")
 
 
-def _look_up(
-    forecasts: DataFrame, sales: DataFrame, span: Span, first: str, **lags: int
-) -> DataFrame:
-    """Keep the forecasts inside the span of sales, and add what sold ``lags`` days before each.
+@dataclass(frozen=True)
+class _Actuals:
+    """Sales ready to be looked up by forecasts.
 
-    ``first`` is SQL for the earliest forecast date; sales too old to matter are not counted.
-    The counts are grouped by day number but joined by date, so both sides reach the join through
-    a shuffle of their own. That is the shape in which adaptive execution splits a hot key over
-    several tasks, or broadcasts a side it has measured as small.
+    ``since`` is SQL for the earliest forecast date, and ``hot`` names the forecasts' hot keys.
     """
-    days_back = ", ".join(map(str, set(lags.values())))
-    sums = (f"sum(IF(lag = {lag}, sold_quantity, 0)) AS {name}" for name, lag in lags.items())
-    counts = (
-        single_counts(sales)
-        .where(f"sale_date >= date_sub({first}, {max(lags.values())})")
-        .selectExpr("*", f"explode(array({days_back})) AS lag")
-        .groupBy("menu", F.expr("unix_date(sale_date) + lag AS day"))
-        .agg(*map(F.expr, sums))
-        .selectExpr("menu", "date_from_unix_date(day) AS forecast_date", *lags)
-    )
-    judged = forecasts.where(span.holds("forecast_date"))
-    return judged.join(counts, ["menu", "forecast_date"], "left").fillna(0, list(lags))
 
+    sales: DataFrame
+    span: Span
+    since: str
+    hot: Sequence[int] = ()
+
+    @classmethod
+    def for_rows(cls, forecast_rows: DataFrame, sales: DataFrame) -> _Actuals:
+        span, dates, hot = run_together(
+            sales.sparkSession,
+            lambda: sales_span(sales),
+            lambda: time_bounds(forecast_rows, "forecast_date"),
+            lambda: hot_keys(forecast_rows, _MENU_DAY),
+        )
+        return cls(sales, span, dates.first_sql, hot)
+
+    def attach(self, forecasts: DataFrame, **lags: int) -> DataFrame:
+        """Keep the forecasts inside the span of sales, and add what sold ``lags`` days before each.
+
+        Sales too old to matter are not counted. The counts are grouped by day number but joined
+        by date, so both sides reach the join through a shuffle of their own: the shape in which
+        adaptive execution can split whatever skew the salting of hot keys leaves.
+        """
+        days_back = ", ".join(map(str, set(lags.values())))
+        sums = (f"sum(IF(lag = {lag}, sold_quantity, 0)) AS {name}" for name, lag in lags.items())
+        counts = (
+            single_counts(self.sales)
+            .where(f"sale_date >= date_sub({self.since}, {max(lags.values())})")
+            .selectExpr("*", f"explode(array({days_back})) AS lag")
+            .groupBy("menu", F.expr("unix_date(sale_date) + lag AS day"))
+            .agg(*map(F.expr, sums))
+            .selectExpr("menu", "date_from_unix_date(day) AS forecast_date", *lags)
+        )
+        judged = forecasts.where(self.span.holds("forecast_date"))
+        joined = salted_lookup(judged, counts, _MENU_DAY, self.hot, "forecast_id")
+        return joined.fillna(0, list(lags))
 
-def with_actuals(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
-    """The forecasts for days inside the span of sales, with the ``actual`` units sold."""
-    return _look_up(forecasts, sales, *_bounds(forecasts, sales), actual=0)
+
+def judged_forecasts(forecast_rows: DataFrame, sales: DataFrame) -> DataFrame:
+    """The usable forecasts for days inside the span of sales, with the ``actual`` units sold."""
+    return _Actuals.for_rows(forecast_rows, sales).attach(usable_forecasts(forecast_rows), actual=0)
 
 
 def error_metrics(judged: DataFrame) -> DataFrame:
@@ -81,16 +100,18 @@ def band_coverage(judged: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_naive_skill(forecasts: DataFrame, sales: DataFrame, season: int = 7) -> DataFrame:
+def seasonal_naive_skill(forecast_rows: DataFrame, sales: DataFrame, season: int = 7) -> DataFrame:
     """Per menu, the model's error against that of repeating the day one season earlier.
 
     Only leads up to one season count: beyond that the earlier day was not yet known.
     """
-    near = with_lead(forecasts).where(f"lead_days BETWEEN 1 AND {season}")
-    span, first = _bounds(near, sales)
-    comparable = near.where(f"forecast_date >= date_add({span.first_sql}, {season})")
+    actuals = _Actuals.for_rows(forecast_rows, sales)
+    comparable = with_lead(usable_forecasts(forecast_rows)).where(
+        f"lead_days BETWEEN 1 AND {season}"
+        f" AND forecast_date >= date_add({actuals.span.first_sql}, {season})"
+    )
     errors = (
-        _look_up(comparable, sales, span, first, actual=0, naive=season)
+        actuals.attach(comparable, actual=0, naive=season)
         .groupBy("menu")
         .agg(
             F.expr("count(*) AS points"),
@@ -102,22 +123,22 @@ def seasonal_naive_skill(forecasts: DataFrame, sales: DataFrame, season: int = 7
 
 
 def recalibrated_bands(
-    forecasts: DataFrame, sales: DataFrame, coverage: float = 0.8
+    forecast_rows: DataFrame, sales: DataFrame, coverage: float = 0.8
 ) -> DataFrame:
     """Move coming bands by the margin that would have covered ``coverage`` of past sales.
 
     This is conformalised quantile regression (Romano, Patterson and Candès, 2019), with one
     margin for each lead time.
     """
-    leads = with_lead(forecasts)
-    span, first = _bounds(forecasts, sales)
-    scores = _look_up(leads, sales, span, first, actual=0).selectExpr(
+    actuals = _Actuals.for_rows(forecast_rows, sales)
+    leads = with_lead(usable_forecasts(with_sound_band(forecast_rows)))
+    scores = actuals.attach(leads, actual=0).selectExpr(
         "lead_days", "greatest(p10 - actual, actual - p90) AS score"
     )
     # One row per lead time, which the calendar bounds.
     margins = exact_quantile(materialize(scores), ["lead_days"], "score", coverage)
     return (
-        future_forecasts(leads, span)
+        future_forecasts(leads, actuals.span)
         .join(F.broadcast(margins), "lead_days", "left")
         .withColumn("margin", F.expr("coalesce(quantile, 0D)"))
         .selectExpr(
@@ -146,7 +167,8 @@ def quantile_calibration(
     )
     pairs = ", ".join(f"struct({q}D, double(forecasts[{at}]))" for at, q in enumerate(levels))
     return (
-        _look_up(steps, sales, span, f"date_add({span.first_sql}, {first_idx})", actual=0)
+        _Actuals(sales, span, f"date_add({span.first_sql}, {first_idx})")
+        .attach(steps, actual=0)
         .selectExpr("step", "actual", f"inline(array({pairs})) AS (quantile_level, forecast)")
         .groupBy("step", "quantile_level")
         .agg(

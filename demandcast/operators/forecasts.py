@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.cluster import materialize, shuffle_width
+from demandcast.cluster import materialize
 from demandcast.functions.numbers import finite_or_null, finite_sql
 from demandcast.operators.calendar import Span
-from demandcast.operators.ordering import in_slices, rows_before
+from demandcast.operators.ordering import in_slices, one_task_per_slice, rows_before
 from demandcast.operators.sales import sales_span
 
 VERSION = ("origin_date", "forecast_id")
@@ -75,7 +75,7 @@ def revisions(forecasts: DataFrame) -> DataFrame:
     day = ("menu", "forecast_date")
     sliced = in_slices(forecasts.select(*day, *VERSION, "predicted_quantity"), [*day, *VERSION])
     in_slice = f"OVER (PARTITION BY menu, forecast_date, slice_no ORDER BY {', '.join(VERSION)})"
-    steps = sliced.selectExpr(
+    steps = one_task_per_slice(sliced).selectExpr(
         *day,
         "slice_no",
         "predicted_quantity AS value",
@@ -128,7 +128,7 @@ def band_series(forecasts: DataFrame, cluster_by: Sequence[str] = ()) -> DataFra
     next_date = F.coalesce(F.lead("forecast_date").over(in_slice), "goes_on")
     # At most two seams per slice are broadcast.
     return (
-        points.repartitionById(shuffle_width(forecasts.sparkSession), "slice_no")
+        one_task_per_slice(points)
         .join(F.broadcast(seams), ["menu", "slice_no"], "left")
         .select(
             *menu,

@@ -23,6 +23,11 @@ def in_slices(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sliced.withColumn("slice_no", F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Place rows for windows over ``slice_no``; hashing would put several slices in one task."""
+    return sliced.repartitionById(shuffle_width(sliced.sparkSession), "slice_no")
+
+
 def rows_before(size: str, by: Sequence[str], order: Sequence[str]) -> str:
     """SQL for the summed ``size`` of a group's earlier rows, 0 for its first."""
     window = f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"

@@ -1,14 +1,10 @@
-"""Tables that are kept up to date one batch at a time.
-
-Each takes a batch with ``apply(rows, batch_id)`` and shows its content with ``read()``. Their
-merges are commutative, so neither the order nor the cut of the batches matters, and a batch id
-that was applied before is ignored. ``apply`` also fits a stream's ``foreachBatch``.
-"""
+"""Tables that are kept up to date one batch at a time."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from itertools import pairwise
-from typing import Protocol
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +17,32 @@ from demandcast.operators.uploads import latest_uploads
 from demandcast.settings import require_positive
 from demandcast.sources.publishing import CommitLog
 from demandcast.sources.stored_table import BatchId, StoredTable
-from demandcast.sources.tables import TABLES, Schema
+from demandcast.sources.tables import SALES, TABLES, Schema
 from demandcast.sources.workbooks import decode_workbooks, uploads_as_files
 
 DAILY_COUNTS: Schema = {"menu": "string", "sale_date": "date", "sold_quantity": "bigint"}
 
 
-class Ledger(Protocol):
-    def apply(self, rows: DataFrame, batch_id: BatchId) -> None: ...
+class Ledger(ABC):
+    """Stored tables below ``path`` that take in batches, from a scheduled job or from a stream.
+
+    Merges are commutative, so neither the order nor the cut of the batches matters, and a batch
+    id that was applied before is ignored.
+    """
 
-    def read(self) -> DataFrame: ...
+    # The columns of a batch that the ledger reads.
+    columns: ClassVar[tuple[str, ...]] = ("*",)
+
+    def __init__(self, path: str) -> None:
+        self.path = path
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
+        """Take in one batch."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The outcome of all batches so far."""
 
 
 def arrival_batches(rows: DataFrame, arrival_col: str, batches: int = 3) -> list[str]:
@@ -46,15 +58,13 @@ def arrival_batches(rows: DataFrame, arrival_col: str, batches: int = 3) -> list
     return [f"{arrival_col} IS NULL OR {between[0]}", *between[1:]]
 
 
-def backfill(
-    ledger: Ledger, path: str, rows: DataFrame, arrival_col: str, batches: int = 3
-) -> DataFrame:
-    """Fill the ledger in ``path`` from stored rows in the order they arrived; return its content.
+def backfill(ledger: Ledger, rows: DataFrame, arrival_col: str, batches: int = 3) -> DataFrame:
+    """Fill a new ledger from stored rows in the order they arrived, and return its content.
 
     The cuts are estimates that a second run need not repeat. They are therefore recorded first,
     and a run that resumes after a stop uses the same ones.
     """
-    plan = CommitLog(rows.sparkSession, f"{path}/_backfill")
+    plan = CommitLog(rows.sparkSession, f"{ledger.path}/_backfill")
     if plan.latest() is None:
         plan.append({"batches": arrival_batches(rows, arrival_col, batches)})
     for number, condition in enumerate(plan.latest()["batches"]):
@@ -62,13 +72,16 @@ def backfill(
     return ledger.read()
 
 
-class DailyCountLedger:
+class DailyCountLedger(Ledger):
     """Counts per menu and day with the first and last arrival among their rows.
 
     A batch rewrites only the months it has sales for, however late they come.
     """
 
+    columns = (*SALES, "received_at")
+
     def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(path)
         arrivals = {"first_received_at": "timestamp_ntz", "last_received_at": "timestamp_ntz"}
         schema = {**DAILY_COUNTS, **arrivals}
         self.counts = StoredTable(spark, f"{path}/counts", schema, month_number("sale_date"))
@@ -89,13 +102,14 @@ class DailyCountLedger:
         return self.counts.read()
 
 
-class CurrentForecastLedger:
+class CurrentForecastLedger(Ledger):
     """The serving table: one current forecast per menu and day, with unusable rows set aside."""
 
     _KEY_AND_VERSION = ("menu", "forecast_date", "forecast_id", "origin_date")
     _VALUES = ("issued_at", "predicted_quantity", "p10", "p90")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(path)
         source = TABLES["forecast_rows"]
         schema = {name: source[name] for name in (*self._KEY_AND_VERSION, *self._VALUES)}
         self.current = StoredTable(spark, f"{path}/current", schema, month_number("forecast_date"))
@@ -116,7 +130,7 @@ class CurrentForecastLedger:
         return self.current.read()
 
 
-class WorkbookLedger:
+class WorkbookLedger(Ledger):
     """Daily counts per ``file_path``, always from that path's last readable upload.
 
     The stored table also keeps a row without a menu for each standing upload. An upload with no
@@ -127,6 +141,7 @@ class WorkbookLedger:
     _MARKER = "menu IS NULL AND sale_date IS NULL"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(path)
         upload = {"file_path": "string", "uploaded_at": "timestamp_ntz", "workbook_id": "bigint"}
         schema = {**upload, **DAILY_COUNTS}
         self.counts = StoredTable(spark, f"{path}/counts", schema, month_number("uploaded_at"))

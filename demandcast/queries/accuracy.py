@@ -6,7 +6,7 @@ from demandcast.cluster import run_together
 from demandcast.models.comparisons import best_model_per_menu, gap_policy_errors
 from demandcast.models.store import model_from_weights
 from demandcast.operators import accuracy
-from demandcast.operators.forecasts import usable_forecasts, with_sound_band
+from demandcast.operators.forecasts import with_sound_band
 from demandcast.operators.predictions import sound_windows
 from demandcast.queries import shared_sql as sql
 from demandcast.queries.common import forecast_rows, menu_series, series_and_week_model, units_sold
@@ -16,8 +16,8 @@ from demandcast.sources.tables import read_table
 
 def forecast_error_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAE, RMSE, SMAPE and MAPE of published forecasts, per menu and overall."""
-    forecasts = usable_forecasts(forecast_rows(spark, tables_dir))
-    return accuracy.error_metrics(accuracy.with_actuals(forecasts, units_sold(spark, tables_dir)))
+    forecasts, sales = forecast_rows(spark, tables_dir), units_sold(spark, tables_dir)
+    return accuracy.error_metrics(accuracy.judged_forecasts(forecasts, sales))
 
 
 FORECAST_ERROR_METRICS_SQL = f"""WITH {sql.JUDGED}
@@ -30,8 +30,8 @@ FROM judged GROUP BY ROLLUP (menu) HAVING points > 0"""
 
 def band_coverage_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often sales fall inside the published band, and how error grows with lead time."""
-    forecasts = usable_forecasts(with_sound_band(forecast_rows(spark, tables_dir)))
-    return accuracy.band_coverage(accuracy.with_actuals(forecasts, units_sold(spark, tables_dir)))
+    forecasts, sales = forecast_rows(spark, tables_dir), units_sold(spark, tables_dir)
+    return accuracy.band_coverage(accuracy.judged_forecasts(with_sound_band(forecasts), sales))
 
 
 BAND_COVERAGE_BY_LEAD_SQL = f"""WITH {sql.JUDGED}
@@ -44,8 +44,8 @@ FROM judged WHERE p10 <= p90 GROUP BY lead_days"""
 
 def skill_vs_seasonal_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For which menus the model beats repeating the same weekday of the week before."""
-    forecasts = usable_forecasts(forecast_rows(spark, tables_dir))
-    return accuracy.seasonal_naive_skill(forecasts, units_sold(spark, tables_dir))
+    forecasts, sales = forecast_rows(spark, tables_dir), units_sold(spark, tables_dir)
+    return accuracy.seasonal_naive_skill(forecasts, sales)
 
 
 SKILL_VS_SEASONAL_NAIVE_SQL = f"""WITH {sql.JUDGED}
@@ -57,8 +57,8 @@ WHERE lead_days BETWEEN 1 AND 7 AND forecast_date >= {sql.FIRST_DAY} + 7 GROUP B
 
 def recalibrate_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coming bands widened or narrowed by the margin that would have covered 80% of past sales."""
-    forecasts = usable_forecasts(with_sound_band(forecast_rows(spark, tables_dir)))
-    return accuracy.recalibrated_bands(forecasts, units_sold(spark, tables_dir))
+    forecasts, sales = forecast_rows(spark, tables_dir), units_sold(spark, tables_dir)
+    return accuracy.recalibrated_bands(forecasts, sales)
 
 
 RECALIBRATE_BANDS_SQL = f"""WITH {sql.JUDGED},

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.models.trailing_mean import approximate_offsets
-from demandcast.operators.accuracy import with_actuals
-from demandcast.operators.forecasts import usable_forecasts, with_lead
+from demandcast.operators.accuracy import judged_forecasts
+from demandcast.operators.forecasts import with_lead
 from demandcast.operators.sketches import active_menus, best_sellers, sketched_quantiles
 from demandcast.queries.common import forecast_rows, menu_series, units_sold
 from demandcast.settings import MONTH
@@ -27,8 +27,8 @@ def approx_best_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_error_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical and worst-case absolute error of published forecasts at each lead time."""
-    forecasts = with_lead(usable_forecasts(forecast_rows(spark, tables_dir)))
-    judged = with_actuals(forecasts, units_sold(spark, tables_dir))
+    forecasts, sales = forecast_rows(spark, tables_dir), units_sold(spark, tables_dir)
+    judged = with_lead(judged_forecasts(forecasts, sales))
     errors = sketched_quantiles(
         judged, "lead_days", "abs(actual - predicted_quantity)", (0.5, 0.9, 0.98)
     )

@@ -6,12 +6,11 @@ from demandcast.cluster import run_together, scratch_folder
 from demandcast.models.store import load_model
 from demandcast.plans.incremental import Ledger
 from demandcast.queries import shared_sql as sql
-from demandcast.queries.common import forecast_rows, units_sold
-from demandcast.sources.files import watch_files
+from demandcast.queries.common import forecast_rows
 from demandcast.sources.tables import read_table, table_path
-from demandcast.sources.workbooks import SUFFIX
 from demandcast.streaming.forecasts import BandBreaches, ForecastErrors, LiveForecast
-from demandcast.streaming.runner import Replay, play, start, watch_table
+from demandcast.streaming.replay import Replay, play
+from demandcast.streaming.runner import start
 from demandcast.streaming.sales import (
     LiveCounts,
     UniqueSales,
@@ -22,21 +21,19 @@ from demandcast.streaming.sales import (
 
 
 def _sales_replay(spark: SparkSession, tables_dir: str) -> Replay:
-    return Replay.of_rows(
-        units_sold(spark, tables_dir), "received_at", scratch_folder(spark, "sales")
-    )
+    return Replay.of_table(spark, table_path(tables_dir, "units_sold"), "units_sold", "received_at")
 
 
-def _after_all_sales(spark: SparkSession, tables_dir: str, ledger: Ledger, path: str) -> DataFrame:
-    replay = _sales_replay(spark, tables_dir)
-    play([replay], [start(watch_table(spark, replay.inbox, "units_sold"), ledger, path)])
+def _after_all_sales(spark: SparkSession, tables_dir: str, ledger: Ledger) -> DataFrame:
+    sales = _sales_replay(spark, tables_dir)
+    play([sales], [start(sales.stream, ledger)])
     return ledger.read()
 
 
 def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts per menu, kept current while sales arrive."""
-    path = scratch_folder(spark, "live-counts")
-    return _after_all_sales(spark, tables_dir, LiveCounts(spark, path), path)
+    ledger = LiveCounts(spark, scratch_folder(spark, "live-counts"))
+    return _after_all_sales(spark, tables_dir, ledger)
 
 
 STREAM_DAILY_COUNTS_SQL = f"""WITH {sql.SERIES}
@@ -46,8 +43,8 @@ FROM sales GROUP BY ALL"""
 
 def stream_unique_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sale passed on once, although tills send rows again."""
-    path = scratch_folder(spark, "unique-sales")
-    return _after_all_sales(spark, tables_dir, UniqueSales(spark, path), path)
+    ledger = UniqueSales(spark, scratch_folder(spark, "unique-sales"))
+    return _after_all_sales(spark, tables_dir, ledger)
 
 
 STREAM_UNIQUE_SALES_SQL = f"WITH {sql.SERIES} SELECT DISTINCT sale_id, sold_at, menu FROM sales"
@@ -55,8 +52,8 @@ STREAM_UNIQUE_SALES_SQL = f"WITH {sql.SERIES} SELECT DISTINCT sale_id, sold_at,
 
 def stream_late_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, the sales that came in time and those set aside for arriving after it had closed."""
-    replay, path = _sales_replay(spark, tables_dir), scratch_folder(spark, "late-sales")
-    play([replay], split_late_sales(watch_table(spark, replay.inbox, "units_sold"), path))
+    sales, path = _sales_replay(spark, tables_dir), scratch_folder(spark, "late-sales")
+    play([sales], split_late_sales(sales.stream, path))
     return lateness_by_day(spark, path)
 
 
@@ -69,19 +66,17 @@ GROUP BY sale_date"""
 
 def stream_workbook_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts of each spreadsheet, taken as it lands in a watched folder."""
-    uploads = read_table(spark, tables_dir, "sales_workbooks")
-    replay = Replay.of_uploads(uploads, scratch_folder(spark, "uploads"))
-    path = scratch_folder(spark, "workbook-counts")
-    ledger = WorkbookCounts(spark, path, replay.inbox)
-    play([replay], [start(watch_files(spark, replay.inbox, SUFFIX), ledger, path)])
+    uploads = Replay.of_uploads(read_table(spark, tables_dir, "sales_workbooks"))
+    ledger = WorkbookCounts(spark, scratch_folder(spark, "workbook-counts"), uploads.inbox)
+    play([uploads], [start(uploads.stream, ledger)])
     return ledger.read()
 
 
 def stream_live_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every menu's seven-day forecast, refreshed as sales arrive."""
     saved = load_model(spark, table_path(tables_dir, "model_weights"))
-    path = scratch_folder(spark, "live-forecast")
-    return _after_all_sales(spark, tables_dir, LiveForecast(spark, path, saved), path)
+    ledger = LiveForecast(spark, scratch_folder(spark, "live-forecast"), saved)
+    return _after_all_sales(spark, tables_dir, ledger)
 
 
 STREAM_LIVE_FORECAST_SQL = f"""WITH {sql.HISTORIES},
@@ -95,7 +90,7 @@ def stream_band_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An alert for each menu whose sales for a day pass the top of its forecast band."""
     path = scratch_folder(spark, "breaches")
     ledger = BandBreaches(spark, path, forecast_rows(spark, tables_dir))
-    alerts = _after_all_sales(spark, tables_dir, ledger, path)
+    alerts = _after_all_sales(spark, tables_dir, ledger)
     return alerts.select("menu", "sale_date", "forecast_id", "p90", "sold_quantity")
 
 
@@ -106,18 +101,14 @@ FROM daily d JOIN current c ON c.menu = d.menu AND forecast_date = sale_date WHE
 
 def stream_forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily forecast accuracy, tracked while both sales and new forecasts arrive."""
-    issued, path = forecast_rows(spark, tables_dir), scratch_folder(spark, "forecast-errors")
+    issued = table_path(tables_dir, "forecast_rows")
     sales, forecasts = run_together(
         spark,
         lambda: _sales_replay(spark, tables_dir),
-        lambda: Replay.of_rows(issued, "issued_at", scratch_folder(spark, "forecasts")),
-    )
-    ledger = ForecastErrors(spark, path)
-    events = ledger.events(
-        watch_table(spark, sales.inbox, "units_sold"),
-        watch_table(spark, forecasts.inbox, "forecast_rows"),
+        lambda: Replay.of_table(spark, issued, "forecast_rows", "issued_at"),
     )
-    play([sales, forecasts], [start(events, ledger, path)])
+    ledger = ForecastErrors(spark, scratch_folder(spark, "forecast-errors"))
+    play([sales, forecasts], [start(ledger.events(sales.stream, forecasts.stream), ledger)])
     return ledger.read()
 
 

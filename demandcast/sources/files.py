@@ -13,12 +13,17 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from demandcast.cluster import shuffle_width, spread
 from demandcast.sources.storage import Folder
 
+# Options for watching a folder. By default Spark would ignore, without a word, a file that lands
+# with a time more than a week before that of the newest one.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _OWN_ID = r"\Aid(-?\d+)_"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -71,14 +76,13 @@ def _identify(found: DataFrame) -> DataFrame:
     )
 
 
-def _load(reader, folder: str, suffix: str) -> DataFrame:
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
-    return _identify(reader.load(folder, "binaryFile", _BINARY_FILES, **options))
+def _load(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
+    return _identify(reader.load(folder, "binaryFile", _BINARY_FILES, pathGlobFilter=f"*{suffix}"))
 
 
 def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """(file_id, file_path, file_name, content) of every file below ``folder`` that has bytes."""
-    return _load(spark.read, folder, suffix)
+    return _load(spark.read.option("recursiveFileLookup", True), folder, suffix)
 
 
 def watch_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
@@ -89,7 +93,7 @@ def watch_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame
     """
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, shuffle_width(spark))
-    return _load(spark.readStream, folder, suffix)
+    return _load(spark.readStream.options(**WATCH_OPTIONS), folder, suffix)
 
 
 def empty_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:

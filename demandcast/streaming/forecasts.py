@@ -15,18 +15,22 @@ from demandcast.operators.calendar import Span, time_bounds
 from demandcast.operators.forecasts import VERSION, current_forecasts, usable_rows
 from demandcast.operators.sales import add_counts, daily_counts, single_counts, usable_sales
 from demandcast.operators.series import series_rows
-from demandcast.plans.incremental import DAILY_COUNTS
+from demandcast.plans.incremental import DAILY_COUNTS, Ledger
 from demandcast.sources.stored_table import BatchId, StoredTable
+from demandcast.sources.tables import SALES
 
 
-class LiveForecast:
+class LiveForecast(Ledger):
     """Every menu's coming days, scored again after each batch of sales.
 
     A batch can move the last sale date, which shifts the history of all menus. So all are scored
     again, but only from the months that the history covers and one row of dates per menu.
     """
 
+    columns = tuple(SALES)
+
     def __init__(self, spark: SparkSession, path: str, saved: SavedModel) -> None:
+        super().__init__(path)
         self._saved = saved
         self._ranks = point_and_band(saved.model.spec)
         menus = {"menu": "string", "first_date": "date", "last_date": "date"}
@@ -67,14 +71,17 @@ class LiveForecast:
         return self.forecasts.read()
 
 
-class BandBreaches:
+class BandBreaches(Ledger):
     """One alert for each menu and day whose sales have passed the top of its current band.
 
     Only days with a band are counted. The batch that passes it sets the row's ``alert_batch``;
     count and alert are one row in one commit, so a restart can neither lose nor repeat an alert.
     """
 
+    columns = tuple(SALES)
+
     def __init__(self, spark: SparkSession, path: str, forecast_rows: DataFrame) -> None:
+        super().__init__(path)
         bands = current_forecasts(usable_rows(forecast_rows), "p90").where("p90 IS NOT NULL")
         self._bands = materialize(
             bands.selectExpr("menu", "forecast_date AS sale_date", "forecast_id", "p90")
@@ -102,7 +109,7 @@ class BandBreaches:
         return self.watched.read().where("alert_batch IS NOT NULL")
 
 
-class ForecastErrors:
+class ForecastErrors(Ledger):
     """Accuracy per day, revised whenever a late sale or a newer forecast for it arrives.
 
     Start it on ``events``, which makes one stream of the two. A stream-to-stream join could not
@@ -112,6 +119,7 @@ class ForecastErrors:
     _FORECAST = "struct<origin_date: date, forecast_id: bigint, predicted_quantity: double>"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(path)
         pairs = {
             "menu": "string",
             "forecast_date": "date",
@@ -142,7 +150,11 @@ class ForecastErrors:
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
         months = self.pairs.partitions_of(rows)
-        self.pairs.upsert(batch_id, rows, self._merge, months)
+        # The merge has to sort its input, so sales are first counted in a hash table.
+        counted = rows.groupBy("menu", "forecast_date", "forecast").agg(
+            F.sum("actual").alias("actual")
+        )
+        self.pairs.upsert(batch_id, counted, self._merge, months)
         revised = self.pairs.read(months).groupBy("forecast_date")
         days = revised.agg(
             F.expr("count(forecast) AS menus"),

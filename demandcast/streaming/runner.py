@@ -1,23 +1,25 @@
-"""Watching a folder, starting a job on it, and replaying a stored table through it."""
+"""Watching a folder and starting a job on it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from demandcast.plans.incremental import Ledger, arrival_batches
-from demandcast.sources.files import unpack_files
-from demandcast.sources.storage import Folder
+from demandcast.plans.incremental import Ledger
+from demandcast.sources.files import WATCH_OPTIONS
 from demandcast.sources.tables import TABLES, ddl
-from demandcast.sources.workbooks import uploads_as_files
 
 
-def watch_table(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that land below ``inbox``, as a stream with a declared table's schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
-    return reader.parquet(inbox)
+def watch_table(
+    spark: SparkSession, inbox: str, table: str, batch_files: int | None = None
+) -> DataFrame:
+    """The Parquet files that land below ``inbox``, as a stream with a declared table's schema.
+
+    A batch takes all files that are waiting, or at most ``batch_files`` of them.
+    """
+    options = {"maxFilesPerTrigger": batch_files} if batch_files else {}
+    reader = spark.readStream.schema(ddl(TABLES[table]))
+    return reader.options(**WATCH_OPTIONS, **options).parquet(inbox)
 
 
 def resumable(stream: DataFrame, path: str, drain: bool) -> DataStreamWriter:
@@ -29,51 +31,8 @@ def resumable(stream: DataFrame, path: str, drain: bool) -> DataStreamWriter:
     return writer.trigger(availableNow=True) if drain else writer
 
 
-def start(stream: DataFrame, ledger: Ledger, path: str, drain: bool = False) -> StreamingQuery:
-    """Feed a stream into the ledger that is stored in ``path``, going on where it last stopped."""
-    return resumable(stream, path, drain).foreachBatch(ledger.apply).start()
-
-
-class Replay:
-    """A stored table laid out as batches that land in ``inbox`` one by one, as they once did."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = Folder(spark, folder)
-        self._folder.make("inbox")
-        self.inbox = f"{folder}/inbox"
-
-    @classmethod
-    def of_rows(cls, rows: DataFrame, arrival_col: str, folder: str, batches: int = 3) -> Replay:
-        numbered = rows.selectExpr("*", f"{_batch_number(rows, arrival_col, batches)} AS batch")
-        numbered.write.parquet(f"{folder}/waiting", partitionBy="batch")
-        return cls(rows.sparkSession, folder)
-
-    @classmethod
-    def of_uploads(cls, uploads: DataFrame, folder: str, batches: int = 3) -> Replay:
-        subfolder = f"concat('batch=', {_batch_number(uploads, 'uploaded_at', batches)})"
-        unpack_files(uploads_as_files(uploads, f"{subfolder} AS subfolder"), f"{folder}/waiting")
-        return cls(uploads.sparkSession, folder)
-
-    def deliver(self) -> bool:
-        """Move the next batch into the inbox; false if none was left."""
-        waiting = self._folder.find("waiting/batch=*")
-        if waiting:
-            self._folder.move(waiting[0], waiting[0].replace("waiting/batch=", "inbox/", 1))
-        return bool(waiting)
-
-
-def _batch_number(rows: DataFrame, arrival_col: str, batches: int) -> str:
-    conditions = enumerate(arrival_batches(rows, arrival_col, batches))
-    cases = " ".join(f"WHEN {condition} THEN '{number:05d}'" for number, condition in conditions)
-    return f"CASE {cases} END"
-
-
-def play(replays: Sequence[Replay], queries: Sequence[StreamingQuery]) -> None:
-    """Deliver batch after batch, waiting for the running queries each time, and then stop them."""
-    try:
-        while any([replay.deliver() for replay in replays]):
-            for query in queries:
-                query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
+def start(stream: DataFrame, ledger: Ledger, drain: bool = False) -> StreamingQuery:
+    """Feed a stream into a ledger, going on where it last stopped."""
+    # Spark cannot prune columns from inside a batch function, so that is done up front.
+    needed = stream.select(*ledger.columns)
+    return resumable(needed, ledger.path, drain).foreachBatch(ledger.apply).start()

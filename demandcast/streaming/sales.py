@@ -10,7 +10,7 @@ from demandcast.cluster import cached, run_together
 from demandcast.functions.dates import month_number
 from demandcast.operators.sales import add_counts, dropped_sales, single_counts, usable_sales
 from demandcast.operators.uploads import skipped_workbooks, workbook_counts
-from demandcast.plans.incremental import DAILY_COUNTS
+from demandcast.plans.incremental import DAILY_COUNTS, Ledger
 from demandcast.sources.files import empty_files
 from demandcast.sources.stored_table import BatchId, StoredTable
 from demandcast.sources.tables import SALES, TABLES, Schema, ddl
@@ -22,10 +22,11 @@ _ARRIVALS = {"on_time": "delay <= 0", "late": "delay > 0"}
 _DELAYED: Schema = {**TABLES["units_sold"], "sale_date": "date", "delay": "int"}
 
 
-class LiveCounts:
+class LiveCounts(Ledger):
     """Counts per menu and day with the time of the last sale, and a quarantine of dropped rows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(path)
         counts = {**DAILY_COUNTS, "last_sold_at": "timestamp_ntz"}
         dropped = {**TABLES["units_sold"], "reason": "string"}
         self.counts = StoredTable(spark, f"{path}/counts", counts, month_number("sale_date"))
@@ -47,30 +48,33 @@ class LiveCounts:
         return self.counts.read()
 
 
-class UniqueSales:
+class UniqueSales(Ledger):
     """Each sale once, however often and however late a till sends it again.
 
     A repeat has the same time of sale, so a batch is compared only with the months it touches.
     """
 
-    _SALE: Schema = {"sale_id": "bigint", **SALES}
+    columns = ("sale_id", *SALES)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.sales = StoredTable(spark, f"{path}/sales", self._SALE, month_number("sold_at"))
+        super().__init__(path)
+        schema = {"sale_id": "bigint", **SALES}
+        self.sales = StoredTable(spark, f"{path}/sales", schema, month_number("sold_at"))
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
-        arrived = usable_sales(rows).select(*self._SALE)
+        arrived = usable_sales(rows).select(*self.columns)
         known = self.sales.read(self.sales.partitions_of(arrived))
-        self.sales.append(batch_id, arrived.distinct().join(known, list(self._SALE), "left_anti"))
+        self.sales.append(batch_id, arrived.distinct().join(known, list(self.columns), "left_anti"))
 
     def read(self) -> DataFrame:
         return self.sales.read()
 
 
-class WorkbookCounts:
+class WorkbookCounts(Ledger):
     """Daily counts of each workbook that ``watch_files`` finds in ``inbox``, and a quarantine."""
 
     def __init__(self, spark: SparkSession, path: str, inbox: str) -> None:
+        super().__init__(path)
         skipped = {"workbook_id": "bigint", "reason": "string", "problem": "string"}
         self.counts = StoredTable(
             spark, f"{path}/counts", {"workbook_id": "bigint", **DAILY_COUNTS}

@@ -100,7 +100,7 @@ def _typed(name: str, kind: str) -> str:
 
 
 def _split_records(files: DataFrame) -> DataFrame:
-    """The records after each file's header, spread so that one huge file holds up no task."""
+    """The records after each file's header, spread so that many tasks parse one huge file."""
     body = F.regexp_replace(F.col("content").cast("string"), r"\A[^\n]*+\n?", "")
     listed = F.posexplode(F.regexp_extract_all(body, F.lit(_RECORD)))
     return (

@@ -122,5 +122,8 @@ def read_sales(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder and return it as read back."""
-    df.write.parquet(path, partitionBy=list(partition_by))
+    # Real numbers hardly repeat, so trying to encode them by dictionary is wasted work.
+    reals = (name for name, kind in df.dtypes if kind == "double")
+    plain = {f"parquet.enable.dictionary#{name}": False for name in reals}
+    df.write.options(**plain).parquet(path, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path)

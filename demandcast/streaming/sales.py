@@ -52,18 +52,24 @@ class UniqueSales(Ledger):
     """Each sale once, however often and however late a till sends it again.
 
     A repeat has the same time of sale, so a batch is compared only with the months it touches.
+    If it has at most ``broadcast_rows`` rows, its ids first sift those months where they lie, and
+    only likely repeats are shuffled.
     """
 
     columns = ("sale_id", *SALES)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, broadcast_rows: int = 1_000_000) -> None:
         super().__init__(path)
+        self._broadcast_rows = broadcast_rows
         schema = {"sale_id": "bigint", **SALES}
         self.sales = StoredTable(spark, f"{path}/sales", schema, month_number("sold_at"))
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
         arrived = usable_sales(rows).select(*self.columns)
-        known = self.sales.read(self.sales.partitions_of(arrived))
+        months = dict(arrived.groupBy(month_number("sold_at")).count().collect())
+        known = self.sales.read(months)
+        if sum(months.values()) <= self._broadcast_rows:
+            known = known.join(F.broadcast(arrived.select("sale_id")), "sale_id", "left_semi")
         self.sales.append(batch_id, arrived.distinct().join(known, list(self.columns), "left_anti"))
 
     def read(self) -> DataFrame:

@@ -89,6 +89,13 @@ def test_unpacked_files_keep_their_ids_names_and_bytes(spark, tmp_path, scheme):
     assert rows(read_files(spark, folder, ".csv"), "file_id", "file_name", "content") == files
 
 
+def test_a_repeated_unpacking_task_leaves_each_file_once(spark, output):
+    files = spark.sql("SELECT 1L AS file_id, 'a.csv' AS file_name, X'01' AS content")
+    for _ in range(2):
+        unpack_files(files, output)
+    assert [path.name for path in Path(output).iterdir()] == ["id1_a.csv"]
+
+
 def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "job").startswith(f"{named}/job-")

@@ -92,6 +92,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def for_sketching(scan: DataFrame) -> DataFrame:
+    """Group a scan's splits, so that the sketches to merge follow the cluster and not the data."""
+    return scan.coalesce(4 * shuffle_width(scan.sparkSession))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

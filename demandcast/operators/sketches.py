@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.cluster import materialize
+from demandcast.cluster import for_sketching, materialize
 from demandcast.operators.calendar import full_calendar, time_bounds
 from demandcast.operators.sales import usable_sales
 
@@ -37,9 +37,8 @@ def active_menus(sales: DataFrame, days: int) -> DataFrame:
     """
     # Names are hashed first because the sketch ignores empty text, which is a name too.
     sketch = F.expr(f"hll_sketch_agg(xxhash64(menu), {_HLL_BITS}) AS sketch")
-    by_day = materialize(
-        usable_sales(sales).groupBy("sale_date").agg(F.expr("count(*) AS sold"), sketch)
-    )
+    sale_days = for_sketching(usable_sales(sales)).groupBy("sale_date")
+    by_day = materialize(sale_days.agg(F.expr("count(*) AS sold"), sketch))
     reached = f"explode(sequence(0, {days - 1})) AS age"
     spans = (
         by_day.selectExpr("*", reached)
@@ -69,7 +68,7 @@ def best_sellers(sales: DataFrame, share: float = 0.01, error: float = 0.002) ->
     entries = math.ceil(3.5 / (error / 2))
     kept = math.ceil(1 / (share - error))
     months = (
-        usable_sales(sales)
+        for_sketching(usable_sales(sales))
         .groupBy(F.expr("trunc(sale_date, 'month') AS sale_month"))
         .agg(
             F.expr("count(*) AS month_units"),

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.cluster import shuffle_width
+from demandcast.cluster import for_sketching, shuffle_width
 
 # A key is hot from this share of the rows on, unless it has too few to slow a task down.
 _HOT_SHARE = 0.02
@@ -18,7 +18,7 @@ _HOT_ROWS = 10_000
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the hot keys, at most fifty, from one scan with a frequent-items sketch."""
     leading = f"approx_top_k(xxhash64({', '.join(keys)}), {math.ceil(1 / _HOT_SHARE)}, 1000)"
-    size, leaders = df.selectExpr("count(*)", leading).collect()[0]
+    size, leaders = for_sketching(df).selectExpr("count(*)", leading).collect()[0]
     return [key for key, rows in leaders or () if rows >= max(size * _HOT_SHARE, _HOT_ROWS)]
 
 

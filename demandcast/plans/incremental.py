@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.cluster import cached, run_together
+from demandcast.cluster import cached, for_sketching, run_together
 from demandcast.functions.dates import event_date, month_number
 from demandcast.operators.forecasts import current_forecasts, unusable_rows, usable_rows
 from demandcast.operators.sales import add_counts, drop_incomplete, single_counts
@@ -50,7 +50,7 @@ def arrival_batches(rows: DataFrame, arrival_col: str, batches: int = 3) -> list
     require_positive(batches=batches)
     shares = ", ".join(f"{(number + 1) / batches}D" for number in range(batches))
     ends = f"CAST(percentile_approx({arrival_col}, array({shares}), 100) AS ARRAY<STRING>)"
-    found = rows.selectExpr(ends).collect()[0][0] or []
+    found = for_sketching(rows).selectExpr(ends).collect()[0][0] or []
     arrived = [f"{arrival_col} <= TIMESTAMP_NTZ'{end}'" for end in found[:-1]]
     between = [
         f"NOT ({earlier}) AND {later}" for earlier, later in pairwise(["false", *arrived, "true"])

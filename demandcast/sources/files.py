@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from demandcast.cluster import shuffle_width, spread
-from demandcast.sources.storage import Folder
+from demandcast.sources.storage import Folder, task_file_system
 
 # Options for watching a folder. By default Spark would ignore, without a word, a file that lands
 # with a time more than a week before that of the newest one.
@@ -29,13 +29,6 @@ _OWN_ID = r"\Aid(-?\d+)_"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's view of a ``Folder.uri``; unlike Hadoop's own, it also works inside Python tasks."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
-
-
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Write each row of (file_id, file_name, content) as a file; the executors do the writing.
 
@@ -47,7 +40,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     uri = target.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(uri)
+        system, root = task_file_system(uri)
         for batch in batches:
             for file in batch.to_pylist():
                 parent = f"{root}/{file['subfolder']}" if "subfolder" in file else root
@@ -102,7 +95,7 @@ def empty_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame
     This lists names and sizes only, as Spark itself does before any read.
     """
     uri = Folder(spark, folder).uri
-    system, root = _file_system(uri)
+    system, root = task_file_system(uri)
     names = [
         entry.path.removeprefix(root)
         for entry in system.get_file_info(fs.FileSelector(root, recursive=True))

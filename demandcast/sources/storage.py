@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's view of a ``Folder.uri``, for Python tasks, where Hadoop's client is out of reach."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 class Folder:
     """A folder on shared storage. Names given to its methods are relative to it."""
 
@@ -27,6 +36,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def size(self) -> int:
+        """Bytes in all files at or below this path."""
+        return self._files.getContentSummary(self._path_type(self.path)).getLength()
+
     def make(self, name: str) -> None:
         self._files.mkdirs(self._at(name))
 

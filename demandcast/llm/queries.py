@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.cluster import scratch_folder
 from demandcast.llm.decontamination import flag_contamination
+from demandcast.llm.language import fit_language_model, identify_language
 from demandcast.llm.packing import pack_documents
+from demandcast.llm.pii import fit_tagger, with_personal_spans
+from demandcast.llm.pii_examples import starter_examples
+from demandcast.llm.pii_rules import RULE_KINDS
 from demandcast.llm.quality_rules import apply_quality_rules, trusted_documents
 from demandcast.llm.simhash import near_duplicate_groups
-from demandcast.llm.tables import read_corpus_table, read_documents
+from demandcast.llm.tables import fold, read_corpus_table, read_documents
 from demandcast.llm.token_counts import TokenCountCache
 from demandcast.llm.token_store import write_token_store
 from demandcast.llm.tokenizing import TokenizerFile
+from demandcast.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic
+from demandcast.llm.weak_labels import classify_quality
 
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -72,6 +78,30 @@ FROM split LEFT JOIN covered USING (doc_id)
 """
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a quarter are ``held_out``, to measure it by.
+
+    ``predicted`` applies one threshold to all, and ``flagged`` that of the document's language.
+    """
+    held_out = fold(4) == 2
+    labels = read_corpus_table(spark, tables_dir, "labels").where(~held_out)
+    return flag_toxic(read_documents(spark, tables_dir), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language. A fifth is ``held_out`` from learning, to measure it by."""
+    docs, held_out = read_documents(spark, tables_dir), fold(5) == 0
+    judged = identify_language(docs, fit_language_model(docs.where(~held_out)))
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all token ids as raw shards, then fetch each document by key and checksum it."""
     docs = read_corpus_table(spark, tables_dir, "documents")
@@ -81,6 +111,12 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def weak_label_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality, learned from heuristics alone without any labelled example."""
+    judged = classify_quality(read_documents(spark, tables_dir))
+    return judged.select("doc_id", "score", "kept", "posterior")
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bin and offset of every piece of every document, in sequences of 2,048 tokens."""
     docs = read_documents(spark, tables_dir)
@@ -99,3 +135,23 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the least id among its near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, tables_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the spans that rules find, and all spans as text."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("bigint")
+
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+    tagger = fit_tagger(starter_examples(spark))
+    return with_personal_spans(read_documents(spark, tables_dir), tagger).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in RULE_KINDS),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -40,6 +40,7 @@ def annotate(
     schema: Schema,
     start_task: Callable[[], BatchFunction],
     max_rows: int = SLICE_ROWS,
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, computed from each row's text (null: empty).
 
@@ -52,7 +53,7 @@ def annotate(
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start_task()
         for texts in batches:
-            for part in slices(texts.cast(pa.string()), max_rows=max_rows):
+            for part in slices(texts.cast(pa.string()), max_bytes, max_rows):
                 yield pa.StructArray.from_arrays(list(function(part)), names)
 
     return with_fields(docs, compute(text_or_empty()), schema)

@@ -33,7 +33,7 @@ from demandcast.llm.batches import mix, offsets_of, ranges, slices
 from demandcast.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from demandcast.llm.tables import stash
 from demandcast.llm.text import text_or_empty
-from demandcast.llm.tokenizing import Encoder, TokenizerFile
+from demandcast.llm.tokenizing import ENCODE_BYTES, TokenizerFile, worker_encoder
 from demandcast.sources.publishing import publish, published
 from demandcast.sources.storage import Folder, task_file_system
 
@@ -142,19 +142,20 @@ def _write_shards(
     docs: DataFrame, uri: str, tokenizer: TokenizerFile, end_id: int, id_type: str, n_shards: int
 ) -> DataFrame:
     """Encode and write one range of ids per task; return each document's place and file."""
+    encoder = worker_encoder(docs.sparkSession, tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}.ids"
-        encoder, written, previous = Encoder(tokenizer), 0, None
+        written, previous = 0, None
         system, root = task_file_system(uri)
         with system.open_output_stream(f"{root}/{name}") as file:
             for batch in batches:
                 doc_ids = batch["doc_id"].to_numpy()
                 is_first = np.concatenate([[doc_ids[0] != previous], doc_ids[1:] != doc_ids[:-1]])
                 batch, previous, sizes = batch.filter(is_first), doc_ids[-1], [np.zeros(0, int)]
-                for texts in slices(batch["text"].cast(pa.string())):
-                    ids, lengths = encoder.encode(texts)
+                for texts in slices(batch["text"].cast(pa.string()), ENCODE_BYTES):
+                    ids, lengths = encoder().encode(texts)
                     file.write(np.insert(ids, np.cumsum(lengths), end_id).astype(id_type))
                     sizes.append(lengths + 1)
                 lengths = np.concatenate(sizes)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import batched, chain
 from pathlib import Path
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from demandcast.llm.batches import Words, annotate, offsets_of, ranges, reduce_runs
 from demandcast.llm.text import single_spaced
@@ -21,8 +22,11 @@ from demandcast.llm.text import single_spaced
 # Tried on a tokenizer to learn whether it encodes each word alone, whatever space surrounds it.
 _PROBE = " Two  words,\tit's\n\n1 2.5\r\n\x0b(x) \N{COMBINING TILDE}e\x0c- - New York 字 字 . "
 
-# A task forgets the words it has encoded once they pass this many bytes.
-_MEMO_BYTES = 16 << 20
+# Once the remembered words pass this many bytes, the newer half is forgotten.
+_MEMO_BYTES = 32 << 20
+
+# Looking words up costs a pass over the memo, so texts are encoded in large slices.
+ENCODE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -83,7 +87,7 @@ def _wordwise(tokenizer: tokenizers.Tokenizer) -> bool:
 
 
 class Encoder:
-    """Encodes batches of texts within one task.
+    """Encodes batches of texts within one worker.
 
     Most words of a corpus are repeats. If the tokenizer splits at spaces, each distinct word goes
     to the library once and its ids are remembered, which gives the same ids several times faster.
@@ -95,7 +99,8 @@ class Encoder:
             self._library = sentencepiece.SentencePieceProcessor(model_proto=file.content)
         else:
             self._library = _load_json(file.content)
-        self._forget()
+        self._words = pa.array([], pa.string())
+        self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def count(self, texts: pa.StringArray) -> np.ndarray:
         """The number of ids of each text."""
@@ -120,14 +125,13 @@ class Encoder:
             ids = [encoding.ids for encoding in encoded]
         return np.fromiter(chain(*ids), np.uint32), np.fromiter(map(len, ids), np.int64)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-
     def _remember(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each distinct word lie in the memo: starts and lengths."""
         if self._words.nbytes > self._memo_bytes:
-            self._forget()
+            # The words that came first are on the whole the frequent ones.
+            older = len(self._words) // 2
+            self._words, self._lengths = self._words[:older], self._lengths[:older]
+            self._ids = self._ids[: self._lengths.sum()]
         # Probing the batch's few words is cheaper than hashing the whole memo into a table.
         in_batch = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
@@ -145,11 +149,26 @@ class Encoder:
         return offsets_of(self._lengths)[places], self._lengths[places]
 
 
+def worker_encoder(spark: SparkSession, file: TokenizerFile) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder, with the words of the tasks before it.
+
+    A Python worker keeps a broadcast's value between tasks, so an empty one can hold the encoder.
+    """
+    holder = spark.sparkContext.broadcast([])
+
+    def encoder() -> Encoder:
+        if not holder.value:
+            holder.value.append(Encoder(file))
+        return holder.value[0]
+
+    return encoder
+
+
 def with_token_count(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Add ``n_tokens`` by encoding every row's text; a null text counts as empty."""
+    encoder = worker_encoder(docs.sparkSession, tokenizer)
 
-    def start_task():
-        encoder = Encoder(tokenizer)
-        return lambda texts: [encoder.count(texts)]
+    def count(texts: pa.StringArray) -> list[np.ndarray]:
+        return [encoder().count(texts)]
 
-    return annotate(docs, {"n_tokens": "bigint"}, start_task)
+    return annotate(docs, {"n_tokens": "bigint"}, lambda: count, max_bytes=ENCODE_BYTES)

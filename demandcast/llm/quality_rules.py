@@ -170,9 +170,11 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add the text statistics, ``n_grams``, ``log_ratio``, ``base_failed`` and ``kept``.
 
-    ``docs`` is itself the raw corpus, and ``trusted`` any table of texts to resemble. Every row is
-    judged on its whole text, repeated rows and null ids too. Null and empty texts fail the base
-    rules, a ratio that ties with the threshold is kept, and an empty table gives no rows.
+    ``docs`` is itself the raw corpus, and ``trusted`` any table of texts to resemble. It should
+    mix languages as ``docs`` does, since one that it underweights counts as unlike it.
+
+    Every row is judged on its whole text, repeated rows and null ids too. Null and empty texts fail
+    the base rules, a ratio that ties with the threshold is kept, and an empty table gives no rows.
     """
     scored = with_log_ratio(with_text_statistics(docs), fit_log_ratios(trusted, docs, rules))
     words = F.col("n_words")

@@ -47,11 +47,10 @@ class NetworkSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 4
-    steps: int = 300
+    steps: int = 250
     batch_size: int = 32
     rate: float = 0.05
-    word_dropout: float = 0.2
-    decay: float = 0.02
+    decay: float = 0.2
     seed: int = 42
     sample: SampleBound = SampleBound()
 
@@ -180,7 +179,6 @@ def train_network(
         sizes = settings.batch_size - n_toxic, n_toxic
         batch = np.concatenate([random.choice(*draw) for draw in zip(classes, sizes)])
         own = rows[words.codes[ranges(words.offsets[batch], words.counts[batch])]]
-        own[random.random(len(own)) < settings.word_dropout] = 0
         model = ToxicityModel(hashes, *parameters)
         slopes = model.gradients(own, offsets_of(words.counts[batch]), toxic[batch])
         slopes[0][:, 1:] += settings.decay * model.embeddings[:, 1:]

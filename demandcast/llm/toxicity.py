@@ -102,9 +102,9 @@ class ToxicityModel:
         return spans, (self.filters.reshape(-1, n_filters).T @ inputs.T).T
 
     def pool(self, words: Words, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's strongest response per filter, and the score that follows."""
+        """Each text's strongest response per filter after a softplus, and the score that follows."""
         strongest = reduce_runs(np.maximum, responses, words.offsets)
-        pooled = np.maximum(strongest + self.filter_bias, 0)
+        pooled = np.logaddexp(strongest + self.filter_bias, 0)
         return pooled, sigmoid(pooled @ self.output + self.output_bias)
 
     def score(self, texts: pa.StringArray) -> np.ndarray:
@@ -118,7 +118,7 @@ class ToxicityModel:
         spans, responses = self.convolve(words, vectors)
         pooled, scores = self.pool(words, responses)
         error = (scores - toxic) / len(toxic)
-        passed = error[:, None] * self.output * (pooled > 0)
+        passed = error[:, None] * self.output * -np.expm1(-pooled)
         peaks = spans[[a + responses[a:b].argmax(axis=0) for a, b in zip(offsets, offsets[1:])]]
         by_word = np.einsum("tf,kdf->tfkd", passed, self.filters)
         embeddings, inside = np.zeros_like(self.embeddings), peaks >= 0

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from demandcast.cluster import build_session
 from demandcast.errors import JobError
 from demandcast.plans import forecast, ingest, report, train
-from demandcast.settings import MONTH, SeriesSpec, TrainingSettings
+from demandcast.settings import GAP_POLICIES, MONTH, SeriesSpec, TrainingSettings
 from demandcast.sources.publishing import published
 
 
@@ -21,16 +21,34 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_workbooks(spark, args.workbooks, args.output)
 
 
+def _training_options(args: Namespace) -> tuple:
+    reading = {name: getattr(args, name) for name in ("gap_policy", "time_col", "item_col")}
+    spec = SeriesSpec(args.history, args.horizon, **reading)
+    settings = TrainingSettings(epochs=args.epochs, rate=args.rate, seed=args.seed)
+    return spec, args.form, settings, args.menu_effects
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train one quantile model over all menus and save it."""
-    spec = SeriesSpec(args.history, args.horizon)
-    settings = TrainingSettings(epochs=args.epochs, rate=args.rate, seed=args.seed)
-    train.train_from_sales(spark, args.sales, args.output, spec, args.form, settings)
+    train.train_from_sales(spark, args.sales, args.output, *_training_options(args))
+
+
+def _train_workbooks(spark: SparkSession, args: Namespace) -> None:
+    """Train and save a model straight from a folder of XLSX files."""
+    train.train_from_workbooks(spark, args.workbooks, args.output, *_training_options(args))
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Score every window of sales with a saved model and write all reports."""
-    forecast.forecast_and_report(spark, args.sales, args.model, args.output)
+    options = {"chart_past": args.chart_past, "outer_band": args.outer_band}
+    forecast.forecast_and_report(spark, args.sales, args.model, args.output, **options)
+
+
+def _report_workbooks(spark: SparkSession, args: Namespace) -> None:
+    """Write all reports, and band charts over past and future, from a folder of XLSX files."""
+    forecast.report_from_workbooks(
+        spark, args.workbooks, args.model, args.output, outer_band=args.outer_band
+    )
 
 
 def _forecast_workbooks(spark: SparkSession, args: Namespace) -> None:
@@ -64,14 +82,24 @@ def build_parser() -> argparse.ArgumentParser:
         return job
 
     add("ingest", _ingest, "workbooks")
-    training = add("train", _train, "sales")
-    training.add_argument("--form", choices=train.FORMS, default="root_linear")
-    training.add_argument("--history", type=int, default=MONTH.history, help="days a window sees")
-    training.add_argument("--horizon", type=int, default=MONTH.horizon, help="days it forecasts")
-    training.add_argument("--epochs", type=int, default=train.DEFAULTS.epochs)
-    training.add_argument("--rate", type=float, default=train.DEFAULTS.rate)
-    training.add_argument("--seed", type=int, default=train.DEFAULTS.seed)
-    add("forecast", _forecast, "sales", "model")
+    trainers = add("train", _train, "sales"), add("train-workbooks", _train_workbooks, "workbooks")
+    for job in trainers:
+        job.add_argument("--form", choices=train.FORMS, default="root_linear")
+        job.add_argument("--menu-effects", action="store_true", help="learn each menu's own bias")
+        job.add_argument("--history", type=int, default=MONTH.history, help="days a window sees")
+        job.add_argument("--horizon", type=int, default=MONTH.horizon, help="days it forecasts")
+        job.add_argument("--gap-policy", choices=GAP_POLICIES, default=MONTH.gap_policy)
+        job.add_argument("--time-col", help="name of the time column, if not the usual one")
+        job.add_argument("--item-col", help="name of the menu column, if not the usual one")
+        job.add_argument("--epochs", type=int, default=train.DEFAULTS.epochs)
+        job.add_argument("--rate", type=float, default=train.DEFAULTS.rate)
+        job.add_argument("--seed", type=int, default=train.DEFAULTS.seed)
+    from_sales = add("forecast", _forecast, "sales", "model")
+    from_sales.add_argument("--chart-past", action="store_true", help="chart past bands as well")
+    for job in (from_sales, add("report-workbooks", _report_workbooks, "workbooks", "model")):
+        job.add_argument(
+            "--outer-band", action="store_true", help="write the outermost levels as p10 and p90"
+        )
     add("forecast-workbooks", _forecast_workbooks, "workbooks", "model")
     add("chart", _chart, "reports")
     return parser

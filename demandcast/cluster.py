@@ -14,6 +14,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from demandcast.sources.storage import Folder
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PROVEN_SHARED: set[str] = set()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,22 +43,36 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches, as named by ``spark.checkpoint.dir``.
 
     Only a local session may leave it unset; it then gets a temporary folder that lasts as long
-    as the process.
+    as the process. On a cluster, a folder on the local file system must prove to be a shared mount.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    is_local = re.fullmatch(r"local(\[.*\])?", context.master)
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         temporary = tempfile.TemporaryDirectory(prefix="demandcast-", ignore_cleanup_errors=True)
         atexit.register(temporary.cleanup)
         folder = temporary.name
     if not in_use:
         context.setCheckpointDir(folder)
+    if not is_local and context.getCheckpointDir().startswith("file:"):
+        require_shared(spark, context.getCheckpointDir())
     return folder.rstrip("/")
 
 
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Fail unless files that tasks on every core write into ``folder`` can be seen from here."""
+    if folder in _PROVEN_SHARED:
+        return
+    tasks, probe = spark.sparkContext.defaultParallelism, f"{folder}/probe-{uuid.uuid4().hex}"
+    spark.range(0, tasks, 1, tasks).selectExpr("string(id)").write.text(probe)
+    if Folder(spark, probe).count("part-*") != tasks:
+        raise RuntimeError(f"spark.checkpoint.dir is not shared by all executors: {folder}")
+    _PROVEN_SHARED.add(folder)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"

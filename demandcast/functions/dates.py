@@ -33,6 +33,16 @@ def event_date(time: str) -> Column:
     return F.expr(f"CAST({time} AS DATE)")
 
 
+def day_number(day: str) -> Column:
+    """A date as one sortable number, such as 20240924."""
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
+
+
+def number_of(day: date) -> int:
+    """What ``day_number`` gives for one known date."""
+    return day.year * 10000 + day.month * 100 + day.day
+
+
 def month_number(day: str) -> Column:
     """A date's month as one sortable number, such as 202409."""
     return F.expr(f"year({day}) * 100 + month({day})")

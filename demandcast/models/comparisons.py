@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,41 +11,44 @@ from pyspark.sql import functions as F
 
 from demandcast.cluster import shuffle_width
 from demandcast.functions.metrics import mae
-from demandcast.models.base import Forecaster
-from demandcast.models.scoring import flatten_forecasts, point_only, score_windows, usable_quantiles
-from demandcast.operators.calendar import Span
+from demandcast.models.base import Forecaster, Windows
+from demandcast.models.scoring import (
+    flatten_forecasts,
+    point_only,
+    score_windows,
+    sum_per_menu,
+    usable_quantiles,
+)
 from demandcast.operators.sales import usable_sales
 from demandcast.operators.series import DailySeries
 
 
-def _judged(rows: DataFrame, span: Span, model: Forecaster, key: str, actuals: str) -> DataFrame:
-    """``forecast`` and ``actual`` for each step of the windows whose targets are all known."""
-    scored = score_windows(rows, model, point_only(model.spec), [key], actuals)
-    complete = scored.where(f"origin_idx <= {span.last_idx - model.spec.horizon}")
-    return flatten_forecasts(complete, span)
-
-
 def best_model_per_menu(series: DailySeries, models: Mapping[int, Forecaster]) -> DataFrame:
     """Each model's error over all of a menu's windows; models are named by ``horizon_days``."""
-    errors = (
-        _judged(series.frame, series.span, model, "menu", "counts").withColumn(
-            "horizon_days", F.lit(name)
-        )
-        for name, model in models.items()
+    horizon = next(iter(models.values())).spec.horizon
+
+    def absolute_errors(points: np.ndarray, windows: Windows) -> np.ndarray:
+        return np.abs(points - windows.targets).sum(axis=2).T
+
+    summed = sum_per_menu(series.frame, list(models.values()), absolute_errors, horizon)
+    errors = ", ".join(
+        f"struct(sums[{at}] / points AS mae, {name} AS horizon_days)"
+        for at, name in enumerate(models)
     )
-    is_best = "row_number() OVER (PARTITION BY menu ORDER BY mae, horizon_days) = 1 AS is_best"
     return (
-        reduce(DataFrame.unionByName, errors)
-        .groupBy("menu", "horizon_days")
-        .agg(F.expr("count(*) AS points"), mae("actual", "forecast").alias("mae"))
-        .selectExpr("*", is_best)
+        summed.selectExpr("*", f"windows * {horizon} AS points")
+        .selectExpr("menu", "points", f"posexplode(sort_array(array({errors})))")
+        .selectExpr("menu", "col.horizon_days", "points", "col.mae", "pos = 0 AS is_best")
     )
 
 
 def gap_policy_errors(series: DailySeries, model: Forecaster) -> DataFrame:
     """Error and bias per step when days without sales enter the history as 0 or carried over."""
+    rows, ranks = series.with_gap_policies(), point_only(model.spec)
+    scored = score_windows(rows, model, ranks, ["gap_policy"], "actuals")
+    complete = scored.where(f"origin_idx <= {series.span.last_idx - model.spec.horizon}")
     return (
-        _judged(series.with_gap_policies(), series.span, model, "gap_policy", "actuals")
+        flatten_forecasts(complete, series.span)
         .groupBy("gap_policy", "step")
         .agg(
             F.expr("count(*) AS points"),

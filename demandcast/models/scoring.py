@@ -6,7 +6,7 @@ list; its overlapping windows exist only inside the task, where scoring is a mat
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.models.base import Forecaster, Runs, list_column
+from demandcast.models.base import Forecaster, Runs, Windows, list_column
 from demandcast.operators.calendar import Span
+from demandcast.operators.panel import future_rows
 from demandcast.operators.series import DailySeries
 from demandcast.settings import SeriesSpec
 
@@ -25,6 +26,9 @@ Ranks = Mapping[str, int]
 # Forecast steps scored at a time, which bounds a task's memory.
 _CHUNK_STEPS = 32_768
 
+# The column in which a series may bring its menu's own weight and shift for each level.
+EFFECT = "effect"
+
 
 def all_levels(spec: SeriesSpec) -> Ranks:
     return {name: rank for rank, name in enumerate(spec.level_names)}
@@ -34,13 +38,26 @@ def point_and_band(spec: SeriesSpec) -> Ranks:
     return {"predicted_quantity": spec.median_position, "band_low": 0, "band_high": -1}
 
 
+def point_and_both_bands(spec: SeriesSpec) -> Ranks:
+    return {**point_and_band(spec), "p10": spec.position(0.1), "p90": spec.position(0.9)}
+
+
 def point_only(spec: SeriesSpec) -> Ranks:
     return {"forecast": spec.median_position}
 
 
-def usable_quantiles(model: Forecaster, history: np.ndarray, origin_idx: np.ndarray) -> np.ndarray:
-    """A model's values floored at 0 and sorted by level, so that no band can cross."""
-    cube = np.maximum(model.predict(history, origin_idx), 0.0, order="C")
+def usable_quantiles(
+    model: Forecaster, history: np.ndarray, origin_idx: np.ndarray, effects: np.ndarray | None = None
+) -> np.ndarray:
+    """A model's values floored at 0 and sorted by level, so that no band can cross.
+
+    ``effects`` holds each window's weights and shifts, which are applied first.
+    """
+    cube = model.predict(history, origin_idx)
+    if effects is not None:
+        weights, shifts = effects.T.reshape(2, len(cube), -1, 1)
+        cube = weights * cube + shifts
+    cube = np.maximum(cube, 0.0, order="C")
     # Exchanging whole planes is several times faster than sorting along a short axis.
     for end in range(1, len(cube)):
         for upper in range(end, 0, -1):
@@ -50,6 +67,10 @@ def usable_quantiles(model: Forecaster, history: np.ndarray, origin_idx: np.ndar
     return cube
 
 
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def _following(lists: pa.ListArray, runs: Runs, spec: SeriesSpec) -> pa.ListArray:
     at = runs.starts(lists)[:, None] + np.arange(spec.history, spec.window_days)
     ends = lists.offsets.to_numpy()[runs.row + 1, None]
@@ -67,20 +88,23 @@ def score_windows(
 
     Returns one row per window: ``keep``, ``origin_idx``, and for each of ``ranks`` an array by
     step. If ``actuals`` names a list column, ``actual`` holds its values on the forecast days,
-    null beyond its end.
+    null beyond its end. An ``EFFECT`` column, if there is one, adapts the model to each row.
     """
     spec = model.spec
     types = dict(rows.dtypes)
     fields = {name: types[name] for name in keep} | {"origin_idx": "int"}
     fields |= {"actual": "array<bigint>"} if actuals else {}
     fields |= dict.fromkeys(ranks, "array<double>")
+    adapted = [EFFECT] if EFFECT in types else []
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, first_idx = batch["counts"], batch["first_idx"].to_numpy()
             for runs in Runs.of(counts, spec.history).chunks(_CHUNK_STEPS // spec.horizon + 1):
                 origin_idx = first_idx[runs.row] + runs.position + spec.history - 1
-                cube = usable_quantiles(model, runs.values(counts, spec.history), origin_idx)
+                effects = (_matrix(batch[name])[runs.row] for name in adapted)
+                history = runs.values(counts, spec.history)
+                cube = usable_quantiles(model, history, origin_idx, *effects)
                 columns = [batch[name].take(runs.row) for name in keep]
                 columns.append(pa.array(origin_idx, pa.int32()))
                 if actuals:
@@ -88,11 +112,57 @@ def score_windows(
                 columns.extend(list_column(cube[rank]) for rank in ranks.values())
                 yield pa.record_batch(columns, names=list(fields))
 
-    needed = dict.fromkeys([*keep, "first_idx", "counts", actuals or "counts"])
+    needed = dict.fromkeys([*keep, "first_idx", "counts", actuals or "counts", *adapted])
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     return rows.select(*needed).mapInArrow(score, schema)
 
 
+def sum_per_menu(
+    rows: DataFrame,
+    models: Sequence[Forecaster],
+    measure: Callable[[np.ndarray, Windows], np.ndarray],
+    target_days: int = 0,
+) -> DataFrame:
+    """(menu, windows, sums): figures about point forecasts, added up inside the scoring task.
+
+    It covers each history that ``target_days`` known days follow. ``measure`` gets the forecasts
+    by model, window and step, and returns a row of figures for each window.
+    """
+    spec = models[0].spec
+    length = spec.history + target_days
+    adapted = [EFFECT] if EFFECT in rows.columns else []
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, first_idx, sums = batch["counts"], batch["first_idx"].to_numpy(), 0
+            for runs in Runs.of(counts, length).chunks(_CHUNK_STEPS // spec.horizon + 1):
+                origin_idx = first_idx[runs.row] + runs.position + spec.history - 1
+                history, targets = np.hsplit(runs.values(counts, length), [spec.history])
+                effects = [_matrix(batch[name])[runs.row] for name in adapted]
+                cubes = (usable_quantiles(model, history, origin_idx, *effects) for model in models)
+                points = np.stack([cube[spec.median_position] for cube in cubes])
+                figures = measure(points, Windows(history, targets, origin_idx))
+                sums += np.column_stack([np.bincount(runs.row, f, len(batch)) for f in figures.T])
+            yield batch.select(["menu", "windows"]).append_column("sums", list_column(sums))
+
+    needed = rows.where(f"days >= {length}").selectExpr(
+        "menu", "first_idx", "counts", f"bigint(days - {length - 1}) AS windows", *adapted
+    )
+    return needed.mapInArrow(add_up, "menu string, windows bigint, sums array<double>")
+
+
+def weekday_sums(series: DailySeries, model: Forecaster) -> DataFrame:
+    """(menu, sums): the point forecasts of all windows, added up by weekday from Monday on."""
+    first_weekday = series.span.first.weekday() if series.span.first else 0
+
+    def by_weekday(points: np.ndarray, windows: Windows) -> np.ndarray:
+        days = windows.origin_idx[:, None] + np.arange(1, model.spec.horizon + 1)
+        cells = 7 * np.arange(windows.size)[:, None] + (first_weekday + days) % 7
+        return np.bincount(cells.ravel(), points.ravel(), 7 * windows.size).reshape(-1, 7)
+
+    return sum_per_menu(series.frame, [model], by_weekday).drop("windows")
+
+
 def flatten_forecasts(scored: DataFrame, span: Span) -> DataFrame:
     """One row per window and ``step``, with ``time_idx``, ``origin_date`` and ``forecast_date``."""
     by_step = [name for name, kind in scored.dtypes if kind.startswith("array")]
@@ -107,6 +177,11 @@ def flatten_forecasts(scored: DataFrame, span: Span) -> DataFrame:
     )
 
 
+def mark_future(forecasts: DataFrame, span: Span) -> DataFrame:
+    """Add ``is_future`` for the forecasts of days after the last sale."""
+    return forecasts.withColumn("is_future", F.col("time_idx") > span.last_idx)
+
+
 def forecast_next(
     series: DailySeries, model: Forecaster, ranks: Ranks, keep: Sequence[str] = ("menu",)
 ) -> DataFrame:
@@ -120,7 +195,7 @@ def forecast_overlapping(
 ) -> DataFrame:
     """The days after the last sale, from every window that reaches them."""
     scored = score_windows(series.last_days(model.spec.window_days - 1), model, ranks, keep)
-    return flatten_forecasts(scored, series.span).where(f"time_idx > {series.span.last_idx}")
+    return future_rows(mark_future(flatten_forecasts(scored, series.span), series.span))
 
 
 @dataclass(frozen=True)

@@ -7,17 +7,20 @@ them whatever tables its training job adds.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast.errors import ModelMismatchError
 from demandcast.models.attention import AttentionNetwork
 from demandcast.models.base import StorableModel
 from demandcast.models.linear import LinearModel
+from demandcast.models.scoring import EFFECT
 from demandcast.models.trailing_mean import TrailingMeanModel
+from demandcast.operators.series import DailySeries
 from demandcast.settings import WEEK, SeriesSpec
 from demandcast.sources.publishing import is_published, published
 from demandcast.sources.storage import Folder
@@ -28,10 +31,34 @@ _KINDS = {model.kind: model for model in (TrailingMeanModel, LinearModel, Attent
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A model with the date that its day numbers count from, if that is known."""
+    """A model with what it knew at training time, as far as that was saved.
+
+    Its day numbers count from ``first_date``. ``menus`` holds (menu, menu_id) and, if the model
+    takes the menu as an input, each menu's ``effect``.
+    """
 
     model: StorableModel
     first_date: date | None = None
+    menus: DataFrame | None = None
+
+    def align(self, series: DailySeries, with_ids: bool = False) -> DailySeries:
+        """Give ``series`` the model's day numbers, menu effects and, if wanted, menu ids.
+
+        A menu that the model never saw gets the next free id and the shared forecast.
+        """
+        series = series.counted_from(self.first_date)
+        if with_ids:
+            series = series.with_menu_ids(self.menus)
+        if not self.has_effects:
+            return series
+        levels = len(self.model.spec.levels)
+        effect = F.coalesce(EFFECT, F.lit([1.0] * levels + [0.0] * levels))
+        joined = series.by_menu().join(self.menus.select("menu", EFFECT), "menu", "left")
+        return replace(series, frame=joined.withColumn(EFFECT, effect))
+
+    @property
+    def has_effects(self) -> bool:
+        return self.menus is not None and EFFECT in self.menus.columns
 
 
 def write_small_table(spark: SparkSession, table: pa.Table, path: str) -> None:
@@ -51,7 +78,7 @@ def save_model(spark: SparkSession, saved: SavedModel, folder: str, **notes) ->
 
 
 def load_model(spark: SparkSession, path: str, spec: SeriesSpec | None = None) -> SavedModel:
-    """Load the model published at ``path``, checking that it was made for ``spec`` if given.
+    """Load the model published at ``path``, checking that it has the shape of any ``spec``.
 
     ``path`` may also be a Parquet table of linear models named by ``horizon_days``. Then ``spec``
     picks one, by default the week model.
@@ -61,11 +88,15 @@ def load_model(spark: SparkSession, path: str, spec: SeriesSpec | None = None) -
     folder = published(spark, path)
     settings = json.loads(Folder(spark, folder).read_text("settings.json"))
     own_spec = SeriesSpec(**settings["windows"])
-    if spec and spec != own_spec:
+    if spec and spec.shape != own_spec.shape:
         raise ModelMismatchError(f"the model in {path} was made for {own_spec}, not {spec}")
     parameters = spark.read.parquet(f"{folder}/parameters").toArrow()
     first_date = settings["first_date"] and date.fromisoformat(settings["first_date"])
-    return SavedModel(_KINDS[settings["kind"]].from_table(parameters, own_spec), first_date)
+    menus = None
+    if Folder(spark, folder).exists("menus"):
+        effect = f", {EFFECT} array<double>" if settings.get("menu_effects") else ""
+        menus = spark.read.schema(f"menu string, menu_id bigint{effect}").parquet(f"{folder}/menus")
+    return SavedModel(_KINDS[settings["kind"]].from_table(parameters, own_spec), first_date, menus)
 
 
 def model_from_weights(

@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.cluster import materialize, run_together
+from demandcast.functions.dates import date_sql
 from demandcast.functions.metrics import mae, point_errors, quantile_loss
-from demandcast.operators.calendar import Span, time_bounds
+from demandcast.operators.calendar import Span
 from demandcast.operators.forecasts import (
     future_forecasts,
     usable_forecasts,
     with_lead,
     with_sound_band,
 )
-from demandcast.operators.predictions import by_step
+from demandcast.operators.predictions import by_step, sound_windows
 from demandcast.operators.quantiles import exact_quantile
-from demandcast.operators.sales import sales_span, single_counts
-from demandcast.operators.skew import hot_keys, salted_lookup
+from demandcast.operators.sales import daily_counts, sales_span, single_counts
+from demandcast.operators.skew import hot_keys, hot_keys_and, salted_lookup
 from demandcast.settings import LEVELS
 
 _MENU_DAY = ("menu", "forecast_date")
@@ -36,17 +37,16 @@ class _Actuals:
     sales: DataFrame
     span: Span
     since: str
-    hot: Sequence[int] = ()
+    hot: Sequence[int]
 
     @classmethod
     def for_rows(cls, forecast_rows: DataFrame, sales: DataFrame) -> _Actuals:
-        span, dates, hot = run_together(
+        span, (hot, first_date) = run_together(
             sales.sparkSession,
             lambda: sales_span(sales),
-            lambda: time_bounds(forecast_rows, "forecast_date"),
-            lambda: hot_keys(forecast_rows, _MENU_DAY),
+            lambda: hot_keys_and(forecast_rows, _MENU_DAY, "min(forecast_date)"),
         )
-        return cls(sales, span, dates.first_sql, hot)
+        return cls(sales, span, date_sql(first_date), hot)
 
     def attach(self, forecasts: DataFrame, **lags: int) -> DataFrame:
         """Keep the forecasts inside the span of sales, and add what sold ``lags`` days before each.
@@ -153,22 +153,38 @@ def recalibrated_bands(
     )
 
 
+def judged_steps(raw: DataFrame, dictionary: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each step of the sound windows inside the span of sales, with ``forecasts`` and ``actual``.
+
+    Windows meet sales by menu id and day. Hot menus and hot days are salted, and are found
+    without reading a cube. Names become ids among the daily counts, which the calendar bounds.
+    """
+    span, hot_menus = run_together(
+        sales.sparkSession, lambda: sales_span(sales), lambda: hot_keys(by_step(raw), ["menu_id"])
+    )
+    keys = "menu_id", "forecast_date"
+    dated = span.date_of("time_idx").alias("forecast_date")
+    hot, first_date = hot_keys_and(by_step(raw).select("menu_id", dated), keys, "min(forecast_date)")
+    counts = daily_counts(sales).where(f"sale_date >= {date_sql(first_date)}")
+    actuals = counts.join(dictionary, "menu").selectExpr(
+        "menu_id", "sale_date AS forecast_date", "sold_quantity AS actual"
+    )
+    steps = by_step(sound_windows(raw)).select(
+        "window_id", "menu_id", "step", dated, F.expr("prediction[step - 1] AS forecasts")
+    )
+    listed = dictionary.selectExpr("menu_id", "true AS is_listed")
+    judged = steps.where(span.holds("forecast_date"))
+    known = salted_lookup(judged, listed, ["menu_id"], hot_menus, "window_id").where("is_listed")
+    return salted_lookup(known, actuals, keys, hot, "window_id").fillna(0, "actual")
+
+
 def quantile_calibration(
-    windows: DataFrame, dictionary: DataFrame, sales: DataFrame, levels: Sequence[float] = LEVELS
+    raw: DataFrame, dictionary: DataFrame, sales: DataFrame, levels: Sequence[float] = LEVELS
 ) -> DataFrame:
     """Pinball loss and the share of sales covered, per step and level of raw model output."""
-    earliest = windows.selectExpr("coalesce(min(array_min(decoder_time_idx)), 0)")
-    span, (first_idx,) = run_together(sales.sparkSession, lambda: sales_span(sales), earliest.first)
-    steps = by_step(windows.join(dictionary, "menu_id")).select(
-        "menu",
-        "step",
-        span.date_of("time_idx").alias("forecast_date"),
-        F.expr("prediction[step - 1] AS forecasts"),
-    )
     pairs = ", ".join(f"struct({q}D, double(forecasts[{at}]))" for at, q in enumerate(levels))
     return (
-        _Actuals(sales, span, f"date_add({span.first_sql}, {first_idx})")
-        .attach(steps, actual=0)
+        judged_steps(raw, dictionary, sales)
         .selectExpr("step", "actual", f"inline(array({pairs})) AS (quantile_level, forecast)")
         .groupBy("step", "quantile_level")
         .agg(

@@ -77,11 +77,12 @@ def repair_quantiles(windows: DataFrame, levels: Sequence[float] = LEVELS) -> Da
 
 
 def decode_predictions(windows: DataFrame, dictionary: DataFrame, calendar: DataFrame) -> DataFrame:
-    """A forecast row per window and step, with names, dates and the outermost band.
+    """A forecast row per window and step, with names, dates and both bands.
 
     ``reason`` is null for a complete row and otherwise says which lookup failed.
     """
     band_low, band_high = _outer_band(LEVELS)
+    p10, p90 = forecast_band("prediction", "step")
     reason = """CASE WHEN menu IS NULL THEN 'unlisted_menu_id'
         WHEN calendar_date IS NULL THEN 'date_not_in_calendar' END"""
     return attach_dates(by_step(decode_menus(windows, dictionary)), calendar).select(
@@ -94,6 +95,8 @@ def decode_predictions(windows: DataFrame, dictionary: DataFrame, calendar: Data
         point_forecast("prediction", "step").alias("predicted_quantity"),
         band_low.alias("band_low"),
         band_high.alias("band_high"),
+        p10.alias("p10"),
+        p90.alias("p90"),
         "is_future",
         F.expr(reason).alias("reason"),
     )

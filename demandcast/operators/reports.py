@@ -134,6 +134,11 @@ class WeekdaySummary:
             .groupBy("menu")
             .agg(F.expr(f"array({', '.join(sums)}) AS sums"))
         )
+        return cls.of_sums(by_menu)
+
+    @classmethod
+    def of_sums(cls, by_menu: DataFrame) -> WeekdaySummary:
+        """From one row of (menu, sums) for each menu."""
         menus = number_rows(by_menu, ["menu"], "column_no", start=1)
         totals = (f"coalesce(sum(sums[{day}]), 0D)" for day in _WEEKDAY_NUMBERS)
         menu_count, *totals = menus.selectExpr("count(*)", *totals).collect()[0]

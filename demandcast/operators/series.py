@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from demandcast.cluster import materialize, shuffle_width
 from demandcast.operators.calendar import Span
+from demandcast.operators.menus import encode_menus, extend_dictionary
 from demandcast.operators.ordering import number_rows, rows_before
-from demandcast.operators.sales import single_counts
-from demandcast.settings import SeriesSpec
-
-GAP_POLICIES = ("zero", "ffill")
+from demandcast.operators.panel import fill_gaps
+from demandcast.operators.sales import DailyCounts, sales_span, single_counts
+from demandcast.settings import GAP_POLICIES, SeriesSpec
 
 # Days that are counted into one row before the shuffle.
 _BLOCK_DAYS = 16
@@ -46,10 +46,27 @@ class DailySeries:
     units: int
 
     @classmethod
-    def of(cls, sales: DataFrame) -> DailySeries:
+    def of(cls, sales: DataFrame, gap_policy: str = "zero") -> DailySeries:
         """Build the series with one scan of ``sales``; ``time_idx`` counts from the first sale."""
+        if gap_policy == "ffill":
+            return cls.of_counts(fill_gaps(DailyCounts.materialized(sales)), "forward_filled")
         return cls.of_counts(single_counts(sales))
 
+    @classmethod
+    def of_last_days(cls, sales: DataFrame, days: int) -> DailySeries:
+        """Only the last ``days`` of each zero-filled series, cut before anything is shuffled.
+
+        An older sale becomes a count of 0 on the first of those days, which keeps its menu alive.
+        """
+        span = sales_span(sales)
+        start = f"date_sub({span.last_sql}, {days - 1})"
+        counts = single_counts(sales).selectExpr(
+            "menu",
+            f"greatest(sale_date, {start}) AS sale_date",
+            f"IF(sale_date < {start}, 0L, sold_quantity) AS sold_quantity",
+        )
+        return cls.of_counts(counts).counted_from(span.first)
+
     @classmethod
     def of_counts(cls, daily: DataFrame, quantity: str = "sold_quantity") -> DailySeries:
         """Build the series from counts by menu and sale_date, none of them negative.
@@ -85,9 +102,45 @@ class DailySeries:
             max(days - spec.window_days + 1, 0) * menus for days, menus in self.lengths.items()
         )
 
-    def with_menu_ids(self) -> DailySeries:
-        """Add ``menu_id``, from 0 in code-point order."""
-        return replace(self, frame=number_rows(self.frame, ["menu"], "menu_id"))
+    def menu_ids(self, known: DataFrame | None = None) -> DataFrame:
+        """(menu, menu_id): the ``known`` ids, then the next free ones in code-point order."""
+        if known is None:
+            return number_rows(self.frame.select("menu"), ["menu"], "menu_id")
+        sold = self.frame.selectExpr("menu", "totals[days] AS units")
+        return extend_dictionary(known.select("menu", "menu_id"), sold).select("menu", "menu_id")
+
+    def with_menu_ids(self, known: DataFrame | None = None) -> DailySeries:
+        """Add the ``menu_id`` of ``menu_ids``."""
+        if known is not None:
+            return replace(self, frame=encode_menus(self.by_menu(), self.menu_ids(known)))
+        # The counts follow from the totals, so only those go through the sort.
+        numbered = number_rows(self.frame.drop("counts"), ["menu"], "menu_id")
+        return replace(self, frame=numbered.withColumn("counts", F.expr(_counts_sql("0"))))
+
+    def by_menu(self) -> DataFrame:
+        """The rows placed for a join on ``menu`` that leaves every task its share of series."""
+        return self.frame.repartition(shuffle_width(self.frame.sparkSession), "menu")
+
+    def with_lead_in(self, days: int) -> DailySeries:
+        """Let each series begin ``days`` earlier, with its first week repeated backwards.
+
+        Its early days can then be targets too. A series shorter than a week is left out.
+        """
+        lead = f"transform(sequence({-days}, -1), day -> counts[pmod(day, 7)])"
+        so_far = "aggregate(slice(lead, 1, n), 0L, (total, count) -> total + count)"
+        led = self.frame.where("days >= 7").selectExpr("*", f"explode(array({lead})) AS lead")
+        frame = led.withColumns(
+            {
+                "first_idx": F.expr(f"first_idx - {days}"),
+                "days": F.expr(f"days + {days}"),
+                "counts": F.expr("lead || counts"),
+                "totals": F.expr(
+                    f"transform(array_repeat(0L, {days}) || totals, (own, n) -> own + {so_far})"
+                ),
+            }
+        )
+        lengths = {size + days: menus for size, menus in self.lengths.items() if size >= 7}
+        return replace(self, frame=frame.drop("lead"), lengths=lengths)
 
     def without_last(self, days: int) -> DailySeries:
         """The series as they stood ``days`` days earlier. ``units`` still counts all sales read."""

@@ -17,9 +17,15 @@ _HOT_ROWS = 10_000
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the hot keys, at most fifty, from one scan with a frequent-items sketch."""
+    return hot_keys_and(df, keys)[0]
+
+
+def hot_keys_and(df: DataFrame, keys: Sequence[str], *aggregates: str) -> tuple:
+    """``hot_keys``, followed by the values of SQL ``aggregates`` from the same scan."""
     leading = f"approx_top_k(xxhash64({', '.join(keys)}), {math.ceil(1 / _HOT_SHARE)}, 1000)"
-    size, leaders = for_sketching(df).selectExpr("count(*)", leading).collect()[0]
-    return [key for key, rows in leaders or () if rows >= max(size * _HOT_SHARE, _HOT_ROWS)]
+    found = for_sketching(df).selectExpr("count(*)", leading, *aggregates).collect()
+    size, leaders, *values = found[0]
+    return [key for key, rows in leaders or () if rows >= max(size * _HOT_SHARE, _HOT_ROWS)], *values
 
 
 def salted_lookup(

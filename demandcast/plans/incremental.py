@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from itertools import pairwise
+from bisect import bisect_left
+from datetime import datetime, timedelta
+from itertools import accumulate, pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.cluster import cached, for_sketching, run_together
-from demandcast.functions.dates import event_date, month_number
+from demandcast.cluster import cached, run_together
+from demandcast.functions.dates import day_number, event_date, month_number
 from demandcast.operators.forecasts import current_forecasts, unusable_rows, usable_rows
 from demandcast.operators.sales import add_counts, drop_incomplete, single_counts
 from demandcast.operators.uploads import latest_uploads
 from demandcast.settings import require_positive
 from demandcast.sources.publishing import CommitLog
-from demandcast.sources.stored_table import BatchId, StoredTable
+from demandcast.sources.stored_table import AppendedTable, BatchId, StoredTable
 from demandcast.sources.tables import SALES, TABLES, Schema
 from demandcast.sources.workbooks import decode_workbooks, uploads_as_files
 
 DAILY_COUNTS: Schema = {"menu": "string", "sale_date": "date", "sold_quantity": "bigint"}
 
+_YEAR_ONE = f"TIMESTAMP_NTZ'{datetime.min}'"
+
 
 class Ledger(ABC):
     """Stored tables below ``path`` that take in batches, from a scheduled job or from a stream.
@@ -46,12 +50,18 @@ class Ledger(ABC):
 
 
 def arrival_batches(rows: DataFrame, arrival_col: str, batches: int = 3) -> list[str]:
-    """SQL conditions that cut a table into batches of about equal size, in order of arrival."""
+    """SQL conditions that cut a table into batches of about equal size, in order of arrival.
+
+    The cuts fall on whole hours and come from exact counts, one row per hour of the calendar. The
+    same rows therefore give the same batches however they are stored.
+    """
     require_positive(batches=batches)
-    shares = ", ".join(f"{(number + 1) / batches}D" for number in range(batches))
-    ends = f"CAST(percentile_approx({arrival_col}, array({shares}), 100) AS ARRAY<STRING>)"
-    found = for_sketching(rows).selectExpr(ends).collect()[0][0] or []
-    arrived = [f"{arrival_col} <= TIMESTAMP_NTZ'{end}'" for end in found[:-1]]
+    hour = f"timestampdiff(HOUR, {_YEAR_ONE}, {arrival_col})"
+    sizes = sorted(drop_incomplete(rows, arrival_col).groupBy(F.expr(hour)).count().collect())
+    so_far = list(accumulate(size for _, size in sizes))
+    shares = [so_far[-1] * number / batches for number in range(1, batches)] if sizes else []
+    ends = (datetime.min + timedelta(hours=sizes[bisect_left(so_far, n)][0]) for n in shares)
+    arrived = [f"{arrival_col} < TIMESTAMP_NTZ'{end}' + INTERVAL 1 HOUR" for end in ends]
     between = [
         f"NOT ({earlier}) AND {later}" for earlier, later in pairwise(["false", *arrived, "true"])
     ]
@@ -61,8 +71,8 @@ def arrival_batches(rows: DataFrame, arrival_col: str, batches: int = 3) -> list
 def backfill(ledger: Ledger, rows: DataFrame, arrival_col: str, batches: int = 3) -> DataFrame:
     """Fill a new ledger from stored rows in the order they arrived, and return its content.
 
-    The cuts are estimates that a second run need not repeat. They are therefore recorded first,
-    and a run that resumes after a stop uses the same ones.
+    The cuts are recorded first, so a run that resumes after a stop uses the same ones even if the
+    table has grown.
     """
     plan = CommitLog(rows.sparkSession, f"{ledger.path}/_backfill")
     if plan.latest() is None:
@@ -75,7 +85,7 @@ def backfill(ledger: Ledger, rows: DataFrame, arrival_col: str, batches: int = 3
 class DailyCountLedger(Ledger):
     """Counts per menu and day with the first and last arrival among their rows.
 
-    A batch rewrites only the months it has sales for, however late they come.
+    A batch rewrites only the days it has sales for, however late they come.
     """
 
     columns = (*SALES, "received_at")
@@ -84,7 +94,7 @@ class DailyCountLedger(Ledger):
         super().__init__(path)
         arrivals = {"first_received_at": "timestamp_ntz", "last_received_at": "timestamp_ntz"}
         schema = {**DAILY_COUNTS, **arrivals}
-        self.counts = StoredTable(spark, f"{path}/counts", schema, month_number("sale_date"))
+        self.counts = StoredTable(spark, f"{path}/counts", schema, day_number("sale_date"))
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
         arrivals = ("received_at AS first_received_at", "received_at AS last_received_at")
@@ -112,8 +122,8 @@ class CurrentForecastLedger(Ledger):
         super().__init__(path)
         source = TABLES["forecast_rows"]
         schema = {name: source[name] for name in (*self._KEY_AND_VERSION, *self._VALUES)}
-        self.current = StoredTable(spark, f"{path}/current", schema, month_number("forecast_date"))
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", {**source, "reason": "string"})
+        self.current = StoredTable(spark, f"{path}/current", schema, day_number("forecast_date"))
+        self.quarantine = AppendedTable(spark, f"{path}/quarantine", {**source, "reason": "string"})
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
         usable = usable_rows(rows).select(*self._KEY_AND_VERSION, *self._VALUES)

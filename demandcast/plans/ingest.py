@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.cluster import materialize, run_together, spread
-from demandcast.operators.sales import daily_counts, dropped_sales
+from demandcast.operators.sales import as_sales, daily_counts, dropped_sales
 from demandcast.operators.uploads import (
     parse_sheet_rows,
     readable_workbooks,
@@ -16,11 +17,18 @@ from demandcast.operators.uploads import (
     standing_workbooks,
     workbook_rows,
 )
+from demandcast.settings import SeriesSpec
 from demandcast.sources.forecast_csv import parse_forecast_files
 from demandcast.sources.layouts import write_by_date
 from demandcast.sources.publishing import publish
-from demandcast.sources.tables import SALES, TABLES, conform, write_table
-from demandcast.sources.workbooks import decode_workbooks, read_sales_workbooks, uploads_as_files
+from demandcast.sources.storage import Folder
+from demandcast.sources.tables import SALES, TABLES, conform, empty_table, write_table
+from demandcast.sources.workbooks import (
+    HEADERS,
+    decode_workbooks,
+    read_sales_workbooks,
+    uploads_as_files,
+)
 
 
 def _publish_split(good: DataFrame, name: str, bad: DataFrame, output: str) -> DataFrame:
@@ -34,10 +42,63 @@ def _publish_split(good: DataFrame, name: str, bad: DataFrame, output: str) -> D
     return stored
 
 
-def ingest_workbooks(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Publish the ``sales`` of every workbook below ``folder``, and a ``quarantine`` of files."""
-    decoded = materialize(read_sales_workbooks(spark, folder))
-    return _publish_split(workbook_rows(decoded), "sales", skipped_workbooks(decoded), output)
+def read_sales(spark: SparkSession, path: str, spec: SeriesSpec) -> DataFrame:
+    """(sold_at, menu) from Parquet rows of units sold, whose columns ``spec`` may name."""
+    return as_sales(spark.read.parquet(path), *spec.columns(tuple(SALES)))
+
+
+@dataclass(frozen=True)
+class WorkbookSales:
+    """The sales ``rows`` of a folder of workbooks, and all that was ``decoded`` to find them."""
+
+    decoded: DataFrame
+    rows: DataFrame
+
+    @classmethod
+    def read(
+        cls, spark: SparkSession, folder: str, spec: SeriesSpec, register: DataFrame | None = None
+    ) -> WorkbookSales:
+        """Decode each file once, under the headers that ``spec`` names.
+
+        With a ``register`` of (workbook_id, file_path, uploaded_at), the files carry those ids in
+        their names, and only each path's last readable upload counts.
+        """
+        registered = register is not None
+        decoded = materialize(read_sales_workbooks(spark, folder, registered, spec.columns(HEADERS)))
+        rows = workbook_rows(decoded)
+        if registered:
+            rows = rows.join(standing_workbooks(decoded, register), "workbook_id", "left_semi")
+        return cls(decoded, rows)
+
+    def losses(self) -> dict[str, DataFrame]:
+        """The ``skipped_workbooks`` with reasons, and ``dropped_rows`` per workbook and reason."""
+        dropped = dropped_sales(self.rows).groupBy("workbook_id", "reason").count()
+        return {"skipped_workbooks": skipped_workbooks(self.decoded), "dropped_rows": dropped}
+
+
+def ingest_workbooks(
+    spark: SparkSession, folder: str, output: str, ids_in_names: bool = False
+) -> DataFrame:
+    """Publish the ``sales`` of every workbook below ``folder``, and a ``quarantine`` of files.
+
+    Every file is in one or the other. Both come out of one write, so nothing is stored twice.
+    """
+    decoded = read_sales_workbooks(spark, folder, ids_in_names)
+    tables = {"sales": workbook_rows(decoded), "quarantine": skipped_workbooks(decoded)}
+    routed = decoded.where("status != 'ok' OR row_no IS NOT NULL").selectExpr(
+        "* EXCEPT (status)",
+        "nullif(status, 'ok') AS reason",
+        "IF(status = 'ok', 'sales', 'quarantine') AS target",
+    )
+    with publish(spark, output) as path:
+        routed.write.parquet(path, partitionBy="target")
+        written = Folder(spark, path)
+        for name, table in tables.items():
+            if written.exists(f"target={name}"):
+                written.move(f"target={name}", name)
+            else:
+                empty_table(spark, dict(table.dtypes)).write.parquet(f"{path}/{name}")
+    return spark.read.schema(tables["sales"].schema).parquet(f"{path}/sales")
 
 
 def ingest_sheet_rows(rows: DataFrame, output: str, strict: bool = False) -> DataFrame:

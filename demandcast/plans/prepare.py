@@ -33,7 +33,7 @@ def build_daily_counts(sales: DataFrame, output: str) -> DataFrame:
     sales = conform(sales, SALES, "sales")
 
     def write_counts(path: str) -> DataFrame:
-        daily = DailyCounts.of(sales)
+        daily = DailyCounts.materialized(sales)
         indexed = with_time_index(daily.frame, daily.span)
         counts = indexed.select("menu", "sale_date", "time_idx", "sold_quantity")
         return write_by_date(counts, path, "sale_date")

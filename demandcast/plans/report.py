@@ -45,18 +45,22 @@ SUMMARY_VALUES = {"summary": "summed_quantity", "current": "current_quantity"}
 DETAIL_NAMES = rf"\Anext_({'|'.join(REPORT_DAYS)})_only\.csv\z"
 
 
-def with_file_band(forecasts: DataFrame) -> DataFrame:
-    """Forecast files call their band ``p10`` and ``p90``, whichever levels it spans."""
-    return forecasts.withColumnsRenamed({"band_low": "p10", "band_high": "p90"})
+def with_file_band(forecasts: DataFrame, outer_band: bool = False) -> DataFrame:
+    """Forecast files show the levels 0.1 and 0.9, or on request the outermost in their place."""
+    outer = {"p10": F.col("band_low"), "p90": F.col("band_high")}
+    return forecasts.withColumns(outer) if outer_band else forecasts
+
+
+def detail_path(folder: str, report: str) -> str:
+    return f"{folder}/next_{report}_only.csv"
 
 
 def write_detail(
     forecasts: DataFrame, folder: str, report: str, version: Sequence[str] = ()
-) -> str:
-    """Write a report's rows in date order, as CSV parts numbered in that order; return the path."""
-    path = f"{folder}/next_{report}_only.csv"
-    write_forecast_csv(sort_by_date(forecasts, "forecast_date", "menu", *version), path)
-    return path
+) -> None:
+    """Write a report's rows in date order, as CSV parts numbered in that order."""
+    ordered = sort_by_date(forecasts, "forecast_date", "menu", *version)
+    write_forecast_csv(ordered, detail_path(folder, report))
 
 
 def write_date_summaries(
@@ -64,12 +68,14 @@ def write_date_summaries(
     folder: str,
     reports: Iterable[str] = REPORT_DAYS,
     values: Mapping[str, str] = SUMMARY_VALUES,
+    columns: DataFrame | None = None,
 ) -> DataFrame:
     """Write ``next_<report>_<kind>.csv`` for every report and each kind in ``values``.
 
     ``cells`` has one row per report, menu and forecast_date. It is returned with ``column_no``.
+    A caller that has the ``report_columns`` already passes them as ``columns``.
     """
-    columns = report_columns(cells)
+    columns = report_columns(cells) if columns is None else columns
     numbered = cells.join(columns, ["report", "menu"])
     table = "concat('next_', report, '_', kind) AS table"
     kinds = f"explode(array({', '.join(map(repr, values))})) AS kind"
@@ -86,10 +92,9 @@ def write_date_summaries(
     return numbered
 
 
-def write_weekday_summary(forecasts: DataFrame, folder: str) -> DataFrame:
+def write_weekday_summary(summary: WeekdaySummary, folder: str) -> DataFrame:
     """Write ``weekday_menu_summary.csv``, Monday first and ``Total`` last; return its cells."""
     name = "weekday_menu_summary"
-    summary = WeekdaySummary.of(forecasts)
     columns = summary.with_total_column().selectExpr(
         f"'{name}' AS table", "column_no", "menu AS label", "sums"
     )
@@ -144,7 +149,7 @@ def publish_date_summaries(forecast_rows: DataFrame, sales: DataFrame, output: s
 def publish_weekday_summary(forecast_rows: DataFrame, output: str) -> DataFrame:
     """Publish the weekday-by-menu file over all usable forecasts, past ones too."""
     with publish(forecast_rows.sparkSession, output) as folder:
-        return write_weekday_summary(usable_forecasts(forecast_rows), folder)
+        return write_weekday_summary(WeekdaySummary.of(usable_forecasts(forecast_rows)), folder)
 
 
 def publish_band_series(forecast_rows: DataFrame, output: str) -> DataFrame:
@@ -160,6 +165,7 @@ def publish_decoded_predictions(
     sales: DataFrame,
     output: str,
     future_days: int = WEEK.horizon,
+    outer_band: bool = False,
 ) -> DataFrame:
     """Publish raw model output as ``forecasts.csv``, and counts of what was ``left_out``."""
     spark = raw.sparkSession
@@ -170,23 +176,26 @@ def publish_decoded_predictions(
     dropped = rows.where("reason IS NOT NULL").selectExpr("'row' AS unit", "reason")
     skipped = skipped_windows(raw).selectExpr("'window' AS unit", "reason")
     left_out = dropped.unionByName(skipped).groupBy("unit", "reason").count()
+    shown = with_file_band(forecasts, outer_band)
     with publish(spark, output) as folder:
         run_together(
             spark,
-            lambda: write_forecast_csv(with_file_band(forecasts), f"{folder}/forecasts.csv"),
+            lambda: write_forecast_csv(shown, f"{folder}/forecasts.csv"),
             lambda: left_out.write.parquet(f"{folder}/left_out"),
         )
     return forecasts
 
 
-def chart_trends(spark: SparkSession, input_folder: str, output: str, names: str = "") -> DataFrame:
+def chart_trends(
+    spark: SparkSession, input_folder: str, output: str, names: str = "", ids_in_names: bool = False
+) -> DataFrame:
     """The whole chart job: each file's trend line per menu, from the CSVs below ``input_folder``.
 
     Publishes ``trends/report=<week|month|year|other>`` and, per file, the records ``left_out``
     because they are bad or lack a menu, a date or a forecast. The pattern ``names`` picks files,
     for instance ``DETAIL_NAMES`` in a folder that also holds summaries.
     """
-    files = read_files(spark, input_folder).where(F.col("file_name").rlike(names))
+    files = read_files(spark, input_folder, "", ids_in_names).where(F.col("file_name").rlike(names))
     reason = """CASE WHEN is_bad THEN 'bad_record'
         WHEN menu IS NULL OR forecast_date IS NULL OR predicted_quantity IS NULL THEN 'incomplete'
         END AS reason"""

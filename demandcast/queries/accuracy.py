@@ -7,7 +7,6 @@ from demandcast.models.comparisons import best_model_per_menu, gap_policy_errors
 from demandcast.models.store import model_from_weights
 from demandcast.operators import accuracy
 from demandcast.operators.forecasts import with_sound_band
-from demandcast.operators.predictions import sound_windows
 from demandcast.queries import shared_sql as sql
 from demandcast.queries.common import forecast_rows, menu_series, series_and_week_model, units_sold
 from demandcast.settings import REPORT_DAYS, WEEK
@@ -74,9 +73,9 @@ WHERE p10 <= p90 AND forecast_date > {sql.LAST_DAY}"""
 
 def quantile_loss_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pinball loss and calibration of raw quantile output, per step and level."""
-    windows = sound_windows(read_table(spark, tables_dir, "raw_predictions"))
+    raw = read_table(spark, tables_dir, "raw_predictions")
     codes = read_table(spark, tables_dir, "menu_codes")
-    return accuracy.quantile_calibration(windows, codes, units_sold(spark, tables_dir))
+    return accuracy.quantile_calibration(raw, codes, units_sold(spark, tables_dir))
 
 
 QUANTILE_LOSS_BY_LEVEL_SQL = f"""WITH {sql.SERIES}, {sql.RAW_STEPS},

@@ -8,18 +8,22 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.cluster import run_together
+from demandcast.cluster import run_together, scratch_folder
 from demandcast.errors import NoTrainingWindowsError
 from demandcast.models.linear import LinearModel
 from demandcast.models.store import model_from_weights
 from demandcast.operators.series import DailySeries
 from demandcast.settings import WEEK
 from demandcast.sources.tables import read_table
+from demandcast.sources.workbooks import unpack_uploads
 
 log = logging.getLogger(__name__)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+LEVEL_COLUMNS = ", ".join(f"{name} double" for name in WEEK.level_names)
+WEEK_SCORES = f"menu string, origin_date date, step int, actual bigint, {LEVEL_COLUMNS}"
+
 
 def units_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "units_sold")
@@ -35,14 +39,24 @@ def archived_forecast_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.selectExpr("file_id", "file_name", "binary(file_text) AS content")
 
 
-def menu_series(spark: SparkSession, tables_dir: str) -> DailySeries:
-    return DailySeries.of(units_sold(spark, tables_dir))
+def workbook_folder(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    """The archive table of workbooks restored as a folder of files, and its register of uploads."""
+    uploads, folder = read_table(spark, tables_dir, "sales_workbooks"), scratch_folder(spark, "xlsx")
+    unpack_uploads(uploads, folder)
+    return folder, uploads
+
+
+def menu_series(spark: SparkSession, tables_dir: str, last_days: int | None = None) -> DailySeries:
+    sales = units_sold(spark, tables_dir)
+    return DailySeries.of_last_days(sales, last_days) if last_days else DailySeries.of(sales)
 
 
-def series_and_week_model(spark: SparkSession, tables_dir: str) -> tuple[DailySeries, LinearModel]:
+def series_and_week_model(
+    spark: SparkSession, tables_dir: str, last_days: int | None = None
+) -> tuple[DailySeries, LinearModel]:
     series, model = run_together(
         spark,
-        lambda: menu_series(spark, tables_dir),
+        lambda: menu_series(spark, tables_dir, last_days),
         lambda: model_from_weights(read_table(spark, tables_dir, "model_weights"), WEEK),
     )
     return series, model

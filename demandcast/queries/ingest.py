@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from demandcast.cluster import scratch_folder
 from demandcast.operators.uploads import audit_workbooks
 from demandcast.plans import ingest
-from demandcast.queries.common import archived_forecast_files
+from demandcast.queries.common import archived_forecast_files, workbook_folder
 from demandcast.sources.tables import read_table
-from demandcast.sources.workbooks import decode_workbooks, unpack_uploads, uploads_as_files
+from demandcast.sources.workbooks import decode_workbooks, uploads_as_files
 
 
 def ingest_sales_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A folder of uploaded spreadsheets as one typed table of sales."""
-    folder = scratch_folder(spark, "workbooks")
-    unpack_uploads(read_table(spark, tables_dir, "sales_workbooks"), f"{folder}/uploads")
-    return ingest.ingest_workbooks(spark, f"{folder}/uploads", f"{folder}/output")
+    folder, _ = workbook_folder(spark, tables_dir)
+    return ingest.ingest_workbooks(spark, folder, scratch_folder(spark, "sales"), ids_in_names=True)
 
 
 def audit_sales_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ def decode_raw_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw model output flattened into a forecast table with menu names and dates."""
     names = ("raw_predictions", "menu_codes", "units_sold")
     tables = (read_table(spark, tables_dir, name) for name in names)
-    return publish_decoded_predictions(*tables, scratch_folder(spark, "decoded"))
+    return publish_decoded_predictions(*tables, scratch_folder(spark, "decoded")).drop("p10", "p90")
 
 
 DECODE_RAW_PREDICTIONS_SQL = f"""WITH {sql.SERIES}, {sql.RAW_STEPS},

@@ -88,7 +88,7 @@ def chart_forecast_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole chart job: each menu's trend line and interval from the forecast CSV files."""
     folder = scratch_folder(spark, "charts")
     unpack_files(archived_forecast_files(spark, tables_dir), f"{folder}/reports")
-    return report.chart_trends(spark, f"{folder}/reports", f"{folder}/output")
+    return report.chart_trends(spark, f"{folder}/reports", f"{folder}/output", ids_in_names=True)
 
 
 def verify_forecast_export(spark: SparkSession, tables_dir: str) -> DataFrame:

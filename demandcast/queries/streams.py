@@ -13,10 +13,11 @@ from demandcast.streaming.replay import Replay, play
 from demandcast.streaming.runner import start
 from demandcast.streaming.sales import (
     LiveCounts,
-    UniqueSales,
     WorkbookCounts,
     lateness_by_day,
+    pass_unique_sales,
     split_late_sales,
+    unique_sales,
 )
 
 
@@ -43,8 +44,9 @@ FROM sales GROUP BY ALL"""
 
 def stream_unique_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sale passed on once, although tills send rows again."""
-    ledger = UniqueSales(spark, scratch_folder(spark, "unique-sales"))
-    return _after_all_sales(spark, tables_dir, ledger)
+    sales, path = _sales_replay(spark, tables_dir), scratch_folder(spark, "unique-sales")
+    play([sales], [pass_unique_sales(sales.stream, path)])
+    return unique_sales(spark, path)
 
 
 STREAM_UNIQUE_SALES_SQL = f"WITH {sql.SERIES} SELECT DISTINCT sale_id, sold_at, menu FROM sales"
@@ -67,8 +69,9 @@ GROUP BY sale_date"""
 def stream_workbook_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts of each spreadsheet, taken as it lands in a watched folder."""
     uploads = Replay.of_uploads(read_table(spark, tables_dir, "sales_workbooks"))
-    ledger = WorkbookCounts(spark, scratch_folder(spark, "workbook-counts"), uploads.inbox)
+    ledger = WorkbookCounts(spark, scratch_folder(spark, "workbook-counts"))
     play([uploads], [start(uploads.stream, ledger)])
+    ledger.sweep(uploads.inbox, ids_in_names=True)
     return ledger.read()
 
 

@@ -11,6 +11,9 @@ LEVELS = (0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98)
 # Days covered by each report. They are fixed lengths, not calendar periods.
 REPORT_DAYS = {"week": 7, "month": 30, "year": 365}
 
+# What a day without sales counts as: 0, or the count of the latest day with sales.
+GAP_POLICIES = ("zero", "ffill")
+
 
 def level_name(level: float) -> str:
     """Column name of a quantile level: ``q02`` for 0.02, ``q97_5`` for 0.975."""
@@ -26,17 +29,34 @@ def require_positive(**counts: int) -> None:
 
 @dataclass(frozen=True)
 class SeriesSpec:
-    """Shape of a window: ``history`` days in, ``horizon`` days out at each of ``levels``."""
+    """Shape of a window: ``history`` days in, ``horizon`` days out at each of ``levels``.
+
+    It also says how sales become series: the ``gap_policy``, and the names of the time and menu
+    columns if they are not the source's usual ones. All of it is saved with a model.
+    """
 
     history: int = 30
     horizon: int = 7
     levels: tuple[float, ...] = LEVELS
+    gap_policy: str = "zero"
+    time_col: str | None = None
+    item_col: str | None = None
 
     def __post_init__(self) -> None:
         require_positive(history=self.history, horizon=self.horizon)
         object.__setattr__(self, "levels", tuple(self.levels))
         if not self.levels or not all(a < b for a, b in pairwise((0, *self.levels, 1))):
             raise ValueError(f"levels must rise strictly between 0 and 1, got {self.levels}")
+        if self.gap_policy not in GAP_POLICIES:
+            raise ValueError(f"gap_policy must be one of {GAP_POLICIES}, got {self.gap_policy!r}")
+
+    @property
+    def shape(self) -> tuple[int, int, tuple[float, ...]]:
+        return self.history, self.horizon, self.levels
+
+    def columns(self, usual: tuple[str, str]) -> tuple[str, str]:
+        """The names of the time and menu columns in a source that calls them ``usual``."""
+        return self.time_col or usual[0], self.item_col or usual[1]
 
     @property
     def window_days(self) -> int:
@@ -49,7 +69,11 @@ class SeriesSpec:
     @property
     def median_position(self) -> int:
         """Position of the level that serves as the point forecast: the one nearest to 0.5."""
-        return min(range(len(self.levels)), key=lambda at: abs(self.levels[at] - 0.5))
+        return self.position(0.5)
+
+    def position(self, level: float) -> int:
+        """Position of the level that is nearest to ``level``."""
+        return min(range(len(self.levels)), key=lambda at: abs(self.levels[at] - level))
 
 
 WEEK = SeriesSpec(horizon=REPORT_DAYS["week"])

@@ -1,13 +1,12 @@
 """Folders of whole files, such as uploaded spreadsheets and CSV reports.
 
-A file called ``id<number>_<name>`` carries its own id, which is how archived files are unpacked.
-Any other file is identified by a hash of its path.
+A file is identified by a hash of its path. ``unpack_files`` names files ``id<number>_<name>``, and
+a reader that is told of these ``ids_in_names`` gives them their ids back.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from demandcast.cluster import shuffle_width, spread
-from demandcast.sources.storage import Folder, task_file_system
+from demandcast.sources.storage import Folder, task_file_system, write_from_task
 
 # Options for watching a folder. By default Spark would ignore, without a word, a file that lands
 # with a time more than a week before that of the newest one.
@@ -26,59 +25,71 @@ WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _OWN_ID = r"\Aid(-?\d+)_"
+_PART = r"/part-\d{5,}[-.][^/]*(?<=\.csv)\z"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Paths that Spark's readers treat as hidden, and those among them that hold no data: checksums,
+# success markers, and files that are still being written.
+_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|\Z))")
+_BOOKKEEPING = re.compile(r"/(\.[^/]*\.crc|_SUCCESS|\.draft-\w+|[^/]*\._COPYING_)\Z")
+
 
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Write each row of (file_id, file_name, content) as a file; the executors do the writing.
 
-    An optional ``subfolder`` column places files below ``folder``. A file appears under its name
-    only once it is complete, so a retried task leaves nothing half written.
+    An optional ``subfolder`` column places files below ``folder``.
     """
     target = Folder(files.sparkSession, folder)
     target.make("")
     uri = target.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = task_file_system(uri)
         for batch in batches:
             for file in batch.to_pylist():
-                parent = f"{root}/{file['subfolder']}" if "subfolder" in file else root
-                system.create_dir(parent)
-                draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-                with system.open_output_stream(draft) as stream:
-                    stream.write(file["content"])
-                name = quote(file["file_name"], safe="")
-                system.move(draft, f"{parent}/id{file['file_id']}_{name}")
+                parent = f"{uri}/{file['subfolder']}" if "subfolder" in file else uri
+                name = f"id{file['file_id']}_{quote(file['file_name'], safe='')}"
+                write_from_task(parent, name, [file["content"]])
             yield batch.select(["file_id"])
 
     spread(files).mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
-def _identify(found: DataFrame) -> DataFrame:
-    # The part files of a folder that Spark wrote count as one file, named after that folder.
-    path = F.regexp_replace("path", r"/part-\d{5,}-[^/]*\z", "")
-    name = F.substring_index(path, "/", -1)
-    own_id = F.regexp_extract(name, _OWN_ID, 1).try_cast("bigint")
-    own_name = F.when(own_id.isNotNull(), F.try_url_decode(F.regexp_replace(name, _OWN_ID, "")))
+def _identify(found: DataFrame, ids_in_names: bool) -> DataFrame:
+    # The parts of a CSV folder count as one file, named after that folder.
+    path = F.regexp_replace("path", _PART, "")
+    file_id, name = F.xxhash64(path), F.substring_index(path, "/", -1)
+    if ids_in_names:
+        own_id = F.regexp_extract(name, _OWN_ID, 1).try_cast("bigint")
+        own_name = F.when(own_id.isNotNull(), F.try_url_decode(F.regexp_replace(name, _OWN_ID, "")))
+        file_id, name = F.coalesce(own_id, file_id), F.coalesce(own_name, name)
     return found.select(
-        F.coalesce(own_id, F.xxhash64(path)).alias("file_id"),
+        file_id.alias("file_id"),
         path.alias("file_path"),
-        F.coalesce(own_name, name).alias("file_name"),
+        name.alias("file_name"),
+        F.regexp_extract("path", _PART, 0).alias("part"),
         "content",
     )
 
 
 def _load(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
-    return _identify(reader.load(folder, "binaryFile", _BINARY_FILES, pathGlobFilter=f"*{suffix}"))
+    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in suffix)
+    return reader.load(folder, "binaryFile", _BINARY_FILES, pathGlobFilter=f"*{any_case}")
 
 
-def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """(file_id, file_path, file_name, content) of every file below ``folder`` that has bytes."""
-    return _load(spark.read.option("recursiveFileLookup", True), folder, suffix)
+def read_files(
+    spark: SparkSession, folder: str, suffix: str = "", ids_in_names: bool = False
+) -> DataFrame:
+    """(file_id, file_path, file_name, part, content) of the files below ``folder``.
+
+    ``suffix`` matches in any case. ``passed_over_files`` gives all the files that are left.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    return _identify(_load(reader, folder, suffix), ids_in_names)
 
 
-def watch_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+def watch_files(
+    spark: SparkSession, folder: str, suffix: str = "", ids_in_names: bool = False
+) -> DataFrame:
     """``read_files`` as a stream that picks up each new file once.
 
     By default Spark starts a task per file just to list a batch, which takes longer than reading
@@ -86,21 +97,38 @@ def watch_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame
     """
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, shuffle_width(spark))
-    return _load(spark.readStream.options(**WATCH_OPTIONS), folder, suffix)
+    reader = spark.readStream.options(**WATCH_OPTIONS)
+    return _identify(_load(reader, folder, suffix), ids_in_names)
 
 
-def empty_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The files without a byte, which Spark's readers pass over in silence.
+def passed_over_files(
+    spark: SparkSession, folder: str, suffix: str = "", ids_in_names: bool = False
+) -> DataFrame:
+    """The files that Spark's readers leave out in silence, with the columns of ``read_files``.
 
-    This lists names and sizes only, as Spark itself does before any read.
+    These are empty files, those in or with a name that starts with ``_`` or ``.``, and those with
+    another suffix, whose content is null. Executors do the listing, each subfolder in a task.
     """
     uri = Folder(spark, folder).uri
-    system, root = task_file_system(uri)
-    names = [
-        entry.path.removeprefix(root)
-        for entry in system.get_file_info(fs.FileSelector(root, recursive=True))
-        if entry.is_file and entry.size == 0 and entry.path.endswith(suffix)
-    ]
-    paths = pa.array([uri + name for name in names if not re.search("/[._]", name)], pa.string())
-    found = spark.createDataFrame(pa.table({"path": paths}))
-    return _identify(found.selectExpr("path", "X'' AS content"))
+
+    def subfolders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = task_file_system(uri)
+        entries = system.get_file_info(fs.FileSelector(root))
+        yield pa.record_batch({"folder": [root, *(e.path for e in entries if not e.is_file)]})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = task_file_system(uri)
+        for top in (top for batch in batches for top in batch["folder"].to_pylist()):
+            for entry in system.get_file_info(fs.FileSelector(top, recursive=top != root)):
+                name = entry.path.removeprefix(root)
+                wanted = name.lower().endswith(suffix.lower())
+                delivered = wanted and entry.size and not _HIDDEN.search(name)
+                if delivered or not entry.is_file or _BOOKKEEPING.search(name):
+                    continue
+                with system.open_input_file(entry.path) as file:
+                    content = pa.array([file.read() if wanted else None], pa.binary())
+                yield pa.record_batch({"path": [uri + name], "content": content})
+
+    folders = spark.range(0, 1, 1, 1).mapInArrow(subfolders, "folder string")
+    dealt = folders.repartition(shuffle_width(spark), "folder")
+    return _identify(dealt.mapInArrow(search, "path string, content binary"), ids_in_names)

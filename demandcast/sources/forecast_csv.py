@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demandcast.cluster import shuffle_width
 from demandcast.functions.numbers import finite_or_null
+from demandcast.operators.ordering import rows_before
 from demandcast.sources.tables import Schema, ddl
 
 # The fields of a forecast file, in the order of its header.
@@ -100,14 +101,21 @@ def _typed(name: str, kind: str) -> str:
 
 
 def _split_records(files: DataFrame) -> DataFrame:
-    """The records after each file's header, spread so that many tasks parse one huge file."""
+    """The records after each file's header, spread so that many tasks parse one huge file.
+
+    The records of a file in several parts are numbered on from part to part.
+    """
     body = F.regexp_replace(F.col("content").cast("string"), r"\A[^\n]*+\n?", "")
-    listed = F.posexplode(F.regexp_extract_all(body, F.lit(_RECORD)))
-    return (
-        files.select("file_id", "file_name", listed)
-        .repartition(shuffle_width(files.sparkSession), "file_id", F.expr("pos DIV 1024"))
-        .selectExpr("file_id", "file_name", "pos + 1 AS record_no", "col AS record_text")
-    )
+    listed = F.regexp_extract_all(body, F.lit(_RECORD))
+    place = ["file_id", "part"] if "part" in files.columns else ["file_id"]
+    records = files.select(*place, "file_name", F.posexplode(listed))
+    if "part" in place:
+        sizes = files.where("part != ''").select(*place, F.size(listed).alias("size"))
+        starts = sizes.selectExpr(*place, f"{rows_before('size', ['file_id'], ['part'])} AS start")
+        numbered_on = F.expr("int(pos + coalesce(start, 0))")
+        records = records.join(starts, place, "left").withColumn("pos", numbered_on)
+    dealt = records.repartition(shuffle_width(files.sparkSession), "file_id", F.expr("pos DIV 1024"))
+    return dealt.selectExpr("file_id", "file_name", "pos + 1 AS record_no", "col AS record_text")
 
 
 def parse_forecast_files(files: DataFrame) -> DataFrame:

@@ -21,24 +21,25 @@ class CommitLog:
     """JSON records, numbered from 1, in the ``_commits`` subfolder of ``path``.
 
     It expects one writer at a time; a second writer fails on the number that is already taken.
+    Only the newest record is ever read, so older ones may expire.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, f"{path}/_commits")
-        self._size = self._folder.count("*.json")
+        self._newest = int((self._folder.last("[0-9]*.json") or "0").removesuffix(".json"))
 
     def latest(self) -> dict | None:
-        if not self._size:
+        if not self._newest:
             return None
-        return json.loads(self._folder.read_text(f"{self._size:08d}.json"))
+        return json.loads(self._folder.read_text(f"{self._newest:08d}.json"))
 
     def append(self, record: dict) -> None:
-        self._folder.write_text(f"{self._size + 1:08d}.json", json.dumps(record))
-        self._size += 1
+        self._folder.write_text(f"{self._newest + 1:08d}.json", json.dumps(record))
+        self._newest += 1
 
     def next_folder(self) -> str:
         """A name for the next commit's data that no earlier attempt can have used."""
-        return f"run-{self._size + 1:08d}-{uuid.uuid4().hex[:8]}"
+        return f"run-{self._newest + 1:08d}-{uuid.uuid4().hex[:8]}"
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyarrow import fs
@@ -17,6 +18,16 @@ def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
+def write_from_task(folder_uri: str, name: str, chunks: Iterable[bytes]) -> None:
+    """Write a file that appears only once it is complete, so a task can safely be repeated."""
+    system, folder = task_file_system(folder_uri)
+    system.create_dir(folder)
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, buffer_size=1 << 16) as stream:
+        stream.writelines(chunks)
+    system.move(draft, f"{folder}/{name}")
+
+
 class Folder:
     """A folder on shared storage. Names given to its methods are relative to it."""
 
@@ -53,6 +64,11 @@ class Folder:
         found = self._files.globStatus(self._at(pattern)) or ()
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
+    def last(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern."""
+        found = self._files.globStatus(self._at(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def move(self, source: str, target: str) -> None:
         """Rename an entry, refusing to replace one that exists."""
         if self.exists(target):

@@ -1,12 +1,15 @@
-"""A Parquet table that takes each batch of changes exactly once."""
+"""Parquet tables that take each batch of changes exactly once."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.cluster import materialize
 from demandcast.sources.publishing import CommitLog
 from demandcast.sources.storage import Folder
 from demandcast.sources.tables import Schema, ddl, empty_table
@@ -15,13 +18,33 @@ BatchId = int | str
 Partitions = Collection[int]
 
 
+class AppendedTable:
+    """A table that only grows. A batch is written aside and then moved in under its own id."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
+        self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
+        self._folder.make("batches")
+
+    def append(self, batch_id: BatchId, rows: DataFrame) -> None:
+        """Add ``rows``, unless a batch with this id is already there."""
+        target = f"batches/batch-{quote(str(batch_id), safe='')}"
+        if not self._folder.exists(target):
+            draft = f"draft-{uuid.uuid4().hex}"
+            rows.select(*self._schema).write.parquet(f"{self._folder.path}/{draft}")
+            self._folder.move(draft, target)
+
+    def read(self) -> DataFrame:
+        reader = self._spark.read.schema(ddl(self._schema))
+        return reader.parquet(f"{self._folder.path}/batches", recursiveFileLookup=True)
+
+
 class StoredTable:
     """A partitioned table whose commits name its live folders and the batches applied so far.
 
     A batch writes new folders for the partitions it touches and leaves all others alone. Data
     and batch id become visible in one commit, so a batch that is repeated, or resumed after a
     stop, is neither lost nor doubled. ``partition`` must give every row a whole number from a
-    small range, such as its month.
+    small range, such as its day.
     """
 
     def __init__(
@@ -58,10 +81,6 @@ class StoredTable:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(ddl(self._schema)).parquet(*paths)
 
-    def append(self, batch_id: BatchId, rows: DataFrame) -> None:
-        """Add ``rows`` to those already stored."""
-        self.replace(batch_id, rows, partitions=())
-
     def upsert(
         self,
         batch_id: BatchId,
@@ -71,14 +90,16 @@ class StoredTable:
     ) -> None:
         """Rewrite the partitions that ``rows`` touch as ``merge`` of their old and new rows.
 
-        Finding those partitions takes a pass over ``rows``. A caller that knows them, or wants
-        the merge to see more, names them all in ``partitions``.
+        To find those partitions with one scan of the batch, ``rows`` are first merged among
+        themselves. A caller that wants the merge to see more names them all in ``partitions``.
         """
         if self.has_applied(batch_id):
             return
-        if partitions is None:
-            partitions = self.partitions_of(rows) if self.live_paths() else ()
-        self.replace(batch_id, merge(rows.unionByName(self.read(partitions))), partitions)
+        if partitions is None and self.live_paths():
+            rows = materialize(merge(rows))
+            partitions = self.partitions_of(rows)
+        touched = set(partitions or ())
+        self.replace(batch_id, merge(rows.unionByName(self.read(touched))), touched)
 
     def replace(
         self, batch_id: BatchId, rows: DataFrame, partitions: Partitions | None = None
@@ -87,7 +108,7 @@ class StoredTable:
         if self.has_applied(batch_id):
             return
         name = self._log.next_folder()
-        placed = rows.select(*self._schema, self._partition)
+        placed = rows.select(*self._schema, self._partition).hint("rebalance", "part")
         placed.write.parquet(f"{self._folder.path}/{name}", partitionBy="part")
         live = {
             part: folders

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,11 +116,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(tables_dir, name)), TABLES[name], name)
 
 
-def read_sales(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet rows of units sold; only ``sold_at`` and ``menu`` are required."""
-    return conform(spark.read.parquet(path), SALES, "sales")
-
-
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder and return it as read back."""
     # Real numbers hardly repeat, so trying to encode them by dictionary is wasted work.
@@ -127,3 +123,8 @@ def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     plain = {f"parquet.enable.dictionary#{name}": False for name in reals}
     df.write.options(**plain).parquet(path, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def table_writes(tables: Mapping[str, DataFrame], folder: str) -> list[Callable[[], None]]:
+    """One action for each table, which writes it as Parquet under its name in ``folder``."""
+    return [partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()]

@@ -6,17 +6,31 @@ collide. Here names stay data: the header is assembled like any other line.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.text import csv_field
-from demandcast.sources.storage import Folder
+from demandcast.sources.storage import Folder, write_from_task
 
-# Spreadsheet programs open 16,384 columns, one of which holds the row labels.
-SHEET_COLUMNS = 16_383
+# Cells are gathered into fragments of this many columns, and no task ever holds a whole line.
+FRAGMENT_COLUMNS = 1024
+
+
+def _line_bytes(fragments: Iterable[dict]) -> Iterator[bytes]:
+    """The text of ordered fragments, with a comma for every empty cell between and after them."""
+    for (_, label, width), of_row in groupby(fragments, itemgetter("row_order", "label", "width")):
+        yield label.encode()
+        reached = 0
+        for fragment in of_row:
+            yield b"," * (fragment["first"] - reached) + fragment["text"].encode()
+            reached = fragment["last"]
+        yield b"," * (width - reached) + b"\n"
 
 
 def write_wide_csv(
@@ -25,52 +39,54 @@ def write_wide_csv(
     folder: str,
     tables: Sequence[str],
     row_header: str,
-    sheet_columns: int = SHEET_COLUMNS,
+    fragment_columns: int = FRAGMENT_COLUMNS,
 ) -> None:
-    """Write each of ``tables`` to ``<folder>/<table>.csv``.
+    """Write each of ``tables`` to ``<folder>/<table>.csv``, however many columns it has.
 
     ``columns`` holds (table, column_no, label), numbered from 1 without gaps, and ``cells`` holds
     (table, row_order, row_label, column_no, value). A cell without a row stays empty.
 
-    A table with more than ``sheet_columns`` columns continues in ``<table>.2.csv`` and so on.
-    That bounds the cells gathered into one line and lets sheets be written in parallel.
+    A table is a folder of consecutive pieces, which executors write side by side. Each holds whole
+    lines and only the first a header, so in name order they are one CSV file.
     """
     header = columns.select(
-        "table", "column_no", F.lit(row_header).alias("row_label"), csv_field("label").alias("text")
+        "table", "column_no", F.lit(row_header).alias("label"), csv_field("label").alias("text")
     )
     body = cells.selectExpr(
-        "table", "column_no", "row_order", "string(row_label) AS row_label", "string(value) AS text"
+        "table", "column_no", "row_order", "string(row_label) AS label", "string(value) AS text"
     )
-    place = f"int((column_no - 1) % {sheet_columns}) + 1"
-    rows = (
+    commas = "repeat(',', int(cell.column_no - coalesce(get(cells, i - 1), cell).column_no))"
+    fragments = (
         body.unionByName(header, allowMissingColumns=True)
-        .withColumn("sheet", F.expr(f"(column_no - 1) DIV {sheet_columns} + 1"))
-        .groupBy("table", "sheet", "row_order", "row_label")
-        .agg(F.expr(f"sort_array(collect_list(struct({place} AS place, text))) AS cells"))
-    )
-    lines = rows.selectExpr(
-        "*", "max(element_at(cells, -1).place) OVER (PARTITION BY table, sheet) AS width"
-    ).selectExpr(
-        "table",
-        "sheet",
-        "row_order",
-        """concat(
-            row_label,
-            array_join(transform(cells, (cell, i) ->
-                repeat(',', cell.place - coalesce(get(cells, i - 1).place, 0)) || cell.text), ''),
-            repeat(',', width - element_at(cells, -1).place)) AS line""",
+        .groupBy("table", "row_order", "label", F.expr(f"column_no DIV {fragment_columns}"))
+        .agg(F.expr("sort_array(collect_list(struct(column_no, text))) AS cells"))
+        .selectExpr(
+            "table",
+            "row_order",
+            "label",
+            "cells[0].column_no AS first",
+            "element_at(cells, -1).column_no AS last",
+            f"array_join(transform(cells, (cell, i) -> concat_ws('', {commas}, cell.text)), '') text",
+        )
     )
+    # One row per table is broadcast.
+    widths = columns.groupBy("table").agg(F.max("column_no").alias("width"))
+    target = Folder(cells.sparkSession, folder)
+    uri = target.uri
 
-    # The header has no row_order, and nulls sort first.
-    parts = f"_parts-{uuid.uuid4().hex[:8]}"
-    in_order = lines.sortWithinPartitions("table", "sheet", "row_order").drop("row_order")
-    writer = in_order.write.option("maxRecordsPerFile", 0).partitionBy("table", "sheet")
-    writer.text(f"{folder}/{parts}")
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = f"part-{TaskContext.get().partitionId():05d}.csv"
+        ordered = (fragment for batch in batches for fragment in batch.to_pylist())
+        for table, of_table in groupby(ordered, itemgetter("table")):
+            write_from_task(f"{uri}/{table}.csv", piece, _line_bytes(of_table))
+            yield pa.record_batch({"table": [table]})
 
-    target = Folder(cells.sparkSession, folder)
-    for part in target.find(f"{parts}/table=*/sheet=*/part-*"):
-        table, sheet = (piece.partition("=")[2] for piece in part.split("/")[1:3])
-        target.move(part, f"{table}.csv" if sheet == "1" else f"{table}.{sheet}.csv")
-    for table in tables:
-        if not target.exists(f"{table}.csv"):
-            target.write_text(f"{table}.csv", f"{row_header}\n")
+    # The header has no row_order, and nulls sort first.
+    ranged = fragments.join(F.broadcast(widths), "table").repartitionByRange("table", "row_order")
+    pieces = ranged.sortWithinPartitions("table", "row_order", "first").mapInArrow(
+        write, "table string"
+    )
+    for table in set(tables) - {table for (table,) in pieces.collect()}:
+        Folder(cells.sparkSession, f"{folder}/{table}.csv").write_text(
+            "part-00000.csv", f"{row_header}\n"
+        )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandcast.cluster import shuffle_width
 from demandcast.functions.dates import plain_timestamp, serial_timestamp
-from demandcast.sources.files import empty_files, read_files, unpack_files
+from demandcast.sources.files import passed_over_files, read_files, unpack_files
 from demandcast.sources.xlsx import read_columns
 
 SUFFIX = ".xlsx"
 
-# Headers of the two columns that a sales sheet must have.
-TIME_HEADER = "timestamp"
-MENU_HEADER = "menu"
+# The usual headers of the two columns that a sales sheet must have: its time and its menu.
+HEADERS = ("timestamp", "menu")
+
+Headers = tuple[str, str]
 
 _ROW = pa.struct(
     {"row_no": pa.int32(), "time": pa.string(), "is_serial": pa.bool_(), "menu": pa.string()}
@@ -35,15 +37,19 @@ _WORKBOOK = pa.schema(
 _BATCH_ROWS = 20_000
 
 
-def _decode(workbook_id: int, file_path: str, content: bytes) -> pa.RecordBatch:
+def _decode(
+    headers: Headers, workbook_id: int, file_path: str, content: bytes | None
+) -> pa.RecordBatch:
     def record(status, problem=None, from_1904=None, rows=()):
         values = (workbook_id, status, problem, from_1904, [None, *rows])
         return pa.record_batch([[value] for value in values], schema=_WORKBOOK)
 
+    if content is None:
+        return record("not_a_workbook", f"{file_path}: the name does not end in {SUFFIX}")
     try:
-        sheet = read_columns(content, TIME_HEADER, MENU_HEADER)
+        sheet = read_columns(content, *headers)
         if sheet.rows is None:
-            return record("no_header", f"{file_path}: row 1 lacks {TIME_HEADER} or {MENU_HEADER}")
+            return record("no_header", f"{file_path}: row 1 lacks {' or '.join(headers)}")
         rows = [
             (row_no, *(time or (None, False)), menu and menu.text)
             for row_no, time, menu in sheet.rows
@@ -56,11 +62,13 @@ def _decode(workbook_id: int, file_path: str, content: bytes) -> pa.RecordBatch:
         return record("unreadable", f"{file_path}: {error!r}")
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    headers: Headers, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     pending, rows = [], 0
     for batch in batches:
         for file in zip(*batch.columns):
-            pending.append(_decode(*(value.as_py() for value in file)))
+            pending.append(_decode(headers, *(value.as_py() for value in file)))
             rows += len(pending[-1]["rows"].values)
             if rows >= _BATCH_ROWS:
                 yield pa.concat_batches(pending)
@@ -69,11 +77,12 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.concat_batches(pending)
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def decode_workbooks(files: DataFrame, headers: Headers = HEADERS) -> DataFrame:
     """(workbook_id, status, problem, row_no, sold_at, menu) from (file_id, file_path, content).
 
     Every file gives one row with a null ``row_no``, so that broken and empty workbooks stay
-    visible, and then its data rows. ``status`` is ``ok``, ``no_header`` or ``unreadable``.
+    visible, and then its data rows. ``status`` is ``ok``, ``no_header``, ``unreadable`` or, for
+    a file without content, ``not_a_workbook``.
 
     A workbook cannot be split, but the format limits it to about a million rows. Its compressed
     bytes are cheap to shuffle next to the cost of parsing them, so files are first spread evenly.
@@ -81,7 +90,8 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     balanced = files.select("file_id", "file_path", "content").repartition(
         shuffle_width(files.sparkSession), "file_id"
     )
-    cells = balanced.mapInArrow(_decode_batches, from_arrow_schema(_WORKBOOK)).selectExpr(
+    decode = partial(_decode_batches, headers)
+    cells = balanced.mapInArrow(decode, from_arrow_schema(_WORKBOOK)).selectExpr(
         "workbook_id", "status", "problem", "from_1904", "inline_outer(rows)"
     )
     cells = cells.withColumn("serial", F.expr("IF(is_serial, try_cast(time AS DOUBLE), NULL)"))
@@ -91,10 +101,14 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     )
 
 
-def read_sales_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """``decode_workbooks`` over every XLSX file below ``folder``, empty ones included."""
-    files = read_files(spark, folder, SUFFIX).unionByName(empty_files(spark, folder, SUFFIX))
-    return decode_workbooks(files)
+def read_sales_workbooks(
+    spark: SparkSession, folder: str, ids_in_names: bool = False, headers: Headers = HEADERS
+) -> DataFrame:
+    """``decode_workbooks`` over every file below ``folder``, whatever its name or size."""
+    usual, others = (
+        read(spark, folder, SUFFIX, ids_in_names) for read in (read_files, passed_over_files)
+    )
+    return decode_workbooks(usual.unionByName(others), headers)
 
 
 def uploads_as_files(uploads: DataFrame, *extra: str) -> DataFrame:
@@ -109,5 +123,5 @@ def uploads_as_files(uploads: DataFrame, *extra: str) -> DataFrame:
 
 
 def unpack_uploads(uploads: DataFrame, folder: str) -> None:
-    """Restore an archive table of uploads as a folder of XLSX files that keep their ids."""
+    """Restore an archive table of uploads as a folder of XLSX files with ``ids_in_names``."""
     unpack_files(uploads_as_files(uploads), folder)

@@ -1,6 +1,6 @@
 """Streaming jobs over folders that sales, forecasts and workbooks land in.
 
-No row is ever too late here, so no watermark could expire anything from Spark's state store.
-The jobs keep their state in stored tables instead, where a batch touches only the months it has
-rows for and commits its changes together with its batch id.
+No row is ever too late here, so no job has a watermark. Aggregates live in stored tables, where a
+batch touches only the days it has rows for and commits its changes together with its batch id.
+The sales that were already passed on are keys in Spark's RocksDB state store.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.cluster import materialize, run_together
-from demandcast.functions.dates import date_sql, month_number, month_of
+from demandcast.functions.dates import date_sql, day_number, number_of
 from demandcast.models.scoring import flatten_forecasts, point_and_band, score_windows
 from demandcast.models.store import SavedModel
 from demandcast.operators.calendar import Span, time_bounds
@@ -24,7 +24,7 @@ class LiveForecast(Ledger):
     """Every menu's coming days, scored again after each batch of sales.
 
     A batch can move the last sale date, which shifts the history of all menus. So all are scored
-    again, but only from the months that the history covers and one row of dates per menu.
+    again, but only from the days that the history covers and one row of dates per menu.
     """
 
     columns = tuple(SALES)
@@ -36,7 +36,7 @@ class LiveForecast(Ledger):
         menus = {"menu": "string", "first_date": "date", "last_date": "date"}
         forecasts = {"menu": "string", "step": "int", "forecast_date": "date"}
         forecasts |= dict.fromkeys(self._ranks, "double")
-        self.counts = StoredTable(spark, f"{path}/counts", DAILY_COUNTS, month_number("sale_date"))
+        self.counts = StoredTable(spark, f"{path}/counts", DAILY_COUNTS, day_number("sale_date"))
         self.menus = StoredTable(spark, f"{path}/menus", menus)
         self.forecasts = StoredTable(spark, f"{path}/forecasts", forecasts)
 
@@ -60,7 +60,7 @@ class LiveForecast(Ledger):
         model = self._saved.model
         days = [span.last - timedelta(back) for back in range(model.spec.history)]
         start = date_sql(days[-1])
-        recent = self.counts.read({month_of(day) for day in days}).where(f"sale_date >= {start}")
+        recent = self.counts.read({number_of(day) for day in days}).where(f"sale_date >= {start}")
         # A count of 0 on the history's first day makes the series of every older menu start there.
         older = self.menus.read().where(f"first_date < {start}")
         openers = older.selectExpr("menu", f"{start} AS sale_date", "0L AS sold_quantity")
@@ -87,7 +87,7 @@ class BandBreaches(Ledger):
             bands.selectExpr("menu", "forecast_date AS sale_date", "forecast_id", "p90")
         )
         schema = {**DAILY_COUNTS, "forecast_id": "bigint", "p90": "double", "alert_batch": "string"}
-        self.watched = StoredTable(spark, f"{path}/watched", schema, month_number("sale_date"))
+        self.watched = StoredTable(spark, f"{path}/watched", schema, day_number("sale_date"))
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
         def merge(watched: DataFrame) -> DataFrame:
@@ -101,9 +101,8 @@ class BandBreaches(Ledger):
             return days.withColumn("alert_batch", F.when(F.expr("sold_quantity > p90"), raised))
 
         banded = daily_counts(rows).join(self._bands, ["menu", "sale_date"])
-        changes = banded.selectExpr("*", "string(NULL) AS alert_batch")
-        months = self.watched.partitions_of(usable_sales(rows))
-        self.watched.upsert(batch_id, changes, merge, months)
+        changes = materialize(banded.selectExpr("*", "string(NULL) AS alert_batch"))
+        self.watched.upsert(batch_id, changes, merge, self.watched.partitions_of(changes))
 
     def read(self) -> DataFrame:
         return self.watched.read().where("alert_batch IS NOT NULL")
@@ -134,9 +133,9 @@ class ForecastErrors(Ledger):
             "mae": "double",
             "units": "bigint",
         }
-        month = month_number("forecast_date")
-        self.pairs = StoredTable(spark, f"{path}/pairs", pairs, month)
-        self.days = StoredTable(spark, f"{path}/days", days, month)
+        day = day_number("forecast_date")
+        self.pairs = StoredTable(spark, f"{path}/pairs", pairs, day)
+        self.days = StoredTable(spark, f"{path}/days", days, day)
 
     @staticmethod
     def events(sales: DataFrame, forecast_rows: DataFrame) -> DataFrame:
@@ -149,13 +148,12 @@ class ForecastErrors(Ledger):
         return issued.unionByName(sold, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
-        months = self.pairs.partitions_of(rows)
         # The merge has to sort its input, so sales are first counted in a hash table.
-        counted = rows.groupBy("menu", "forecast_date", "forecast").agg(
-            F.sum("actual").alias("actual")
-        )
-        self.pairs.upsert(batch_id, counted, self._merge, months)
-        revised = self.pairs.read(months).groupBy("forecast_date")
+        grouped = rows.groupBy("menu", "forecast_date", "forecast")
+        counted = materialize(grouped.agg(F.sum("actual").alias("actual")))
+        touched = self.pairs.partitions_of(counted)
+        self.pairs.upsert(batch_id, counted, self._merge, touched)
+        revised = self.pairs.read(touched).groupBy("forecast_date")
         days = revised.agg(
             F.expr("count(forecast) AS menus"),
             F.expr("sum(forecast.predicted_quantity) AS forecast_total"),
@@ -163,7 +161,7 @@ class ForecastErrors(Ledger):
             F.expr("avg(abs(actual - forecast.predicted_quantity)) AS mae"),
             F.expr("sum(actual) AS units"),
         )
-        self.days.replace(batch_id, days, months)
+        self.days.replace(batch_id, days, touched)
 
     @staticmethod
     def _merge(events: DataFrame) -> DataFrame:

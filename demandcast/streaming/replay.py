@@ -23,21 +23,14 @@ class Replay:
 
     stream: DataFrame
     inbox: str
-    staging: Folder | None = None
+    staging: Folder
 
     @classmethod
     def of_table(
         cls, spark: SparkSession, path: str, table: str, arrival_col: str, batches: int = 3
     ) -> Replay:
-        """Replay the declared ``table`` that is stored at ``path``.
-
-        A folder with enough files is streamed where it lies. A smaller table is first written
-        out as batches in order of arrival.
-        """
-        stored, files = spark.read.parquet(path), Folder(spark, path).count("[^._]*.parquet")
-        if files >= batches and set(TABLES[table].items()) <= set(stored.dtypes):
-            return cls(watch_table(spark, path, table, files // batches), path)
-        rows, staging = conform(stored, TABLES[table], table), _staging(spark)
+        """Replay the declared ``table`` at ``path`` in order of arrival, whatever its layout."""
+        rows, staging = conform(spark.read.parquet(path), TABLES[table], table), _staging(spark)
         numbered = rows.selectExpr("*", f"{_batch_number(rows, arrival_col, batches)} AS batch")
         numbered.write.parquet(f"{staging.path}/waiting", partitionBy="batch")
         inbox = f"{staging.path}/inbox"
@@ -52,11 +45,11 @@ class Replay:
         files = uploads_as_files(uploads, f"{subfolder} AS subfolder")
         unpack_files(files, f"{staging.path}/waiting")
         inbox = f"{staging.path}/inbox"
-        return cls(watch_files(spark, inbox, SUFFIX), inbox, staging)
+        return cls(watch_files(spark, inbox, SUFFIX, ids_in_names=True), inbox, staging)
 
     def deliver(self) -> bool:
         """Move the next batch into the inbox; false if none was waiting."""
-        waiting = self.staging.find("waiting/batch=*") if self.staging else []
+        waiting = self.staging.find("waiting/batch=*")
         if waiting:
             self.staging.move(waiting[0], waiting[0].replace("waiting/batch=", "inbox/", 1))
         return bool(waiting)

@@ -9,6 +9,21 @@ from demandcast.plans.incremental import Ledger
 from demandcast.sources.files import WATCH_OPTIONS
 from demandcast.sources.tables import TABLES, ddl
 
+_STATE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Unless the session has chosen otherwise, hold state in RocksDB and save only its changes."""
+    for key, value in _STATE_ON_DISK.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def watch_table(
     spark: SparkSession, inbox: str, table: str, batch_files: int | None = None

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandcast.cluster import cached, run_together
-from demandcast.functions.dates import month_number
+from demandcast.functions.dates import day_number
 from demandcast.operators.sales import add_counts, dropped_sales, single_counts, usable_sales
 from demandcast.operators.uploads import skipped_workbooks, workbook_counts
 from demandcast.plans.incremental import DAILY_COUNTS, Ledger
-from demandcast.sources.files import empty_files
-from demandcast.sources.stored_table import BatchId, StoredTable
+from demandcast.sources.files import passed_over_files
+from demandcast.sources.stored_table import AppendedTable, BatchId, StoredTable
 from demandcast.sources.tables import SALES, TABLES, Schema, ddl
 from demandcast.sources.workbooks import SUFFIX, decode_workbooks
-from demandcast.streaming.runner import resumable
+from demandcast.streaming.runner import keep_state_on_disk, resumable
 
 # The two tables that sales are sorted into by their delay in days.
 _ARRIVALS = {"on_time": "delay <= 0", "late": "delay > 0"}
 _DELAYED: Schema = {**TABLES["units_sold"], "sale_date": "date", "delay": "int"}
+_UNIQUE: Schema = {"sale_id": "bigint", **SALES}
 
 
 class LiveCounts(Ledger):
@@ -29,8 +32,8 @@ class LiveCounts(Ledger):
         super().__init__(path)
         counts = {**DAILY_COUNTS, "last_sold_at": "timestamp_ntz"}
         dropped = {**TABLES["units_sold"], "reason": "string"}
-        self.counts = StoredTable(spark, f"{path}/counts", counts, month_number("sale_date"))
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", dropped)
+        self.counts = StoredTable(spark, f"{path}/counts", counts, day_number("sale_date"))
+        self.quarantine = AppendedTable(spark, f"{path}/quarantine", dropped)
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
         changes = single_counts(rows, "sold_at AS last_sold_at")
@@ -48,59 +51,56 @@ class LiveCounts(Ledger):
         return self.counts.read()
 
 
-class UniqueSales(Ledger):
-    """Each sale once, however often and however late a till sends it again.
+def pass_unique_sales(sales: DataFrame, path: str, drain: bool = False) -> StreamingQuery:
+    """Append each sale to the table at ``path`` once, however late a till sends it again.
 
-    A repeat has the same time of sale, so a batch is compared only with the months it touches.
-    If it has at most ``broadcast_rows`` rows, its ids first sift those months where they lie, and
-    only likely repeats are shuffled.
+    Sales seen so far are keys in the state store, so a batch costs one lookup per arriving row
+    and never reads the stored table.
     """
+    keep_state_on_disk(sales.sparkSession)
+    unique = usable_sales(sales).select(*_UNIQUE).dropDuplicates()
+    return resumable(unique, path, drain).start(path, "parquet")
 
-    columns = ("sale_id", *SALES)
 
-    def __init__(self, spark: SparkSession, path: str, broadcast_rows: int = 1_000_000) -> None:
-        super().__init__(path)
-        self._broadcast_rows = broadcast_rows
-        schema = {"sale_id": "bigint", **SALES}
-        self.sales = StoredTable(spark, f"{path}/sales", schema, month_number("sold_at"))
-
-    def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
-        arrived = usable_sales(rows).select(*self.columns)
-        months = dict(arrived.groupBy(month_number("sold_at")).count().collect())
-        known = self.sales.read(months)
-        if sum(months.values()) <= self._broadcast_rows:
-            known = known.join(F.broadcast(arrived.select("sale_id")), "sale_id", "left_semi")
-        self.sales.append(batch_id, arrived.distinct().join(known, list(self.columns), "left_anti"))
-
-    def read(self) -> DataFrame:
-        return self.sales.read()
+def unique_sales(spark: SparkSession, path: str) -> DataFrame:
+    """What ``pass_unique_sales`` has stored."""
+    return spark.read.schema(ddl(_UNIQUE)).parquet(path)
 
 
 class WorkbookCounts(Ledger):
-    """Daily counts of each workbook that ``watch_files`` finds in ``inbox``, and a quarantine."""
+    """Daily counts of each workbook that ``watch_files`` delivers, and a quarantine."""
 
-    def __init__(self, spark: SparkSession, path: str, inbox: str) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(path)
+        counts = {"workbook_id": "bigint", **DAILY_COUNTS}
         skipped = {"workbook_id": "bigint", "reason": "string", "problem": "string"}
-        self.counts = StoredTable(
-            spark, f"{path}/counts", {"workbook_id": "bigint", **DAILY_COUNTS}
-        )
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", skipped)
-        self._inbox = inbox
+        self._spark = spark
+        self.counts = AppendedTable(spark, f"{path}/counts", counts)
+        self.quarantine = AppendedTable(spark, f"{path}/quarantine", skipped)
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
-        spark = rows.sparkSession
-        # A stream never delivers a file without bytes, so those are looked up in the folder.
-        reported = self.quarantine.read().selectExpr("workbook_id AS file_id")
-        empty = empty_files(spark, self._inbox, SUFFIX).join(reported, "file_id", "left_anti")
-        with cached(decode_workbooks(rows.unionByName(empty))) as decoded:
+        with cached(decode_workbooks(rows)) as decoded:
             skipped = skipped_workbooks(decoded).hint("rebalance")
             run_together(
-                spark,
+                rows.sparkSession,
                 lambda: self.counts.append(batch_id, workbook_counts(decoded)),
                 lambda: self.quarantine.append(batch_id, skipped),
             )
 
+    def sweep(self, inbox: str, ids_in_names: bool = False) -> None:
+        """Count or quarantine, once each, the files that no stream delivers, such as empty ones.
+
+        This lists the whole inbox, so it belongs on a slow schedule and not in every batch. It may
+        run beside the stream.
+        """
+        files = passed_over_files(self._spark, inbox, SUFFIX, ids_in_names)
+        with cached(decode_workbooks(files)) as decoded:
+            found = workbook_counts(decoded), skipped_workbooks(decoded)
+            for table, rows in zip((self.counts, self.quarantine), found):
+                if not rows.isEmpty():
+                    new = rows.join(table.read(), "workbook_id", "left_anti")
+                    table.append(f"sweep-{uuid.uuid4().hex}", new)
+
     def read(self) -> DataFrame:
         return self.counts.read()
 

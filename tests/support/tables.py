@@ -1,6 +1,7 @@
 """Small tables for tests, and ways to look at results."""
 
 import csv
+import io
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
@@ -88,3 +89,9 @@ def csv_lines(path):
         with part.open(newline="", encoding="utf-8") as stream:
             lines += list(csv.reader(stream))[1 if lines else 0 :]
     return lines
+
+
+def wide_lines(path):
+    """The records of a wide table, whose pieces in name order are one CSV file."""
+    text = b"".join(piece.read_bytes() for piece in sorted(Path(path).glob("part-*"))).decode()
+    return list(csv.reader(io.StringIO(text, newline="")))

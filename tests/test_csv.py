@@ -13,14 +13,23 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from demandcast.errors import DataQualityError
+from demandcast.operators.reports import WeekdaySummary
 from demandcast.plans.ingest import ingest_forecast_files
-from demandcast.plans.report import DETAIL_NAMES, chart_trends, export_forecasts, verify_export
+from demandcast.plans.report import (
+    DETAIL_NAMES,
+    chart_trends,
+    export_forecasts,
+    verify_export,
+    write_date_summaries,
+    write_weekday_summary,
+)
+from demandcast.sources.files import read_files
 from demandcast.sources.forecast_csv import FORECAST_CSV, parse_forecast_files, write_forecast_csv
 from demandcast.sources.publishing import published
 from demandcast.sources.wide_csv import write_wide_csv
 from tests.support import brute_force, restaurant
 from tests.support.catalog import QUERIES
-from tests.support.tables import csv_lines, day, rows, table
+from tests.support.tables import csv_lines, day, rows, table, wide_lines
 
 HEADER = "menu_id,time_idx,predicted_quantity,p10,p90,menu,date\n"
 GOOD = "1,2,3.5,1,4,tea,2025-01-06"
@@ -184,7 +193,9 @@ def test_verification_fails_without_files(spark, output):
         verify_export(forecasts(spark, ["a"]), output)
 
 
-def test_wide_tables_keep_names_order_and_holes_across_sheets(spark, output):
+@pytest.mark.parametrize("fragment_columns", [1, 7, 1024])
+def test_wide_tables_keep_names_order_and_holes(spark, output, configure, fragment_columns):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     labels = ["date", "", *restaurant.MENUS]
     values = {
         (row, column): row + column / 4
@@ -203,15 +214,49 @@ def test_wide_tables_keep_names_order_and_holes_across_sheets(spark, output):
         ],
         "table string, row_order int, row_label string, column_no long, value double",
     )
-    write_wide_csv(columns, cells, output, ["sums", "blank"], "date", sheet_columns=7)
-
-    sheets = {"sums.csv": range(7), "sums.2.csv": range(7, 14), "sums.3.csv": [14]}
-    assert {path.name for path in Path(output).glob("*.csv")} == {"blank.csv", *sheets}
-    assert csv_lines(f"{output}/blank.csv") == [["date"]]
-    for name, shown in sheets.items():
-        lines = [
-            [f"day {row}", *(str(values.get((row, column), "")) for column in shown)]
-            for row in range(12)
-        ]
-        header = ["date", *(labels[column] for column in shown)]
-        assert csv_lines(f"{output}/{name}") == [header, *(line for line in lines if any(line[1:]))]
+    write_wide_csv(columns, cells, output, ["sums", "blank"], "date", fragment_columns)
+
+    lines = [
+        [f"day {row}", *(str(values.get((row, column), "")) for column in range(15))]
+        for row in range(12)
+    ]
+    assert {path.name for path in Path(output).iterdir()} == {"blank.csv", "sums.csv"}
+    assert len(list(Path(output).glob("sums.csv/part-*"))) > 1
+    assert wide_lines(f"{output}/blank.csv") == [["date"]]
+    assert wide_lines(f"{output}/sums.csv") == [["date", *labels], *lines]
+
+
+def test_twenty_thousand_menus_stay_one_table(spark, output):
+    menus = [f"menu {number:05d}" for number in range(20_000)]
+    cells = spark.range(len(menus)).selectExpr(
+        "format_string('menu %05d', id) AS menu",
+        f"date_add(DATE'{day(0)}', int(id % 2)) AS forecast_date",
+        "double(id) AS predicted_quantity",
+        "'week' AS report",
+    )
+    write_weekday_summary(WeekdaySummary.of(cells), output)
+    write_date_summaries(cells, output, ["week"], {"summary": "predicted_quantity"})
+
+    header, monday, *others = wide_lines(f"{output}/weekday_menu_summary.csv")
+    sums = [number * (1 - number % 2) for number in range(len(menus))]
+    assert header == ["weekday", *menus, "Total"] and len(others) == 6
+    assert list(map(float, monday[1:])) == [*sums, sum(sums)]
+    header, *lines = wide_lines(f"{output}/next_week_summary.csv")
+    assert header == ["date", *menus]
+    assert lines == [
+        [str(day(odd)), *(f"{n}.0" if n % 2 == odd else "" for n in range(len(menus)))]
+        for odd in (0, 1)
+    ]
+
+
+def test_records_are_numbered_on_through_the_parts_of_a_file(spark, tmp_path):
+    names = [f"menu {number:02d}" for number in range(40)]
+    in_parts = forecasts(spark, names).repartitionByRange(4, "menu").sortWithinPartitions("menu")
+    write_forecast_csv(in_parts, str(tmp_path / "predictions.csv"))
+    (tmp_path / "whole.csv").write_text(f"{HEADER}{GOOD}")
+    records = parse_forecast_files(read_files(spark, str(tmp_path)))
+    assert records.select("file_id").distinct().count() == 2
+    assert rows(records, "file_name", "record_no", "menu") == [
+        *(("predictions.csv", number, name) for number, name in enumerate(names, 1)),
+        ("whole.csv", 1, "tea"),
+    ]

@@ -1,5 +1,6 @@
-"""Every ready-made query against its SQL definition, and on tables without rows."""
+"""Every ready-made query against its SQL definition or plain loops, and on tables without rows."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -8,16 +9,17 @@ import pyarrow as pa
 import pytest
 
 from demandcast.sources.tables import TABLES, table_path
-from tests.support import restaurant
+from tests.support import plain_queries, restaurant
 from tests.support.catalog import QUERIES, SQL_DEFINITIONS
 from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="module")
-def folders(odd_tables, sample_tables, tmp_path_factory):
+def folders(odd_tables, tmp_path_factory):
     weights = restaurant.TABLES["model_weights"]
     empty = write_tables(tmp_path_factory.mktemp("empty"), model_weights=weights)
-    return {"odd": odd_tables, "sample": sample_tables, "empty": empty}
+    made_up, given = {"odd": odd_tables, "empty": empty}, os.environ.get("TEST_DATA_DIR")
+    return made_up | ({"sample": os.path.join(given, "sf0.001")} if given else {})
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +27,7 @@ def results(request, spark, folders):
     """Results by query and folder. Small jobs mostly wait, so they run side by side."""
     wanted = {}
     for item in request.session.items:
-        if item.module is request.module:
+        if item.module is request.module and "results" in item.fixturenames:
             name, data = item.callspec.params["name"], item.callspec.params.get("data")
             wanted |= dict.fromkeys([(name, data)] if data else [(name, "empty"), (name, "odd")])
 
@@ -33,7 +35,7 @@ def results(request, spark, folders):
         return QUERIES[name](spark, folders[data]).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
-        yield {key: pool.submit(run, *key) for key in wanted}
+        yield {key: pool.submit(run, *key) for key in wanted if key[1] in folders}
         pool.shutdown(cancel_futures=True)
 
 
@@ -55,6 +57,8 @@ def in_order(result):
 @pytest.mark.parametrize("data", ["odd", "sample"])
 @pytest.mark.parametrize("name", SQL_DEFINITIONS)
 def test_query_matches_its_sql_definition(results, folders, name, data):
+    if data not in folders:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     with duckdb.connect() as database:
         for table in TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM '{table_path(folders[data], table)}'")
@@ -65,6 +69,31 @@ def test_query_matches_its_sql_definition(results, folders, name, data):
     pd.testing.assert_frame_equal(in_order(result), in_order(expected), rtol=1e-9, atol=1e-9)
 
 
+@pytest.mark.parametrize("data", ["odd"])
+@pytest.mark.parametrize("name", plain_queries.EXPECTED)
+def test_query_matches_plain_loops(results, name, data):
+    keys, values, calculate = plain_queries.EXPECTED[name]
+    expected = {row[: len(keys)]: row[len(keys) :] for row in calculate()}
+    result = results[name, data].result()
+    assert sorted(result.column_names) == sorted(keys + values)
+    assert result.num_rows == len(expected) > 0
+    for row in result.to_pylist():
+        own = expected.pop(tuple(row[key] for key in keys))
+        close = [pytest.approx(x, rel=1e-9, abs=1e-9) if isinstance(x, float) else x for x in own]
+        assert [row[value] for value in values] == close
+
+
+def test_the_made_up_tables_hold_the_cases_on_which_rules_turn():
+    lengths = {len(counts) for _, counts in plain_queries.SERIES.values()}
+    assert {1, 29, 30, 37, 59, 60} <= lengths
+    judged = list(plain_queries.judged(plain_queries.BANDED))
+    assert {row["lead"] for row in plain_queries.BANDED} > {row["lead"] for row, _ in judged}
+    assert any(row["p10"] == actual for row, actual in judged)
+    assert any(row["p90"] == actual for row, actual in judged)
+    places = [(when, value) for when, _, _, value, _ in plain_queries.top_menus_per_day()]
+    assert len(set(places)) < len(places)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows_and_the_usual_columns(results, name):
     result = results[name, "empty"].result()

@@ -6,10 +6,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from demandcast.cluster import materialize, run_together, scratch_folder, shared_folder
+from demandcast.cluster import (
+    materialize,
+    require_shared,
+    run_together,
+    scratch_folder,
+    shared_folder,
+)
 from demandcast.sources.files import read_files, unpack_files
 from demandcast.sources.publishing import CommitLog, publish, published
-from demandcast.sources.stored_table import StoredTable
+from demandcast.sources.storage import Folder
+from demandcast.sources.stored_table import AppendedTable, StoredTable
 from tests.support.tables import rows
 
 
@@ -35,6 +42,34 @@ def test_a_second_writer_cannot_take_the_same_commit(spark, output):
     assert CommitLog(spark, output).latest() == {"by": "first"}
 
 
+def test_expired_commits_change_nothing(spark, output):
+    # The log is made up as it stands once a retention rule has taken commits 1 and 3.
+    commits = Path(output, "_commits")
+    commits.mkdir(parents=True)
+    for number in (2, 4):
+        (commits / f"{number:08d}.json").write_text(f'{{"folder": "run {number}"}}')
+    assert published(spark, output) == f"{output}/run 4"
+    with publish(spark, output) as fifth:
+        assert "run-00000005" in fifth
+    assert published(spark, output) == fifth
+
+
+def test_an_appended_table_takes_each_batch_once(spark, output, monkeypatch):
+    def append(batch_id, size):
+        AppendedTable(spark, output, {"id": "bigint"}).append(batch_id, spark.range(size))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", stop)
+        append(0, 1)
+    assert AppendedTable(spark, output, {"id": "bigint"}).read().count() == 0
+    for batch_id, size in [(0, 1), ("a/b", 10), (0, 1), (1, 0), ("a/b", 10)]:
+        append(batch_id, size)
+    assert AppendedTable(spark, output, {"id": "bigint"}).read().count() == 11
+
+
 def totals(spark, path):
     return StoredTable(spark, path, {"key": "bigint", "total": "bigint"}, F.expr("int(key DIV 10)"))
 
@@ -86,7 +121,8 @@ def test_unpacked_files_keep_their_ids_names_and_bytes(spark, tmp_path, scheme):
     unpack_files(
         spark.createDataFrame(files, "file_id long, file_name string, content binary"), folder
     )
-    assert rows(read_files(spark, folder, ".csv"), "file_id", "file_name", "content") == files
+    found = read_files(spark, folder, ".csv", ids_in_names=True)
+    assert rows(found, "file_id", "file_name", "content") == files
 
 
 def test_a_repeated_unpacking_task_leaves_each_file_once(spark, output):
@@ -116,6 +152,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
             shared_folder(session(master))
 
 
+def test_a_local_folder_must_show_what_the_executors_wrote(spark, tmp_path, monkeypatch):
+    require_shared(spark, str(tmp_path / "mounted"))
+    monkeypatch.setattr(Folder, "count", lambda *_: 0)
+    with pytest.raises(RuntimeError, match="not shared by all executors"):
+        require_shared(spark, str(tmp_path / "private"))
+
+
 def test_concurrent_actions_return_in_order_and_pass_failures_on(spark):
     assert run_together(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):

@@ -2,15 +2,19 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import accumulate, product
 from statistics import median
 
 import numpy as np
 import pytest
 
+from demandcast.models.store import load_model
 from demandcast.operators.uploads import skipped_workbooks, workbook_rows
-from demandcast.plans.forecast import forecast_from_workbooks
+from demandcast.plans.forecast import forecast_from_workbooks, report_from_workbooks
 from demandcast.plans.incremental import WorkbookLedger
 from demandcast.plans.ingest import combine_sources, ingest_workbooks
+from demandcast.plans.train import train_from_workbooks
+from demandcast.settings import LEVELS, SeriesSpec
 from demandcast.sources.publishing import published
 from demandcast.sources.tables import read_table, table_path
 from demandcast.sources.workbooks import decode_workbooks
@@ -18,7 +22,16 @@ from tests.support import brute_force, restaurant
 from tests.support.catalog import QUERIES
 from tests.support.restaurant import UPLOADS
 from tests.support.spreadsheets import package, workbook
-from tests.support.tables import csv_lines, day, in_order, noon, rows, table
+from tests.support.tables import (
+    csv_lines,
+    day,
+    in_order,
+    noon,
+    rows,
+    table,
+    wide_lines,
+    write_tables,
+)
 
 READABLE = [upload for upload in UPLOADS if upload.status == "ok"]
 STANDING = {
@@ -170,8 +183,88 @@ def test_ingesting_a_folder_again_adds_no_row_twice(spark, outlet_folder, output
     assert rows(
         spark.read.parquet(f"{folder}/sales").groupBy("workbook_id").count(), "count"
     ) == [(32,)] * 2
-    ((reason, problem),) = rows(spark.read.parquet(f"{folder}/quarantine"), "reason", "problem")
-    assert reason == "unreadable" and "north/empty.xlsx" in problem
+    other, empty = rows(spark.read.parquet(f"{folder}/quarantine"), "reason", "problem")
+    assert other[0] == "not_a_workbook" and "north/a.txt" in other[1]
+    assert empty[0] == "unreadable" and "north/empty.xlsx" in empty[1]
+
+
+def test_no_file_of_a_folder_is_lost_or_merged(spark, tmp_path, output):
+    names = ["UP.XLSX", "_x.xlsx", ".y.xlsx", "_old/z.xlsx", "a/id7_may.xlsx", "b/id7_may.xlsx"]
+    names += ["c/part-00001-a.xlsx", "c/part-00002-a.xlsx", "_k=v/w.xlsx", "d/e/_f.Xlsx"]
+    for name in [*names, "empty.xlsx", "d/notes"]:
+        path = tmp_path / "uploads" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(workbook([(noon(0), name)]) if name in names else b"")
+    sold = ingest_workbooks(spark, str(tmp_path / "uploads"), output)
+    skipped = spark.read.parquet(f"{published(spark, output)}/quarantine")
+    assert rows(sold, "menu") == [(name,) for name in sorted(names)]
+    assert rows(skipped, "reason") == [("not_a_workbook",), ("unreadable",)]
+    assert len({*rows(sold, "workbook_id"), *rows(skipped, "workbook_id")}) == len(names) + 2
+
+
+def test_report_from_workbooks_matches_a_plain_calculation(spark, odd_tables):
+    first, series = brute_force.series(sale_records(STANDING.values()))
+    expected = []
+    for menu, (start, counts) in series.items():
+        for seen, step in product(range(30, len(counts) + 1), range(1, 8)):
+            origin, history = start + seen - 1, counts[seen - 30 : seen]
+            values = sorted(
+                max(0, w["intercept"] + w["trend_weight"] * (origin + step) + lags)
+                for w in restaurant.TABLES["model_weights"]
+                if (w["horizon_days"], w["step"]) == (7, step)
+                for lags in [np.dot(w["lag_weights"], history)]
+            )
+            place = menu, first + timedelta(origin), step, first + timedelta(origin + step)
+            expected.append((*place, seen + step > len(counts), *np.take(values, [3, 1, 5, 0, 6])))
+    assert rows(QUERIES["report_from_workbooks"](spark, odd_tables)) == sorted(expected)
+
+
+def test_a_model_from_workbooks_keeps_its_gap_policy_and_headers(spark, tmp_path, output):
+    week, carried = [4, 0, 0, 1, 0, 9, 0], [4, 4, 4, 1, 1, 9, 9]
+    sold = [(noon(number), "tea") for number in range(69) for _ in range(week[number % 7])]
+    uploads, model = tmp_path / "uploads", str(tmp_path / "model")
+    uploads.mkdir()
+    (uploads / "sales.xlsx").write_bytes(workbook([*sold, (None, "tea")], ("when", "dish")))
+    (uploads / "other.xlsx").write_bytes(workbook(sold))
+    spec = SeriesSpec(horizon=30, gap_policy="ffill", time_col="when", item_col="dish")
+
+    shown = train_from_workbooks(spark, str(uploads), model, spec).where("quantile_level = 0.5")
+    actuals = [(day(number), carried[number % 7], 0) for number in range(39, 69)]
+    assert rows(shown, "forecast_date", "actual", "menu_id") == actuals
+    saved = load_model(spark, model)
+    assert saved.model.spec == spec
+
+    chart = report_from_workbooks(spark, str(uploads), model, output)
+    history = np.array([[carried[number % 7] for number in range(39, 69)]], float)
+    expected = np.maximum(np.median(saved.model.predict(history, np.array([68])), axis=0), 0)
+    latest = rows(chart.where(f"origin_date = DATE'{day(68)}'"), "step", "predicted_quantity")
+    assert [value for _, value in latest] == pytest.approx(expected[0])
+    assert chart.count() == 40 * 30
+    for folder in (published(spark, model), published(spark, output)):
+        assert rows(spark.read.parquet(f"{folder}/skipped_workbooks"), "reason") == [("no_header",)]
+        assert rows(spark.read.parquet(f"{folder}/dropped_rows"), "reason") == [("no_time",)]
+
+
+def test_training_from_workbooks_beats_the_history_mean(spark, tmp_path):
+    random = np.random.default_rng(3)
+    pattern = np.resize([1, 1, 1, 1, 1, 3, 3], 100)
+    counts = {f"menu {size}": [1, *random.poisson(size * pattern / 2), 1] for size in range(1, 7)}
+    sold = [(noon(n), menu) for menu in counts for n, k in enumerate(counts[menu]) for _ in range(k)]
+    uploads = [
+        {"workbook_id": at, "file_path": "a", "uploaded_at": noon(at), "file_bytes": workbook(own)}
+        for at, own in enumerate([sold[:99], sold])
+    ]
+    tables = write_tables(tmp_path, sales_workbooks=uploads)
+    found = rows(QUERIES["train_from_workbooks"](spark, tables))
+    filled = {menu: list(accumulate(own, lambda last, n: n or last)) for menu, own in counts.items()}
+    assert [row[:5] for row in found] == [
+        (menu, step, level, day(71 + step), filled[menu][71 + step])
+        for menu, step, level in product(counts, range(1, 31), LEVELS)
+    ]
+    menus, _, levels, _, actual, forecast = map(np.array, zip(*found))
+    means = np.array([np.mean(filled[menu][42:72]) for menu in menus])
+    losses = [brute_force.pinball(actual, values, levels) for values in (forecast, means)]
+    assert losses[0] < 0.8 * losses[1]
 
 
 def test_forecast_from_a_folder_writes_files_and_accounts_for_losses(
@@ -181,8 +274,9 @@ def test_forecast_from_a_folder_writes_files_and_accounts_for_losses(
     folder = published(spark, output)
     forecasts = sorted(line[2:] for line in csv_lines(f"{folder}/forecast.csv")[1:])
     assert [when for when, _ in forecasts] == [str(day(number)) for number in range(30, 37)]
-    assert csv_lines(f"{folder}/next_week_summary.csv") == [["date", "tea"], *forecasts]
-    assert spark.read.parquet(f"{folder}/skipped_workbooks").count() == 1
+    assert wide_lines(f"{folder}/next_week_summary.csv") == [["date", "tea"], *forecasts]
+    skipped = rows(spark.read.parquet(f"{folder}/skipped_workbooks"), "reason")
+    assert skipped == [("not_a_workbook",), ("unreadable",)]
     dropped = rows(spark.read.parquet(f"{folder}/dropped_rows"), "reason", "count")
     assert dropped == [("no_menu", 1)] * 2 + [("no_time", 1)] * 2
 

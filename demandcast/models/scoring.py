@@ -47,7 +47,10 @@ def point_only(spec: SeriesSpec) -> Ranks:
 
 
 def usable_quantiles(
-    model: Forecaster, history: np.ndarray, origin_idx: np.ndarray, effects: np.ndarray | None = None
+    model: Forecaster,
+    history: np.ndarray,
+    origin_idx: np.ndarray,
+    effects: np.ndarray | None = None,
 ) -> np.ndarray:
     """A model's values floored at 0 and sorted by level, so that no band can cross.
 

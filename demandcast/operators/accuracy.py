@@ -164,7 +164,8 @@ def judged_steps(raw: DataFrame, dictionary: DataFrame, sales: DataFrame) -> Dat
     )
     keys = "menu_id", "forecast_date"
     dated = span.date_of("time_idx").alias("forecast_date")
-    hot, first_date = hot_keys_and(by_step(raw).select("menu_id", dated), keys, "min(forecast_date)")
+    days = by_step(raw).select("menu_id", dated)
+    hot, first_date = hot_keys_and(days, keys, "min(forecast_date)")
     counts = daily_counts(sales).where(f"sale_date >= {date_sql(first_date)}")
     actuals = counts.join(dictionary, "menu").selectExpr(
         "menu_id", "sale_date AS forecast_date", "sold_quantity AS actual"

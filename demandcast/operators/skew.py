@@ -25,7 +25,8 @@ def hot_keys_and(df: DataFrame, keys: Sequence[str], *aggregates: str) -> tuple:
     leading = f"approx_top_k(xxhash64({', '.join(keys)}), {math.ceil(1 / _HOT_SHARE)}, 1000)"
     found = for_sketching(df).selectExpr("count(*)", leading, *aggregates).collect()
     size, leaders, *values = found[0]
-    return [key for key, rows in leaders or () if rows >= max(size * _HOT_SHARE, _HOT_ROWS)], *values
+    least = max(size * _HOT_SHARE, _HOT_ROWS)
+    return [key for key, rows in leaders or () if rows >= least], *values
 
 
 def salted_lookup(

@@ -63,8 +63,8 @@ class WorkbookSales:
         With a ``register`` of (workbook_id, file_path, uploaded_at), the files carry those ids in
         their names, and only each path's last readable upload counts.
         """
-        registered = register is not None
-        decoded = materialize(read_sales_workbooks(spark, folder, registered, spec.columns(HEADERS)))
+        registered, headers = register is not None, spec.columns(HEADERS)
+        decoded = materialize(read_sales_workbooks(spark, folder, registered, headers))
         rows = workbook_rows(decoded)
         if registered:
             rows = rows.join(standing_workbooks(decoded, register), "workbook_id", "left_semi")

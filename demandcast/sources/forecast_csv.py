@@ -114,7 +114,8 @@ def _split_records(files: DataFrame) -> DataFrame:
         starts = sizes.selectExpr(*place, f"{rows_before('size', ['file_id'], ['part'])} AS start")
         numbered_on = F.expr("int(pos + coalesce(start, 0))")
         records = records.join(starts, place, "left").withColumn("pos", numbered_on)
-    dealt = records.repartition(shuffle_width(files.sparkSession), "file_id", F.expr("pos DIV 1024"))
+    block = F.expr("pos DIV 1024")
+    dealt = records.repartition(shuffle_width(files.sparkSession), "file_id", block)
     return dealt.selectExpr("file_id", "file_name", "pos + 1 AS record_no", "col AS record_text")
 
 

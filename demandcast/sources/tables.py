@@ -41,6 +41,7 @@ TABLES: Mapping[str, Schema] = {
         "trend_weight": "double",
         "lag_weights": "array<double>",
     },
+    "network_weights": {"matrix_name": "string", "row_no": "int", "weights": "array<double>"},
     "raw_predictions": {
         "window_id": "bigint",
         "menu_id": "bigint",

@@ -56,6 +56,7 @@ def write_wide_csv(
         "table", "column_no", "row_order", "string(row_label) AS label", "string(value) AS text"
     )
     commas = "repeat(',', int(cell.column_no - coalesce(get(cells, i - 1), cell).column_no))"
+    field = f"concat_ws('', {commas}, cell.text)"
     fragments = (
         body.unionByName(header, allowMissingColumns=True)
         .groupBy("table", "row_order", "label", F.expr(f"column_no DIV {fragment_columns}"))
@@ -66,7 +67,7 @@ def write_wide_csv(
             "label",
             "cells[0].column_no AS first",
             "element_at(cells, -1).column_no AS last",
-            f"array_join(transform(cells, (cell, i) -> concat_ws('', {commas}, cell.text)), '') text",
+            f"array_join(transform(cells, (cell, i) -> {field}), '') AS text",
         )
     )
     # One row per table is broadcast.

@@ -32,8 +32,6 @@ def spark(tmp_path_factory):
             # Tiny jobs spend their time compiling; these keep that cheap.
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
             # Some tests count the rows that a job reads.
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),

@@ -56,7 +56,7 @@ WEIGHTS = grouped(((row["horizon_days"], row["step"]), row) for row in TABLES["m
 
 def week_forecast(history, origin, model=7):
     def value(row):
-        lags = sum(weight * count for weight, count in zip(row["lag_weights"], history, strict=True))
+        lags = math.sumprod(row["lag_weights"], history)
         return row["intercept"] + row["trend_weight"] * (origin + row["step"]) + lags
 
     return [max(0, median(map(value, WEIGHTS[model, step]))) for step in STEPS]
@@ -89,7 +89,7 @@ def judged(forecasts):
 @returns("cutoff_date step | menus mae rmse coverage")
 def rolling_origin_backtest():
     for cutoff, step in product((LAST - 7, LAST - 14, LAST - 21, LAST - 28), STEPS):
-        cases = [(origin, sum(past), targets[step - 1]) for _, origin, _, past, targets in windows()]
+        cases = [(origin, sum(past), week[step - 1]) for _, origin, _, past, week in windows()]
         residuals = [30 * actual - total for origin, total, actual in cases if origin + 7 <= cutoff]
         offsets = [brute_force.quantile(residuals, level) for level in (0.1, 0.5, 0.9)]
         tested = [
@@ -107,9 +107,9 @@ def rolling_origin_backtest():
 def choose_history_length():
     scores, cutoff = [], LAST - 28
     for size in (7, 14, 30, 60):
-        known = [(sum(past), aims) for _, origin, _, past, aims in windows(size) if origin + 7 <= cutoff]
+        known = [(sum(past), week) for _, at, _, past, week in windows(size) if at + 7 <= cutoff]
         offsets = [
-            brute_force.quantile([size * aims[at] - total for total, aims in known], 0.5)
+            brute_force.quantile([size * week[at] - total for total, week in known], 0.5)
             for at in range(7)
         ]
         errors = [
@@ -150,7 +150,9 @@ def restate_forecasts_for_late_sales():
 
 @returns(f"menu | window_count {LEVEL_NAMES}")
 def week_total_quantiles():
-    by_menu = grouped((menu, 30 * sum(week) - 7 * sum(past)) for menu, _, _, past, week in windows())
+    by_menu = grouped(
+        (menu, 30 * sum(week) - 7 * sum(past)) for menu, _, _, past, week in windows()
+    )
     for menu, residuals in by_menu.items():
         recent = 7 * sum(SERIES[menu][1][-30:])
         totals = (max(0, recent + brute_force.quantile(residuals, q)) / 30 for q in LEVELS)
@@ -195,7 +197,8 @@ def compare_gap_policies():
 @returns("forecast_id | menu forecast_date lead_days margin new_low new_high")
 def recalibrate_bands():
     scores = grouped(
-        (row["lead"], max(row["p10"] - actual, actual - row["p90"])) for row, actual in judged(BANDED)
+        (row["lead"], max(row["p10"] - actual, actual - row["p90"]))
+        for row, actual in judged(BANDED)
     )
     for row in BANDED:
         if row["forecast_date"] > day(LAST):
@@ -221,7 +224,8 @@ def skill_vs_seasonal_naive():
     for row, actual in judged(FORECASTS):
         if 1 <= row["lead"] <= 7 and row["forecast_date"] >= day(7):
             naive = SOLD[row["menu"], row["forecast_date"] - timedelta(7)]
-            errors[row["menu"]].append((abs(row["predicted_quantity"] - actual), abs(naive - actual)))
+            guesses = row["predicted_quantity"], naive
+            errors[row["menu"]].append([abs(guess - actual) for guess in guesses])
     for menu, own in errors.items():
         model, naive = map(fmean, zip(*own))
         yield menu, len(own), model, naive, model / naive if naive else None

@@ -222,6 +222,21 @@ def _forecast_files():
     ]
 
 
+def _network_weights():
+    random = Random(8)
+    shapes = {"encoder": (64, 19), "decoder": (64, 18), "output": (7, 33)}
+    shapes |= dict.fromkeys(("query", "key", "value"), (16, 16))
+    return [
+        {
+            "matrix_name": name,
+            "row_no": row_no,
+            "weights": [random.gauss(0, 0.002 if at == width - 18 else 0.5) for at in range(width)],
+        }
+        for name, (height, width) in shapes.items()
+        for row_no in range(height, 0, -1)
+    ]
+
+
 UNITS_SOLD = _units_sold()
 UPLOADS = _uploads()
 TABLES = {
@@ -230,6 +245,7 @@ TABLES = {
     "sheet_rows": _sheet_rows(),
     "menu_codes": [{"menu_id": menu_id, "menu": menu} for menu_id, menu in LISTED.items()],
     "model_weights": _model_weights(),
+    "network_weights": _network_weights(),
     "raw_predictions": _raw_predictions(),
     "forecast_rows": _forecast_rows(),
     "forecast_files": _forecast_files(),

@@ -16,8 +16,8 @@ from tests.support.tables import write_tables
 
 @pytest.fixture(scope="module")
 def folders(odd_tables, tmp_path_factory):
-    weights = restaurant.TABLES["model_weights"]
-    empty = write_tables(tmp_path_factory.mktemp("empty"), model_weights=weights)
+    weights = {name: restaurant.TABLES[name] for name in ("model_weights", "network_weights")}
+    empty = write_tables(tmp_path_factory.mktemp("empty"), **weights)
     made_up, given = {"odd": odd_tables, "empty": empty}, os.environ.get("TEST_DATA_DIR")
     return made_up | ({"sample": os.path.join(given, "sf0.001")} if given else {})
 

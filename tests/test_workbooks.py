@@ -249,14 +249,14 @@ def test_training_from_workbooks_beats_the_history_mean(spark, tmp_path):
     random = np.random.default_rng(3)
     pattern = np.resize([1, 1, 1, 1, 1, 3, 3], 100)
     counts = {f"menu {size}": [1, *random.poisson(size * pattern / 2), 1] for size in range(1, 7)}
-    sold = [(noon(n), menu) for menu in counts for n, k in enumerate(counts[menu]) for _ in range(k)]
+    sold = [(noon(n), menu) for menu in counts for n in range(102) for _ in range(counts[menu][n])]
     uploads = [
         {"workbook_id": at, "file_path": "a", "uploaded_at": noon(at), "file_bytes": workbook(own)}
         for at, own in enumerate([sold[:99], sold])
     ]
     tables = write_tables(tmp_path, sales_workbooks=uploads)
     found = rows(QUERIES["train_from_workbooks"](spark, tables))
-    filled = {menu: list(accumulate(own, lambda last, n: n or last)) for menu, own in counts.items()}
+    filled = {menu: list(accumulate(counts[menu], lambda last, n: n or last)) for menu in counts}
     assert [row[:5] for row in found] == [
         (menu, step, level, day(71 + step), filled[menu][71 + step])
         for menu, step, level in product(counts, range(1, 31), LEVELS)

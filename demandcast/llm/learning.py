@@ -53,9 +53,11 @@ def sample_texts(
         return pa.array([], pa.string()), []
 
     class_size = F.create_map(*(F.lit(value) for pair in classes for value in pair))[F.col("label")]
-    turn = F.shiftrightunsigned("draw", 1).cast("double") * class_size
+    # About a text's rank within its class. The filter spares each task sending its own top rows.
+    turn = F.shiftrightunsigned("draw", 1) / 2.0**63 * class_size
+    early = candidates.where(turn <= 2 * bound.texts + 50)
     chosen, room = {}, bound.bytes
-    for draw, size, label in candidates.orderBy(turn, "draw").limit(bound.texts).collect():
+    for draw, size, label in early.orderBy(turn, "draw").limit(bound.texts).collect():
         if size <= room:
             chosen[draw], room = label, room - size
     wanted = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))

@@ -93,7 +93,8 @@ def canonicalise(texts: DataFrame, id_col: str) -> DataFrame:
 def _views(texts: DataFrame, id_col: str) -> DataFrame:
     """Each text twice: as its template, and ``verbatim`` for copies whose case was changed."""
     views = """inline(array(
-        struct(false AS verbatim, template AS tokens), struct(true AS verbatim, words AS tokens)))"""
+        struct(false AS verbatim, template AS tokens),
+        struct(true AS verbatim, words AS tokens)))"""
     return canonicalise(texts, id_col).selectExpr(id_col, "words", views)
 
 

@@ -64,7 +64,8 @@ class GramCounter:
     def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Counts as text × bucket, and the number of letters in each text."""
         bits = self._settings.hash_bits
-        points, offsets = code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))
+        padded = pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " ")
+        points, offsets = code_points(padded)
         is_letter = self._is_letter.take(points)
         kept = is_letter | np.roll(is_letter, 1)
         kept[offsets[:-1]] = True

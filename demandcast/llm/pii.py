@@ -93,8 +93,8 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
         shapes = Shapes()
 
         def mask(texts: pa.StringArray) -> list[pa.Array]:
-            found = enumerate(_find(texts, tagger, shapes))
-            changed = [_masked(texts[row].as_py(), spans) if spans else None for row, spans in found]
+            found = zip(texts, _find(texts, tagger, shapes))
+            changed = [_masked(text.as_py(), spans) if spans else None for text, spans in found]
             return [pa.array(changed, pa.string())]
 
         return mask

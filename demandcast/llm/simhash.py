@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +52,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     without one are left out.
     """
     text = text_or_empty()
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    all_ascii = F.octet_length(text) == F.length(text)
-    lower = F.when(all_ascii, F.lower(text)).otherwise(F.translate(text, capitals, capitals.lower()))
+    by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    lower = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)
     shingle = ", ".join(f"get(words, start + {at})" for at in range(shingle_words))
     hashes = (
         docs.where("doc_id IS NOT NULL")
@@ -100,8 +100,8 @@ class _Segment:
         """
         own = F.col("fingerprint").bitwiseAND(F.lit(_mask(self.bits)))
         flipped = prints.withColumn("flip", F.explode(_ball(self.bits, radius)))
-        keyed = flipped.withColumns({"segment": F.lit(self.number), "key": own.bitwiseXOR(F.col("flip"))})
-        return keyed.where(F.col("key") <= own).drop("flip")
+        keyed = flipped.withColumn("key", own.bitwiseXOR(F.col("flip"))).drop("flip")
+        return keyed.where(F.col("key") <= own).withColumn("segment", F.lit(self.number))
 
 
 def _segments(settings: SimHashSettings) -> list[_Segment]:

@@ -77,7 +77,7 @@ class TokenStore:
     def _read(self, name: str, kind: np.dtype | str, count: int, at_byte: int) -> np.ndarray:
         system, root = task_file_system(self.uri)
         with system.open_input_file(f"{root}/{name}") as file:
-            return np.frombuffer(file.read_at(count * np.dtype(kind).itemsize, at_byte), kind, count)
+            return np.frombuffer(file.read_at(count * np.dtype(kind).itemsize, at_byte), kind)
 
     def _read_ids(self, shard: int, offset: int, count: int) -> np.ndarray:
         at_byte = offset * np.dtype(self.id_type).itemsize

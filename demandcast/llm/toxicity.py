@@ -102,7 +102,7 @@ class ToxicityModel:
         return spans, (self.filters.reshape(-1, n_filters).T @ inputs.T).T
 
     def pool(self, words: Words, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's strongest response per filter after a softplus, and the score that follows."""
+        """Each text's strongest response per filter after a softplus, and its score."""
         strongest = reduce_runs(np.maximum, responses, words.offsets)
         pooled = np.logaddexp(strongest + self.filter_bias, 0)
         return pooled, sigmoid(pooled @ self.output + self.output_bias)
@@ -245,6 +245,6 @@ def flag_toxic(
     model = fit_toxicity(docs, labels, settings)
     scored = stash(with_toxicity(docs, model).select("doc_id", "lang", "score"), "toxicity")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return look_up(scored, calibrate_thresholds(scored, labels), "lang", "doc_id").select(
-        *scored.columns, threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged")
-    )
+    joined = look_up(scored, calibrate_thresholds(scored, labels), "lang", "doc_id")
+    flagged = F.col("score") >= threshold
+    return joined.select(*scored.columns, threshold.alias("threshold"), flagged.alias("flagged"))

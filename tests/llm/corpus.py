@@ -87,7 +87,7 @@ def _documents():
         records.append((text, language, int(not is_junk), int(is_toxic)))
     original = prose(2000, 3000)
     planted = [original, original, original.upper(), f"{original} ka"]
-    planted += [f"{prose(3000 + at)} {item} {prose(4000 + at)}" for at, item in enumerate(BENCHMARK)]
+    planted += [f"{prose(3000 + n)} {item} {prose(4000 + n)}" for n, item in enumerate(BENCHMARK)]
     planted += [f"{prose(5000)} {EMAIL} {prose(5001)}"]
     records += [(text, "north", None, None) for text in planted]
     records += [(text, None, None, None) for text in ["φθξ ψωπ λδγβ " * 40, *ODD_TEXTS[:-1]]]

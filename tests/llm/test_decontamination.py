@@ -18,7 +18,8 @@ ITEMS = [(7, ORIGINAL), (8, SHORT), (9, "Who wrote it?"), (10, None), (11, "1 2
 
 
 def test_numbers_names_and_units_become_typed_slots(spark):
-    (row,) = canonicalise(documents(spark, ["Ann ran 3.5 Miles; she paid $twenty."]), "doc_id").collect()
+    docs = documents(spark, ["Ann ran 3.5 Miles; she paid $twenty."])
+    (row,) = canonicalise(docs, "doc_id").collect()
     assert row.template == "<name> ran <number> <unit> <pronoun> paid <number>".split()
     assert row.words == "ann ran 3.5 miles she paid twenty".split()
 

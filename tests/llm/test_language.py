@@ -52,7 +52,8 @@ def test_held_out_labels_have_no_bearing(spark, judged, tmp_path):
         (doc_id, text, "wrong" if is_held_out(doc_id) else language, "other")
         for doc_id, text, language, *_ in reversed(TABLES["documents"])
     ]
-    assert by_id(queries.language_predictions(spark, write_tables(tmp_path, documents=docs))) == judged
+    tables = write_tables(tmp_path, documents=docs)
+    assert by_id(queries.language_predictions(spark, tables)) == judged
 
 
 def test_gram_counts_match_a_plain_count_and_stay_within_their_text():

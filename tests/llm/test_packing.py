@@ -40,7 +40,6 @@ def assert_sound(pieces, lengths, capacity):
         for name in ("source", "cluster_id"):
             values = [piece[name] for piece in own if piece[name] is not None]
             assert len(values) == len(set(values))
-    return bins
 
 
 def test_each_piece_goes_to_the_tightest_compatible_bin(spark):
@@ -49,8 +48,8 @@ def test_each_piece_goes_to_the_tightest_compatible_bin(spark):
         marks = set(marks) - {None}
         for start in range(0, length, 100):
             size = min(100, length - start)
-            fitting = [(room, at) for at, (room, held) in enumerate(bins) if room >= size and not held & marks]
-            room, at = min(fitting, default=(100, len(bins)))
+            compatible = [(room, at) for at, (room, held) in enumerate(bins) if not held & marks]
+            room, at = min((own for own in compatible if own[0] >= size), default=(100, len(bins)))
             bins += [(100, set())] * (at == len(bins))
             bins[at] = room - size, bins[at][1] | marks
             expected[doc_id, start] = at, 100 - room
@@ -62,12 +61,20 @@ def test_pools_are_even_and_independent_of_the_layout(spark):
     records = items(3000)
     table = spark.createDataFrame(records, ITEMS)
     pieces = pack_best_fit(table, 100, pool_docs=500).collect()
-    bins = assert_sound(pieces, {doc_id: size for doc_id, size, *_ in records}, 100)
-    assert len(bins) < 1.02 * pack_best_fit(table, 100).select("bin_id").distinct().count()
+    assert_sound(pieces, {doc_id: size for doc_id, size, *_ in records}, 100)
     assert max(Counter(piece.bin_id >> 32 for piece in pieces).values()) < len(pieces) / 5
     assert sorted(pack_best_fit(table.repartition(3), 100, 500).collect()) == sorted(pieces)
 
 
+def test_pools_of_the_default_size_cost_under_two_percent_more_bins_than_one(spark):
+    table = spark.createDataFrame(items(12_000), ITEMS)
+    pooled, whole = (
+        packed.select("bin_id").distinct().count()
+        for packed in (pack_best_fit(table, 100), pack_best_fit(table, 100, pool_docs=12_000))
+    )
+    assert pooled < 1.02 * whole
+
+
 def test_rows_without_tokens_or_ids_are_not_placed_and_repeats_once(spark):
     records = [(1, 0, "a", 1), (2, None, "a", 1), (None, 5, "a", 1), *[(3, 10, None, None)] * 2]
     pieces = pack_best_fit(spark.createDataFrame([*records, (3, 4, "a", 1)], ITEMS), 5).collect()

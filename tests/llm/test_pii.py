@@ -83,7 +83,8 @@ def test_gradients_match_finite_differences_of_the_enumerated_likelihood():
         total = 0
         for part in (slice(0, 1), slice(1, 5)):
             own = parameters[0][part], parameters[1]
-            scores = [path_score(*own, list(path)) for path in product(range(3), repeat=len(own[0]))]
+            paths = product(range(3), repeat=len(own[0]))
+            scores = [path_score(*own, list(path)) for path in paths]
             total += np.logaddexp.reduce(scores) - path_score(*own, labels[part])
         return total
 
@@ -123,7 +124,7 @@ def test_the_query_reports_rule_spans_and_adds_the_taggers(spark, tmp_path):
     for doc_id, text in enumerate(texts):
         spans = plain_spans(text or "")
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = map([kind for kind, _, _ in spans].count, ("email", "ip", "card", "phone"))
         added = ",id:63:74" if doc_id == len(TEXTS) else ""
         digest = hashlib.sha256(listed.encode()).hexdigest()
         assert found[doc_id] == (doc_id, *counts, digest, listed + added)
@@ -132,8 +133,10 @@ def test_the_query_reports_rule_spans_and_adds_the_taggers(spark, tmp_path):
 
 def test_a_team_can_teach_a_kind_of_its_own(spark):
     examples = [(f"see B#{n} in the hall", [("badge", 4, 9), None]) for n in range(100, 130)]
-    examples += [("see page 123 in the book", None), (None, [("badge", 0, 1)]), ("", [(None, 0, 1)])]
+    examples += [("see page 123 in the book", None)]
+    examples += [(None, [("badge", 0, 1)]), ("", [(None, 0, 1)])]
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    table, docs = spark.createDataFrame(examples, schema), documents(spark, ["lost B#777 by the door"])
+    table = spark.createDataFrame(examples, schema)
+    docs = documents(spark, ["lost B#777 by the door"])
     assert with_personal_spans(docs, fit_tagger(table)).first().spans == [("badge", 5, 10, False)]
     assert with_personal_spans(docs, fit_tagger(table.limit(0))).first().spans == []

@@ -44,7 +44,8 @@ def test_the_query_matches_a_comparison_of_all_pairs(spark, corpus_tables):
 
 
 @pytest.mark.parametrize(
-    ("distance", "segments", "bucket_limit"), [(2, 2, None), (2, 2, 3), (3, 2, None), (5, 4, None), (1, 4, 2)]
+    ("distance", "segments", "bucket_limit"),
+    [(2, 2, None), (2, 2, 3), (3, 2, None), (5, 4, None), (1, 4, 2)],
 )
 def test_the_search_finds_every_link_in_dense_clouds(spark, distance, segments, bucket_limit):
     random = Random(distance)

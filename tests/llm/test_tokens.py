@@ -41,7 +41,8 @@ def test_every_kind_of_tokenizer_gives_the_ids_of_its_library(tokenizer, name):
 def test_remembered_words_give_the_ids_of_whole_texts(tokenizer):
     library = tokenizers.Tokenizer.from_buffer(tokenizer.content)
     forgetful = Encoder(tokenizer, memo_bytes=200)
-    pieces = st.sampled_from([*" \t\n\x0b\x0c\r\x1c\x85\xa0'sΣİ1.", "<|endoftext|>"]) | st.text(max_size=3)
+    pieces = st.sampled_from([*" \t\n\x0b\x0c\r\x1c\x85\xa0'sΣİ1.", "<|endoftext|>"])
+    pieces |= st.text(max_size=3)
 
     @settings(max_examples=300)
     @given(st.lists(st.lists(pieces).map("".join), min_size=1))
@@ -73,7 +74,8 @@ def test_stored_ids_come_back_in_order_of_id(spark, tokenizer, corpus_tables):
 def test_shards_are_raw_ids_and_each_key_is_found_alone(spark, tokenizer, output, end_id, id_type):
     keys = [-(2**63), -5, *range(0, 300, 3), 2**63 - 1]
     texts = [prose(key, key % 20) for key in keys]
-    docs = table(spark, "documents", [*zip(keys, texts), (-5, texts[1]), (3, "zzz"), (None, "a")][::-1])
+    records = [*zip(keys, texts), (-5, texts[1]), (3, "zzz"), (None, "a")]
+    docs = table(spark, "documents", reversed(records))
     write_token_store(docs, output, tokenizer, end_id, n_shards=4, keys_per_part=20)
     store, expected = TokenStore.open(spark, output), [[*i, end_id] for i in library_ids(texts)]
 

@@ -37,13 +37,15 @@ def test_held_out_documents_are_classified_well(scored):
 def test_scores_ignore_held_out_labels_languages_and_sources(spark, scored, tmp_path):
     labels = [(at, 0, toxic ^ is_held_out(at)) for at, toxic in TOXIC.items()]
     docs = [(doc_id, text, "other", "other") for doc_id, text in enumerate(TEXTS)][::-1]
-    again = by_id(queries.toxicity_scores(spark, write_tables(tmp_path, documents=docs, labels=labels)))
+    tables = write_tables(tmp_path, documents=docs, labels=labels)
+    again = by_id(queries.toxicity_scores(spark, tables))
     assert [again[at].score for at in scored] == pytest.approx([r.score for r in scored.values()])
 
 
 def test_an_insult_counts_at_the_end_of_a_long_text_and_not_for_its_neighbours():
     model = train_network(pa.array([TEXTS[at] for at in TOXIC]), np.array([*TOXIC.values()], bool))
-    texts = [f"{prose(1, 50_000)} {INSULTS[0].upper()}!", "", "ka", f"{INSULTS[1]}s", prose(1, 50_000)]
+    long = prose(1, 50_000)
+    texts = [f"{long} {INSULTS[0].upper()}!", "", "ka", f"{INSULTS[1]}s", long]
     scores = model.score(pa.array(texts))
     assert list(scores > 0.3) == [True, False, False, True, False]
     assert scores == pytest.approx([model.score(pa.array([text]))[0] for text in texts], rel=1e-5)
@@ -54,14 +56,16 @@ def test_gradients_match_finite_differences():
     parameters = [random.normal(0, 0.4, shape) for shape in [(6, 3), (2, 3, 4), 4, 4, 1]]
     parameters[0][0] = 0
     model = ToxicityModel(np.arange(6), *parameters)
-    rows, offsets, toxic = random.integers(0, 6, (9, 2)), np.array([0, 1, 5, 9]), np.array([1, 0, 1])
+    rows = random.integers(0, 6, (9, 2))
+    offsets, toxic = np.array([0, 1, 5, 9]), np.array([1, 0, 1])
 
     def loss():
         words = Words(None, np.arange(9), offsets)
         scores = model.pool(words, model.convolve(words, model.embed(rows))[1])[1]
         return -np.log(np.where(toxic, scores, 1 - scores)).mean()
 
-    for number, (values, slopes) in enumerate(zip(parameters, model.gradients(rows, offsets, toxic))):
+    gradients = model.gradients(rows, offsets, toxic)
+    for number, (values, slopes) in enumerate(zip(parameters, gradients)):
         for place in np.ndindex(values.shape):
             before, is_fixed = loss(), number == 0 and 0 in place
             values[place] += 1e-7

@@ -108,6 +108,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(configured or 0), spark.sparkContext.defaultParallelism)
 
 
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Give the session a limit on listing tasks, unless it has its own.
+
+    By default Spark starts a task per path, and listing small files takes longer than reading them.
+    """
+    option = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(option, None) is None:
+        spark.conf.set(option, shuffle_width(spark))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits; leave larger scans unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

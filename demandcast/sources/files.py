@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from demandcast.cluster import shuffle_width, spread
+from demandcast.cluster import limit_listing_tasks, shuffle_width, spread
 from demandcast.sources.storage import Folder, task_file_system, write_from_task
 
 # Options for watching a folder. By default Spark would ignore, without a word, a file that lands
@@ -26,7 +26,6 @@ WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _OWN_ID = r"\Aid(-?\d+)_"
 _PART = r"/part-\d{5,}[-.][^/]*(?<=\.csv)\z"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Paths that Spark's readers treat as hidden, and those among them that hold no data: checksums,
 # success markers, and files that are still being written.
@@ -90,13 +89,8 @@ def read_files(
 def watch_files(
     spark: SparkSession, folder: str, suffix: str = "", ids_in_names: bool = False
 ) -> DataFrame:
-    """``read_files`` as a stream that picks up each new file once.
-
-    By default Spark starts a task per file just to list a batch, which takes longer than reading
-    it. Unless the session has its own limit on listing tasks, this gives it one.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, shuffle_width(spark))
+    """``read_files`` as a stream that picks up each new file once."""
+    limit_listing_tasks(spark)
     reader = spark.readStream.options(**WATCH_OPTIONS)
     return _identify(_load(reader, folder, suffix), ids_in_names)
 

@@ -9,7 +9,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.cluster import materialize
+from demandcast.cluster import limit_listing_tasks, materialize, shuffle_width
 from demandcast.sources.publishing import CommitLog
 from demandcast.sources.storage import Folder
 from demandcast.sources.tables import Schema, ddl, empty_table
@@ -54,6 +54,7 @@ class StoredTable:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._partition = (F.lit(0) if partition is None else partition).alias("part")
+        self._is_partitioned = partition is not None
         self._log = CommitLog(spark, path)
         self._head = self._log.latest() or {"batches_below": 0, "batches": [], "partitions": {}}
 
@@ -79,6 +80,7 @@ class StoredTable:
         paths = self.live_paths(partitions)
         if not paths:
             return empty_table(self._spark, self._schema)
+        limit_listing_tasks(self._spark)
         return self._spark.read.schema(ddl(self._schema)).parquet(*paths)
 
     def upsert(
@@ -108,7 +110,11 @@ class StoredTable:
         if self.has_applied(batch_id):
             return
         name = self._log.next_folder()
-        placed = rows.select(*self._schema, self._partition).hint("rebalance", "part")
+        placed = rows.select(*self._schema, self._partition)
+        if self._is_partitioned:
+            # Ranges give a thin partition one file, and a crowded one several tasks.
+            key = placed.columns[0]
+            placed = placed.repartitionByRange(shuffle_width(self._spark), "part", key)
         placed.write.parquet(f"{self._folder.path}/{name}", partitionBy="part")
         live = {
             part: folders

@@ -1,8 +1,7 @@
 """Rule-based quality: plain text statistics, and how much a text resembles a trusted corpus.
 
-Everything runs as built-in Spark expressions, and no text is shuffled. Method: Xie et al., "Data
-selection for language models via importance resampling" (2023), with a threshold in place of the
-resampling.
+Everything runs as built-in Spark expressions. Method: Xie et al., "Data selection for language
+models via importance resampling" (2023), with a threshold in place of the resampling.
 """
 
 from __future__ import annotations
@@ -153,16 +152,13 @@ def with_log_ratio(docs: DataFrame, log_ratios: list[int]) -> DataFrame:
     return with_fields(docs, let(_gram_hashes(), score), _RATIO)
 
 
-def trusted_documents(docs: DataFrame, ids: DataFrame, max_docs: int = 250_000) -> DataFrame:
-    """The documents that ``ids`` vouches for, as a corpus to fit on.
+def trusted_documents(docs: DataFrame, ids: DataFrame, broadcast_ids: int = 2_000_000) -> DataFrame:
+    """All the documents that ``ids`` vouches for, as a corpus to fit on.
 
-    Of more than ``max_docs`` ids, about that many are drawn by hash. This bounds their broadcast,
-    which saves shuffling the texts, and still gives thousands of n-grams per bucket.
+    Up to ``broadcast_ids`` ids are broadcast. More take one shuffle of the texts.
     """
-    ids = ids.select("doc_id").distinct()
-    one_in = max(1, math.ceil(ids.count() / max_docs))
-    drawn = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    return docs.join(F.broadcast(drawn.orderBy("doc_id").limit(max_docs)), "doc_id", "left_semi")
+    ids = ids.select("doc_id")
+    return docs.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id", "semi")
 
 
 def apply_quality_rules(

@@ -40,7 +40,7 @@ class TokenCountCache:
     def count_tokens(self, docs: DataFrame, few_misses: int = FEW_MISSES) -> DataFrame:
         """(doc_id, n_bytes, n_tokens) for every row, after adding the missing counts.
 
-        Each distinct missing text is encoded once and whole, however many copies it has. A null
+        Each distinct missing text is encoded once and whole, however many ids share it. A null
         text counts as empty. Repeated rows and null ids each keep their own row, and an empty
         table gives none.
         """

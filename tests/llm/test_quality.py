@@ -67,10 +67,11 @@ def test_texts_on_a_limit_are_kept_and_no_trusted_text_means_no_verdict(spark):
     assert [(found[at].kept, found[at].log_ratio) for at in range(4)] == [(False, 0), (True, 0)] * 2
 
 
-def test_the_trusted_corpus_stays_within_its_bound(spark):
+@pytest.mark.parametrize("broadcast_ids", [0, 1000])
+def test_every_trusted_document_counts_once(spark, broadcast_ids):
     docs = documents(spark, ["a"] * 500)
-    assert trusted_documents(docs, docs.union(docs)).count() == 500
-    assert 25 < trusted_documents(docs, docs, max_docs=50).count() <= 50
+    ids = docs.union(docs).where("doc_id < 300")
+    assert sorted(by_id(trusted_documents(docs, ids, broadcast_ids))) == list(range(300))
 
 
 def test_em_recovers_the_accuracies_of_simulated_labellers():

@@ -77,6 +77,17 @@ def save_model(spark: SparkSession, saved: SavedModel, folder: str, **notes) ->
     Folder(spark, folder).write_text("settings.json", json.dumps(settings | notes, indent=2))
 
 
+def _settings(spark: SparkSession, folder: str) -> dict:
+    return json.loads(Folder(spark, folder).read_text("settings.json"))
+
+
+def saved_spec(spark: SparkSession, path: str, spec: SeriesSpec | None = None) -> SeriesSpec:
+    """The spec of the model that ``load_model`` would give, found without a Spark job."""
+    if not is_published(spark, path):
+        return spec or WEEK
+    return SeriesSpec(**_settings(spark, published(spark, path))["windows"])
+
+
 def load_model(spark: SparkSession, path: str, spec: SeriesSpec | None = None) -> SavedModel:
     """Load the model published at ``path``, checking that it has the shape of any ``spec``.
 
@@ -86,7 +97,7 @@ def load_model(spark: SparkSession, path: str, spec: SeriesSpec | None = None) -
     if not is_published(spark, path):
         return SavedModel(model_from_weights(spark.read.parquet(path), spec or WEEK))
     folder = published(spark, path)
-    settings = json.loads(Folder(spark, folder).read_text("settings.json"))
+    settings = _settings(spark, folder)
     own_spec = SeriesSpec(**settings["windows"])
     if spec and spec.shape != own_spec.shape:
         raise ModelMismatchError(f"the model in {path} was made for {own_spec}, not {spec}")

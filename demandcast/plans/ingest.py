@@ -81,7 +81,8 @@ def ingest_workbooks(
 ) -> DataFrame:
     """Publish the ``sales`` of every workbook below ``folder``, and a ``quarantine`` of files.
 
-    Every file is in one or the other. Both come out of one write, so nothing is stored twice.
+    Every file is in one or the other. Both come out of one write, so nothing is stored twice, and
+    each has the other's columns as nulls.
     """
     decoded = read_sales_workbooks(spark, folder, ids_in_names)
     tables = {"sales": workbook_rows(decoded), "quarantine": skipped_workbooks(decoded)}

@@ -29,7 +29,7 @@ _PART = r"/part-\d{5,}[-.][^/]*(?<=\.csv)\z"
 
 # Paths that Spark's readers treat as hidden, and those among them that hold no data: checksums,
 # success markers, and files that are still being written.
-_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|\Z))")
+_HIDDEN = re.compile(r"/(\.|_[^/=]*\Z|_(?!(common_)?metadata)[^/=]*/)")
 _BOOKKEEPING = re.compile(r"/(\.[^/]*\.crc|_SUCCESS|\.draft-\w+|[^/]*\._COPYING_)\Z")
 
 
@@ -107,8 +107,9 @@ def passed_over_files(
 
     def subfolders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = task_file_system(uri)
-        entries = system.get_file_info(fs.FileSelector(root))
-        yield pa.record_batch({"folder": [root, *(e.path for e in entries if not e.is_file)]})
+        if not system.get_file_info(root).is_file:
+            entries = system.get_file_info(fs.FileSelector(root))
+            yield pa.record_batch({"folder": [root, *(e.path for e in entries if not e.is_file)]})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = task_file_system(uri)

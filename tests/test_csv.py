@@ -23,12 +23,14 @@ from demandcast.plans.report import (
     write_date_summaries,
     write_weekday_summary,
 )
+from demandcast.sources import wide_csv
 from demandcast.sources.files import read_files
 from demandcast.sources.forecast_csv import FORECAST_CSV, parse_forecast_files, write_forecast_csv
 from demandcast.sources.publishing import published
 from demandcast.sources.wide_csv import write_wide_csv
 from tests.support import brute_force, restaurant
 from tests.support.catalog import QUERIES
+from tests.support.failures import failing_once
 from tests.support.tables import csv_lines, day, rows, table, wide_lines
 
 HEADER = "menu_id,time_idx,predicted_quantity,p10,p90,menu,date\n"
@@ -226,7 +228,8 @@ def test_wide_tables_keep_names_order_and_holes(spark, output, configure, fragme
     assert wide_lines(f"{output}/sums.csv") == [["date", *labels], *lines]
 
 
-def test_twenty_thousand_menus_stay_one_table(spark, output):
+def test_twenty_thousand_menus_stay_one_table_though_tasks_fail(spark, output, monkeypatch):
+    monkeypatch.setattr(wide_csv, "_line_bytes", failing_once(wide_csv._line_bytes))
     menus = [f"menu {number:05d}" for number in range(20_000)]
     cells = spark.range(len(menus)).selectExpr(
         "format_string('menu %05d', id) AS menu",

@@ -191,6 +191,7 @@ def test_ingesting_a_folder_again_adds_no_row_twice(spark, outlet_folder, output
 def test_no_file_of_a_folder_is_lost_or_merged(spark, tmp_path, output):
     names = ["UP.XLSX", "_x.xlsx", ".y.xlsx", "_old/z.xlsx", "a/id7_may.xlsx", "b/id7_may.xlsx"]
     names += ["c/part-00001-a.xlsx", "c/part-00002-a.xlsx", "_k=v/w.xlsx", "d/e/_f.Xlsx"]
+    names += ["_metadata/g.xlsx", "_metadata.xlsx"]
     for name in [*names, "empty.xlsx", "d/notes"]:
         path = tmp_path / "uploads" / name
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -200,6 +201,8 @@ def test_no_file_of_a_folder_is_lost_or_merged(spark, tmp_path, output):
     assert rows(sold, "menu") == [(name,) for name in sorted(names)]
     assert rows(skipped, "reason") == [("not_a_workbook",), ("unreadable",)]
     assert len({*rows(sold, "workbook_id"), *rows(skipped, "workbook_id")}) == len(names) + 2
+    alone = ingest_workbooks(spark, str(tmp_path / "uploads" / "UP.XLSX"), output)
+    assert rows(alone, "menu") == [("UP.XLSX",)]
 
 
 def test_report_from_workbooks_matches_a_plain_calculation(spark, odd_tables):

@@ -5,10 +5,17 @@ Method: Bögeholz, Brand and Todor, "In-database connected component analysis" (
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.tables import look_up, stash
+from demandcast.operators.skew import salted_lookup
+
+# Joins are salted for the busiest nodes that have at least this many links.
+_HUB_LINKS = 10_000
+_MAX_HUBS = 100
 
 
 def _stash_links(links: DataFrame) -> DataFrame:
@@ -17,22 +24,36 @@ def _stash_links(links: DataFrame) -> DataFrame:
     return stash(ends.distinct(), "links")
 
 
-def _moves(links: DataFrame, seed: int) -> DataFrame:
-    """Each linked node's ``target``: the first of itself and its neighbours in a random order."""
+@dataclass(frozen=True)
+class _Pass:
+    """``moves`` holds each linked node's ``target``, and ``hubs`` hashes of the busiest nodes."""
+
+    moves: DataFrame
+    hubs: list[int]
+
+    @classmethod
+    def over(cls, links: DataFrame, seed: int) -> _Pass:
+        """Send every node to the first of itself and its neighbours in a random order."""
 
-    def rank(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("id"))
+        def rank(node: str) -> Column:
+            return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("id"))
 
-    first = F.least(rank("a"), rank("b"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-    return ends.groupBy("node").agg(F.min_by("first.id", "first.draw").alias("target"))
+        first = F.least(rank("a"), rank("b"))
+        ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
+        target = F.min_by("first.id", "first.draw").alias("target")
+        moves = stash(ends.groupBy("node").agg(target, F.count("*").alias("links")), "moves")
+        hubs = moves.where(F.col("links") >= _HUB_LINKS).orderBy(F.desc("links")).limit(_MAX_HUBS)
+        hashes = [key for (key,) in hubs.select(F.xxhash64("node")).collect()]
+        return cls(moves.drop("links"), hashes)
 
+    def follow(self, pairs: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+        """Replace this pass's nodes in one column of ``pairs`` by any target in ``moves``."""
+        (other,) = set(pairs.columns) - {column}
+        joined = salted_lookup(pairs, moves.toDF(column, "moved"), [column], self.hubs, other)
+        return joined.withColumn(column, F.coalesce("moved", column)).select(*pairs.columns)
 
-def _follow(df: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their targets, where they have one."""
-    step = moves.toDF(column, "moved")
-    moved = df.join(step, column, "left").withColumn(column, F.coalesce("moved", column))
-    return moved.select(*df.columns)
+    def contract(self, links: DataFrame) -> DataFrame:
+        return self.follow(self.follow(links, "a", self.moves), "b", self.moves)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,15 +66,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes = []
     remaining = _stash_links(links)
     while not remaining.isEmpty():
-        moves = stash(_moves(remaining, len(passes)), "moves")
-        passes.append(moves)
-        remaining = _stash_links(_follow(_follow(remaining, "a", moves), "b", moves))
+        passes.append(_Pass.over(remaining, len(passes)))
+        remaining = _stash_links(passes[-1].contract(remaining))
     if not passes:
         return remaining.toDF("node", "component")
 
-    roots = passes.pop()
-    while passes:
-        roots = _follow(passes.pop(), "target", roots)
+    roots = passes.pop().moves
+    for earlier in reversed(passes):
+        roots = earlier.follow(earlier.moves, "target", roots)
     roots = stash(roots, "roots")
     least = roots.groupBy("target").agg(F.min("node").alias("component"))
     return look_up(roots, least, "target", "node").select("node", "component")

@@ -28,7 +28,7 @@ from demandcast.llm.learning import SampleBound, sample_texts
 
 UNDETERMINED = "und"
 
-_VERDICT = {"lang_pred": "string", "score": "double", "rejected": "boolean", "n_letters": "bigint"}
+_COLUMNS = {"lang_pred": "string", "score": "double", "rejected": "boolean", "n_letters": "bigint"}
 
 # Texts of 2^b up to 2^(b+1) letters form length band b.
 _BANDS = 32
@@ -134,7 +134,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         count = GramCounter(model.settings)
         return lambda texts: model.judge(*count(texts))
 
-    return annotate(docs, _VERDICT, start_task, _SLICE_ROWS)
+    return annotate(docs, _COLUMNS, start_task, _SLICE_ROWS)
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -59,7 +59,7 @@ def test_log_ratios_match_a_plain_calculation(spark):
         assert found[doc_id].log_ratio == pytest.approx(mean, abs=1e-6)
 
 
-def test_texts_on_a_limit_are_kept_and_no_trusted_text_means_no_verdict(spark):
+def test_texts_on_a_limit_are_kept_and_no_trusted_text_gives_ratio_zero(spark):
     twice = "p q r s t u p q r s t "
     texts = [prose(1, 9), prose(1, 10), twice + prose(1, 38), twice + prose(1, 39)]
     rules = QualityRules(min_log_ratio=0)

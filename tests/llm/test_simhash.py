@@ -66,6 +66,12 @@ def test_components_of_chains_stars_and_tangles(spark):
     assert sorted(found) == sorted(least_reachable({*sum(links, ())}, links).items())
 
 
+def test_hubs_with_very_many_links_form_one_component(spark):
+    leaves = spark.range(2, 24_002).selectExpr("id AS a", "id % 2 AS b")
+    found = connected_components(leaves.union(spark.sql("SELECT 2L, 3L")))
+    assert found.groupBy("component").count().collect() == [(0, 24_002)]
+
+
 def test_a_third_of_all_rows_as_copies_is_dealt_over_all_tasks(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     docs = spark.range(36_000).selectExpr("id AS doc_id", "string(greatest(id, 11999)) AS text")

@@ -12,7 +12,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from demandcast.llm import queries
+from demandcast.llm import queries, token_store
 from demandcast.llm.batches import mix
 from demandcast.llm.perfect_hash import buckets_of, find_pilots, slots_of
 from demandcast.llm.token_counts import TokenCountCache
@@ -20,6 +20,7 @@ from demandcast.llm.token_store import TokenStore, write_token_store
 from demandcast.llm.tokenizing import Encoder, TokenizerFile
 from demandcast.sources.publishing import published
 from tests.llm.corpus import ODD_TEXTS, TEXTS, by_id, documents, prose, table
+from tests.support.failures import failing_once
 
 
 def library_ids(texts, name=queries.TOKENIZER):
@@ -61,7 +62,8 @@ def test_the_perfect_hash_fills_every_slot_once(size):
     assert sorted(slots) == list(range(size))
 
 
-def test_stored_ids_come_back_in_order_of_id(spark, tokenizer, corpus_tables):
+def test_ids_come_back_in_order_though_tasks_fail(spark, tokenizer, corpus_tables, monkeypatch):
+    monkeypatch.setattr(token_store, "slices", failing_once(token_store.slices))
     found, start = by_id(queries.stored_token_ids(spark, corpus_tables)), 0
     assert len(found) == len(TEXTS)
     for doc_id, ids in enumerate(library_ids(TEXTS)):

@@ -116,7 +116,16 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, rules: QualityRules) -> l
     """
 
     def grams(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        return docs.select(F.explode(_gram_hashes()).alias("gram"), F.lit(is_trusted).alias("side"))
+        # The values of ``_gram_hashes``, one per row: unlike loops over arrays, this is compiled.
+        tokens, place = F.col("tokens"), F.col("place")
+        places = F.explode(F.when(F.size(tokens) > 0, F.sequence(F.lit(0), 2 * F.size(tokens) - 2)))
+        own, following = (F.hash(F.get(tokens, F.shiftright(place, 1) + at)) for at in (0, 1))
+        gram = F.when(place % 2 == 0, own).otherwise(F.hash(own, following))
+        return (
+            docs.select(matches(text_or_empty(), _TOKEN).alias("tokens"))
+            .withColumn("place", places)
+            .select(gram.alias("gram"), F.lit(is_trusted).alias("side"))
+        )
 
     counts = (
         grams(trusted, True)

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space. Java tests a list faster than a range.
+WORD = r"[^ \t\n\x0B\f\r]+"
 
 
 def text_or_empty() -> Column:

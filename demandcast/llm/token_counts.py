@@ -58,7 +58,9 @@ class TokenCountCache:
             "digests",
         )
         self._add_misses(rows, digests, few_misses)
-        counted = look_up(digests, self.entries(), "content_digest", "row_key")
+        # Stored first: adaptive execution cannot split lesser skew in a join with an aggregate.
+        needed = self.entries().join(digests.select("content_digest").distinct(), "content_digest")
+        counted = look_up(digests, stash(needed, "counts"), "content_digest", "row_key")
         return counted.select("doc_id", "n_bytes", "n_tokens")
 
     def _add_misses(self, rows: DataFrame, digests: DataFrame, few_misses: int) -> None:

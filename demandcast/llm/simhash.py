@@ -190,7 +190,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, settings: SimHashSettings = SimHashSettings()
 ) -> DataFrame:
-    """Keep one row of each group: that of its least id, once even if the row is repeated."""
+    """Keep one row of each group, unchanged: that of its least id.
+
+    Of rows that share that id, the one with the longest text stays; the text's hash breaks a tie,
+    so every run keeps the same text. Rows without an id go, and an empty table gives no rows.
+    """
     firsts = near_duplicate_groups(docs, settings).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+    rank = F.struct(F.length("text"), F.xxhash64("text")).alias("rank")
+    rows = docs.select("doc_id", rank, F.struct("*").alias("row")).join(firsts, "doc_id", "semi")
+    return rows.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")

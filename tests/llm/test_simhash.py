@@ -9,8 +9,13 @@ import xxhash
 
 from demandcast.llm import queries
 from demandcast.llm.components import connected_components
-from demandcast.llm.simhash import SimHashSettings, hamming_links, near_duplicate_groups
-from tests.llm.corpus import COPIES, TEXTS, by_id
+from demandcast.llm.simhash import (
+    SimHashSettings,
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicate_groups,
+)
+from tests.llm.corpus import COPIES, TEXTS, by_id, prose
 
 
 def fingerprint(text):
@@ -78,3 +83,15 @@ def test_a_third_of_all_rows_as_copies_is_dealt_over_all_tasks(spark, configure)
     groups = near_duplicate_groups(docs).selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert (groups.component_id == groups.doc_id.where(groups.doc_id >= 12_000, 0)).all()
     assert len(groups) == 36_000 and groups.task.value_counts().max() < 36_000 / 5
+
+
+def test_the_text_kept_for_a_shared_id_does_not_depend_on_row_order(spark):
+    rows = [(None, 1), (prose(1, 30), 1), (prose(2, 90), 1), ("a tie", 2), ("b tie", 2)]
+
+    def kept(ordered):
+        docs = spark.createDataFrame(ordered, "text string, doc_id long")
+        return {doc_id: text for text, doc_id in drop_near_duplicates(docs).collect()}
+
+    forward = kept(rows)
+    assert forward == kept(rows[::-1])
+    assert forward.keys() == {1, 2} and forward[1] == prose(2, 90)

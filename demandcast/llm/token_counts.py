@@ -64,15 +64,24 @@ class TokenCountCache:
         return counted.select("doc_id", "n_bytes", "n_tokens")
 
     def _add_misses(self, rows: DataFrame, digests: DataFrame, few_misses: int) -> None:
-        firsts = digests.groupBy("content_digest").agg(
-            F.min("row_key").alias("miss_key"), F.min_by("doc_id", "row_key").alias("miss_id")
-        )
-        misses = stash(firsts.join(self.entries(), "content_digest", "left_anti"), "misses")
-        n_misses = misses.count()
-        if not n_misses:
-            return
-        wanted = misses.hint("broadcast" if n_misses <= few_misses else "shuffle_hash")
-        texts = rows.join(wanted, F.expr("row_key = miss_key AND doc_id <=> miss_id"))
+        """Encode one row per missing digest.
+
+        No key tells the copies of a wholly repeated row apart, so their texts must be merged by
+        an aggregate. They go separately, which spares all other texts that shuffle.
+        """
+        distinct = digests.groupBy("content_digest", "row_key", "doc_id").count()
+        first = F.expr("min(struct(count > 1 AS repeated, row_key AS miss_key, doc_id AS miss_id))")
+        firsts = distinct.groupBy("content_digest").agg(first.alias("first"))
+        missing = firsts.join(self.entries(), "content_digest", "left_anti")
+        misses = stash(missing.select("content_digest", "first.*"), "misses")
+        for repeated, n_misses in misses.groupBy("repeated").count().collect():
+            strategy = "broadcast" if n_misses <= few_misses else "shuffle_hash"
+            wanted = misses.where(F.col("repeated") == repeated).hint(strategy)
+            found = rows.join(wanted, F.expr("row_key = miss_key AND doc_id <=> miss_id"))
+            texts = found.select("content_digest", "text")
+            self._append(texts.distinct() if repeated else texts)
+
+    def _append(self, texts: DataFrame) -> None:
         counts = with_token_count(texts, self._tokenizer).select(
             "content_digest", "n_tokens", F.lit(self._version).alias("tokenizer_digest")
         )

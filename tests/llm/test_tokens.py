@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -117,3 +118,14 @@ def test_a_hit_is_answered_from_the_cache(spark, tokenizer, output):
     entry.write.parquet(f"{output}/tokenizer_digest={tokenizer.version}")
     counts = TokenCountCache(spark, output, tokenizer).count_tokens(documents(spark, ["one  two"]))
     assert counts.collect() == [(0, 8, 777)]
+
+
+@pytest.mark.parametrize("few_misses", [0, 100])
+def test_a_wholly_repeated_row_is_encoded_and_stored_once(spark, tokenizer, output, few_misses):
+    records = [(1, prose(1))] * 300 + [(None, prose(2))] * 2 + [(3, prose(3)), (4, prose(3))]
+    docs = table(spark, "documents", records).repartition(4)
+    counts = TokenCountCache(spark, output, tokenizer).count_tokens(docs, few_misses).collect()
+    lengths = map(len, library_ids([text for _, text in records]))
+    expected = Counter((doc_id, length) for (doc_id, _), length in zip(records, lengths))
+    assert Counter((row.doc_id, row.n_tokens) for row in counts) == expected
+    assert spark.read.parquet(output).count() == 3

@@ -4,11 +4,17 @@ Method: Kim, "Convolutional neural networks for sentence classification" (2014).
 one insult decide a text of any length. As in that paper's two-channel model, one part of each
 embedding is fixed and the rest is learned. The fixed part is the feature's log-count ratio (Wang
 and Manning, 2012), which lets a few dozen toxic examples suffice.
+
+A maximum cannot tell one doubtful word from several. So a word's hash picks one of several fixed
+dimensions, its *lane*, to hold its ratio, and each filter starts out watching one lane. Different
+insults then raise different filters and add up, while one word counts once however often it comes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +39,11 @@ from demandcast.llm.tables import look_up, stash
 DEFAULT_THRESHOLD = 0.3
 
 # A word is hashed whole and by its first bytes, so that the forms of one stem share evidence.
-_STEM_BYTES = (4, 5, 6, 7)
+_STEM_BYTES = (3, 4, 5, 6, 7, 8, 9, 10)
+
+# A longer text holds more doubtful words by chance, so length is an input. It saturates at about
+# these word counts: brevity alone is no evidence, and padding cannot hide an insult.
+_SHORT_TEXT, _LONG_TEXT = 64, 2000
 
 # Thresholds are chosen among the multiples of one over this number.
 _SCORE_STEPS = 100
@@ -41,95 +51,127 @@ _SCORE_STEPS = 100
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The network's size and training. It keeps embeddings for ``features`` telling hashes."""
+    """The network's size and training. It keeps embeddings for ``features`` telling hashes.
+
+    A word's vector has ``dimensions`` learned values, then ``lanes`` fixed ones. ``decay`` draws
+    embeddings and filters back to where they started. ``settling_steps`` follow the ``steps``, at
+    a fifth of the rate.
+    """
 
     features: int = 8192
     dimensions: int = 8
+    lanes: int = 12
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 4
-    steps: int = 250
+    steps: int = 150
+    settling_steps: int = 100
     batch_size: int = 32
     rate: float = 0.05
-    decay: float = 0.2
+    decay: float = 0.3
     seed: int = 42
     sample: SampleBound = SampleBound()
 
+    def __post_init__(self) -> None:
+        if not 0 < self.lanes <= len(self.widths) * self.filters_per_width:
+            raise ValueError("lanes must be above 0, and each needs a filter to watch it")
+
 
 def _word_hashes(vocabulary: pa.StringArray) -> np.ndarray:
-    """Per word, the hash of itself and of each stem; 0 where it is shorter than the stem."""
+    """Per word, the hash of itself and of each stem; 0 where nothing follows the stem."""
     bare = bare_words(vocabulary)
     hashes = hash_strings(bare, _STEM_BYTES)
     hashes[:, 0] = mix(hashes[:, 0])
-    hashes[pc.binary_length(bare).to_numpy()[:, None] < np.array([1, *_STEM_BYTES])] = 0
+    hashes[pc.binary_length(bare).to_numpy()[:, None] <= np.array([0, *_STEM_BYTES])] = 0
     return hashes
 
 
+@dataclass(frozen=True)
+class WordFeatures:
+    """Embedding ``rows`` and their ``ratios`` as stem × word, and where each word's lane is."""
+
+    rows: np.ndarray
+    ratios: np.ndarray
+    lanes: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``embeddings`` has a row per entry of the sorted ``hashes``; row 0 is zero, for the unknown.
+    """``ratios`` and ``embeddings`` follow the sorted ``hashes``; row 0 is zero, for the unknown.
 
-    ``filters`` is offset × dimension × filter, with zeros beyond each filter's own width.
+    ``filters`` is offset × dimension × filter, with zeros beyond each filter's own width. Lanes
+    are dealt at random, so all filters share one bias and one weight in ``output``.
     """
 
     hashes: np.ndarray
+    ratios: np.ndarray
     embeddings: np.ndarray
     filters: np.ndarray
     filter_bias: np.ndarray
     output: np.ndarray
-    output_bias: np.ndarray
 
-    def rows_of(self, vocabulary: pa.StringArray) -> np.ndarray:
-        """The embedding rows that each word is the sum of."""
-        hashes = _word_hashes(vocabulary)
-        rows = pc.index_in(hashes.ravel(), pa.array(self.hashes)).fill_null(0)
-        return rows.to_numpy().reshape(hashes.shape)
+    def features_of(self, vocabulary: pa.StringArray) -> WordFeatures:
+        hashes, learned = _word_hashes(vocabulary).T, self.embeddings.shape[1]
+        found = pc.index_in(hashes.ravel(), pa.array(self.hashes)).fill_null(0)
+        rows = found.to_numpy().reshape(hashes.shape)
+        lanes = learned + hashes[0] % (self.filters.shape[1] - learned)
+        return WordFeatures(rows, self.ratios[rows], lanes.astype(np.intp))
 
-    def embed(self, rows: np.ndarray) -> np.ndarray:
+    def embed(self, features: WordFeatures) -> np.ndarray:
         """A vector per word, and a last one of zeros that pads the end of a text.
 
-        The fixed dimension takes the word's strongest evidence, since its stems overlap.
+        The learned part weighs each stem by its ratio. The lane takes only the greatest ratio,
+        since a word's stems overlap.
         """
-        parts = self.embeddings[rows.T]
-        vectors = parts.sum(axis=0)
-        vectors[:, 0] = parts[:, :, 0].max(axis=0)
-        return np.pad(vectors, ((0, 1), (0, 0)))
+        parts, n_words = self.embeddings.take(features.rows, axis=0), len(features.lanes)
+        vectors = np.zeros((n_words + 1, self.filters.shape[1]), self.filters.dtype)
+        vectors[:-1, : parts.shape[2]] = np.einsum("sw,swd->wd", features.ratios, parts)
+        vectors[np.arange(n_words), features.lanes] = features.ratios.max(axis=0)
+        return vectors
 
     def convolve(self, words: Words, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words under the filters at each position, and each filter's response there."""
-        width, dimensions, n_filters = self.filters.shape
-        spans = np.stack([words.neighbours(words.codes, at, -1) for at in range(width)], axis=1)
-        inputs = vectors.take(spans, axis=0).reshape(-1, width * dimensions)
-        return spans, (self.filters.reshape(-1, n_filters).T @ inputs.T).T
+        spans = np.stack([words.neighbours(words.codes, at, -1) for at in range(len(self.filters))])
+        parts = ((vectors @ own).take(codes, axis=0) for own, codes in zip(self.filters, spans))
+        return spans.T, sum(parts)
+
+    def pool(self, words: Words, responses: np.ndarray) -> np.ndarray:
+        """Each text's strongest response per filter, after a softplus."""
+        return np.logaddexp(reduce_runs(np.maximum, responses, words.offsets) + self.filter_bias, 0)
 
-    def pool(self, words: Words, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's strongest response per filter after a softplus, and its score."""
-        strongest = reduce_runs(np.maximum, responses, words.offsets)
-        pooled = np.logaddexp(strongest + self.filter_bias, 0)
-        return pooled, sigmoid(pooled @ self.output + self.output_bias)
+    def judge(self, words: Words, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text: what ``output`` weighs (the pooled total, the length and 1), and the score."""
+        length = np.log((np.minimum(words.counts, _LONG_TEXT) / _SHORT_TEXT + 1) / 4)
+        inputs = np.stack([pooled.sum(axis=1), length, np.ones_like(length)], axis=1)
+        return inputs, sigmoid(inputs @ self.output)
 
     def score(self, texts: pa.StringArray) -> np.ndarray:
         words = Words.of(texts)
-        _, responses = self.convolve(words, self.embed(self.rows_of(words.vocabulary)))
-        return self.pool(words, responses)[1]
+        _, responses = self.convolve(words, self.embed(self.features_of(words.vocabulary)))
+        return self.judge(words, self.pool(words, responses))[1]
 
-    def gradients(self, rows: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> list:
-        """Slopes of the mean log loss for non-empty texts, given as the ``rows`` of their words."""
-        words, vectors = Words(None, np.arange(len(rows)), offsets), self.embed(rows)
+    def gradients(self, words: Words, features: WordFeatures, toxic: np.ndarray) -> list:
+        """Slopes of the mean log loss for non-empty texts, in the order of the learned fields."""
+        vectors = self.embed(features)
         spans, responses = self.convolve(words, vectors)
-        pooled, scores = self.pool(words, responses)
+        pooled = self.pool(words, responses)
+        inputs, scores = self.judge(words, pooled)
         error = (scores - toxic) / len(toxic)
-        passed = error[:, None] * self.output * -np.expm1(-pooled)
-        peaks = spans[[a + responses[a:b].argmax(axis=0) for a, b in zip(offsets, offsets[1:])]]
-        by_word = np.einsum("tf,kdf->tfkd", passed, self.filters)
+        passed = error[:, None] * self.output[0] * -np.expm1(-pooled)
+        peaks = spans[[a + responses[a:b].argmax(axis=0) for a, b in pairwise(words.offsets)]]
+        by_word = np.einsum("tf,kdf->tfkd", passed, self.filters[:, : self.embeddings.shape[1]])
         embeddings, inside = np.zeros_like(self.embeddings), peaks >= 0
-        np.add.at(embeddings, rows[peaks[inside]], by_word[inside][:, None])
-        embeddings[0], embeddings[:, 0] = 0, 0
+        by_stem = features.ratios[:, peaks[inside], None] * by_word[inside]
+        np.add.at(embeddings, features.rows[:, peaks[inside]], by_stem.astype(embeddings.dtype))
         filters = np.einsum("tf,tfkd->kdf", passed, vectors[peaks])
-        return [embeddings, filters, passed.sum(axis=0), error @ pooled, error.sum(keepdims=True)]
+        return [embeddings, filters, passed.sum().reshape(1), error @ inputs]
 
 
 def _telling_hashes(texts: pa.StringArray, toxic: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
-    """The hashes that lean most towards toxic texts, sorted and led by 0, with their log ratios."""
+    """The hashes that lean most towards toxic texts, sorted and led by 0, and their log ratios.
+
+    The ratios come three times: without one clean sighting, without one toxic sighting, and whole.
+    A training text is shown those without its own, or every rare word would betray its label.
+    """
     of_text = []
     for part in slices(texts):
         words = Words.of(part)
@@ -144,49 +186,68 @@ def _telling_hashes(texts: pa.StringArray, toxic: np.ndarray, most: int) -> tupl
     (hashes, in_toxic), (clean_hashes, clean_counts) = counts(toxic), counts(~toxic)
     in_clean = clean_counts.take(pc.index_in(hashes, clean_hashes)).fill_null(0).to_numpy()
     hashes, in_toxic, share = hashes.to_numpy(), in_toxic.to_numpy(), toxic.mean()
-    # One sighting is discounted and eight average texts are added, so chance counts stay near 0.
-    ratios = np.log(((in_toxic - 1) / share + 8) / (in_clean / (1 - share) + 8))
-    best = np.lexsort((hashes, -ratios))[:most]
-    best = best[(ratios[best] > 0) & (hashes[best] != 0)]
+
+    def log_ratio(n_toxic: np.ndarray, n_clean: np.ndarray) -> np.ndarray:
+        # One sighting is discounted and two average texts are added, so chance counts stay near 0.
+        odds = ((n_toxic - 1).clip(0) / share + 2) / (n_clean.clip(0) / (1 - share) + 2)
+        return np.log(odds.clip(1), dtype=np.float32)
+
+    sightings = (in_toxic, in_clean - 1), (in_toxic - 1, in_clean), (in_toxic, in_clean)
+    ratios = np.stack([log_ratio(*seen) for seen in sightings])
+    best = np.lexsort((hashes, -ratios[0]))[:most]
+    best = best[(ratios[0, best] > 0) & (hashes[best] != 0)]
     best = best[np.argsort(hashes[best])]
-    return np.pad(hashes[best], (1, 0)), np.pad(ratios[best], (1, 0))
+    return np.pad(hashes[best], (1, 0)), np.pad(ratios[:, best], ((0, 0), (1, 0)))
+
+
+def _starting_filters(settings: NetworkSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Filters that each watch one lane, and a mask of the offsets within each filter's width."""
+    widths = np.repeat(settings.widths, settings.filters_per_width)
+    in_width = (np.arange(widths.max())[:, None] < widths)[:, None, :]
+    shape, each = (widths.max(), settings.dimensions, len(widths)), np.arange(len(widths))
+    learned = np.random.default_rng(settings.seed).normal(0, 0.02, shape) * in_width
+    filters = np.pad(learned, ((0, 0), (0, settings.lanes), (0, 0)))
+    filters[0, settings.dimensions + each % settings.lanes, each] = 1
+    return filters, in_width
 
 
 def train_network(
     texts: pa.StringArray, toxic: np.ndarray, settings: NetworkSettings = NetworkSettings()
 ) -> ToxicityModel:
     """Fit on texts in memory. Without words of both classes, every text scores as the one seen."""
-    words, random = Words.of(texts), np.random.default_rng(settings.seed)
+    words = Words.of(texts)
     classes = [np.flatnonzero((toxic == label) & (words.counts > 0)) for label in (False, True)]
-    widths = np.repeat(settings.widths, settings.filters_per_width)
-    in_width = (np.arange(widths.max())[:, None] < widths)[:, None, :]
-    filters = random.normal(0, 0.1, (widths.max(), settings.dimensions, len(widths))) * in_width
+    filters, in_width = _starting_filters(settings)
     if not all(map(len, classes)):
-        nothing, bias = np.zeros(len(widths)), np.array([10.0 if len(classes[1]) else -10.0])
-        unknown = np.zeros(1, np.uint64), np.zeros((1, settings.dimensions))
-        return ToxicityModel(*unknown, filters, nothing, nothing, bias)
+        unknown = np.zeros(1, np.uint64), np.zeros(1), np.zeros((1, settings.dimensions))
+        output = np.array([0, 0, 10.0 if len(classes[1]) else -10.0])
+        return ToxicityModel(*unknown, filters, np.zeros(1), output)
 
     hashes, ratios = _telling_hashes(texts, toxic, settings.features)
+    network = partial(ToxicityModel, hashes, ratios[-1])
     embeddings = np.zeros((len(hashes), settings.dimensions))
-    embeddings[:, 0] = ratios
-    filters[0, 0] += 1
-    filter_bias = -random.uniform(0, ratios.max() / 2, len(widths))
-    start = embeddings, filters, filter_bias, np.full(len(widths), 0.1), np.array([-3.0])
-    rows = ToxicityModel(hashes, *start).rows_of(words.vocabulary)
+    start = embeddings, filters, np.array([-ratios.max() / 2]), np.array([0.5, 0, -3])
+    known = network(*start).features_of(words.vocabulary)
     n_toxic = max(1, settings.batch_size // 4)
 
     def gradients(parameters: list[np.ndarray], random: np.random.Generator) -> list[np.ndarray]:
         sizes = settings.batch_size - n_toxic, n_toxic
         batch = np.concatenate([random.choice(*draw) for draw in zip(classes, sizes)])
-        own = rows[words.codes[ranges(words.offsets[batch], words.counts[batch])]]
-        model = ToxicityModel(hashes, *parameters)
-        slopes = model.gradients(own, offsets_of(words.counts[batch]), toxic[batch])
-        slopes[0][:, 1:] += settings.decay * model.embeddings[:, 1:]
-        slopes[1] *= in_width
+        counts, model = words.counts[batch], network(*parameters)
+        codes = words.codes[ranges(words.offsets[batch], counts)]
+        pairs = pa.array(2 * codes + np.repeat(toxic[batch], counts)).dictionary_encode()
+        word, label = np.divmod(pairs.dictionary.to_numpy(), 2)
+        rows = known.rows.take(word, axis=1)
+        features = WordFeatures(rows, ratios[label, rows], known.lanes[word])
+        drawn = Words(None, pairs.indices.to_numpy().astype(np.intp), offsets_of(counts))
+        slopes = model.gradients(drawn, features, toxic[batch])
+        slopes[0] += settings.decay * model.embeddings
+        slopes[1] = slopes[1] * in_width + settings.decay * (model.filters - filters)
         return slopes
 
-    fitted = descend(start, gradients, settings.steps, settings.rate, settings.seed)
-    return ToxicityModel(hashes, *fitted)
+    rough = descend(start, gradients, settings.steps, settings.rate, settings.seed)
+    fine = descend(rough, gradients, settings.settling_steps, settings.rate / 5, settings.seed + 1)
+    return network(*fine)
 
 
 def fit_toxicity(

@@ -12,6 +12,7 @@ insults then raise different filters and add up, while one word counts once howe
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -41,6 +42,9 @@ DEFAULT_THRESHOLD = 0.3
 # A word is hashed whole and by its first bytes, so that the forms of one stem share evidence.
 _STEM_BYTES = (3, 4, 5, 6, 7, 8, 9, 10)
 
+# Hashing takes many times the memory of its input, so it goes by this many words or text bytes.
+_HASH_WORDS, _HASH_BYTES = 16_384, 512 << 10
+
 # A longer text holds more doubtful words by chance, so length is an input. It saturates at about
 # these word counts: brevity alone is no evidence, and padding cannot hide an insult.
 _SHORT_TEXT, _LONG_TEXT = 64, 2000
@@ -110,11 +114,15 @@ class ToxicityModel:
     output: np.ndarray
 
     def features_of(self, vocabulary: pa.StringArray) -> WordFeatures:
-        hashes, learned = _word_hashes(vocabulary).T, self.embeddings.shape[1]
-        found = pc.index_in(hashes.ravel(), pa.array(self.hashes)).fill_null(0)
-        rows = found.to_numpy().reshape(hashes.shape)
-        lanes = learned + hashes[0] % (self.filters.shape[1] - learned)
-        return WordFeatures(rows, self.ratios[rows], lanes.astype(np.intp))
+        rows = np.zeros((1 + len(_STEM_BYTES), len(vocabulary)), np.int32)
+        lanes, learned = np.zeros(len(vocabulary), np.intp), self.embeddings.shape[1]
+        for start in range(0, len(vocabulary), _HASH_WORDS):
+            part = slice(start, start + _HASH_WORDS)
+            hashes = _word_hashes(vocabulary[part])
+            found = pc.index_in(hashes.ravel(), pa.array(self.hashes)).fill_null(0)
+            rows[:, part] = found.to_numpy().reshape(hashes.shape).T
+            lanes[part] = learned + hashes[:, 0] % (self.filters.shape[1] - learned)
+        return WordFeatures(rows, self.ratios[rows], lanes)
 
     def embed(self, features: WordFeatures) -> np.ndarray:
         """A vector per word, and a last one of zeros that pads the end of a text.
@@ -166,26 +174,31 @@ class ToxicityModel:
         return [embeddings, filters, passed.sum().reshape(1), error @ inputs]
 
 
+def _hashes_by_text(texts: pa.StringArray) -> Iterator[pa.Array]:
+    """Slice by slice, the hashes of the words and stems of each text, once per text."""
+    for part in slices(texts, _HASH_BYTES):
+        words = Words.of(part)
+        hashes = _word_hashes(words.vocabulary)
+        of_texts = np.split(words.codes, words.offsets[1:-1])
+        yield pa.concat_arrays([pc.unique(hashes[codes].ravel()) for codes in of_texts])
+
+
 def _telling_hashes(texts: pa.StringArray, toxic: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
     """The hashes that lean most towards toxic texts, sorted and led by 0, and their log ratios.
 
     The ratios come three times: without one clean sighting, without one toxic sighting, and whole.
     A training text is shown those without its own, or every rare word would betray its label.
     """
-    of_text = []
-    for part in slices(texts):
-        words = Words.of(part)
-        hashes = _word_hashes(words.vocabulary)
-        for codes in np.split(words.codes, words.offsets[1:-1]):
-            of_text.append(pc.unique(hashes[codes].ravel()))
-
-    def counts(wanted: np.ndarray) -> list[pa.Array]:
-        chosen = pa.chunked_array([of_text[at] for at in np.flatnonzero(wanted)], pa.uint64())
-        return chosen.value_counts().flatten()
-
-    (hashes, in_toxic), (clean_hashes, clean_counts) = counts(toxic), counts(~toxic)
-    in_clean = clean_counts.take(pc.index_in(hashes, clean_hashes)).fill_null(0).to_numpy()
-    hashes, in_toxic, share = hashes.to_numpy(), in_toxic.to_numpy(), toxic.mean()
+    in_toxic_texts = np.concatenate([*_hashes_by_text(texts.filter(toxic))])
+    hashes, in_toxic = np.unique(in_toxic_texts, return_counts=True)
+    in_clean, share = np.zeros_like(in_toxic), toxic.mean()
+    for part in _hashes_by_text(texts.filter(~toxic)):
+        seen, times = np.unique(part, return_counts=True)
+        places = np.searchsorted(hashes, seen).clip(max=len(hashes) - 1)
+        shared = hashes[places] == seen
+        in_clean[places[shared]] += times[shared]
+    recurring = in_toxic > 1
+    hashes, in_toxic, in_clean = hashes[recurring], in_toxic[recurring], in_clean[recurring]
 
     def log_ratio(n_toxic: np.ndarray, n_clean: np.ndarray) -> np.ndarray:
         # One sighting is discounted and two average texts are added, so chance counts stay near 0.

@@ -25,6 +25,7 @@ from demandcast.llm.batches import (
     slices,
 )
 from demandcast.llm.learning import SampleBound, sample_texts
+from demandcast.llm.tables import stash
 
 UNDETERMINED = "und"
 
@@ -35,14 +36,18 @@ _BANDS = 32
 _SLICE_ROWS = 128
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
+# The median, and the quantile that lies one standard deviation above it in a normal distribution.
+_QUANTILES = (0.5, 0.8413)
+
 
 @dataclass(frozen=True)
 class LanguageSettings:
     """N-grams of up to ``longest_gram`` characters are hashed into ``2 ** hash_bits`` buckets.
 
     Short texts are far from every centroid, so a text is measured against the training texts of
-    its language and length. It is rejected if its cosine is under ``reject_share`` of their mean
-    and also over ``reject_deviations`` standard deviations below it.
+    its language and length. It is rejected if its cosine is under ``reject_share`` of their median
+    and also over ``reject_deviations`` deviations below it. The deviation is measured above the
+    median, where far texts do not widen it.
     """
 
     longest_gram: int = 3
@@ -144,20 +149,28 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _inverse_frequencies(texts: DataFrame, settings: LanguageSettings) -> np.ndarray:
-    """Smoothed IDF over all of ``texts``. Each task sends one row per bucket and one total."""
+    """Smoothed IDF over all distinct ``texts``. Each task sends one row per bucket and one total.
+
+    Each of n copies weighs 1/n, so a text counts once without its copies being brought together.
+    """
     n_buckets = 1 << settings.hash_bits
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, totals = GramCounter(settings), np.zeros(n_buckets + 1, np.int64)
+        count, totals = GramCounter(settings), np.zeros(n_buckets + 1)
         for batch in batches:
+            weights = 1 / batch["copies"].fill_null(1).to_numpy()
             for part in slices(batch["text"].cast(pa.string()), max_rows=_SLICE_ROWS):
-                totals += np.append(np.count_nonzero(count(part)[0], axis=0), len(part))
+                own, weights = np.split(weights, [len(part)])
+                totals += np.append(np.einsum("i,ij->j", own, count(part)[0] > 0), own.sum())
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "texts": totals[totals > 0]})
 
-    tallies = texts.select("text").mapInArrow(tally, "bucket bigint, texts bigint")
+    hashed = texts.select("text", F.xxhash64("text").alias("text_hash"))
+    repeated = hashed.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1")
+    counted = hashed.join(stash(repeated, "repeated-texts"), "text_hash", "left")
+    tallies = counted.select("text", "copies").mapInArrow(tally, "bucket bigint, texts double")
     totals = np.zeros(n_buckets + 1)
     for bucket, n_texts in tallies.groupBy("bucket").sum("texts").collect():
-        totals[bucket] = n_texts
+        totals[bucket] = round(n_texts)
     return (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
 
 
@@ -170,28 +183,47 @@ def cluster_directions(vectors: np.ndarray, most: int, iterations: int) -> np.nd
     return centroids
 
 
+def _supported(centroids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The centroids that some member would choose even without its own part in them, or else all.
+
+    Any other stands for stray texts, which would pass as near only by resembling themselves.
+    """
+    cosines = vectors @ centroids.T
+    member = cosines.argmax(axis=1)[:, None] == np.arange(len(centroids))
+    fellows = _unit(member @ (member.T @ vectors) - vectors)
+    stays = np.einsum("ij,ij->i", vectors, fellows) > np.where(member, 0, cosines).max(axis=1)
+    return centroids[member[stays].any(axis=0)] if stays.any() else centroids
+
+
 def _rejection_floors(training: DataFrame, model: LanguageModel) -> np.ndarray:
-    """The least accepted cosine per centroid and length band, from all training texts.
+    """The least accepted cosine per centroid and length band, from all distinct training texts.
 
     A band without texts follows the nearest shorter band. Failing that it follows the nearest
-    longer one, lowered as a cosine falls with length: by the root of two per band.
+    longer one, lowered as a cosine falls with length: by the root of two per band. No floor is
+    under what the language's fullest band gives by that rule, so a far text that is alone in its
+    band is not measured against itself.
     """
     settings = model.settings
-    judged = identify_language(training, model).where("lang = lang_pred AND n_letters > 0")
-    floor = F.least(
-        settings.reject_share * F.avg("score"),
-        F.avg("score") - settings.reject_deviations * F.stddev_pop("score"),
+    # Rounding makes the state behind the quantiles a histogram of at most 1,001 bins.
+    distinct = (
+        identify_language(training.withColumn("text_hash", F.xxhash64("text")), model)
+        .where("lang = lang_pred AND n_letters > 0")
+        .groupBy("lang", (F.length(F.bin("n_letters")) - 1).alias("band"), "text_hash")
+        .agg(F.round(F.max("score"), 3).alias("score"))
     )
-    seen: dict[str, dict[int, float]] = {}
-    bands = judged.groupBy("lang", F.length(F.bin("n_letters")) - 1).agg(F.round(floor, 6))
-    for language, band, value in bands.collect():
-        seen.setdefault(language, {})[band] = value
-
-    def floor_of(own: dict[int, float], band: int) -> float:
+    bands = distinct.groupBy("lang", "band").agg(F.count("*"), F.percentile("score", _QUANTILES))
+    seen: dict[str, dict[int, tuple[int, float]]] = {}
+    for language, band, n_texts, (median, upper) in bands.collect():
+        outlying = median - settings.reject_deviations * (upper - median)
+        floor = round(min(settings.reject_share * median, outlying), 6)
+        seen.setdefault(language, {})[band] = n_texts, floor
+
+    def floor_of(own: dict[int, tuple[int, float]], band: int) -> float:
         nearest = max((known for known in own if known <= band), default=min(own))
-        return own[nearest] / 2 ** (max(nearest - band, 0) / 2)
+        fullest = max(sorted(own), key=own.get)
+        return max(own[known][1] / 2 ** (max(known - band, 0) / 2) for known in (nearest, fullest))
 
-    by_centroid = (seen.get(language, {0: 0.0}) for language in model.languages)
+    by_centroid = (seen.get(language, {0: (0, 0.0)}) for language in model.languages)
     return np.array([[floor_of(own, band) for band in range(_BANDS)] for own in by_centroid])
 
 
@@ -200,8 +232,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows of (doc_id, text, lang) that have both a text and a language.
 
-    IDF and rejection floors come from all those rows, the centroids from a sample that
-    ``settings.sample`` bounds. With nothing to learn from, the model rejects every text as ``und``.
+    Copies of a text count once. IDF and rejection floors come from all distinct texts, the
+    centroids from a sample that ``settings.sample`` bounds. With nothing to learn from, the model
+    rejects every text as ``und``.
     """
     training = labelled.select("doc_id", "text", "lang").where("text != '' AND lang IS NOT NULL")
     idf = _inverse_frequencies(training, settings)
@@ -214,7 +247,8 @@ def fit_language_model(
     for language in sorted(set(labels)):
         own = slices(texts.filter([label == language for label in labels]), max_rows=_SLICE_ROWS)
         vectors = np.concatenate([_tf_idf(count(part)[0], idf) for part in own])
-        centroids.append(cluster_directions(vectors, settings.centroids, settings.iterations))
+        directions = cluster_directions(vectors, settings.centroids, settings.iterations)
+        centroids.append(_supported(directions, vectors))
         languages += [language] * len(centroids[-1])
     stacked, no_floors = np.concatenate(centroids, dtype="f8"), np.zeros((len(languages), _BANDS))
     model = LanguageModel(settings, idf, tuple(languages), stacked, no_floors)

@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from demandcast.llm.language import (
     LanguageSettings,
     fit_language_model,
     identify_language,
+    keep_known_languages,
 )
 from tests.llm.corpus import FOREIGN, TABLES, TEXTS, by_id, documents, prose, table, write_tables
 
@@ -76,3 +78,38 @@ def test_a_language_with_two_scripts_gets_a_centroid_for_each(spark):
     found = identify_language(unseen, model).collect()
     assert [(row.lang_pred, row.rejected) for row in found] == [("both", False)] * 3
     assert min(found[0].score, found[1].score) > 0.85
+
+
+CLEAN = [prose(at, 200) for at in range(120)]
+
+
+def far_text(seed, size=150):
+    # Made up for the test: a few words of the language, then junk in an alphabet of its own.
+    random, letters = Random(seed), [chr(0x4E00 + 13 * seed + at) for at in range(13)]
+    words = ("".join(random.choices(letters, k=4)) for _ in range(size))
+    return " ".join([prose(seed, size // 6), *words])
+
+
+def northern(spark, texts):
+    return table(spark, "documents", [(at, text, "north") for at, text in enumerate(texts)])
+
+
+@pytest.mark.parametrize(
+    "far",
+    [
+        [far_text(0)] * 61 + [far_text(1), far_text(2)],
+        [far_text(at) for at in range(12)],
+        [far_text(0, 600)] * 60,
+    ],
+    ids=["a third are copies", "many different ones", "copies alone in their band"],
+)
+def test_far_texts_go_and_clean_ones_stay_when_far_texts_are_common(spark, far):
+    docs = northern(spark, CLEAN + far)
+    kept = by_id(keep_known_languages(docs, fit_language_model(docs)))
+    assert sorted(kept) == list(range(len(CLEAN)))
+
+
+def test_copies_have_no_bearing_on_the_model(spark):
+    once, often = (fit_language_model(northern(spark, CLEAN + [far_text(0)] * n)) for n in (1, 60))
+    for part in ("idf", "centroids", "floors"):
+        np.testing.assert_array_equal(getattr(once, part), getattr(often, part))

@@ -142,9 +142,9 @@ def _twins() -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    """(key, width, rules, item_id, item_start) of each distinct window.
+    """(window_id, key, width, rules, item_id, item_start) of each window of each item.
 
-    A window that many items share, such as an instruction, stands once, for the least of them.
+    A window that many items share, such as an instruction, has the same ``window_id`` in all.
     One that is over two thirds slots would match any table of figures, and is left out.
     """
     tokens = F.col("tokens")
@@ -171,14 +171,13 @@ def _benchmark_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFra
     return (
         _views(benchmark, "item_id")
         .select("item_id", F.inline(let(_twins(), of_item)))
-        .groupBy("key", "width", "rules")
-        .agg(F.min(F.struct("item_id", "item_start")).alias("first"))
-        .select("key", "width", "rules", "first.*")
+        .withColumn("window_id", F.xxhash64("key", "width", "rules"))
+        .distinct()
     )
 
 
-def _passages(docs: DataFrame, block: DataFrame, widths: list[int]) -> DataFrame:
-    """(doc_id, item_id, verbatim, n_windows) of each matched passage with consistent slots."""
+def _hits(docs: DataFrame, block: DataFrame, widths: list[int]) -> DataFrame:
+    """(doc_id, verbatim, start, window_id, broken) of each match; ``broken`` if a rule fails."""
     start, tokens, words = F.col("start"), F.col("tokens"), F.col("words")
     keys = [_window_key(start, width) for width in widths]
     hits = (
@@ -192,13 +191,18 @@ def _passages(docs: DataFrame, block: DataFrame, widths: list[int]) -> DataFrame
     # A rule binds only where the document has a slot of the same type at both places.
     binds = F.get(tokens, a) == F.get(tokens, b)
     broken = binds & ((F.get(words, a) == F.get(words, b)) != F.col("rule.same"))
+    return hits.groupBy("doc_id", "verbatim", "start", "window_id").agg(
+        (F.count_if(broken) > 0).alias("broken")
+    )
+
+
+def _passages(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """(doc_id, item_id, verbatim, n_windows) of each matched passage with consistent slots."""
     return (
-        hits.groupBy("doc_id", "item_id", "verbatim", (start - F.col("item_start")).alias("shift"))
-        .agg(
-            F.count_if(F.coalesce("rule_no", F.lit(0)) == 0).alias("n_windows"),
-            F.count_if(broken).alias("n_broken"),
-        )
-        .where("n_broken = 0")
+        hits.join(members, "window_id")
+        .groupBy("doc_id", "item_id", "verbatim", F.expr("start - item_start").alias("shift"))
+        .agg(F.count("*").alias("n_windows"), F.max("broken").alias("broken"))
+        .where("NOT broken")
         .select("doc_id", "item_id", "verbatim", "n_windows")
     )
 
@@ -212,17 +216,20 @@ def find_contamination(
     but for case and punctuation, and otherwise ``reparameterised``. ``n_windows`` is the length
     of the longest passage. Null, empty and too short texts match nothing on either side, nor does
     an empty table. Rows that share a ``doc_id``, or have none, count as one document.
+
+    A window that several items share is looked up once, and then counts for each of them.
     """
-    windows = stash(_benchmark_windows(benchmark, settings), "benchmark-windows")
+    members = stash(_benchmark_windows(benchmark, settings), "benchmark-members")
+    windows = stash(members.drop("item_id", "item_start").distinct(), "benchmark-windows")
     sizes = dict(windows.groupBy("width").count().collect())
     widths = sorted(sizes) or [settings.window]
     n_blocks = max(1, math.ceil(sum(sizes.values()) / settings.block_windows))
-    block_no = F.pmod(F.xxhash64("key", "rules"), F.lit(n_blocks))
+    block_no = F.pmod("window_id", F.lit(n_blocks))
     blocks = (windows.where(block_no == number).drop("width") for number in range(n_blocks))
-    passages = [materialize(_passages(docs, block, widths)) for block in blocks]
+    hits = [materialize(_hits(docs, block, widths)) for block in blocks]
     kind = F.when(F.max("verbatim"), "verbatim").otherwise("reparameterised")
     return (
-        reduce(DataFrame.unionByName, passages)
+        _passages(reduce(DataFrame.unionByName, hits), members)
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),

@@ -51,11 +51,23 @@ def test_copies_are_caught_if_their_slots_are_consistent(spark, block_windows):
         assert (row.contaminated, row.match_kind, row.item_ids) == (bool(kind), kind, item_ids)
 
 
-def test_a_window_that_many_items_share_is_matched_once(spark):
+def test_a_window_that_many_items_share_names_them_all(spark):
     shared = "read the passage below with great care and then pick the best of these answers"
     benchmark = table(spark, "benchmark", [(at, f"{shared} {prose(at, 9)}") for at in range(300)])
     (row,) = flag_contamination(documents(spark, [shared]), benchmark).collect()
-    assert (row.item_ids, row.n_windows) == ([0], 3)
+    assert (row.item_ids, row.n_windows) == (list(range(300)), 3)
+
+
+@pytest.mark.parametrize("block_windows", [20, 1000])
+def test_items_that_overlap_are_each_matched_in_full(spark, block_windows):
+    sibling = QUESTION.format("Ana", "Ben", 30, 8, 4, 6)
+    opening = " ".join(ORIGINAL.split()[:15])
+    items = [(0, opening), (1, ORIGINAL), (2, ORIGINAL), (57, sibling)]
+    docs = documents(spark, [ORIGINAL, QUESTION.format("Ines", "Kofi", 40, 7, 6, 9)])
+    settings = MatchSettings(block_windows=block_windows)
+    found = flag_contamination(docs, table(spark, "benchmark", items), settings).collect()
+    expected = ([0, 1, 2, 57], len(ORIGINAL.split()) - 12)
+    assert [(row.item_ids, row.n_windows) for row in found] == [expected] * 2
 
 
 def test_the_query_agrees_with_a_plain_search(spark, corpus_tables):

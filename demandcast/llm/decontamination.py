@@ -102,7 +102,7 @@ def _window_key(start: Column, width: int) -> Column:
     return F.xxhash64("verbatim", *(F.get("tokens", start + at) for at in range(width)))
 
 
-def _slot_rules(start: Column, width: int, twins: Column) -> Column:
+def _slot_rules(start: Column, width: int | Column, twins: Column) -> Column:
     """What a window asks of a document: whether the words at offsets a and b are the ``same``.
 
     A value that recurs anywhere in the item must recur, and two different names must differ.
@@ -142,27 +142,42 @@ def _twins() -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    """(window_id, key, width, rules, item_id, item_start) of each window of each item.
+    """(window_id, key, width, rules, lead, whole, item_id, item_start, n_windows) per item window.
 
     A window that many items share, such as an instruction, has the same ``window_id`` in all.
-    One that is over two thirds slots would match any table of figures, and is left out.
+    One that is over two thirds slots would match any table of figures, and does not count alone.
+    An item that has only such windows, but some literal word, must match by its ``whole`` template.
+    One row then stands for all ``n_windows``, under the key of the most literal one, which starts
+    ``lead`` tokens into the item. An item of nothing but slots matches only verbatim.
     """
     tokens = F.col("tokens")
 
     def windows(width: int, twins: Column) -> Column:
-        def is_specific(start: Column) -> Column:
-            slots = F.filter(F.slice(tokens, start + 1, width), lambda t: t.startswith("<"))
-            return 3 * F.size(slots) <= 2 * width
-
-        return F.transform(
-            F.filter(window_starts(tokens, width), is_specific),
-            lambda start: F.struct(
-                _window_key(start, width).alias("key"),
+        starts = window_starts(tokens, width)
+
+        def n_slots(start: Column) -> Column:
+            return F.size(F.filter(F.slice(tokens, start + 1, width), lambda t: t.startswith("<")))
+
+        def entry(key_start: Column, is_whole: bool) -> Column:
+            start, span = (F.lit(0), F.size(tokens)) if is_whole else (key_start, F.lit(width))
+            return F.struct(
+                _window_key(key_start, width).alias("key"),
                 F.lit(width).alias("width"),
-                _slot_rules(start, width, twins).alias("rules"),
+                _slot_rules(start, span, twins).alias("rules"),
+                (key_start - start).alias("lead"),
+                F.when(F.lit(is_whole), tokens).alias("whole"),
                 start.alias("item_start"),
-            ),
-        )
+                (span - width + 1).alias("n_windows"),
+            )
+
+        def entries(slots: Column) -> Column:
+            specific = F.filter(starts, lambda start: 3 * slots[start] <= 2 * width)
+            most_literal = F.array((F.array_position(slots, F.array_min(slots)) - 1).cast("int"))
+            single = F.transform(specific, lambda start: entry(start, False))
+            whole = F.transform(most_literal, lambda start: entry(start, True))
+            return F.when(F.size(specific) > 0, single).when(F.array_min(slots) < width, whole)
+
+        return let(F.transform(starts, n_slots), entries)
 
     def of_item(twins: Column) -> Column:
         long, short = (windows(width, twins) for width in (settings.window, settings.short_window))
@@ -171,7 +186,7 @@ def _benchmark_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFra
     return (
         _views(benchmark, "item_id")
         .select("item_id", F.inline(let(_twins(), of_item)))
-        .withColumn("window_id", F.xxhash64("key", "width", "rules"))
+        .withColumn("window_id", F.xxhash64("key", "width", "rules", "whole"))
         .distinct()
     )
 
@@ -180,11 +195,15 @@ def _hits(docs: DataFrame, block: DataFrame, widths: list[int]) -> DataFrame:
     """(doc_id, verbatim, start, window_id, broken) of each match; ``broken`` if a rule fails."""
     start, tokens, words = F.col("start"), F.col("tokens"), F.col("words")
     keys = [_window_key(start, width) for width in widths]
+    whole = F.col("whole")
+    holds_whole = F.when(start >= 0, F.slice(tokens, start + 1, F.size(whole)) == whole)
     hits = (
         _views(docs, "doc_id")
         .withColumn("start", F.explode(window_starts(tokens, min(widths))))
         .withColumn("key", F.explode(F.array(*keys)) if len(keys) > 1 else keys[0])
         .join(F.broadcast(block), "key")
+        .withColumn("start", start - F.col("lead"))
+        .where(whole.isNull() | holds_whole)
         .select("*", F.posexplode_outer("rules").alias("rule_no", "rule"))
     )
     a, b = start + F.col("rule.a"), start + F.col("rule.b")
@@ -201,7 +220,7 @@ def _passages(hits: DataFrame, members: DataFrame) -> DataFrame:
     return (
         hits.join(members, "window_id")
         .groupBy("doc_id", "item_id", "verbatim", F.expr("start - item_start").alias("shift"))
-        .agg(F.count("*").alias("n_windows"), F.max("broken").alias("broken"))
+        .agg(F.sum("n_windows").alias("n_windows"), F.max("broken").alias("broken"))
         .where("NOT broken")
         .select("doc_id", "item_id", "verbatim", "n_windows")
     )
@@ -220,7 +239,8 @@ def find_contamination(
     A window that several items share is looked up once, and then counts for each of them.
     """
     members = stash(_benchmark_windows(benchmark, settings), "benchmark-members")
-    windows = stash(members.drop("item_id", "item_start").distinct(), "benchmark-windows")
+    distinct = members.drop("item_id", "item_start", "n_windows").distinct()
+    windows = stash(distinct, "benchmark-windows")
     sizes = dict(windows.groupBy("width").count().collect())
     widths = sorted(sizes) or [settings.window]
     n_blocks = max(1, math.ceil(sum(sizes.values()) / settings.block_windows))

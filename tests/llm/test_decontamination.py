@@ -70,6 +70,31 @@ def test_items_that_overlap_are_each_matched_in_full(spark, block_windows):
     assert [(row.item_ids, row.n_windows) for row in found] == [expected] * 2
 
 
+def test_items_that_are_mostly_slots_match_by_their_whole_template(spark):
+    mean = "What is the mean of 12, 15, 7, 22, 31, 9, 14, 18, 40?"
+    other_mean = "What is the mean of 3, 5, 8, 13, 21, 34, 55, 89, 144?"
+    figures, others = (" ".join(map(str, range(first, first + 15))) for first in (1, 50))
+    items = [mean, f"{figures} comes before what?", "Add 4, 9, 4, 17, 2 and 30.", others]
+    cases = {
+        mean: ("verbatim", [0], 2),
+        f"{prose(1)} {other_mean} {prose(2)}": ("reparameterised", [0], 2),
+        f"{'7 ' * 15} comes before what?": ("reparameterised", [1], 6),
+        "Add 6, 1, 6, 12, 8 and 75.": ("reparameterised", [2], 1),
+        others: ("verbatim", [3], 3),
+        other_mean.replace(", 144", ""): (None, [], 0),
+        other_mean.replace("144", "roughly"): (None, [], 0),
+        other_mean.replace("mean", "sum"): (None, [], 0),
+        f"{'7 ' * 14} comes before what?": (None, [], 0),
+        "Add 6, 1, 5, 12, 8 and 75.": (None, [], 0),
+        "9 8 7 6 5 " * 9: (None, [], 0),
+    }
+    benchmark = table(spark, "benchmark", enumerate(items))
+    found = by_id(flag_contamination(documents(spark, cases), benchmark))
+    for doc_id, expected in enumerate(cases.values()):
+        row = found[doc_id]
+        assert (row.match_kind, row.item_ids, row.n_windows) == expected
+
+
 def test_the_query_agrees_with_a_plain_search(spark, corpus_tables):
     def windows(text):
         words = re.findall(r"\w+", (text or "").lower())

@@ -1,6 +1,8 @@
 """The models' arithmetic, scoring and storage."""
 
+import tracemalloc
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -27,7 +29,7 @@ from demandcast.models.trailing_mean import (
 from demandcast.models.training import error_sums
 from demandcast.operators.scaling import Scale
 from demandcast.operators.series import DailySeries
-from demandcast.settings import WEEK, SeriesSpec
+from demandcast.settings import MONTH, WEEK, SeriesSpec
 from demandcast.sources.publishing import publish
 from tests.support import brute_force, restaurant
 from tests.support.tables import day, rows, sales, table
@@ -134,6 +136,42 @@ def test_network_gradient_matches_finite_differences():
     assert network.gradient(weights, windows) == pytest.approx(expected, abs=1e-8)
 
 
+def network_and_windows(spec, size):
+    counts = np.random.default_rng(0).poisson(3, (size, spec.window_days)).astype(float)
+    windows = Windows(*np.hsplit(counts, [spec.history]), np.arange(size))
+    return AttentionNetwork.untrained(spec, Scale(40, 20), Scale(3, 2), seed=1), windows
+
+
+def peak_bytes(function, *args):
+    tracemalloc.start()
+    try:
+        function(*args)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_training_batches_share_their_arrays_but_no_values():
+    network, windows = network_and_windows(MONTH, 140)
+    network = replace(network, dropout=0.0)
+
+    def run(weights, size, gradient):
+        for batch in np.split(np.arange(size), [64, 76]):
+            slope = gradient(batch)
+            assert np.array_equal(slope, network.gradient(weights, windows.take(batch)))
+            weights -= slope
+        assert peak_bytes(gradient, np.arange(64)) < 1_000_000
+
+    network.train_on(windows, SimpleNamespace(run=run, random=np.random.default_rng(0)))
+
+
+@pytest.mark.parametrize("size", [1, 112, 113, 250])
+def test_the_network_forecasts_a_window_alike_in_any_batch(size):
+    network, (history, _, origins) = network_and_windows(WEEK, size)
+    alone = [network.predict(history[[at]], origins[[at]], float) for at in range(size)]
+    np.testing.assert_allclose(network.predict(history, origins, float), np.hstack(alone))
+
+
 @pytest.mark.parametrize("model", example_models(), ids=lambda model: model.kind)
 def test_a_loaded_model_forecasts_what_the_saved_one_did(spark, output, model):
     with publish(spark, output) as folder:

@@ -25,7 +25,7 @@ from demandcast.operators.reports import (
 )
 from demandcast.operators.sales import usable_sales
 from demandcast.settings import REPORT_DAYS, WEEK
-from demandcast.sources.files import read_files
+from demandcast.sources.files import read_csv_files
 from demandcast.sources.forecast_csv import (
     csv_fields,
     parse_forecast_files,
@@ -195,7 +195,7 @@ def chart_trends(
     because they are bad or lack a menu, a date or a forecast. The pattern ``names`` picks files,
     for instance ``DETAIL_NAMES`` in a folder that also holds summaries.
     """
-    files = read_files(spark, input_folder, "", ids_in_names).where(F.col("file_name").rlike(names))
+    files = read_csv_files(spark, input_folder, ids_in_names).where(F.col("file_name").rlike(names))
     reason = """CASE WHEN is_bad THEN 'bad_record'
         WHEN menu IS NULL OR forecast_date IS NULL OR predicted_quantity IS NULL THEN 'incomplete'
         END AS reason"""

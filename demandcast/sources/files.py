@@ -6,7 +6,9 @@ a reader that is told of these ``ids_in_names`` gives them their ids back.
 
 from __future__ import annotations
 
+import gzip
 import re
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -25,7 +27,8 @@ WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _OWN_ID = r"\Aid(-?\d+)_"
-_PART = r"/part-\d{5,}[-.][^/]*(?<=\.csv)\z"
+_PART = r"/part-\d{5,}[-.][^/]*(?<=\.csv|\.csv\.gz)\z"
+_GZIPPED_PART = r"\Apart-\d{5,}[-.].*(?<=\.csv\.gz)\z"
 
 # Paths that Spark's readers treat as hidden, and those among them that hold no data: checksums,
 # success markers, and files that are still being written.
@@ -86,6 +89,26 @@ def read_files(
     return _identify(_load(reader, folder, suffix), ids_in_names)
 
 
+def read_csv_files(spark: SparkSession, folder: str, ids_in_names: bool = False) -> DataFrame:
+    """``read_files`` for files of any suffix, with the gzipped parts of CSV folders unpacked.
+
+    A damaged part keeps its bytes, which a parser then counts as bad records.
+    """
+
+    @F.udf("binary", useArrow=False)
+    def unpack(content: bytes) -> bytes:
+        try:
+            return gzip.decompress(content)
+        except (OSError, EOFError, zlib.error):
+            return content
+
+    found = _load(spark.read.option("recursiveFileLookup", True), folder, "")
+    # A filter on the name applies to the listing, so each file is read by one branch only.
+    gzipped = F.col("_metadata.file_name").rlike(_GZIPPED_PART)
+    unpacked = found.where(gzipped).select("path", unpack("content").alias("content"))
+    return _identify(found.where(~gzipped).select("path", "content").union(unpacked), ids_in_names)
+
+
 def watch_files(
     spark: SparkSession, folder: str, suffix: str = "", ids_in_names: bool = False
 ) -> DataFrame:

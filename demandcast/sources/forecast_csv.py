@@ -36,6 +36,9 @@ _DIALECT = {
 # Quoted line breaks make a CSV file unsplittable, so no part may grow beyond one task's share.
 _RECORDS_PER_PART = 2_000_000
 
+# The fastest level already shrinks forecasts to a quarter; the default takes three times as long.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # A quote is special only where it opens a field; one that never closes takes the rest of the text.
 # All quantifiers are possessive, which keeps matching linear and free of recursion.
 _FIELD = r'(?:"(?:[^"]++|"")*+(?:"|\z))?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -58,14 +61,18 @@ def csv_fields(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumns(fields).select(*FORECAST_CSV)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of UTF-8 CSV parts that keep every character of the text columns."""
-    df.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_PART).csv(path)
+def write_csv(df: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write a new folder of UTF-8 CSV parts that keep every character of the text columns.
+
+    ``compressed`` parts end in ``.csv.gz``.
+    """
+    options = _DIALECT | (_GZIP if compressed else {})
+    df.write.options(**options, maxRecordsPerFile=_RECORDS_PER_PART).csv(path)
 
 
-def write_forecast_csv(forecasts: DataFrame, path: str) -> None:
+def write_forecast_csv(forecasts: DataFrame, path: str, compressed: bool = False) -> None:
     """Write a forecast table in the ``FORECAST_CSV`` layout."""
-    write_csv(csv_fields(forecasts), path)
+    write_csv(csv_fields(forecasts), path, compressed)
 
 
 def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:

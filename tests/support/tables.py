@@ -1,6 +1,7 @@
 """Small tables for tests, and ways to look at results."""
 
 import csv
+import gzip
 import io
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -86,7 +87,8 @@ def csv_lines(path):
     path = Path(path)
     lines = []
     for part in sorted(path.glob("part-*")) if path.is_dir() else [path]:
-        with part.open(newline="", encoding="utf-8") as stream:
+        opener = gzip.open if part.suffix == ".gz" else open
+        with opener(part, "rt", newline="", encoding="utf-8") as stream:
             lines += list(csv.reader(stream))[1 if lines else 0 :]
     return lines
 

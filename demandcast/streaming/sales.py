Scan each batch once in stream_late_sales

Symptom: stream_late_sales read every arriving sale twice, once for the on-time table and once for the late one.
Evidence: On 6,000,000 sales, two streaming queries each scanned all three batches: six scans and 12,000,000 of the 29,968,868 rows read.
Fix: One query writes both tables in one pass, commits the batch and then moves its files in, so a restart loses and doubles nothing. Folders written by the earlier file sinks are refused; start on a new one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 465 -> 450 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.29 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 1626 -> 1494 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 20.00 -> 13.79 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 495 -> 454 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.28 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -10,13 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandcast.cluster import cached, run_together
 from demandcast.functions.dates import day_number
-from demandcast.operators.sales import add_counts, dropped_sales, single_counts, usable_sales
+from demandcast.operators.sales import (
+    add_counts,
+    drop_incomplete,
+    dropped_sales,
+    single_counts,
+    usable_sales,
+)
 from demandcast.operators.uploads import skipped_workbooks, workbook_counts
 from demandcast.plans.incremental import DAILY_COUNTS, Ledger
 from demandcast.sources.files import passed_over_files
 from demandcast.sources.stored_table import AppendedTable, BatchId, StoredTable
 from demandcast.sources.tables import SALES, TABLES, Schema, ddl
 from demandcast.sources.workbooks import SUFFIX, decode_workbooks
+from demandcast.streaming.routing import route
 from demandcast.streaming.runner import keep_state_on_disk, resumable
 
 # The two tables that sales are sorted into by their delay in days.
@@ -108,12 +115,12 @@ class WorkbookCounts(Ledger):
 def split_late_sales(sales: DataFrame, path: str, drain: bool = False) -> list[StreamingQuery]:
     """Append sales to ``on_time`` or, if they came after their day had closed, to ``late``.
 
-    This needs no state, so Spark's own file sink gives each row exactly once.
+    One query fills both tables and gives each row exactly once. A sale without ``received_at``
+    has no delay and goes to neither.
     """
     delay = F.expr("datediff(CAST(received_at AS DATE), sale_date)")
-    delayed = usable_sales(sales).withColumn("delay", delay)
-    tables = {f"{path}/{name}": delayed.where(condition) for name, condition in _ARRIVALS.items()}
-    return [resumable(rows, table, drain).start(table, "parquet") for table, rows in tables.items()]
+    delayed = drop_incomplete(usable_sales(sales), "received_at").withColumn("delay", delay)
+    return [route(delayed, path, _ARRIVALS, drain)]
 
 
 def lateness_by_day(spark: SparkSession, path: str) -> DataFrame:

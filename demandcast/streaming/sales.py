@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from demandcast.cluster import cached, run_together
-from demandcast.functions.dates import day_number
+from demandcast.cluster import cached, materialize, run_together
+from demandcast.functions.dates import day_number, event_date
 from demandcast.operators.sales import (
     add_counts,
     drop_incomplete,
@@ -44,10 +45,16 @@ class LiveCounts(Ledger):
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
         changes = single_counts(rows, "sold_at AS last_sold_at")
+        if self.counts.live_paths() and not self.counts.has_applied(batch_id):
+            # With the days known beforehand, one aggregate adds the sales to their stored counts.
+            dropped, days = _dropped_rows_and_sale_days(rows)
+            touched = self.counts.partitions_of(days)
+        else:
+            dropped, touched = dropped_sales(rows), None
         run_together(
             rows.sparkSession,
-            lambda: self.counts.upsert(batch_id, changes, self._merge),
-            lambda: self.quarantine.append(batch_id, dropped_sales(rows).hint("rebalance")),
+            lambda: self.counts.upsert(batch_id, changes, self._merge, touched),
+            lambda: self.quarantine.append(batch_id, dropped.hint("rebalance")),
         )
 
     @staticmethod
@@ -58,6 +65,19 @@ class LiveCounts(Ledger):
         return self.counts.read()
 
 
+def _dropped_rows_and_sale_days(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``dropped_sales``, and each ``sale_date`` that has a usable sale, both from one scan.
+
+    Only the days are collected, and the calendar bounds them.
+    """
+    counted_on = F.when(F.expr("menu IS NOT NULL"), F.unix_date(event_date("sold_at")))
+    seen = Observation()
+    dated = sales.withColumn("day", counted_on).observe(seen, F.expr("collect_set(day) AS days"))
+    uncounted = materialize(dated.where("day IS NULL").drop("day"))
+    days = pa.table({"sale_date": pa.array(seen.get["days"], pa.date32())})
+    return dropped_sales(uncounted), sales.sparkSession.createDataFrame(days).coalesce(1)
+
+
 def pass_unique_sales(sales: DataFrame, path: str, drain: bool = False) -> StreamingQuery:
     """Append each sale to the table at ``path`` once, however late a till sends it again.
 

@@ -63,8 +63,9 @@ class StoredTable:
         return in_sequence or batch_id in self._head["batches"]
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` fall into."""
-        return [row.part for row in rows.select(self._partition).distinct().collect()]
+        """The partitions that ``rows`` fall into. Local rows need no Spark job."""
+        parts = rows.select(self._partition)
+        return list({row.part for row in (parts if rows.isLocal() else parts.distinct()).collect()})
 
     def live_paths(self, partitions: Partitions | None = None) -> list[str]:
         """The folders that hold the table's rows; the other data folders are superseded."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandcast.cluster import cached, materialize, run_together
-from demandcast.functions.dates import day_number, event_date
+from demandcast.functions.dates import day_number
 from demandcast.operators.sales import (
     add_counts,
     drop_incomplete,
@@ -44,18 +44,20 @@ class LiveCounts(Ledger):
         self.quarantine = AppendedTable(spark, f"{path}/quarantine", dropped)
 
     def apply(self, rows: DataFrame, batch_id: BatchId) -> None:
+        run_together(
+            rows.sparkSession,
+            lambda: self._count(rows, batch_id),
+            lambda: self.quarantine.append(batch_id, dropped_sales(rows).hint("rebalance")),
+        )
+
+    def _count(self, rows: DataFrame, batch_id: BatchId) -> None:
         changes = single_counts(rows, "sold_at AS last_sold_at")
         if self.counts.live_paths() and not self.counts.has_applied(batch_id):
-            # With the days known beforehand, one aggregate adds the sales to their stored counts.
-            dropped, days = _dropped_rows_and_sale_days(rows)
+            counted, days = _materialize_with_days(self._merge(changes))
             touched = self.counts.partitions_of(days)
+            self.counts.upsert(batch_id, counted, self._merge, touched)
         else:
-            dropped, touched = dropped_sales(rows), None
-        run_together(
-            rows.sparkSession,
-            lambda: self.counts.upsert(batch_id, changes, self._merge, touched),
-            lambda: self.quarantine.append(batch_id, dropped.hint("rebalance")),
-        )
+            self.counts.upsert(batch_id, changes, self._merge)
 
     @staticmethod
     def _merge(counts: DataFrame) -> DataFrame:
@@ -65,17 +67,15 @@ class LiveCounts(Ledger):
         return self.counts.read()
 
 
-def _dropped_rows_and_sale_days(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``dropped_sales``, and each ``sale_date`` that has a usable sale, both from one scan.
+def _materialize_with_days(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``counts`` computed once, and each ``sale_date`` among them, noted in the same pass.
 
     Only the days are collected, and the calendar bounds them.
     """
-    counted_on = F.when(F.expr("menu IS NOT NULL"), F.unix_date(event_date("sold_at")))
     seen = Observation()
-    dated = sales.withColumn("day", counted_on).observe(seen, F.expr("collect_set(day) AS days"))
-    uncounted = materialize(dated.where("day IS NULL").drop("day"))
+    stored = materialize(counts.observe(seen, F.expr("collect_set(unix_date(sale_date)) AS days")))
     days = pa.table({"sale_date": pa.array(seen.get["days"], pa.date32())})
-    return dropped_sales(uncounted), sales.sparkSession.createDataFrame(days).coalesce(1)
+    return stored, counts.sparkSession.createDataFrame(days)
 
 
 def pass_unique_sales(sales: DataFrame, path: str, drain: bool = False) -> StreamingQuery:

@@ -90,11 +90,15 @@ class StoredTable:
         rows: DataFrame,
         merge: Callable[[DataFrame], DataFrame],
         partitions: Partitions | None = None,
+        is_merged: bool = False,
     ) -> None:
         """Rewrite the partitions that ``rows`` touch as ``merge`` of their old and new rows.
 
         To find those partitions with one scan of the batch, ``rows`` are first merged among
         themselves. A caller that wants the merge to see more names them all in ``partitions``.
+
+        ``is_merged`` says that ``rows`` are a materialized result of ``merge``. Those of
+        partitions that hold nothing yet are then stored as they are.
         """
         if self.has_applied(batch_id):
             return
@@ -102,7 +106,14 @@ class StoredTable:
             rows = materialize(merge(rows))
             partitions = self.partitions_of(rows)
         touched = set(partitions or ())
-        self.replace(batch_id, merge(rows.unionByName(self.read(touched))), touched)
+        stored = self.read(touched)
+        new_partitions = touched - set(map(int, self._head["partitions"]))
+        if is_merged and new_partitions:
+            is_new = self._partition.isin(new_partitions)
+            merged = merge(rows.where(~is_new).unionByName(stored)).unionByName(rows.where(is_new))
+        else:
+            merged = merge(rows.unionByName(stored))
+        self.replace(batch_id, merged, touched)
 
     def replace(
         self, batch_id: BatchId, rows: DataFrame, partitions: Partitions | None = None

@@ -55,7 +55,7 @@ class LiveCounts(Ledger):
         if self.counts.live_paths() and not self.counts.has_applied(batch_id):
             counted, days = _materialize_with_days(self._merge(changes))
             touched = self.counts.partitions_of(days)
-            self.counts.upsert(batch_id, counted, self._merge, touched)
+            self.counts.upsert(batch_id, counted, self._merge, touched, is_merged=True)
         else:
             self.counts.upsert(batch_id, changes, self._merge)
 
